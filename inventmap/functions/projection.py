@@ -1,7 +1,7 @@
 """The equal-area plane of the contiguous United States (EPSG:5070).
 
 The formulas are the ellipsoidal Albers projection of Snyder, Map Projections: A Working Manual (1987),
-chapter 14, with the authalic latitude series (3-18) for the way back. No datum shift is applied.
+chapter 14, and the way back uses the series for the authalic latitude. No datum shift is applied.
 """
 
 import math
@@ -36,9 +36,10 @@ _N, _C = _cone()
 _RADIUS_SCALE = SEMI_MAJOR_AXIS_M / _N
 _ORIGIN_RADIUS = _RADIUS_SCALE * math.sqrt(_C - _N * _q(math.sin(math.radians(ORIGIN_LATITUDE))))
 _AUTHALIC_SERIES = {
-    2: _E2 / 3 + 31 * _E2**2 / 180 + 517 * _E2**3 / 5040,
-    4: 23 * _E2**2 / 360 + 251 * _E2**3 / 3780,
-    6: 761 * _E2**3 / 45360,
+    2: _E2 / 3 + 31 * _E2**2 / 180 + 517 * _E2**3 / 5040 + 120389 * _E2**4 / 1814400,
+    4: 23 * _E2**2 / 360 + 251 * _E2**3 / 3780 + 102287 * _E2**4 / 1814400,
+    6: 761 * _E2**3 / 45360 + 47561 * _E2**4 / 1814400,
+    8: 6059 * _E2**4 / 1209600,
 }
 # The arcsine magnifies floating-point noise at the poles, so a sine this close to 1 is the pole itself.
 _POLE_SINE = 1 - 1e-15

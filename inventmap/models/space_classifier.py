@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inventmap import settings
 from inventmap.functions import codes
 from inventmap.operators import publications
+from inventmap.operators.joins import with_keys
 from inventmap.settings import Years
 
 HASHED_FEATURES = 1 << 16
@@ -24,13 +25,14 @@ def labelled_examples(deliveries: DataFrame, years: Years) -> DataFrame:
         _tagged("owner", F.transform("assignee_harmonized.name", lambda name: F.upper(F.trim(name)))),
         _tagged("subclass", codes.distinct_prefixes(F.transform(others, lambda code: F.upper(F.trim(code))), 4)),
     )
-    grants = publications.current_versions(deliveries).where(publications.is_aerospace_grant(years))
-    return grants.select(
-        "publication_number",
-        publications.grant_year().alias("grant_year"),
-        codes.is_space(listed).alias("is_space"),
-        tokens.alias("tokens"),
+    example = F.struct(
+        publications.grant_year().alias("grant_year"), codes.is_space(listed).alias("is_space"), tokens.alias("tokens")
     )
+    # Any version can supersede an example, but only the examples need to carry their content through the shuffle.
+    versions = deliveries.select(
+        "publication_number", "loaded_at", F.when(publications.is_aerospace_grant(years), example).alias("example")
+    )
+    return with_keys(publications.current_versions(versions), "example").select("publication_number", "example.*")
 
 
 def _tagged(kind: str, values: Column) -> Column:

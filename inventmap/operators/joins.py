@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
+def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in which none of these columns is null.
+
+    Spark adds such a filter to the inputs of every join. Where one aggregate feeds several joins, stating
+    all their filters beforehand keeps its copies identical, so that it is scanned and shuffled only once.
+    """
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 
@@ -16,9 +25,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     join. A lookup that was just aggregated by the same keys does not, and one task would get the whole
     hot key. Joining on a hash of the keys as well makes Spark plan that shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
-    )
-    known = rows.columns
-    return joined.select(*known, *(name for name in joined.columns if name not in (_KEY_HASH, *known)))
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
+    in_given_order = dict.fromkeys(rows.columns + joined.columns[1:])
+    return joined.selectExpr(*(f"`{name}`" for name in in_given_order))

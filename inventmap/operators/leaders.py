@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.functions.numeric import rate
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, with_keys
 from inventmap.operators.metrics import one_row_per_metric, per_100k
 from inventmap.operators.population import with_population
 from inventmap.operators.ranking import top_k
@@ -20,7 +20,7 @@ def largest_first(measure: str) -> list[Column]:
 
 def largest_named_areas(panel: DataFrame, size: int) -> DataFrame:
     """Each class's largest pairs of key and name over all years, with area_rank and total_patents."""
-    named = panel.where(F.col("cbsa_name").isNotNull())
+    named = with_keys(panel, "cbsa_name")
     totals = named.groupBy("class_code", "cbsa_geoid", "cbsa_name").agg(F.sum("patent_count").alias("total_patents"))
     first = top_k(totals, ["class_code"], largest_first("total_patents"), size, "area_rank")
     return first.select("class_code", "area_rank", "cbsa_geoid", "cbsa_name", "total_patents")
@@ -52,10 +52,10 @@ def cohort_ranks(panel: DataFrame, size: int, copies_per_block: int = COPIES_PER
 
 def pooled_leaders(panel: DataFrame) -> DataFrame:
     """Each class's ten largest names over all years, and the percentage of the class they hold together."""
-    names = panel.groupBy("class_code", "cbsa_name").agg(F.sum("patent_count").alias("total_patents"))
-    classes = names.groupBy("class_code").agg(F.sum("total_patents").alias("class_total"))
-    order = [F.desc("total_patents"), "cbsa_name"]
-    leaders = top_k(names.where(F.col("cbsa_name").isNotNull()), ["class_code"], order, 10, "area_rank")
+    named = with_keys(panel, "cbsa_name")
+    names = named.groupBy("class_code", "cbsa_name").agg(F.sum("patent_count").alias("total_patents"))
+    leaders = top_k(names, ["class_code"], [F.desc("total_patents"), "cbsa_name"], 10, "area_rank")
+    classes = panel.groupBy("class_code").agg(F.sum("patent_count").alias("class_total"))
     pooled = F.sum("total_patents").over(Window.partitionBy("class_code"))
     return leaders.join(classes, "class_code").select(
         "class_code",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.functions.numeric import rate
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, with_keys
 from inventmap.operators.population import with_population
 
 METRICS = ("patent_count", "national_share", "per_100k")
@@ -42,7 +42,8 @@ def one_row_per_metric(metrics: DataFrame) -> DataFrame:
 
 def area_year_sums(panel: DataFrame) -> DataFrame:
     """One ``patent_count`` for each class, area and year, however many panel rows they have."""
-    return panel.groupBy("class_code", "cbsa_geoid", "grant_year").agg(F.sum("patent_count").alias("patent_count"))
+    cell = ["class_code", "cbsa_geoid", "grant_year"]
+    return with_keys(panel, *cell).groupBy(*cell).agg(F.sum("patent_count").alias("patent_count"))
 
 
 def location_quotients(panel: DataFrame) -> DataFrame:

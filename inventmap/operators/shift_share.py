@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.functions.numeric import round_half_even, sum_where
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, with_keys
 
 COMPONENTS = ("national_growth", "industry_mix", "competitive_shift", "residual")
 LEADING_AREAS = 12
@@ -62,6 +62,7 @@ def decompose(cells: DataFrame, area: Sequence[str], industry: str, period: Sequ
     totals = [F.sum(start).alias("start_count"), F.sum(end).alias("end_count")]
     growth = F.try_divide(end, start) - 1
 
+    cells = with_keys(cells, *period, industry)
     industries = cells.groupBy(*period, industry).agg(*totals)
     nation = industries.groupBy(*period).agg(*totals).select(*period, growth.alias("national_rate"))
     rates = industries.select(*period, industry, growth.alias("industry_rate"))

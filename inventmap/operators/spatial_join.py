@@ -12,7 +12,7 @@ lets each point decide that from the few edges in its own cell:
 So the cells in the interior of an area hold no edges at all, however detailed its border is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
@@ -21,84 +21,79 @@ CELL_DEGREES = 0.25
 
 _CELL = ["cell_x", "cell_y"]
 
+# An edge runs from its southern end (x1, y1) to its northern end (x2, y2). This is positive west of it.
+_SIDE = "((edge.x2 - edge.x1) * (latitude - edge.y1) - (edge.y2 - edge.y1) * (longitude - edge.x1))"
+
+# Null for a point on the edge. That makes the whole count null, and so leaves the point outside.
+_CROSSES_RAY = f"""
+    CASE
+        WHEN latitude < edge.y1 OR latitude > edge.y2 THEN false
+        WHEN {_SIDE} = 0 AND longitude >= least(edge.x1, edge.x2) AND longitude <= greatest(edge.x1, edge.x2) THEN NULL
+        ELSE latitude < edge.y2 AND {_SIDE} > 0
+    END"""
+
+_CONTAINING_AREAS = f"""
+    filter(cell_areas, area -> aggregate(
+        area.edges,
+        area.ends_north,
+        (crossings, edge) -> crossings + bigint(({_CROSSES_RAY}) != (edge.chain_end_y > latitude))
+    ) % 2 = 1)"""
+
 
 def with_areas(points: DataFrame, boundaries: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Add ``geoids``: the sorted keys of the areas that strictly contain each longitude and latitude.
 
     Points on a border or in a hole are outside. Every row is kept once, with an empty list if need be.
     """
-    x, y = F.col("longitude"), F.col("latitude")
-    in_cells = points.withColumns({"cell_x": F.floor(x / cell_degrees), "cell_y": F.floor(y / cell_degrees)})
+    in_cells = points.selectExpr(
+        "*", f"floor(longitude / {cell_degrees}d) AS cell_x", f"floor(latitude / {cell_degrees}d) AS cell_y"
+    )
     candidates = lookup_join(in_cells, boundary_grid(boundaries, cell_degrees), _CELL, "left")
-    containing = F.filter("cell_areas", lambda area: _contains(area, x, y))["geoid"]
-    geoids = F.when(F.col("cell_areas").isNotNull() & ~F.isnan(x + y), F.sort_array(containing))
-    return candidates.select(*points.columns, geoids.otherwise(F.array()).alias("geoids"))
+    geoids = f"if(cell_areas IS NULL OR isnan(longitude + latitude), array(), sort_array({_CONTAINING_AREAS}.geoid))"
+    return candidates.withColumn("geoids", F.expr(geoids)).drop(*_CELL, "cell_areas")
 
 
 def each_area(rows: DataFrame, name: str = "cbsa_geoid") -> DataFrame:
     """One row for each entry of ``geoids``."""
     # A plain explode would make Spark filter on the list first, and so repeat the test that computes it.
-    return rows.withColumn(name, F.explode_outer("geoids")).where(F.col(name).isNotNull()).drop("geoids")
+    return rows.withColumn(name, F.explode_outer("geoids")).dropna(subset=name).drop("geoids")
 
 
 def ring_edges(rings: DataFrame) -> DataFrame:
     """Replace the column ``ring`` by one row for each of its edges, from vertex ``a`` to vertex ``b``."""
-    count = F.size("ring") - 1
-    edges = F.arrays_zip(F.slice("ring", 1, count), F.slice("ring", 2, count))
-    return rings.select("*", F.inline(edges).alias("a", "b")).drop("ring")
+    edges = "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))) AS (a, b)"
+    return rings.selectExpr("*", edges).drop("ring")
 
 
 def boundary_grid(boundaries: DataFrame, cell_degrees: float) -> DataFrame:
     """One row for each cell that an area reaches, with what :func:`with_areas` needs to know of each."""
-
-    def cell(degrees: Column) -> Column:
-        return F.floor(degrees / cell_degrees)
-
-    rings = boundaries.select("geoid", F.explode(F.flatten("polygons")).alias("ring"))
-    a, b = F.col("a"), F.col("b")
-    edges = ring_edges(rings.withColumn("ring_south", cell(F.array_min("ring.y")))).select(
+    rings = boundaries.selectExpr("geoid", "explode(flatten(polygons)) AS ring").selectExpr(
+        "*", f"floor(array_min(ring.y) / {cell_degrees}d) AS ring_south"
+    )
+    edges = ring_edges(rings).selectExpr(
         "geoid",
         "ring_south",
-        F.when(a.y <= b.y, a).otherwise(b).alias("low"),
-        F.when(a.y <= b.y, b).otherwise(a).alias("high"),
-        F.when(a.x <= b.x, b.y).otherwise(a.y).alias("east_end_y"),
-        cell(F.least(a.x, b.x)).alias("west"),
-        cell(F.greatest(a.x, b.x)).alias("east"),
+        "if(a.y <= b.y, a.x, b.x) AS x1",
+        "least(a.y, b.y) AS y1",
+        "if(a.y <= b.y, b.x, a.x) AS x2",
+        "greatest(a.y, b.y) AS y2",
+        "if(a.x <= b.x, b.y, a.y) AS east_end_y",
+        f"floor(least(a.x, b.x) / {cell_degrees}d) AS west",
+        f"floor(greatest(a.x, b.x) / {cell_degrees}d) AS east",
+        f"floor(least(a.y, b.y) / {cell_degrees}d) AS south",
+        f"floor(greatest(a.y, b.y) / {cell_degrees}d) AS north",
     )
-
-    low, high = F.col("low"), F.col("high")
-    leaves_column = F.col("cell_x") < F.col("east")
-    first_row = F.when(leaves_column, F.col("ring_south")).otherwise(cell(low.y))
-    in_cells = edges.withColumn("cell_x", F.explode(F.sequence("west", "east"))).withColumn(
-        "cell_y", F.explode(F.sequence(first_row, cell(high.y)))
-    )
-    edge = F.struct(
-        low.x.alias("x1"),
-        low.y.alias("y1"),
-        high.x.alias("x2"),
-        high.y.alias("y2"),
-        F.when(leaves_column, F.col("east_end_y")).otherwise(float("-inf")).alias("chain_end_y"),
+    # An edge that leaves a column eastwards also reaches the cells south of it, but only to be counted there.
+    in_cells = edges.selectExpr("*", "explode(sequence(west, east)) AS cell_x").selectExpr(
+        "*", "explode(sequence(if(cell_x < east, ring_south, south), north)) AS cell_y"
     )
+    edge = "struct(x1, y1, x2, y2, if(cell_x < east, east_end_y, double('-inf')) AS chain_end_y)"
     return (
-        in_cells.select(*_CELL, "geoid", F.when(F.col("cell_y") >= cell(low.y), edge).alias("edge"))
+        in_cells.selectExpr(*_CELL, "geoid", f"if(cell_y >= south, {edge}, NULL) AS edge")
         .repartition(*_CELL)
         .groupBy(*_CELL, "geoid")
-        .agg(F.collect_list("edge").alias("edges"), F.count_if(F.col("edge").isNull()).alias("ends_north"))
-        .where((F.size("edges") > 0) | (F.col("ends_north") % 2 == 1))
+        .agg(F.expr("collect_list(edge) AS edges"), F.expr("count_if(edge IS NULL) AS ends_north"))
+        .where("size(edges) > 0 OR ends_north % 2 = 1")
         .groupBy(*_CELL)
-        .agg(F.collect_list(F.struct("geoid", "ends_north", "edges")).alias("cell_areas"))
+        .agg(F.expr("collect_list(struct(geoid, ends_north, edges)) AS cell_areas"))
     )
-
-
-def _contains(area: Column, x: Column, y: Column) -> Column:
-    """Whether the point is inside one area of its cell. Null if it lies on an edge."""
-
-    def count_crossings(total: Column, edge: Column) -> Column:
-        turn = (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-        on_edge = (turn == 0) & x.between(F.least(edge.x1, edge.x2), F.greatest(edge.x1, edge.x2))
-        crosses = (
-            F.when((y < edge.y1) | (y > edge.y2), False).when(on_edge, None).otherwise((y < edge.y2) & (turn > 0))
-        )
-        return total + (crosses != (edge.chain_end_y > y)).cast("long")
-
-    return F.aggregate(area.edges, area.ends_north, count_crossings) % 2 == 1

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from inventmap.operators import attribution
+from inventmap.runtime import materialize
 from inventmap.settings import Years
 from inventmap.sources.tables import read_table, require_columns
 
@@ -49,7 +50,7 @@ class PatentRecords:
         """The domestic inventor rows of these patents, with coordinates and weights that sum to 1 per patent."""
         points = attribution.domestic_points(self.table("locations"))
         rows = attribution.located_inventors(self.table("patent_inventors"), patents, points)
-        return attribution.with_weights(rows)
+        return attribution.with_weights(materialize(rows))
 
     def placed_inventors(self, patents: DataFrame) -> DataFrame:
         """The domestic inventor rows of these patents, with the geoids that contain them."""

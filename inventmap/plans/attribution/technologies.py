@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from inventmap.operators import attribution, shift_share
 from inventmap.operators.spatial_join import each_area
 from inventmap.plans.attribution.inputs import PatentRecords
-from inventmap.runtime import materialize
+from inventmap.runtime import clustered, materialize
 from inventmap.settings import ALL_YEARS, RECENT_YEARS, Years
-from inventmap.sources.warehouse import Warehouse, clustered
+from inventmap.sources.warehouse import Warehouse
 
 TECHNOLOGY_PANEL = "technology_panel"
 INVENTOR_SKETCHES = "inventor_sketches"

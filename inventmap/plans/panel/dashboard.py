@@ -9,9 +9,10 @@ from inventmap import settings
 from inventmap.operators import leaders, metrics, series
 from inventmap.operators.joins import lookup_join
 from inventmap.plans.panel.inputs import read_metrics, read_panel
+from inventmap.runtime import clustered
 from inventmap.sources.keyed_table import KeyedTable
 from inventmap.sources.tables import read_table
-from inventmap.sources.warehouse import Warehouse, clustered
+from inventmap.sources.warehouse import Warehouse
 
 AREA_METRICS = "area_metrics"
 AREA_SERIES = "area_series"

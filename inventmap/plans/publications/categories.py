@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import publications
-from inventmap.runtime import concurrently
+from inventmap.runtime import clustered, concurrently
 from inventmap.settings import ALL_YEARS, Years
 from inventmap.sources.tables import read_table
-from inventmap.sources.warehouse import Warehouse, clustered
+from inventmap.sources.warehouse import Warehouse
 
 
 def _classified(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:

@@ -13,10 +13,10 @@ from inventmap.operators.population import largest_per_area
 from inventmap.plans.panel.dashboard import AREA_METRICS
 from inventmap.plans.reports.building import CLASS_PANEL, PANEL_KEYS, POPULATION, publish_panel, publish_population
 from inventmap.plans.status import record_status
-from inventmap.runtime import concurrently
+from inventmap.runtime import clustered, concurrently
 from inventmap.sources.html_tables import table_rows
 from inventmap.sources.tables import read_table
-from inventmap.sources.warehouse import Warehouse, clustered
+from inventmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -61,10 +61,26 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return scanned_bytes(rows) < _cores(rows) * BUSY_BYTES_PER_CORE
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one is left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scanned_bytes(rows) < cores * BUSY_BYTES_PER_CORE else rows
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+
+
+def clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare a write that is partitioned by an integer column, so that each value gets few files.
+
+    Spark splits a large value over many tasks. For a small input it would have one task write every
+    file, so there the values are dealt out to the cores.
+    """
+    return rows.repartitionById(_cores(rows), column) if _is_small(rows) else rows.hint("rebalance", column)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

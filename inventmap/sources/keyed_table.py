@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.sources.warehouse import Warehouse, clustered
+from inventmap.runtime import clustered
+from inventmap.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
 

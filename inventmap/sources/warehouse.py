@@ -127,7 +127,7 @@ class Warehouse:
             return empty_table(self.spark, schema)
         base = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
     def _publish(self, name: str, schema: StructType, folders: list[str], notes: dict | None) -> None:
         last = self.version(name)
@@ -143,8 +143,3 @@ def _new_folder() -> str:
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
-
-
-def clustered(rows: DataFrame, column: str) -> DataFrame:
-    """Prepare a partitioned write: few files for each value of ``column``, and a large value split over tasks."""
-    return rows.hint("rebalance", column)

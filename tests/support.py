@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from inventmap import catalog
@@ -90,6 +91,23 @@ def stopped_before_publishing(table: str, after: int = 0):
         yield
 
 
+@contextmanager
+def stopped_before_acknowledging():
+    """Expect a stream to be cut off when it has applied its first batch, but before Spark learns of that."""
+    register = DataStreamWriter.foreachBatch
+
+    def register_stopping(writer, apply):
+        def apply_and_stop(rows, number):
+            apply(rows, number)
+            raise RuntimeError("stopped by the test")
+
+        return register(writer, apply_and_stop)
+
+    with mock.patch.object(DataStreamWriter, "foreachBatch", register_stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     earlier = {key: spark.conf.get(key, None) for key in settings}

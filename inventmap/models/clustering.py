@@ -66,9 +66,9 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
 
     # MLlib draws its starting centres by position, so a repeatable result needs a repeatable layout.
     layout = vectors.repartition(_MIN_TASKS + areas // _AREAS_PER_TASK, "cbsa_geoid").sortWithinPartitions("cbsa_geoid")
+    search = KMeans(k=clusters, maxIter=1000, tol=1e-9, predictionCol="cluster")
     for attempt in range(_MAX_ATTEMPTS):
-        search = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=1000, tol=1e-9, predictionCol="cluster")
-        model = search.fit(layout)
+        model = search.setSeed(attempt).setInitSteps(2 + attempt).fit(layout)
         if min(model.summary.clusterSizes) > 0:
             return materialize(model.transform(vectors).select("cbsa_geoid", "cluster"))
     raise RuntimeError(f"Found no division into {clusters} non-empty clusters in {_MAX_ATTEMPTS} attempts")

@@ -1,10 +1,9 @@
 """Next year's patent count of each class and area, by one autoregression pooled over all series."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.functions.numeric import sum_where
 from inventmap.models.regression import linear_combination, normal_equations
 from inventmap.operators.joins import lookup_join
 from inventmap.runtime import materialize
@@ -17,6 +16,8 @@ FEATURES = (*(f"lag_{lag}" for lag in range(1, LAGS + 1)), "class_drift")
 _GROWTH_PRIOR = 30.0
 # Series above about this yearly count gain no further influence on the fit.
 _INFLUENCE_CAP = 20.0
+# Counts up to this are never taken for spikes.
+_SPIKE_ALLOWANCE = 5.0
 _REWEIGHTINGS = 3
 _RIDGE = 10.0
 
@@ -28,11 +29,11 @@ def forecast_counts(panel: DataFrame, target_year: int) -> DataFrame:
     learns from earlier years only, so actual_count is a fair test.
     """
     series = materialize(_histories(panel, target_year))
-    earlier = F.array(*(_example(target_year - back) for back in range(1, TRAINING_YEARS + 1)))
-    coefficients = _fit(series.select(F.inline(earlier)).where("had_started"))
-    forecast = F.greatest(F.col("lag_1") + linear_combination(FEATURES, coefficients), F.lit(0.0))
-    return series.select("class_code", "cbsa_geoid", F.inline(F.array(_example(target_year)))).select(
-        "class_code", "cbsa_geoid", F.col("lag_1").alias("last_count"), "actual_count", forecast.alias("forecast")
+    earlier = ", ".join(_example(target_year - back) for back in range(1, TRAINING_YEARS + 1))
+    coefficients = _fit(series.selectExpr(f"inline(array({earlier}))").where("had_started"))
+    forecast = F.greatest(F.col("last_count") + linear_combination(FEATURES, coefficients), F.lit(0.0))
+    return series.selectExpr("*", *_features(target_year)).select(
+        "class_code", "cbsa_geoid", "last_count", "actual_count", forecast.alias("forecast")
     )
 
 
@@ -46,41 +47,57 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _histories(panel: DataFrame, target_year: int) -> DataFrame:
-    """One row per series, with its own count and its class's in each year that the model looks at."""
-    years = range(target_year - TRAINING_YEARS - LAGS, target_year + 1)
+    """One row per series, with its own count and its class's in each year that the model learns from.
+
+    A count far above the series' third largest, as a flood of repeated rows gives, is cut down for that.
+    """
+    years = range(target_year - TRAINING_YEARS - LAGS, target_year)
+
+    def count_in(year: int) -> str:
+        return f"sum(if(grant_year = {year}, patent_count, 0))"
+
     series = (
         panel.where(F.col("grant_year") <= target_year)
         .groupBy("class_code", "cbsa_geoid")
         .agg(
             F.min("grant_year").alias("first_year"),
-            *(sum_where(F.col("grant_year") == year, "patent_count").alias(f"own_{year}") for year in years),
+            F.expr(f"{count_in(target_year - 1)} AS last_count"),
+            F.expr(f"{count_in(target_year)} AS actual_count"),
+            F.expr(f"array({', '.join(map(count_in, years))}) AS counts"),
         )
         .where(F.col("first_year") < target_year)
+        .withColumn("ceiling", 2 * F.sort_array("counts", asc=False)[2] + _SPIKE_ALLOWANCE)
+        .selectExpr("*", *(f"least(counts[{index}], ceiling) AS own_{year}" for index, year in enumerate(years)))
+        .drop("counts", "ceiling")
     )
-    classes = series.groupBy("class_code").agg(*(F.sum(f"own_{year}").alias(f"class_{year}") for year in years))
+    classes = series.groupBy("class_code").agg(*(F.expr(f"sum(own_{year}) AS class_{year}") for year in years))
     return lookup_join(series, classes, ["class_code"])
 
 
-def _example(year: int) -> Column:
-    """What was known of a series before ``year``, and the count that followed."""
-    own, whole_class = ([F.col(f"{of}_{year - lag}") for lag in range(1, LAGS + 1)] for of in ("own", "class"))
-    growth = (sum(whole_class[: LAGS // 2]) + _GROWTH_PRIOR) / (sum(whole_class[LAGS // 2 :]) + _GROWTH_PRIOR)
-    drift = sum(own) / LAGS * (F.least(F.greatest(growth, F.lit(0.5)), F.lit(2.0)) - 1)
-    return F.struct(
-        *(value.alias(name) for name, value in zip(FEATURES, [*own, drift])),
-        F.col(f"own_{year}").alias("actual_count"),
-        (F.col("first_year") < year).alias("had_started"),
-    )
+def _features(year: int) -> list[str]:
+    """The :data:`FEATURES` of a series as they were known before ``year``."""
+    own, whole_class = ([f"{of}_{year - lag}" for lag in range(1, LAGS + 1)] for of in ("own", "class"))
+    later, earlier = " + ".join(whole_class[: LAGS // 2]), " + ".join(whole_class[LAGS // 2 :])
+    growth = f"least(greatest(({later} + {_GROWTH_PRIOR}) / ({earlier} + {_GROWTH_PRIOR}), 0.5), 2) - 1"
+    drift = f"({' + '.join(own)}) / {LAGS} * ({growth})"
+    return [f"{value} AS {name}" for name, value in zip(FEATURES, [*own, drift])]
+
+
+def _example(year: int) -> str:
+    """A training example: the features before ``year``, and the change that followed."""
+    outcome = f"own_{year} - own_{year - 1} AS change, first_year < {year} AS had_started"
+    return f"struct({', '.join(_features(year))}, {outcome})"
 
 
 def _fit(examples: DataFrame) -> np.ndarray:
     """Approach the least absolute error by reweighted least squares. With little data, nothing is corrected."""
-    change = F.col("actual_count") - F.col("lag_1")
+    change = F.col("change")
     influence = 1 / (1 + F.greatest(*FEATURES) / _INFLUENCE_CAP)
     coefficients = np.zeros(len(FEATURES))
     for _ in range(_REWEIGHTINGS):
         weight = influence / F.greatest(F.abs(change - linear_combination(FEATURES, coefficients)), F.lit(1.0))
-        matrix, vector = normal_equations(examples.withColumns({"weight": weight, "residual": weight * change}), FEATURES)
+        weighted = examples.withColumns({"weight": weight, "residual": weight * change})
+        matrix, vector = normal_equations(weighted, FEATURES)
         # Cutting the last digits makes the model independent of the order in which tasks finish.
         coefficients = np.linalg.solve(matrix + _RIDGE * np.eye(len(FEATURES)), vector).round(5)
     return coefficients

@@ -42,7 +42,7 @@ def _tagged(kind: str, values: Column) -> Column:
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression on hashed tokens, with a standard normal prior on every coefficient."""
     # One blank example of each label keeps the base rate finite when a label, or all data, is missing.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.array().alias("tokens"), F.col("id").alias("label"))
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("array() AS tokens", "id AS label")
     rows = examples.select("tokens", F.col("is_space").cast("long").alias("label")).unionByName(prior)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     regression = LogisticRegression(regParam=1 / rows.count(), standardization=False, maxIter=50, tol=1e-4)

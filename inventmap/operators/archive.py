@@ -22,14 +22,14 @@ def resolve_captures(lookups: DataFrame) -> DataFrame:
     """
     answers = latest(lookups, [*_SOURCE, "asked_url"], "asked_at", "lookup_id").select(
         *_SOURCE,
-        F.array_position(url_spellings(F.col("live_url")), F.col("asked_url")).alias("preference"),
+        F.array_position(url_spellings(F.col("live_url")), F.col("asked_url")).alias("attempt"),
         F.when(F.col("http_status") == 200, whole_json(F.col("response_body"), _ANSWER)).alias("answer"),
     )
     closest = F.col("answer.archived_snapshots.closest")
     offered = closest["available"] & closest["timestamp"].isNotNull() & closest["url"].isNotNull()
-    preference = F.when(offered & (F.col("preference") > 0), F.col("preference"))
+    attempt = F.when(offered & (F.col("attempt") > 0), F.col("attempt"))
     capture = raw_capture_url(closest["url"], closest["timestamp"])
-    return answers.groupBy(*_SOURCE).agg(F.min_by(capture, preference).alias("capture_url"))
+    return answers.groupBy(*_SOURCE).agg(F.min_by(capture, attempt).alias("capture_url"))
 
 
 def fetch_outcomes(captures: DataFrame, pages: DataFrame) -> DataFrame:

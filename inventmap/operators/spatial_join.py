@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
+from inventmap.runtime import spread
 
 CELL_DEGREES = 0.25
 
@@ -89,8 +90,7 @@ def boundary_grid(boundaries: DataFrame, cell_degrees: float) -> DataFrame:
     )
     edge = "struct(x1, y1, x2, y2, if(cell_x < east, east_end_y, double('-inf')) AS chain_end_y)"
     return (
-        in_cells.selectExpr(*_CELL, "geoid", f"if(cell_y >= south, {edge}, NULL) AS edge")
-        .repartition(*_CELL)
+        spread(in_cells.selectExpr(*_CELL, "geoid", f"if(cell_y >= south, {edge}, NULL) AS edge"), *_CELL)
         .groupBy(*_CELL, "geoid")
         .agg(F.expr("collect_list(edge) AS edges"), F.expr("count_if(edge IS NULL) AS ends_north"))
         .where("size(edges) > 0 OR ends_north % 2 = 1")

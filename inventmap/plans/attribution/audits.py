@@ -16,7 +16,9 @@ def attribution_funnel(spark: SparkSession, data_dir: str, *, years: Years = REC
         attribution.patent_fates(table("patents"), table("cpc_current"), years),
         attribution.location_fates(table("locations"), table("area_boundaries")),
     )
-    return fates.groupBy("fate").agg(F.count("*").alias("inventor_rows"), F.count_distinct("patent_id").alias("patents"))
+    return fates.groupBy("fate").agg(
+        F.count("*").alias("inventor_rows"), F.count_distinct("patent_id").alias("patents")
+    )
 
 
 def attribution_balance(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:

@@ -68,7 +68,8 @@ def inventors_in_span(warehouse: Warehouse, years: Years) -> DataFrame:
 
 
 def _estimate(sketches: DataFrame, *keys: str) -> DataFrame:
-    return sketches.groupBy("cbsa_geoid", *keys).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("inventors"))
+    inventors = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy("cbsa_geoid", *keys).agg(inventors.alias("inventors"))
 
 
 JOBS = (all_technology_panel, technology_shift_share, approx_area_inventors)

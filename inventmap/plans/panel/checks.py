@@ -7,7 +7,7 @@ from inventmap import settings
 from inventmap.operators import quality
 from inventmap.plans.panel.inputs import read_panel
 from inventmap.runtime import concurrently
-from inventmap.sources.tables import SCHEMAS, empty_table, has_tables, read_table, require_columns
+from inventmap.sources.tables import read_downloads, read_table, require_columns
 from inventmap.sources.warehouse import Warehouse
 
 ACCEPTED_PANEL = "accepted_panel"
@@ -41,9 +41,8 @@ def reconcile_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_with_control(panel: DataFrame, data_dir: str) -> DataFrame:
     """:func:`reconcile_control` for any panel. Without a control file, its side is empty."""
-    spark, year = panel.sparkSession, settings.CONTROL_YEAR
-    downloaded = has_tables(spark, data_dir, "source_files")
-    files = read_table(spark, data_dir, "source_files") if downloaded else empty_table(spark, SCHEMAS["source_files"])
+    year = settings.CONTROL_YEAR
+    files = read_downloads(panel.sparkSession, data_dir, "control", required=False)
     control = quality.control_counts(files.where(F.col("file_path") == f"control/counts_{year}.csv"), year)
     core = panel.where((F.col("class_code") == settings.CORE_CLASS) & (F.col("grant_year") == year))
     return quality.beside_control(core, control)

@@ -1,25 +1,38 @@
-"""The panel and what is joined to it, as the panel's jobs read them."""
+"""The panel and what is joined to it, as the panel's jobs read them.
+
+Each comes from its input table or, failing that, from what the build jobs have published in the same folder.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inventmap.operators.metrics import with_metrics
-from inventmap.operators.population import yearly_population
+from inventmap.operators.population import largest_per_area, yearly_population
 from inventmap.sources.tables import has_tables, read_table
+from inventmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+CLASS_PANEL = "class_panel"
+POPULATION = "area_population"
+
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored area, class and year panel."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(CLASS_PANEL) and not has_tables(spark, data_dir, "area_panel"):
+        return warehouse.read(CLASS_PANEL)
     return read_table(spark, data_dir, "area_panel")
 
 
 def read_population(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """One population per area and year. The estimates are optional, so this is None without them."""
+    """One population per area and year. Population is optional, so this is None without it."""
     if has_tables(spark, data_dir, "population_estimates"):
         return yearly_population(read_table(spark, data_dir, "population_estimates"))
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(POPULATION):
+        return largest_per_area(warehouse.read(POPULATION))
     log.warning("There are no population estimates in %s, so there will be no per-capita values", data_dir)
     return None
 

@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap import settings
@@ -31,7 +31,8 @@ def build_report_data(spark: SparkSession, data_dir: str, output_dir: str | None
     differently from the class series, so it is a section of its own and never continues the other.
     """
     sections = _class_sections(spark, data_dir)
-    for build, inputs in ((_owner_sections, ["publications"]), (_recent_sections, [*RECORD_COLUMNS, "area_boundaries"])):
+    optional = {_owner_sections: ["publications"], _recent_sections: [*RECORD_COLUMNS, "area_boundaries"]}
+    for build, inputs in optional.items():
         if has_tables(spark, data_dir, *inputs):
             sections += build(spark, data_dir)
         else:
@@ -75,7 +76,7 @@ def _recent_sections(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _section(name: str, rows: DataFrame, *measures: str) -> DataFrame:
     """One row per row and measure, labelled with whichever of year, category and name the rows have."""
 
-    def first_present(kind: str, *columns: str):
+    def first_present(kind: str, *columns: str) -> Column:
         return next((F.col(column) for column in columns if column in rows.columns), F.lit(None).cast(kind))
 
     amounts = (

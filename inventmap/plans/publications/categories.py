@@ -36,8 +36,8 @@ def build_category_tables(
     The feed is scanned once. Patents without an owner count nationally, but are no company's.
     """
     warehouse = Warehouse(spark, output_dir)
-    classified = _classified(spark, data_dir, years)
-    counts = warehouse.write("category_counts", publications.count_patents(classified, "grant_year", "category", "assignee"))
+    counted = publications.count_patents(_classified(spark, data_dir, years), "grant_year", "category", "assignee")
+    counts = warehouse.write("category_counts", counted)
     patents = F.sum("patents").alias("patents")
     national = counts.groupBy("grant_year", "category").agg(patents)
     companies = publications.owned(counts).groupBy("category", "assignee").agg(patents)

@@ -1,10 +1,11 @@
 """Keeping and checking the publication feed, which repeats, revises and delays its rows."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.operators import publications
-from inventmap.operators.joins import lookup_join
 from inventmap.runtime import materialize
 from inventmap.sources.keyed_table import KeyedTable
 from inventmap.sources.tables import read_table
@@ -36,10 +37,8 @@ def _by_load_period(deliveries: DataFrame, periods: int) -> list[DataFrame]:
     if first is None:
         return [deliveries]
     length = (last - first) // periods + 1
-    return [
-        deliveries.where(loaded.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(start + length - 1))))
-        for start in range(first, last + 1, length)
-    ]
+    cuts = [F.timestamp_micros(F.lit(first + period * length)) for period in range(periods + 1)]
+    return [deliveries.where((loaded >= start) & (loaded < end)) for start, end in pairwise(cuts)]
 
 
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -53,22 +52,25 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     known = warehouse.read(PUBLICATION_VERSIONS, or_empty=delivered.schema)
     warehouse.append(PUBLICATION_VERSIONS, delivered.join(known, version, "anti"))
 
-    touched = lookup_join(warehouse.read(PUBLICATION_VERSIONS), deliveries.select(_NUMBER).distinct(), [_NUMBER], "semi")
-    histories = touched.groupBy(_NUMBER).agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("version_count")
+    revised = (
+        warehouse.read(PUBLICATION_VERSIONS)
+        .groupBy(_NUMBER)
+        .agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("version_count"))
+        .where(F.col("version_count") > 1)
+        .join(deliveries.select(_NUMBER).distinct(), _NUMBER, "semi")
+    )
+    arrived = deliveries.withColumns({"first_loaded_at": F.col("loaded_at"), "version_count": F.lit(1)})
+    table = KeyedTable(warehouse, CURRENT_PUBLICATIONS, _NUMBER)
+    table.fold(arrived.unionByName(revised, allowMissingColumns=True), _keep_latest, touching=deliveries)
+
+
+def _keep_latest(rows: DataFrame) -> DataFrame:
+    history = {"first_loaded_at": F.min, "version_count": F.max}
+    content = F.struct(*rows.drop(_NUMBER, *history).columns)
+    merged = rows.groupBy(_NUMBER).agg(
+        F.max_by(content, "loaded_at").alias("latest"), *(pick(name).alias(name) for name, pick in history.items())
     )
-    content = deliveries.drop(_NUMBER).columns
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(_NUMBER).agg(
-            F.max_by(F.struct(*content), "loaded_at").alias("latest"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            F.max("version_count").alias("version_count"),
-        )
-        return merged.select(_NUMBER, "latest.*", "first_loaded_at", "version_count")
-
-    arrived = publications.current_versions(deliveries).join(histories, _NUMBER)
-    KeyedTable(warehouse, CURRENT_PUBLICATIONS, _NUMBER).fold(arrived, keep_latest, touching=deliveries)
+    return merged.select(_NUMBER, "latest.*", *history)
 
 
 def source_agreement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ WITH feed AS (
     WHERE is_us_grant AND len(string_split(publication_number, '-')) = 3
     GROUP BY 1
 ), coded AS (
-    SELECT DISTINCT patent_id, CASE is_space WHEN true THEN 'Space' WHEN false THEN 'Aviation' ELSE 'Other' END AS listed
+    SELECT DISTINCT patent_id,
+        CASE is_space WHEN true THEN 'Space' WHEN false THEN 'Aviation' ELSE 'Other' END AS listed
     FROM cpc_current LEFT JOIN flag_patents USING (patent_id)
 )
 SELECT coalesce(pooled, 'Absent') AS nested_category, coalesce(listed, 'Absent') AS flat_category, count(*) AS patents

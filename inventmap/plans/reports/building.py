@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from inventmap import settings
 from inventmap.operators import crosswalk, leaders, population, quality, reports
 from inventmap.plans.panel.checks import compare_with_control
+from inventmap.plans.panel.inputs import CLASS_PANEL, POPULATION
 from inventmap.runtime import concurrently, materialize
 from inventmap.sources.tables import read_downloads, read_table
 from inventmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CLASS_PANEL = "class_panel"
 CORE_PANEL = "core_panel"
 CORE_SAMPLE = "core_panel_sample"
-POPULATION = "population"
 
 PANEL_KEYS = ("cbsa_geoid", "class_code", "grant_year")
 POPULATION_KEYS = ("cbsa_geoid", "grant_year")

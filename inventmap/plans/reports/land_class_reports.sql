@@ -18,7 +18,9 @@ WITH sources AS (
 ), captures AS (
     SELECT class_code, live_url,
         arg_min(
-            regexp_replace(closest.url, '/web/' || closest.timestamp || '/', '/web/' || closest.timestamp || 'id_/', 'l'),
+            regexp_replace(
+                closest.url, '/web/' || closest.timestamp || '/', '/web/' || closest.timestamp || 'id_/', 'l'
+            ),
             attempt
         ) AS capture_url
     FROM spellings JOIN answers USING (class_code, live_url, asked_url)

@@ -11,7 +11,8 @@ from inventmap.operators import quality, reports
 from inventmap.operators.metrics import with_metrics
 from inventmap.operators.population import largest_per_area
 from inventmap.plans.panel.dashboard import AREA_METRICS
-from inventmap.plans.reports.building import CLASS_PANEL, PANEL_KEYS, POPULATION, publish_panel, publish_population
+from inventmap.plans.panel.inputs import CLASS_PANEL, POPULATION
+from inventmap.plans.reports.building import PANEL_KEYS, publish_panel, publish_population
 from inventmap.plans.status import record_status
 from inventmap.runtime import clustered, concurrently
 from inventmap.sources.html_tables import table_rows

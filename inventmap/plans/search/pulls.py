@@ -70,7 +70,11 @@ def merge_api_area_counts(
     counts = shares.groupBy(*key).agg(F.sum(attribution.share()).alias("patent_count"))
 
     table = KeyedTable(warehouse, API_AREA_COUNTS, "cbsa_geoid")
-    concurrently(spark, lambda: table.upsert(materialize(counts), key), lambda: warehouse.write(UNKNOWN_PLACES, unknown))
+    concurrently(
+        spark,
+        lambda: table.upsert(materialize(counts), key),
+        lambda: warehouse.write(UNKNOWN_PLACES, unknown),
+    )
     return table.read()
 
 

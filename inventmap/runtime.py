@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from inventmap.sources.files import Files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,12 +40,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read them from there.
 
-    The copy outlives any executor and has no lineage. Later joins also see its true size, so Spark
-    decides on a measurement rather than on an estimate whether to broadcast it.
+    The copy outlives any executor, has no lineage, and lasts until the application ends. Later joins see
+    its true size, so Spark decides on a measurement rather than on an estimate whether to broadcast it.
     """
-    folder = fresh_folder(rows.sparkSession, "scratch")
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    Files(spark, folder).remove_on_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -69,9 +73,9 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large one is left unshuffled."""
-    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores before costly work, by ``keys`` if given. A large one is left as it is."""
+    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ class Files:
     """The file system that holds ``location``, be it local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -40,6 +40,10 @@ class Files:
         finally:
             stream.close()
 
+    def remove_on_exit(self, folder: str) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
+
     def rename(self, source: str, target: str) -> None:
         """Give a finished file its final name. Fails if that name is taken."""
         self._system.mkdirs(self._path(target).getParent())

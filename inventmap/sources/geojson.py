@@ -17,7 +17,8 @@ BYTES_PER_COLLECTION = 16 << 20
 
 def parse_collections(files: DataFrame) -> DataFrame:
     """file_path and ``features`` (geoid, area_name, polygons) of each file. Null if it cannot be read."""
-    features = whole_json(file_text(F.col("file_bytes")), _COLLECTION)["features"]
+    content = F.col("file_bytes")
+    features = whole_json(F.when(F.is_valid_utf8(content), file_text(content)), _COLLECTION)["features"]
     return spread(files).select("file_path", F.transform(features, _area).alias("features"))
 
 

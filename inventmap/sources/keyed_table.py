@@ -11,6 +11,8 @@ from inventmap.sources.warehouse import Warehouse
 
 BUCKET = "bucket"
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A table split into hash buckets of one column, so that a change rewrites only the buckets it touches.
@@ -47,32 +49,29 @@ class KeyedTable:
 
         ``replacing`` may list more keys than ``rows`` has; the stored rows of those are deleted.
         """
+        if not self.exists():
+            self.write(rows)
+            return
         outdated = (rows if replacing is None else replacing).select(*keys)
-        self._merge(rows, outdated, lambda stored: lookup_join(stored, outdated, keys, "anti").unionByName(rows))
+        self._rewrite(outdated, lambda stored: lookup_join(stored, outdated, keys, "anti").unionByName(rows), None)
 
     def fold(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], touching: DataFrame, notes: dict | None = None
+        self, rows: DataFrame, reduce: Reducer, touching: DataFrame | None = None, notes: dict | None = None
     ) -> None:
-        """Combine ``rows``, one for each key, with the stored ones. ``reduce`` must leave one row per key.
+        """Let ``reduce`` combine ``rows`` and the stored rows into one row per key.
 
-        ``touching`` is any frame with the same keys that is cheap to scan, such as the input of ``rows``.
+        If ``rows`` are costly to compute, ``touching`` can name a cheaper frame with the same keys.
         """
-        self._merge(rows, touching, lambda stored: reduce(stored.unionByName(rows)), notes)
-
-    def _merge(
-        self,
-        rows: DataFrame,
-        changed: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        notes: dict | None = None,
-    ) -> None:
         if not self.exists():
-            self.write(rows, notes)
+            self.write(reduce(rows), notes)
             return
+        self._rewrite(rows if touching is None else touching, lambda stored: reduce(stored.unionByName(rows)), notes)
+
+    def _rewrite(self, changed: DataFrame, rewrite: Reducer, notes: dict | None) -> None:
         touched = changed.agg(F.collect_set(self._bucket(F.col(self.bucket_by)))).first()[0]
         if touched:
             stored = self.warehouse.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            self._replace(rewrite(stored).select(*rows.columns), touched, notes)
+            self._replace(rewrite(stored), touched, notes)
 
     def _replace(self, rows: DataFrame, buckets: Sequence[int], notes: dict | None) -> None:
         bucketed = clustered(rows.withColumn(BUCKET, self._bucket(F.col(self.bucket_by))), BUCKET)

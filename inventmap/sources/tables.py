@@ -93,6 +93,17 @@ def require_columns(spark: SparkSession, data_dir: str, name: str, *columns: str
         raise ValueError(f"Input table {name} has the wrong columns: {'; '.join(faults)}")
 
 
-def read_downloads(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The downloaded files (file_path, file_bytes) that lie under one folder."""
-    return read_table(spark, data_dir, "source_files").where(F.col("file_path").startswith(f"{folder}/"))
+def read_downloads(spark: SparkSession, data_dir: str, folder: str, required: bool = True) -> DataFrame:
+    """The downloaded files (file_path, file_bytes) under one folder.
+
+    They come from the table source_files or, without that table, from that very folder in the data folder.
+    """
+    if has_tables(spark, data_dir, "source_files"):
+        return read_table(spark, data_dir, "source_files").where(F.col("file_path").startswith(f"{folder}/"))
+    if Files(spark, str(data_dir)).exists(f"{data_dir}/{folder}"):
+        files = spark.read.format("binaryFile").load(f"{data_dir}/{folder}")
+        path = F.concat_ws("/", F.lit(folder), F.substring_index("path", "/", -1))
+        return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+    if required:
+        raise FileNotFoundError(f"{data_dir} holds neither the table source_files nor the folder {folder}")
+    return empty_table(spark, SCHEMAS["source_files"])

@@ -37,7 +37,7 @@ _UNWRITTEN = Version(number=0, schema={}, folders=[], notes={})
 class Warehouse:
     """Named tables under ``root``, by default a new folder in the cluster's shared folder.
 
-    A table may have any number of readers, and one writer at a time.
+    A table may have any number of readers, and one writer at a time: a writer that was overtaken fails.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -47,13 +47,16 @@ class Warehouse:
 
     def version(self, name: str) -> Version:
         """The current version of a table. Its number is 0 if the table was never published."""
-        folder = f"{self.root}/{name}/_versions"
-        latest = max((file for file in self._files.names(folder) if file.endswith(".json")), default=None)
-        return Version(**json.loads(self._files.read_text(f"{folder}/{latest}"))) if latest else _UNWRITTEN
+        # Versions are numbered without gaps, so a few probes find the last one however many there are.
+        number, stride = 0, 1
+        while stride:
+            found = self._files.exists(self._version_file(name, number + stride))
+            number, stride = (number + stride, stride * 2) if found else (number, stride // 2)
+        return Version(**json.loads(self._files.read_text(self._version_file(name, number)))) if number else _UNWRITTEN
 
     def exists(self, name: str) -> bool:
         """Whether a table has been published."""
-        return self.version(name).number > 0
+        return self._files.exists(self._version_file(name, 1))
 
     def read(self, name: str, or_empty: str | StructType | None = None) -> DataFrame:
         """The rows of a table. A missing table is an error, unless ``or_empty`` gives a schema for it."""
@@ -73,35 +76,38 @@ class Warehouse:
         notes: dict | None = None,
     ) -> DataFrame:
         """Replace a table and return it as stored. If ``check`` raises on the new rows, the old ones stay."""
+        last = self.version(name)
         folders = self._stage(name, rows, partition_by)
         stored = self._scan(name, rows.schema, folders)
         if check:
             check(stored)
-        self._publish(name, rows.schema, folders, notes)
+        self._publish(name, last, rows.schema, folders, notes)
         return stored
 
     def append(self, name: str, rows: DataFrame, notes: dict | None = None) -> None:
         """Add rows to an unpartitioned table."""
-        kept = self.version(name).folders
+        last = self.version(name)
+        kept = last.folders
         if len(kept) >= MAX_APPENDED_FOLDERS:
             rows, kept = self.read(name).unionByName(rows), []
-        self._publish(name, rows.schema, kept + self._stage(name, rows, None), notes)
+        self._publish(name, last, rows.schema, kept + self._stage(name, rows, None), notes)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, clear: Iterable[int] = (), notes: dict | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in and those listed in ``clear``. Others keep their files."""
+        last = self.version(name)
         written = self._stage(name, rows, column)
         replaced = {_partition(folder) for folder in written} | {f"{column}={value}" for value in clear}
-        kept = [folder for folder in self.version(name).folders if _partition(folder) not in replaced]
-        self._publish(name, rows.schema, kept + written, notes)
+        kept = [folder for folder in last.folders if _partition(folder) not in replaced]
+        self._publish(name, last, rows.schema, kept + written, notes)
 
     def write_folder(self, name: str, save: Callable[[str], None]) -> str:
         """Replace something that is not a table, such as a model. ``save`` fills the path that is returned."""
-        folder = _new_folder()
+        last, folder = self.version(name), _new_folder()
         path = f"{self.root}/{name}/{folder}"
         save(path)
-        self._publish(name, StructType(), [folder], None)
+        self._publish(name, last, StructType(), [folder], None)
         return path
 
     def paths(self, name: str) -> list[str]:
@@ -129,12 +135,14 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
-    def _publish(self, name: str, schema: StructType, folders: list[str], notes: dict | None) -> None:
-        last = self.version(name)
+    def _publish(self, name: str, last: Version, schema: StructType, folders: list[str], notes: dict | None) -> None:
         version = Version(last.number + 1, schema.jsonValue(), folders, last.notes | (notes or {}))
         draft = f"{self.root}/{name}/_draft-{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(version)))
-        self._files.rename(draft, f"{self.root}/{name}/_versions/{version.number:010d}.json")
+        self._files.rename(draft, self._version_file(name, version.number))
+
+    def _version_file(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_versions/{number:010d}.json"
 
 
 def _new_folder() -> str:

@@ -15,9 +15,9 @@ LIVE_PATENTS = "live_api_patents"
 QUARANTINE = "live_api_quarantine"
 NO_PATENT_ID = "no_patent_id"
 
-# A record's first three fields order it among the records of its patent.
-_RECORD = ("fetched_at", "response_id", "record_no", "patent_date", "category", "inventor_count")
-_RESULT = "patent_id string, response_id bigint, patent_date string, category string, inventor_count int, sightings bigint"
+_RECENCY = ("fetched_at", "response_id", "record_no")
+_RESULT = """
+    patent_id string, response_id bigint, patent_date string, category string, inventor_count int, sightings bigint"""
 
 
 def stream_api_patents(
@@ -42,21 +42,20 @@ def _upsert_records(batch: Batch) -> None:
         bad_records = records.where(F.col("patent_id").isNull()).withColumn("fault", F.lit(NO_PATENT_ID))
         batch.append(QUARANTINE, bad_responses.unionByName(bad_records, allowMissingColumns=True))
 
-        sightings = records.dropna(subset="patent_id").withColumns(
-            {
-                "category": category_of(F.col("cpc_subclasses")),
-                "inventor_count": F.coalesce(F.array_size("inventors"), F.lit(0)),
-                "sightings": F.lit(1),
-            }
+        sightings = records.dropna(subset="patent_id").select(
+            "patent_id",
+            *_RECENCY,
+            "patent_date",
+            category_of(F.col("cpc_subclasses")).alias("category"),
+            F.coalesce(F.array_size("inventors"), F.lit(0)).alias("inventor_count"),
+            F.lit(1).alias("sightings"),
         )
-        table = KeyedTable(batch.warehouse, LIVE_PATENTS, "patent_id")
-        table.fold(_latest_records(sightings), _latest_records, touching=sightings, notes=batch.notes)
+        KeyedTable(batch.warehouse, LIVE_PATENTS, "patent_id").fold(sightings, _latest_records, notes=batch.notes)
 
 
 def _latest_records(sightings: DataFrame) -> DataFrame:
-    patents = sightings.groupBy("patent_id").agg(
-        F.max(F.struct(*_RECORD)).alias("latest"), F.sum("sightings").alias("sightings")
-    )
+    latest = F.max(F.struct(*_RECENCY, "patent_date", "category", "inventor_count"))
+    patents = sightings.groupBy("patent_id").agg(latest.alias("latest"), F.sum("sightings").alias("sightings"))
     return patents.select("patent_id", "latest.*", "sightings")
 
 

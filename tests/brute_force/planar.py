@@ -21,7 +21,8 @@ def on_segment(p, a, b) -> bool:
 
 
 def encloses(ring: list, p) -> bool:
-    hits = (a[0] + (p[1] - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in pairwise(ring) if (a[1] < p[1]) != (b[1] < p[1]))
+    level = ((a, b) for a, b in pairwise(ring) if (a[1] < p[1]) != (b[1] < p[1]))
+    hits = (a[0] + (p[1] - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in level)
     return sum(x < p[0] for x in hits) % 2 == 1
 
 

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict, namedtuple
 from html.parser import HTMLParser
+from itertools import product
 
 from tests.support import input_rows
 
@@ -47,7 +48,7 @@ def main_table(page: str) -> list[list]:
         for y, row in enumerate(table):
             for cell in row:
                 x = next(x for x in range(10_000) if (y, x) not in filled)
-                for place in ((y + down, x + across) for down in range(cell["down"]) for across in range(cell["across"])):
+                for place in product(range(y, y + cell["down"]), range(x, x + cell["across"])):
                     filled.setdefault(place, " ".join(cell["text"].split()) or None)
         width = sum(y == 0 for y, _ in filled)
         if (len(table) - 1) * width > (len(best) - 1) * len(best[0]):

@@ -80,8 +80,8 @@ def test_read_geojson(spark, data_dir, files, warehouse):
             unreadable.append((path,))
             continue
         for number, feature in enumerate(features, 1):
-            geometry = feature["geometry"] or {"type": None, "coordinates": None}
-            parts = {"Polygon": [geometry["coordinates"]], "MultiPolygon": geometry["coordinates"]}.get(geometry["type"])
+            kind, coordinates = map((feature["geometry"] or {}).get, ("type", "coordinates"))
+            parts = {"Polygon": [coordinates], "MultiPolygon": coordinates}.get(kind)
             polygons = parts and [[[{"x": x, "y": y} for x, y in ring] for ring in part] for part in parts]
             expected.append((path, number, *map(feature["properties"].get, ("GEOID", "NAME")), polygons))
     assert_same_rows(read_geojson(spark, data_dir, warehouse.root), expected)

@@ -103,7 +103,7 @@ def test_area_technology_clusters(spark, data_dir, panel):
     assert found.total_patents.to_dict() == totals.to_dict()
 
     centres = profiles.groupby(found.cluster_id).mean()
-    distances = pd.DataFrame({name: np.sqrt(((profiles - centre) ** 2).sum(axis=1)) for name, centre in centres.iterrows()})
+    distances = centres.T.apply(lambda centre: np.sqrt(((profiles - centre) ** 2).sum(axis=1)))
     assert list(centres.index) == [members.index.min() for _, members in found.groupby("cluster_id")]
     assert len(centres) == 6
     assert np.allclose(found.centre_distance, [distances.at[pair] for pair in found.cluster_id.items()], 0, 1e-9)

@@ -62,9 +62,10 @@ def test_build_warehouse(spark, data_dir, counts):
 
 
 def test_area_crosswalk(spark, data_dir, counts):
+    titled = (count._replace(title=count.title or "", name=count.name or "") for count in counts)
     expected = [
-        (code, title or "", " ".join(plain.words(title or "")), geoid, name or "", rule, len(grouped(rows, "class_code")))
-        for (code, title, geoid, name, rule), rows in grouped(counts, "id_code", "title", "geoid", "name", "rule").items()
+        (code, title, " ".join(plain.words(title)), *area, len(grouped(rows, "class_code")))
+        for (code, title, *area), rows in grouped(titled, "id_code", "title", "geoid", "name", "rule").items()
     ]
     assert_same_rows(audits.area_crosswalk(spark, data_dir), expected)
 
@@ -73,7 +74,8 @@ def test_crosswalk_coverage(spark, data_dir, counts):
     matched = [count for count in counts if count.rule != "none"]
     areas, matched_areas = (len(grouped(rows, "geoid", "title")) for rows in (counts, matched))
     patents = (total(counts), total(matched), total(matched) / total(counts))
-    assert_same_rows(audits.crosswalk_coverage(spark, data_dir), [(areas, matched_areas, matched_areas / areas, *patents)])
+    expected = [(areas, matched_areas, matched_areas / areas, *patents)]
+    assert_same_rows(audits.crosswalk_coverage(spark, data_dir), expected)
 
 
 def test_unmatched_areas(spark, data_dir, counts):
@@ -159,8 +161,11 @@ def test_refresh_warehouse(spark, data_dir, counts, population):
 
 
 def test_reconcile_control(spark, data_dir):
-    panel = [row for row in input_rows(data_dir, "area_panel") if (row["class_code"], row["grant_year"]) == ("244", 2012)]
-    panel.sort(key=lambda row: (-row["patent_count"], row["cbsa_geoid"], row["cbsa_name"] is None, row["cbsa_name"] or ""))
+    def order(row):
+        return -row["patent_count"], row["cbsa_geoid"], row["cbsa_name"] is None, row["cbsa_name"] or ""
+
+    core = (row for row in input_rows(data_dir, "area_panel") if row["class_code"] == "244")
+    panel = sorted((row for row in core if row["grant_year"] == 2012), key=order)
     tally = [(row["U.S. Regional Title"], row["2012"]) for row in csv_records(data_dir, "control/", "utf-8")]
     control = sorted((-float(count), title) for title, count in tally if title and count)[:5]
     expected = []

@@ -53,7 +53,7 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, data):
     written = io.StringIO()
     csv.writer(written).writerows([("extra", "N", "NAME"), *(("-", n, value) for n, value in enumerate(values))])
     other = 'NAME,N\n\n5" pipe,1.5\n"",\nshort\nlong,9,9'
-    files = {"in/a.csv": written.getvalue(), "in/b.csv": other, "in/c.csv": "N\n11\n", "in/d.csv": "", "out/e.csv": other}
+    files = {"in/a.csv": written.getvalue(), "in/b.csv": other, "in/c.csv": "N\n11\n", "in/d.csv": "", "e.csv": other}
     data.add("source_files", downloads({path: text.encode("latin-1") for path, text in files.items()}))
     rows = csv_rows(read_downloads(spark, data.path, "in"), {"NAME": "string", "N": "bigint"}, "ISO-8859-1")
     from_others = [('5" pipe', None), (None, None), ("short", None), ("long", 9), (None, 11)]
@@ -144,6 +144,7 @@ def test_unreadable_shapefiles_are_reported_and_stop_nothing(spark, data, wareho
     }
     files = {f"boundaries/{stem}.{part}": content for stem, parts in sets.items() for part, content in parts.items()}
     result = read_shapefiles(spark, data.add("source_files", downloads(files)).path, warehouse.root)
-    assert tuples(result, "file_path", "area_name") == [(f"boundaries/{stem}.shp", "Cañon") for stem in ("numbered", "plain")]
+    read = tuples(result, "file_path", "area_name")
+    assert read == [("boundaries/numbered.shp", "Cañon"), ("boundaries/plain.shp", "Cañon")]
     reported = tuples(warehouse.read("unreadable_shapefiles"), "file_path")
     assert reported == sorted((f"boundaries/{stem}.shp",) for stem in list(sets)[2:])

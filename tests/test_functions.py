@@ -94,7 +94,8 @@ def test_json_must_be_valid_as_a_whole(evaluate):
 def test_the_projection_goes_there_and_back_all_over_the_globe(spark):
     places = [(float(x), float(y)) for x in (-180, -96, -70.5, 0, 84, 84.5, 180) for y in (-90, -45, 0, 23, 89.9, 90)]
     x, y = to_plane(F.col("lon"), F.col("lat"))
-    for lon, lat, *found in spark.createDataFrame(places, "lon double, lat double").select("*", x, y, *to_degrees(x, y)).collect():
+    converted = spark.createDataFrame(places, "lon double, lat double").select("*", x, y, *to_degrees(x, y))
+    for lon, lat, *found in converted.collect():
         assert found[:2] == pytest.approx(albers(lon, lat), abs=1e-6)
         assert abs(found[2]) <= 180 and abs((found[2] - lon + 180) % 360 - 180) < 1e-9
         assert found[3] == pytest.approx(lat, abs=1e-9)

@@ -46,7 +46,8 @@ def test_points_are_located_alike_on_any_grid(spark, data, cell_degrees):
 
     places = [{"location_id": f"{i:05d}", "longitude": x, "latitude": y} for i, (x, y) in enumerate(points + nowhere)]
     data.add("locations", places).add("area_boundaries", areas)
-    located = with_areas(*(read_table(spark, data.path, name) for name in ("locations", "area_boundaries")), cell_degrees)
+    locations, boundaries = (read_table(spark, data.path, name) for name in ("locations", "area_boundaries"))
+    located = with_areas(locations, boundaries, cell_degrees)
     assert [geoids for _, geoids in tuples(located, "location_id", "geoids")] == expected + [[]] * len(nowhere)
 
 
@@ -88,7 +89,8 @@ def test_a_hole_may_touch_its_shell():
 def test_centroids_ignore_direction_start_and_order(spark, data):
     shell, hole, island = box(-100, 30, -98, 32), box(-99.9, 30.1, -99, 31), box(-90, 40, -89, 41)
     turned = [*shell[2:], *shell[1:3]][::-1]
-    data.add("area_boundaries", [boundary("1", "", [shell, hole], [island]), boundary("2", "", [island[::-1]], [turned, hole])])
+    data.add("area_boundaries", [boundary("1", "", [shell, hole], [island])])
+    data.add("area_boundaries", [boundary("2", "", [island[::-1]], [turned, hole])])
     first, second = tuples(area_centroids(spark, data.path), "lon", "lat", "area_km2")
     assert_same_rows([first], [second])
     expected = planar.projected_centroid(planar.shape([[shell, hole], [island]]))

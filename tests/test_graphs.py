@@ -24,8 +24,8 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, finishing_edges)
         neighbours[a].add(b)
         neighbours[b].add(a)
 
-    found = defaultdict(list)
-    for node, component in tuples(connected_components(spark.createDataFrame(edges, "a long, b long"), finishing_edges)):
+    graph, found = spark.createDataFrame(edges, "a long, b long"), defaultdict(list)
+    for node, component in tuples(connected_components(graph, finishing_edges)):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(flood_fill(neighbours.keys() - {5000}, neighbours.get))
     assert all(component in nodes for component, nodes in found.items())
@@ -42,7 +42,8 @@ def test_pagerank_of_separate_graphs(spark, task_links):
 
 def test_hotspots_join_at_corners_and_across_the_axes(spark):
     dense = [(-1, 1, 6), (0, 0, 6), (1, -1, 6), (3, -1, 6)]
-    cells = spark.createDataFrame(dense + [(2, y, 1) for y in range(-3, 3)], "cell_x int, cell_y int, inventor_rows long")
+    sparse = [(2, y, 1) for y in range(-3, 3)]
+    cells = spark.createDataFrame(dense + sparse, "cell_x int, cell_y int, inventor_rows long")
     assert_same_rows(hotspots(cells, 2.0), [(*cell, -1, 1, 3, 18) for cell in dense[:3]] + [(3, -1, 6, 3, -1, 1, 6)])
 
 

@@ -13,21 +13,23 @@ from tests.support import DataFolder, assert_same_rows, boundary, estimate, pane
 def sized_areas(data, count_of, kinds=("M1", "M2")):
     chance = random.Random(6)
     sizes = [(f"{n:05d}", chance.randint(10**4, 10**7), chance.randint(10**8, 10**11), kinds[n % 2]) for n in range(12)]
-    data.add("area_panel", [panel_row(key, "", 2012, count_of(people, land, kind)) for key, people, land, kind in sizes])
+    data.add("area_panel", [panel_row(key, "", 2012, count_of(*traits)) for key, *traits in sizes])
     data.add("population_estimates", [estimate(key, people) for key, people, *_ in sizes])
     return data.add("area_boundaries", [boundary(key, "", aland=land, lsad=kind) for key, _, land, kind in sizes])
 
 
 def test_the_scaling_fit_recovers_a_power_law(spark, data):
     sized_areas(data, lambda people, *_: 3 * people**1.2)
-    constant, few = ([panel_row(f"{n:05d}", "", 2000, 2 + n * step, code) for n in range(size)] for step, code, size in ((0, "1", 9), (1, "2", 4)))
+    constant = [panel_row(f"{n:05d}", "", 2000, 2, "constant") for n in range(9)]
+    few = [panel_row(f"{n:05d}", "", 2000, 2 + n, "few") for n in range(4)]
     fits = areas.population_scaling_fit(spark, data.add("area_panel", constant + few).path)
     assert_same_rows(fits, [("244", 2012, 12, math.log(3), 1.2, 1.0)])
 
 
 def test_the_count_model_recovers_exact_effects(spark, data):
     sized_areas(data, lambda people, land, kind: people**1.1 * land**-0.3 * (2 if kind == "M1" else 1))
-    fitted = dict(tuples(areas.patenting_drivers_model(spark, data.path).where("term != 'intercept'"), "term", "coefficient"))
+    fitted = dict(tuples(areas.patenting_drivers_model(spark, data.path), "term", "coefficient"))
+    del fitted["intercept"]
     assert fitted == pytest.approx({"log_population": 1.1, "log_land": -0.3, "metro": math.log(2)}, abs=1e-9)
 
 
@@ -71,7 +73,8 @@ def test_scores_are_blind_to_the_labels_of_scored_rows(spark, tmp_path):
 
     def scores(aerospace_code):
         visible = {"radio": ["H04B"], "engine": ["F02C"], "blank": []}
-        scored = [publication(key, [aerospace_code, aerospace_code.lower(), *codes], None) for key, codes in visible.items()]
+        hidden = [aerospace_code, aerospace_code.lower()]
+        scored = [publication(key, hidden + codes, None) for key, codes in visible.items()]
         data = DataFolder(tmp_path / aerospace_code).add("publications", training + scored)
         return dict(tuples(space_classifier(spark, data.path), "publication_number", "space_score"))
 

@@ -65,7 +65,8 @@ def test_an_area_outside_the_cohort_is_not_ranked_even_when_it_leads(spark, six_
 
 
 def test_copies_of_a_row_take_consecutive_ranks(spark, data):
-    data.add("area_panel", [panel_row("2", "b", 2000, 9), panel_row("1", None, 2000, 1)] + [panel_row("1", "a", 2000, 1)] * 7)
+    data.add("area_panel", [panel_row("2", "b", 2000, 9), panel_row("1", None, 2000, 1)])
+    data.add("area_panel", [panel_row("1", "a", 2000, 1)] * 7)
     ranks = cohort_ranks(read_panel(spark, data.path), 10, copies_per_block=3)
     assert tuples(ranks, "year_rank", "cbsa_name") == list(enumerate(["b", *"aaaaaaa", None], 1))
 
@@ -95,7 +96,8 @@ def test_metrics_use_the_largest_whole_area_estimate(spark, data, warehouse):
     data.add("area_panel", [panel_row("00001", "a", year, 1) for year in (1975, 2000, 2012, 2016)])
     data.add("area_panel", [panel_row("00002", "b", 2000, 15), panel_row("00002", "b", 2011, 0)])
     rows = [estimate("1", 30_000, popestimate2012=0), estimate("00001", None, popestimate2010=10)]
-    rows += [estimate("1", 10**7, stcou="7"), estimate("1", 10**7, lsad="Division"), estimate("2", 5, popestimate2010=None)]
+    rows += [estimate("1", 10**7, stcou="7"), estimate("1", 10**7, lsad="Division")]
+    rows += [estimate("2", 5, popestimate2010=None)]
     metrics = dashboard.load_warehouse_metrics(spark, data.add("population_estimates", rows).path, warehouse.root)
     assert tuples(metrics, "cbsa_name", "grant_year", "national_share", "population", "per_100k") == [
         ("a", 1975, 100.0, None, None),

@@ -70,10 +70,12 @@ def test_heavy_owners_stand_out_of_a_tail_that_overflows_the_sketch(spark, data)
 
 
 def test_disagreeing_patents_are_published(spark, grants, warehouse):
-    grants.add("publications", [publication("US-2-B2", ["B64D"], loaded=1, grant_date=0), publication("US-6-C1", ["B64C"])])
+    grants.add("publications", [publication("US-2-B2", ["B64D"], loaded=1, grant_date=0)])
+    grants.add("publications", [publication("US-6-C1", ["B64C"])])
     codes = [("1", "B64", "B64C"), ("2", "B64", "B64D"), ("6", "B64", None), ("7", None, "B64G")]
     grants.add("cpc_current", [dict(zip(("patent_id", "subsection_id", "group_id"), row)) for row in codes])
-    assert_same_rows(feed.source_agreement(spark, grants.path, warehouse.root), run_sql(grants.path, "source_agreement"))
+    counts = feed.source_agreement(spark, grants.path, warehouse.root)
+    assert_same_rows(counts, run_sql(grants.path, "source_agreement"))
     assert tuples(warehouse.read("category_disagreements")) == [("1", "Space", "Aviation")]
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from inventmap.cli import main
+from inventmap.plans.panel.rankings import per_capita_leaders
 from inventmap.plans.reports import audits
 from inventmap.plans.reports.building import build_population, build_warehouse
 from inventmap.plans.reports.landing import land_class_reports, pending_sources
@@ -16,7 +17,7 @@ from tests.support import boundary, day, stopped_before_publishing, tuples
 
 METRO = "Metropolitan Statistical Area"
 NOTICE = "<table><tr><th>Notice<tr><td>Withdrawn</table>"
-STAGES = ("landed_pages", "class_panel", "population", "area_metrics")
+STAGES = ("landed_pages", "class_panel", "area_population", "area_metrics")
 
 
 def report(*rows: tuple) -> str:
@@ -80,7 +81,8 @@ def test_every_outcome_of_landing(spark, data, warehouse):
     ]
     assert tuples(warehouse.read("raw_reports"), "class_code", "html") == [("244", "<TABLE>")]
     assert last_failure(warehouse, "land_class_reports") is None
-    assert tuples(pending_sources(spark, data.path), "class_code", "failed_fetches") == [("60", 0), ("701", 1), ("900", 0)]
+    pending = pending_sources(spark, data.path)
+    assert tuples(pending, "class_code", "failed_fetches") == [("60", 0), ("701", 1), ("900", 0)]
     assert pending_sources(spark, data.path, force=True).count() == 5
 
 
@@ -162,6 +164,17 @@ def test_a_refresh_resumes_where_it_stopped(spark, inputs, warehouse):
     assert last_failure(warehouse, "refresh_warehouse") == "Class 244 has no rows"
 
 
+def test_plain_files_in_one_folder_lead_all_the_way_to_the_analyses(spark, data):
+    data.add("area_boundaries", [boundary("00002", "Beta")])
+    data.add("report_pages", [page(1, "244", report((METRO, "100002", "Old Beta", 6)))])
+    with pytest.raises(FileNotFoundError, match="folder population"):
+        build_population(spark, data.path)
+    (data.root / "population").mkdir()
+    (data.root / "population" / "estimates.csv").write_text(f"CBSA,LSAD,POPESTIMATE2012\n2,{METRO},300000\n")
+    refresh_warehouse(spark, data.path, data.path)
+    assert tuples(per_capita_leaders(spark, data.path, year=2012)) == [("244", 1, "00002", "Beta", 6, 300_000, 2)]
+
+
 def test_revisions_are_merged_once_and_missed_ones_are_caught_up(spark, inputs, warehouse):
     def merge():
         changes = merge_report_revisions(spark, inputs.path, warehouse.root).drop("class_code", "grant_year")

@@ -13,7 +13,8 @@ from tests.support import session_settings
 @pytest.fixture(autouse=True)
 def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BUSY_BYTES_PER_CORE", 0)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    with session_settings(spark, settings):
         yield
 
 
@@ -60,9 +61,10 @@ def test_an_aggregate_that_is_used_twice_is_scanned_once(spark, data_dir, name):
 
 
 def test_filters_and_columns_reach_the_scans(spark, data_dir):
-    scans = [line for line in final_plan(catalog.jobs()["whole_counts"](spark, data_dir)).splitlines() if "FileScan" in line]
+    plan = final_plan(catalog.jobs()["whole_counts"](spark, data_dir)).splitlines()
     patents, codes, inventors = (
-        next(scan for scan in scans if f"/{table}.parquet" in scan) for table in ("patents", "cpc_current", "patent_inventors")
+        next(line for line in plan if f"/{table}.parquet" in line)
+        for table in ("patents", "cpc_current", "patent_inventors")
     )
     assert "GreaterThanOrEqual(patent_date,2016)" in patents and "(patent_type,utility)" in patents
     assert "StringStartsWith(group_id,B64G)" in codes and "subgroup_id" not in codes

@@ -47,12 +47,14 @@ def test_every_way_a_pull_can_end(spark, data, warehouse):
 
 
 def test_no_patent_table_is_written_without_records(spark, data, warehouse):
-    assert build_api_patents(spark, data.add("api_pages", [response(1, 1, 1, "Busy", 503)]).path, warehouse.root).isEmpty()
+    data.add("api_pages", [response(1, 1, 1, "Busy", 503)])
+    assert build_api_patents(spark, data.path, warehouse.root).isEmpty()
     assert not warehouse.exists("api_patents")
 
 
 def test_the_search_keeps_positions_nulls_and_empty_lists(spark, data):
-    found = [record("early", date="2017-12-31"), record("lower", "b64c"), record("hit", date="2018-01-01") | {"more": 1}]
+    found = [record("early", date="2017-12-31"), record("lower", "b64c")]
+    found.append(record("hit", date="2018-01-01") | {"more": 1})
     data.add("api_pages", [response(1, 1, 7, found), response(2, 1, 1, found, 500)])
     assert tuples(search_api_records(spark, data.path, years=(2018, 2020))) == [
         (1, 3, "hit", "2018-01-01", None, [], ["B64C"])

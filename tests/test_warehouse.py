@@ -14,7 +14,8 @@ from tests.support import stopped_before_publishing, tuples
 
 
 def numbers(spark, start, end):
-    return spark.range(start, end, numPartitions=1).selectExpr("int(id % 3) AS part", "string(id) AS key", "id AS value")
+    ids = spark.range(start, end, numPartitions=1)
+    return ids.selectExpr("int(id % 3) AS part", "string(id) AS key", "id AS value")
 
 
 def test_a_table_can_be_replaced_from_itself_under_a_reader(spark, warehouse):
@@ -35,6 +36,12 @@ def test_a_write_that_is_stopped_or_fails_its_check_stays_unseen(spark, warehous
     assert warehouse.read("t").count() == 1
 
 
+def test_a_writer_that_was_overtaken_fails(spark, warehouse):
+    with pytest.raises(FileExistsError, match="another job"):
+        warehouse.write("t", numbers(spark, 0, 5), check=lambda _: warehouse.write("t", numbers(spark, 0, 1)))
+    assert warehouse.read("t").count() == 1
+
+
 def test_key_checks(spark):
     with pytest.raises(CheckFailed, match="2 rows that repeat part"):
         check_table(numbers(spark, 0, 5), "t", ["part"], unique=True)
@@ -74,7 +81,8 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
     KeyedTable(warehouse, "t", "key", buckets=5).write(numbers(spark, 0, 40))
     before = set(warehouse.paths("t"))
     table = KeyedTable(warehouse, "t", "key")
-    table.upsert(numbers(spark, 7, 8).withColumn("value", F.lit(-1).cast("long")), ["key"], replacing=numbers(spark, 7, 9))
+    changed = numbers(spark, 7, 8).withColumn("value", F.lit(-1).cast("long"))
+    table.upsert(changed, ["key"], replacing=numbers(spark, 7, 9))
     assert sorted(row.value for row in table.read().collect()) == [-1, *range(7), *range(9, 40)]
     assert table.buckets == 5 and len(before - set(warehouse.paths("t"))) in (1, 2)
     assert tuples(table.lookup("7")) == [(1, "7", -1)]

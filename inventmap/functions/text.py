@@ -48,5 +48,5 @@ def plain_number(text: Column) -> Column:
 
 
 def leading_year(date: Column) -> Column:
-    """The year that a 'YYYY-MM-DD' text or a yyyymmdd number starts with, or null."""
-    return F.regexp_extract(date.cast("string"), r"\A[0-9]{4}", 0).try_cast("int")
+    """The year that a 'YYYY-MM-DD' text starts with, or null."""
+    return F.regexp_extract(date, r"\A[0-9]{4}", 0).try_cast("int")

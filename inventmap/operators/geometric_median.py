@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import materialize
+from inventmap.runtime import materialize, spread
 
 # How far above the true minimum a result's mean distance may be.
 RELATIVE_ERROR = 5e-5
@@ -65,7 +65,7 @@ def _judge_guesses(points: DataFrame, guesses: DataFrame, keys: Sequence[str]) -
     )
     found = ("total_weight", "mean_distance", "lower_bound", "next_x", "next_y")
     schema = guesses.withColumns(dict.fromkeys(found, F.lit(None).cast("double"))).schema
-    return cells.groupBy(*keys).applyInArrow(_judge_guess, schema)
+    return spread(cells, *keys).groupBy(*keys).applyInArrow(_judge_guess, schema)
 
 
 def _judge_guess(cells: pa.Table) -> pa.Table:

@@ -8,6 +8,7 @@ from inventmap.operators.joins import lookup_join, with_keys
 from inventmap.operators.metrics import one_row_per_metric, per_100k
 from inventmap.operators.population import with_population
 from inventmap.operators.ranking import top_k
+from inventmap.runtime import cores
 
 # Copies of a panel row are numbered in blocks of this many, which different tasks can take.
 COPIES_PER_BLOCK = 100_000
@@ -47,7 +48,7 @@ def cohort_ranks(panel: DataFrame, size: int, copies_per_block: int = COPIES_PER
     first, last = F.col("first"), F.col("last")
     blocks = runs.withColumn("first", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(copies_per_block))))
     ranks = F.sequence(first, F.least(first + copies_per_block - 1, last)).cast("array<int>")
-    return blocks.repartition(*class_year, "first").select(*class_year, F.explode(ranks).alias("year_rank"), *row)
+    return blocks.repartition(cores(blocks)).select(*class_year, F.explode(ranks).alias("year_rank"), *row)
 
 
 def pooled_leaders(panel: DataFrame) -> DataFrame:

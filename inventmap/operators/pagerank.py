@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import materialize
+from inventmap.runtime import materialize, spread
 
 # A graph that is counted to have no more links than this is solved inside one task.
 TASK_LINKS = 1_000_000
@@ -34,7 +34,7 @@ def pagerank(
 
     types = dict(links.dtypes)
     schema = f"{graph} {types[graph]}, node {types['a']}, partners bigint, strength bigint, score double"
-    return links.groupBy(graph).applyInArrow(solve, schema)
+    return spread(links, graph).groupBy(graph).applyInArrow(solve, schema)
 
 
 def _iterate_in_memory(links: pa.Table, damping: float, steps: int) -> pa.Table:

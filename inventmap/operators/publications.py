@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.functions import codes
-from inventmap.functions.text import leading_year, substitute
+from inventmap.functions.text import substitute
 from inventmap.operators.concentration import concentration
 from inventmap.operators.ranking import latest, top_k
 from inventmap.settings import Years
@@ -21,8 +21,8 @@ def is_domestic_grant() -> Column:
 
 
 def grant_year() -> Column:
-    """The year of a publication's grant."""
-    return leading_year(F.col("grant_date"))
+    """The year of a publication's grant: the first four digits of its date."""
+    return F.expr("try_cast(left(string(grant_date), 4) AS int)")
 
 
 def is_aerospace_grant(years: Years) -> Column:
@@ -54,6 +54,16 @@ def owned(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("assignee") != settings.UNASSIGNED)
 
 
+def national_totals(counts: DataFrame) -> DataFrame:
+    """Sum counts by year, category and owner to the nation, including the patents without an owner."""
+    return counts.groupBy("grant_year", "category").agg(F.sum("patents").alias("patents"))
+
+
+def company_totals(counts: DataFrame) -> DataFrame:
+    """Sum counts by year, category and owner over the years, leaving out the patents without an owner."""
+    return owned(counts).groupBy("category", "assignee").agg(F.sum("patents").alias("patents"))
+
+
 def league_table(totals: DataFrame, size: int) -> DataFrame:
     """The leading owners of each category."""
     first = top_k(totals, ["category"], [F.desc("patents"), "assignee"], size, "owner_rank")

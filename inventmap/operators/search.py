@@ -1,6 +1,6 @@
 """Patent records in the saved, paged answers of a search service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.functions import codes
@@ -90,6 +90,11 @@ def pull_endings(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     return stops.groupBy("pull_id").agg(F.min("page").alias("last_page"), F.min_by("ending", "page").alias("ending"))
 
 
+def ended_naturally() -> Column:
+    """Whether a pull ran out of records, rather than breaking off."""
+    return F.col("ending").isin(SHORT_PAGE, NO_RECORDS)
+
+
 def pulled_records(pages: DataFrame, endings: DataFrame) -> DataFrame:
     """The records of each pull up to its end, with their pull_id and page_no."""
     reached = lookup_join(pages, endings, ["pull_id"]).where(F.col("page_no") <= F.col("last_page"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from inventmap.operators.joins import lookup_join
 from inventmap.runtime import spread
 
-CELL_DEGREES = 0.25
+CELL_DEGREES = 0.125
 
 _CELL = ["cell_x", "cell_y"]
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.operators.concentration import concentration
+from inventmap.operators.joins import lookup_join, with_keys
 from inventmap.operators.metrics import area_year_sums
 from inventmap.operators.ranking import top_k
 
@@ -15,6 +16,25 @@ def yearly_totals(panel: DataFrame) -> DataFrame:
     return panel.groupBy(*_CLASS_YEAR).agg(F.sum("patent_count").alias("patent_count"))
 
 
+def combined_area_totals(panel: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Per class, combined area (csafp) and year: its member areas, their patents, and its largest member.
+
+    Areas that belong to no combined area are left out.
+    """
+    members = with_keys(boundaries, "csafp").select(F.col("geoid").alias("cbsa_geoid"), "csafp")
+    count = F.col("patent_count")
+    return (
+        lookup_join(area_year_sums(panel), members, ["cbsa_geoid"])
+        .groupBy("class_code", "csafp", "grant_year")
+        .agg(
+            F.count("*").alias("areas"),
+            F.sum(count).alias("patent_count"),
+            F.min_by("cbsa_geoid", F.struct(-count, "cbsa_geoid")).alias("largest_geoid"),
+            F.try_divide(F.max(count), F.sum(count)).alias("largest_share"),
+        )
+    )
+
+
 def yearly_concentration(panel: DataFrame) -> DataFrame:
     """``hhi`` and ``top_five_share`` over the panel rows of each class and year that has any patents."""
     years = concentration(panel, _CLASS_YEAR, "patent_count")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventmap.operators import attribution
+from inventmap.operators import attribution, flows
 from inventmap.plans.attribution.inputs import PatentRecords
 from inventmap.settings import RECENT_YEARS, Years
+from inventmap.sources.shapefiles import decode_shapefiles
+from inventmap.sources.tables import read_downloads
 
 
 def attribution_funnel(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
@@ -28,4 +30,16 @@ def attribution_balance(spark: SparkSession, data_dir: str, *, years: Years = RE
     return attribution.weight_balance(patents, records.counted_by_areas(patents))
 
 
-JOBS = (attribution_funnel, attribution_balance)
+def boundary_revision_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the inventor rows of each area in the older shapefiles fall under the current boundaries.
+
+    The shares are the weights for carrying an old area's counts over to current areas.
+    """
+    records = PatentRecords(spark, data_dir)
+    older = decode_shapefiles(read_downloads(spark, data_dir, "boundaries"))
+    uses = records.table("patent_inventors").groupBy("location_id").agg(F.count("*").alias("inventor_rows"))
+    points = attribution.domestic_points(records.table("locations")).join(uses, "location_id")
+    return flows.between_boundaries(points, older, records.table("area_boundaries"))
+
+
+JOBS = (attribution_funnel, attribution_balance, boundary_revision_flows)

@@ -1,9 +1,10 @@
-"""Joint invention between areas and between people."""
+"""What ties areas and people together: joint invention, and inventors who move."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inventmap.operators import networks
+from inventmap.operators import flows, networks
 from inventmap.operators.pagerank import pagerank
+from inventmap.operators.spatial_join import each_area
 from inventmap.plans.attribution.inputs import PatentRecords
 from inventmap.runtime import materialize
 from inventmap.settings import ALL_YEARS, RECENT_YEARS, Years
@@ -30,4 +31,10 @@ def inventor_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.co_inventor_networks(read_table(spark, data_dir, "patent_inventors"))
 
 
-JOBS = (area_collaboration, area_centrality, inventor_networks)
+def inventor_moves(spark: SparkSession, data_dir: str, *, years: Years = ALL_YEARS) -> DataFrame:
+    """Count the inventors whose home area changed from one year in which they patented to the next."""
+    records = PatentRecords(spark, data_dir)
+    return flows.moves(each_area(records.placed_inventors(records.utility_patents(years))))
+
+
+JOBS = (area_collaboration, area_centrality, inventor_networks, inventor_moves)

@@ -34,6 +34,16 @@ def map_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return Warehouse(spark, output_dir).write(MAP_FRAMES, clustered(frames, "grant_year"), partition_by="grant_year")
 
 
+def map_slice(
+    spark: SparkSession, data_dir: str, *, year: int = settings.PANEL_LAST_YEAR, metric: str = "per_100k"
+) -> DataFrame:
+    """Give a still map of one year and metric for every class: the rows that have a value and a boundary."""
+    metrics.require_metric(metric)
+    rows = read_metrics(spark, data_dir).where((F.col("grant_year") == year) & F.col(metric).isNotNull())
+    drawn = series.drawable(rows, read_table(spark, data_dir, "area_boundaries"))
+    return drawn.select(*metrics.ROW_IDENTITY, F.col(metric).alias("metric_value"))
+
+
 def approx_map_breaks(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (15, 40, 70, 99)) -> DataFrame:
     """Estimate quantiles of each year's positive counts, as colour breaks that huge areas cannot flatten."""
     return series.colour_breaks(read_panel(spark, data_dir), percents)
@@ -79,4 +89,13 @@ def area_class_mix(spark: SparkSession, data_dir: str, *, geoid: str | None = No
     return rows.where(F.col("cbsa_geoid") == leader.select("cbsa_geoid").scalar())
 
 
-JOBS = (load_warehouse_metrics, map_frames, approx_map_breaks, compare_areas, head_to_head, area_series, area_class_mix)
+JOBS = (
+    load_warehouse_metrics,
+    map_frames,
+    map_slice,
+    approx_map_breaks,
+    compare_areas,
+    head_to_head,
+    area_series,
+    area_class_mix,
+)

@@ -1,21 +1,23 @@
 """The figures behind every section of the written report."""
 
 import logging
-from functools import reduce
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inventmap import settings
-from inventmap.operators import growth, leaders, trends
+from inventmap.operators import growth, leaders, publications, trends
 from inventmap.operators.metrics import with_metrics
 from inventmap.plans.attribution.inputs import RECORD_COLUMNS
 from inventmap.plans.attribution.recent import recent_category_maps
 from inventmap.plans.panel.inputs import read_panel, read_population
 from inventmap.plans.panel.rankings import COHORT_AREAS, RANKED_AREAS
 from inventmap.plans.panel.trends import shift_share
-from inventmap.plans.publications.categories import category_trend, top_owners
-from inventmap.runtime import materialize
+from inventmap.plans.publications.categories import LEAGUE_OWNERS, yearly_owner_counts
+from inventmap.runtime import concurrently, materialize
 from inventmap.sources.tables import has_tables
 from inventmap.sources.warehouse import Warehouse
 
@@ -23,72 +25,89 @@ log = logging.getLogger(__name__)
 
 REPORT = "report"
 
+_SCHEMA = "report_section string, grant_year int, category string, label string, measure_name string, amount double"
+
+Sections = dict[str, DataFrame]
+
 
 def build_report_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the report's figures in long form, one partition per section.
+    """Publish the report's figures in long form, one data set per section.
 
     Sections whose optional inputs are missing are left out. The recent series is classified and counted
     differently from the class series, so it is a section of its own and never continues the other.
     """
-    sections = _class_sections(spark, data_dir)
+    chapters = [_core_sections, _shift_sections]
     optional = {_owner_sections: ["publications"], _recent_sections: [*RECORD_COLUMNS, "area_boundaries"]}
-    for build, inputs in optional.items():
+    for chapter, inputs in optional.items():
         if has_tables(spark, data_dir, *inputs):
-            sections += build(spark, data_dir)
+            chapters.append(chapter)
         else:
             log.warning("Leaving out the report sections that need %s", ", ".join(inputs))
-    report = reduce(DataFrame.unionByName, sections)
-    return Warehouse(spark, output_dir).write(REPORT, report, partition_by="report_section")
 
+    def write_chapter(chapter: Callable[[SparkSession, str], Sections], folder: str) -> None:
+        sections = chapter(spark, data_dir).items()
+        concurrently(spark, *(partial(rows.write.parquet, f"{folder}/report_section={key}") for key, rows in sections))
+
+    def write_report(folder: str) -> None:
+        concurrently(spark, *(partial(write_chapter, chapter, folder) for chapter in chapters))
 
-def _class_sections(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.write_folder(REPORT, write_report, StructType.fromDDL(_SCHEMA))
+    return warehouse.read(REPORT)
+
+
+def _core_sections(spark: SparkSession, data_dir: str) -> Sections:
     core = read_panel(spark, data_dir).where(F.col("class_code") == settings.CORE_CLASS)
-    metrics = materialize(with_metrics(core, read_population(spark, data_dir)))
+    population = read_population(spark, data_dir)
+    metrics = materialize(with_metrics(core, population))
     year = F.col("grant_year")
-    last_rates = metrics.where((year == metrics.agg(F.max(year)).scalar()) & F.col("per_100k").isNotNull())
     ranking = leaders.leaders_by_metric(metrics.where(year == settings.CONTROL_YEAR), RANKED_AREAS)
-    shifts = ("national_growth", "industry_mix", "competitive_shift", "actual_change")
-    return [
-        _section("map", metrics, "patent_count"),
-        _section("intensity", last_rates, "per_100k"),
-        _section("leaders", ranking.where(F.col("metric") == "patent_count"), "metric_value"),
-        _section("trend", trends.yearly_totals(metrics), "patent_count"),
-        _section("concentration", trends.yearly_concentration(metrics), "hhi", "top_five_share"),
-        _section("mobility", leaders.cohort_ranks(metrics, COHORT_AREAS), "year_rank"),
-        _section("growth", growth.both_ends(growth.area_growth(metrics)), "cagr_pct"),
-        _section("shift", shift_share(spark, data_dir), *shifts),
-    ]
-
-
-def _owner_sections(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [
-        _section("categories", category_trend(spark, data_dir), "patents"),
-        _section("companies", top_owners(spark, data_dir), "patents"),
-    ]
-
-
-def _recent_sections(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    sections = {
+        "map": _long_form(metrics, "patent_count"),
+        "leaders": _long_form(ranking.where(F.col("metric") == "patent_count"), "metric_value"),
+        "trend": _long_form(trends.yearly_totals(metrics), "patent_count"),
+        "concentration": _long_form(trends.yearly_concentration(metrics), "hhi", "top_five_share"),
+        "mobility": _long_form(leaders.cohort_ranks(metrics, COHORT_AREAS), "year_rank"),
+        "growth": _long_form(growth.both_ends(growth.area_growth(metrics)), "cagr_pct"),
+    }
+    if population is not None:
+        last_year = metrics.where(year == metrics.agg(F.max(year)).scalar())
+        sections["intensity"] = _long_form(last_year.dropna(subset="per_100k"), "per_100k")
+    return sections
+
+
+def _shift_sections(spark: SparkSession, data_dir: str) -> Sections:
+    measures = ("national_growth", "industry_mix", "competitive_shift", "actual_change")
+    return {"shift": _long_form(shift_share(spark, data_dir), *measures)}
+
+
+def _owner_sections(spark: SparkSession, data_dir: str) -> Sections:
+    counts = materialize(yearly_owner_counts(spark, data_dir))
+    league = publications.league_table(publications.company_totals(counts), LEAGUE_OWNERS)
+    return {
+        "categories": _long_form(publications.national_totals(counts), "patents"),
+        "companies": _long_form(league, "patents"),
+    }
+
+
+def _recent_sections(spark: SparkSession, data_dir: str) -> Sections:
     layers = recent_category_maps(spark, data_dir)
     shown = layers.where(F.col("category").isin(settings.BOTH_CATEGORIES, settings.SPACE))
-    return [_section("recent", shown, "patent_count")]
+    return {"recent": _long_form(shown, "patent_count")}
 
 
-def _section(name: str, rows: DataFrame, *measures: str) -> DataFrame:
+def _long_form(rows: DataFrame, *measures: str) -> DataFrame:
     """One row per row and measure, labelled with whichever of year, category and name the rows have."""
 
-    def first_present(kind: str, *columns: str) -> Column:
-        return next((F.col(column) for column in columns if column in rows.columns), F.lit(None).cast(kind))
+    def first_present(*columns: str) -> str:
+        return next((column for column in columns if column in rows.columns), "NULL")
 
-    amounts = (
-        F.struct(F.lit(measure).alias("measure_name"), F.col(measure).cast("double").alias("amount"))
-        for measure in measures
-    )
-    return rows.select(
-        F.lit(name).alias("report_section"),
-        first_present("int", "grant_year").alias("grant_year"),
-        first_present("string", "category").alias("category"),
-        first_present("string", "cbsa_name", "assignee").alias("label"),
-        F.inline(F.array(*amounts)),
+    amounts = ", ".join(f"'{measure}', double({measure})" for measure in measures)
+    return rows.selectExpr(
+        f"int({first_present('grant_year')}) AS grant_year",
+        f"string({first_present('category')}) AS category",
+        f"string({first_present('cbsa_name', 'assignee')}) AS label",
+        f"stack({len(measures)}, {amounts}) AS (measure_name, amount)",
     )
 
 

@@ -6,6 +6,7 @@ from inventmap import settings
 from inventmap.operators import growth, metrics, trends
 from inventmap.operators import shift_share as analysis
 from inventmap.plans.panel.inputs import read_panel
+from inventmap.sources.tables import read_table
 
 
 def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +14,11 @@ def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.yearly_totals(read_panel(spark, data_dir))
 
 
+def combined_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each class's patents per year by combined area, for clusters that spill over several areas."""
+    return trends.combined_area_totals(read_panel(spark, data_dir), read_table(spark, data_dir, "area_boundaries"))
+
+
 def concentration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how concentrated each class is in a few areas, by Herfindahl index and top-five share."""
     return trends.yearly_concentration(read_panel(spark, data_dir))
@@ -89,6 +95,7 @@ def shift_share_yearly(
 
 JOBS = (
     national_trend,
+    combined_area_trend,
     concentration_trend,
     report_statistics,
     lead_changes,

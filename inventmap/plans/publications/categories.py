@@ -6,7 +6,6 @@ These jobs count the feed's rows as they were delivered, so repeats and revised
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import publications
@@ -15,11 +14,18 @@ from inventmap.settings import ALL_YEARS, Years
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
+LEAGUE_OWNERS = 10
+
 
 def _classified(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
     return publications.classify(read_table(spark, data_dir, "publications"), years)
 
 
+def yearly_owner_counts(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
+    """The aerospace ``patents`` of each grant_year, category and assignee."""
+    return publications.count_patents(_classified(spark, data_dir, years), "grant_year", "category", "assignee")
+
+
 def classify_publications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, years: Years = ALL_YEARS
 ) -> DataFrame:
@@ -36,15 +42,11 @@ def build_category_tables(
     The feed is scanned once. Patents without an owner count nationally, but are no company's.
     """
     warehouse = Warehouse(spark, output_dir)
-    counted = publications.count_patents(_classified(spark, data_dir, years), "grant_year", "category", "assignee")
-    counts = warehouse.write("category_counts", counted)
-    patents = F.sum("patents").alias("patents")
-    national = counts.groupBy("grant_year", "category").agg(patents)
-    companies = publications.owned(counts).groupBy("category", "assignee").agg(patents)
+    counts = warehouse.write("category_counts", yearly_owner_counts(spark, data_dir, years))
     concurrently(
         spark,
-        lambda: warehouse.write("national_categories", national),
-        lambda: warehouse.write("company_categories", companies),
+        lambda: warehouse.write("national_categories", publications.national_totals(counts)),
+        lambda: warehouse.write("company_categories", publications.company_totals(counts)),
     )
     return counts
 
@@ -59,7 +61,9 @@ def owner_totals(spark: SparkSession, data_dir: str, *, years: Years = ALL_YEARS
     return publications.count_patents(publications.owned(_classified(spark, data_dir, years)), "category", "assignee")
 
 
-def top_owners(spark: SparkSession, data_dir: str, *, years: Years = ALL_YEARS, owners: int = 10) -> DataFrame:
+def top_owners(
+    spark: SparkSession, data_dir: str, *, years: Years = ALL_YEARS, owners: int = LEAGUE_OWNERS
+) -> DataFrame:
     """Build the company league tables of aviation and of space."""
     return publications.league_table(owner_totals(spark, data_dir, years=years), owners)
 

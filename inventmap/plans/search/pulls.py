@@ -43,13 +43,22 @@ def build_api_patents(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     warehouse = Warehouse(spark, output_dir)
     records, endings = _replay_pulls(spark, data_dir)
-    warehouse.write(BROKEN_PULLS, endings.where(~F.col("ending").isin(search.SHORT_PAGE, search.NO_RECORDS)))
+    warehouse.write(BROKEN_PULLS, endings.where(~search.ended_naturally()))
     if records.isEmpty():
         log.warning("No pull in %s holds a record, so no patent table is written", data_dir)
         return records
     return warehouse.write(API_PATENTS, records)
 
 
+def pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every saved pull where and why it ended, and how many records and distinct patents it gave."""
+    records, endings = _replay_pulls(spark, data_dir)
+    gains = records.groupBy("pull_id").agg(
+        F.count("*").alias("records"), F.count_distinct("patent_id").alias("patents")
+    )
+    return endings.join(gains, "pull_id", "left").fillna(0).withColumn("complete", search.ended_naturally())
+
+
 def merge_api_area_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, years: Years = RECENT_YEARS
 ) -> DataFrame:
@@ -78,4 +87,4 @@ def merge_api_area_counts(
     return table.read()
 
 
-JOBS = (search_api_records, build_api_patents, merge_api_area_counts)
+JOBS = (search_api_records, build_api_patents, pull_report, merge_api_area_counts)

@@ -16,8 +16,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Below this many input bytes per core, file splits alone are too few to keep every core busy.
-BUSY_BYTES_PER_CORE = 64 << 20
+# How many bytes of input files keep a core busy, and how many are worth a task at all.
+BUSY_BYTES_PER_CORE = 32 << 20
+MIN_TASK_BYTES = 32 << 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,26 +66,34 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    return scanned_bytes(rows) < _cores(rows) * BUSY_BYTES_PER_CORE
-
-
-def _cores(rows: DataFrame) -> int:
+def cores(rows: DataFrame) -> int:
+    """How many tasks the cluster of this frame runs at a time."""
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores before costly work, by ``keys`` if given. A large one is left as it is."""
-    return rows.repartition(_cores(rows), *keys) if _is_small(rows) else rows
+    """Deal a small input out to more tasks before costly work, by ``keys`` if given.
+
+    An input whose file splits keep every core busy anyway is not shuffled for this.
+    """
+    size = scanned_bytes(rows)
+    return rows.repartition(_tasks(rows, size), *keys) if size < cores(rows) * BUSY_BYTES_PER_CORE else rows
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Prepare a write that is partitioned by an integer column, so that each value gets few files.
 
-    Spark splits a large value over many tasks. For a small input it would have one task write every
-    file, so there the values are dealt out to the cores.
+    Spark splits a large value over many tasks. But an input too small to keep even one core busy would
+    have one task open every file in turn, so there the values are dealt out instead.
     """
-    return rows.repartitionById(_cores(rows), column) if _is_small(rows) else rows.hint("rebalance", column)
+    size = scanned_bytes(rows)
+    if size < BUSY_BYTES_PER_CORE:
+        return rows.repartitionById(_tasks(rows, size), column)
+    return rows.hint("rebalance", column)
+
+
+def _tasks(rows: DataFrame, size: int) -> int:
+    return min(cores(rows), size // MIN_TASK_BYTES + 1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

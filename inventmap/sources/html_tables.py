@@ -5,8 +5,10 @@ text. Everything after that is done with DataFrame expressions.
 """
 
 import html
+import math
 import re
 from collections.abc import Iterator
+from itertools import count, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,10 +17,12 @@ from pyspark.sql.types import StructType
 
 from inventmap.runtime import spread
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.I | re.S)
-_TABLE_TAG = re.compile(rf"<(/?t(?:d|r|h|able|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>", re.I)
-_ANY_TAG = re.compile(rf"</?[a-z]{_ATTRIBUTES}(?:>|\Z)", re.I)
+# A tag's attributes end at the first '>' outside a quoted value. Most have no quotes, which is tried first.
+_ATTRIBUTES = r"""(?:[^>"']*+(?=>)|(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)"""
+_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z))", re.I | re.A | re.S)
+_ROW_BORDER = re.compile(rf"<(/?t(?:r|able|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>", re.I | re.A)
+_CELL = re.compile(rf"<t[dh](?=[\s/>])({_ATTRIBUTES})>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", re.I | re.A)
+_ANY_TAG = re.compile(rf"</?[a-z]{_ATTRIBUTES}(?:>|\Z)", re.I | re.A)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _LEADING_NUMBER = re.compile(r"\s*\+?0*([0-9]{1,9})")
@@ -28,7 +32,8 @@ _MAX_COLSPAN = 1000
 
 _ROW_FIELDS = "row_no int, header array<string>, cells array<string>"
 
-Grid = list[dict[int, str | None]]
+# The texts of a table row by column.
+Row = dict[int, str | None]
 
 
 def mentions_table(page: Column) -> Column:
@@ -81,53 +86,47 @@ def largest_table(page: str) -> list[list[str | None]]:
     return [list(map(row.get, columns)) for row in grid] if columns else [[]]
 
 
-def _grids(page: str) -> list[Grid]:
-    """Lay out every table of a page. As in a browser, a start tag ends whatever cell or row is open."""
-    grids: list[Grid] = []
-    grid = row = None
-    tall_cells: list[tuple[float, dict]] = []
-    column = 0
-    pieces = _TABLE_TAG.split(_UNSEEN.sub("", page))
+def _grids(page: str) -> list[list[Row]]:
+    """Lay out every table of a page. As in a browser, end tags and even the start tag of a row are optional."""
+    grids, grid, tall_cells = [], None, []
+    pieces = _ROW_BORDER.split(_UNSEEN.sub("", page))
     for tag, attributes, content in zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3]):
-        if tag in ("/td", "/th") or (grid is None and tag != "table"):
+        if tag == "table":
+            grids.append(grid := [])
+        elif tag == "/table":
+            grid = None
+        if grid is None:
             continue
-        is_cell = tag in ("td", "th")
-        if tag == "tr" or (is_cell and row is None):
-            row, column = {}, 0
-            if is_cell or not _HIDDEN_STYLE.search(_attribute(attributes, "style")):
-                tall_cells = [(end, cells) for end, cells in tall_cells if end > len(grid)]
-                for _, cells in tall_cells:
-                    row.update(cells)
-                grid.append(row)
-        if is_cell:
-            while column in row:
-                column += 1
-            row[column] = text = _text(content)
-            if "span" in attributes.lower() and grid and row is grid[-1]:
-                width = min(_span(attributes, "colspan") or 1, _MAX_COLSPAN)
-                cells = dict.fromkeys(range(column, column + width), text)
-                row.update(cells | row)
-                tall_cells.append((len(grid) - 1 + (_span(attributes, "rowspan") or float("inf")), cells))
-        elif tag == "/tr":
-            row = None
-        elif tag != "tr":
-            # A table or a group of rows starts or ends, and no cell spans across that.
-            row, tall_cells = None, []
-            if tag == "table":
-                grids.append(grid := [])
-            elif tag == "/table":
-                grid = None
+        # No cell spans beyond its table or its group of rows.
+        tall_cells = [(end, texts) for end, texts in tall_cells if end > len(grid) and tag in ("tr", "/tr")]
+        shown = not _HIDDEN_STYLE.search(_attribute(attributes, "style")) if tag == "tr" else _CELL.search(content)
+        if shown:
+            grid.append(_lay_out_row(content, len(grid), tall_cells))
     return grids
 
 
-def _text(content: str) -> str | None:
-    if content.isalnum():
-        return content
-    return " ".join(html.unescape(_ANY_TAG.sub("", content)).split()) or None
+def _lay_out_row(content: str, number: int, tall_cells: list[tuple[float, Row]]) -> Row:
+    """Place a row's cells around the ``tall_cells`` that reach down from above, and add its own to those."""
+    row = {column: text for _, texts in tall_cells for column, text in texts.items()}
+    free_columns = filterfalse(row.__contains__, count())
+    for (attributes, markup), column in zip(_CELL.findall(content), free_columns):
+        row[column] = text = markup if markup.isdigit() else _text(markup)
+        if "span" in attributes.lower():
+            width = min(_span(attributes, "colspan") or 1, _MAX_COLSPAN)
+            texts = {covered: row.setdefault(covered, text) for covered in range(column, column + width)}
+            tall_cells.append((number + (_span(attributes, "rowspan") or math.inf), texts))
+    return row
+
+
+def _text(markup: str) -> str | None:
+    return " ".join(html.unescape(_ANY_TAG.sub("", markup)).split()) or None
 
 
 def _attribute(attributes: str, name: str) -> str:
-    return next((value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes) if key.lower() == name), "")
+    for key, value in _ATTRIBUTE.findall(attributes):
+        if key.lower() == name:
+            return value.strip("\"'")
+    return ""
 
 
 def _span(attributes: str, name: str) -> int:

@@ -102,12 +102,15 @@ class Warehouse:
         kept = [folder for folder in last.folders if _partition(folder) not in replaced]
         self._publish(name, last, rows.schema, kept + written, notes)
 
-    def write_folder(self, name: str, save: Callable[[str], None]) -> str:
-        """Replace something that is not a table, such as a model. ``save`` fills the path that is returned."""
+    def write_folder(self, name: str, save: Callable[[str], None], schema: StructType | None = None) -> str:
+        """Replace a folder, such as a model's, with what ``save`` writes to a new path, and return that path.
+
+        Given a ``schema``, the folder can be read as a table.
+        """
         last, folder = self.version(name), _new_folder()
         path = f"{self.root}/{name}/{folder}"
         save(path)
-        self._publish(name, last, StructType(), [folder], None)
+        self._publish(name, last, schema or StructType(), [folder], None)
         return path
 
     def paths(self, name: str) -> list[str]:

@@ -3,13 +3,15 @@
 import json
 import math
 import struct
+from collections import Counter, defaultdict
 
 import pytest
 
+from inventmap.plans.attribution.audits import boundary_revision_flows
 from inventmap.plans.geography import shapes
 from inventmap.plans.geography.boundary_files import read_geojson, read_shapefiles
 from tests.brute_force import planar
-from tests.support import assert_same_rows, input_rows, records, tuples
+from tests.support import assert_same_rows, input_rows, records, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +111,24 @@ def test_read_shapefiles(spark, data_dir, files):
                 assert sum(planar.cross(shell[0], a, b) for a, b in zip(shell, shell[1:])) < 0
                 assert all(planar.encloses(shell, hole[0]) for hole in holes)
     assert not rows
+
+
+def test_boundary_revision_flows(spark, data_dir):
+    uses = Counter(row["location_id"] for row in input_rows(data_dir, "patent_inventors"))
+    domestic = (place for place in input_rows(data_dir, "locations") if place["country"] == "US")
+    points = {place["location_id"]: (place["longitude"], place["latitude"]) for place in domestic}
+    points = {key: point for key, point in points.items() if None not in point and uses[key]}
+    now_in, once_held = defaultdict(list), defaultdict(set)
+    for location_id, geoid, _ in tuples(run_sql(data_dir, "locate_points")):
+        now_in[location_id].append(geoid)
+    for area in (area for area in records(read_shapefiles(spark, data_dir)) if area["polygons"]):
+        shape = planar.shape(area["polygons"])
+        (west, *_, east), (south, *_, north) = map(sorted, zip(*(point for shell, *_ in shape for point in shell)))
+        nearby = (key for key, (x, y) in points.items() if west < x < east and south < y < north)
+        once_held[area["geoid"]].update(key for key in nearby if planar.strictly_inside(shape, points[key]))
+
+    expected = []
+    for old, places in once_held.items():
+        rows = sum((Counter(dict.fromkeys(now_in[place] or [None], uses[place])) for place in places), Counter())
+        expected += [(old, new, count, count / rows.total()) for new, count in rows.items()]
+    assert_same_rows(boundary_revision_flows(spark, data_dir), expected)

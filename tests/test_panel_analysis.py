@@ -1,5 +1,7 @@
 """Panel statistics on cases that were worked out by hand."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -178,5 +180,6 @@ def test_the_control_side_may_be_missing_or_longer(spark, data):
 def test_the_report_leaves_out_sections_without_inputs(spark, six_areas, warehouse):
     warehouse.write("report", spark.sql("SELECT 'stale' AS report_section, 1 AS amount"), partition_by="report_section")
     build_report_data(spark, six_areas.path, warehouse.root)
-    sections = [path.rpartition("=")[2] for path in warehouse.paths("report")]
+    (folder,) = warehouse.paths("report")
+    sections = sorted(path.name.removeprefix("report_section=") for path in Path(folder).iterdir())
     assert sections == ["concentration", "growth", "map", "mobility", "shift", "trend"]

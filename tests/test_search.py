@@ -2,7 +2,7 @@
 
 import json
 
-from inventmap.plans.search.pulls import build_api_patents, merge_api_area_counts, search_api_records
+from inventmap.plans.search.pulls import build_api_patents, merge_api_area_counts, pull_report, search_api_records
 from inventmap.streaming.search import stream_api_patents
 from tests.support import boundary, box, day, stopped_before_acknowledging, stopped_before_publishing, tuples
 
@@ -44,6 +44,8 @@ def test_every_way_a_pull_can_end(spark, data, warehouse):
         (4, 2, "bad_status"),
         (5, 2, "invalid_json"),
     ]
+    complete = pull_report(spark, data.path).where("complete").drop("complete")
+    assert tuples(complete) == [(1, 2, "short_page", 101, 2), (6, 1, "no_records", 0, 0)]
 
 
 def test_no_patent_table_is_written_without_records(spark, data, warehouse):

@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once_per_row(value: Column) -> Column:
+    """A costly ``value`` as a new column that Spark cannot copy into the filters and expressions that use it."""
+    return F.explode(F.array(value))
+
+
 def cell_under(cells: Column, header: Column, name: str) -> Column:
     """The cell in the first column headed ``name``. Null if there is no such column or cell."""
     return F.get(cells, (F.array_position(header, name) - 1).cast("int"))

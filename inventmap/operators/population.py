@@ -17,7 +17,8 @@ _FILE_COLUMNS = {"CBSA": "string", "STCOU": "string", "LSAD": "string"} | {
 
 def estimates_from_files(files: DataFrame) -> DataFrame:
     """The rows of Latin-1 population CSV files, under the column names of the estimates table."""
-    return csv_rows(files, _FILE_COLUMNS, "ISO-8859-1").toDF(*map(str.lower, _FILE_COLUMNS))
+    rows = csv_rows(files, _FILE_COLUMNS, "ISO-8859-1")
+    return rows.toDF(*map(str.lower, rows.columns))
 
 
 def area_estimates(estimates: DataFrame) -> DataFrame:

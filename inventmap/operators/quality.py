@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap import settings
@@ -10,6 +10,7 @@ from inventmap.functions.numeric import sum_where
 from inventmap.functions.text import is_digits
 from inventmap.operators.joins import lookup_join
 from inventmap.operators.leaders import largest_first
+from inventmap.operators.ranking import top_k
 from inventmap.operators.reports import is_area_level, report_rows, unpivot_years
 from inventmap.sources.csv_files import csv_rows
 
@@ -112,23 +113,25 @@ def subtotal_audit(tables: DataFrame) -> DataFrame:
 
 
 def control_counts(files: DataFrame, year: int) -> DataFrame:
-    """control_title and control_count of the rows of an outside tally that have both."""
+    """file_path, control_title and control_count of the rows of an outside tally that have title and count."""
     rows = csv_rows(files, {settings.TITLE_HEADER: "string", str(year): "double"})
-    rows = rows.toDF("control_title", "control_count")
+    rows = rows.toDF("file_path", "control_title", "control_count")
     return rows.where(F.col("control_title").isNotNull() & (F.abs("control_count") < float("inf")))
 
 
 def beside_control(rows: DataFrame, control: DataFrame, size: int = 8, control_size: int = 5) -> DataFrame:
-    """The leading panel rows and the leading control rows, paired by rank. Only counts are compared."""
-    ours = _numbered(rows.select("cbsa_geoid", "cbsa_name", "patent_count"), largest_first("patent_count"), size)
-    theirs = _numbered(control, [F.desc("control_count"), F.asc("control_title")], control_size)
-    paired = ours.join(theirs, "area_rank", "full")
-    return paired.withColumn("counts_match", F.col("patent_count") == F.col("control_count"))
-
-
-def _numbered(rows: DataFrame, order: list[Column], size: int) -> DataFrame:
-    """The first rows with their area_rank. They are cut to ``size`` before they meet in one window."""
-    return rows.orderBy(*order).limit(size).withColumn("area_rank", F.row_number().over(Window.orderBy(*order)))
+    """The leading rows of one class and of one control file, paired by rank. Only counts are compared."""
+    ours = top_k(rows, ["class_code"], largest_first("patent_count"), size, "area_rank")
+    theirs = top_k(control, ["file_path"], [F.desc("control_count"), "control_title"], control_size, "area_rank")
+    return ours.join(theirs, "area_rank", "full").select(
+        "area_rank",
+        "cbsa_geoid",
+        "cbsa_name",
+        "patent_count",
+        "control_title",
+        "control_count",
+        (F.col("patent_count") == F.col("control_count")).alias("counts_match"),
+    )
 
 
 def stored_summary(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:

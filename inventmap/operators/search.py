@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.functions import codes
+from inventmap.functions.arrays import once_per_row
 from inventmap.functions.json import whole_json
 from inventmap.functions.text import leading_year
 from inventmap.operators.attribution import domestic_points
@@ -33,8 +34,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each response_body by its list of ``records``, or by the ``fault`` that keeps it from having one."""
     succeeded = F.col("http_status").eqNullSafe(200)
     body = whole_json(F.when(succeeded, F.col("response_body")), _RESPONSE)
-    # Behind a generator, the body is parsed once, whatever filters Spark later pushes towards it.
-    parsed = spread(responses).withColumn("body", F.explode(F.array(body)))
+    parsed = spread(responses).withColumn("body", once_per_row(body))
     patents = F.col("body.patents")
     return parsed.select(
         *responses.drop("response_body").columns,

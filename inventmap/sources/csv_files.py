@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.functions.arrays import cell_under
+from inventmap.functions.arrays import cell_under, once_per_row
 from inventmap.runtime import spread
 
 # A field may open with a quoted part, in which commas, line ends and doubled quotes are text.
@@ -22,24 +22,21 @@ def file_text(content: Column, encoding: str = "UTF-8") -> Column:
 
 
 def csv_rows(files: DataFrame, columns: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
-    """The records of all ``files``, with the ``columns`` that are declared as header name and type.
+    """The records of all ``files``: their file_path, and the ``columns`` that are declared as header name and type.
 
     Spark's CSV reader matches columns by position. These are found by name in each file, so files may
     order them differently or hold others. A field that is missing, empty or not of its type is null.
     """
-    texts = spread(files).select(file_text(F.col("file_bytes"), encoding).alias("text"))
+    texts = spread(files).select("file_path", file_text(F.col("file_bytes"), encoding).alias("text"))
     headed = texts.withColumn("header", _fields(F.regexp_extract("text", _RECORD, 0)))
-    records = headed.select(
-        "header", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("position", "record")
-    )
-    rows = records.where(F.col("position") > 0).select(
-        "header", F.explode(F.array(_fields(F.col("record")))).alias("cells")
-    )
-    return rows.select(
+    lines = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("position", "record")
+    records = headed.select("file_path", "header", lines).where(F.col("position") > 0)
+    return records.withColumn("cells", once_per_row(_fields(F.col("record")))).select(
+        "file_path",
         *(
             F.nullif(cell_under(F.col("cells"), F.col("header"), name), F.lit("")).try_cast(kind).alias(name)
             for name, kind in columns.items()
-        )
+        ),
     )
 
 

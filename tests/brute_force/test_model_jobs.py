@@ -12,7 +12,7 @@ from inventmap.plans.models import areas
 from inventmap.plans.models.patents import space_classifier
 from inventmap.plans.panel.dashboard import approx_map_breaks
 from inventmap.plans.publications.categories import approx_heavy_owners
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, records, run_sql, session_settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +110,13 @@ def test_area_technology_clusters(spark, data_dir, panel):
     assert (found.centre_distance <= distances.min(axis=1) + 1e-6).all()
 
 
+def test_clusters_do_not_depend_on_how_the_work_is_split(spark, data_dir):
+    first = tuples(areas.area_technology_clusters(spark, data_dir))
+    other_split = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, other_split):
+        assert_same_rows(areas.area_technology_clusters(spark, data_dir), first)
+
+
 def test_space_classifier(spark, data_dir, warehouse):
     held_out = """
         SELECT publication_number, grant_year, category = 'Space' AS is_space FROM ({})

@@ -17,6 +17,12 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The time of these tests goes into planning, not into data. The next settings trim that.
+        .config("spark.driver.memory", "4g")
+        .config("spark.default.parallelism", "3")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, to show that no result depends on the session's time zone.

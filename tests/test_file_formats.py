@@ -57,12 +57,12 @@ def test_csv_columns_are_found_by_name_in_each_file(spark, data):
     data.add("source_files", downloads({path: text.encode("latin-1") for path, text in files.items()}))
     rows = csv_rows(read_downloads(spark, data.path, "in"), {"NAME": "string", "N": "bigint"}, "ISO-8859-1")
     from_others = [('5" pipe', None), (None, None), ("short", None), ("long", 9), (None, 11)]
-    assert tuples(rows) == tuples([(value, n) for n, value in enumerate(values)] + from_others)
+    assert tuples(rows, "NAME", "N") == tuples([(value, n) for n, value in enumerate(values)] + from_others)
 
 
 def test_a_byte_order_mark_is_not_part_of_the_first_header(spark, data):
     data.add("source_files", downloads({"in/a.csv": "NAME\nCañon".encode("utf-8-sig")}))
-    assert tuples(csv_rows(read_downloads(spark, data.path, "in"), {"NAME": "string"})) == [("Cañon",)]
+    assert tuples(csv_rows(read_downloads(spark, data.path, "in"), {"NAME": "string"})) == [("in/a.csv", "Cañon")]
 
 
 def test_geojson_survives_writing_and_reading(spark, data, tmp_path):

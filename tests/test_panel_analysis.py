@@ -182,4 +182,4 @@ def test_the_report_leaves_out_sections_without_inputs(spark, six_areas, warehou
     build_report_data(spark, six_areas.path, warehouse.root)
     (folder,) = warehouse.paths("report")
     sections = sorted(path.name.removeprefix("report_section=") for path in Path(folder).iterdir())
-    assert sections == ["concentration", "growth", "map", "mobility", "shift", "trend"]
+    assert sections == ["concentration", "growth", "leaders", "map", "mobility", "shift", "trend"]

@@ -1,5 +1,6 @@
 """Area keys, area names and numbers that arrive as text."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -15,7 +16,7 @@ def pad_key(key: Column) -> Column:
 
 def legacy_key(id_code: Column) -> Column:
     """The area key inside a report id: its last five characters, zero-padded."""
-    return pad_key(F.right(F.trim(id_code), F.lit(KEY_WIDTH)))
+    return pad_key(F.right(F.btrim(id_code, F.lit(string.whitespace)), F.lit(KEY_WIDTH)))
 
 
 def name_key(name: Column) -> Column:

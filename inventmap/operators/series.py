@@ -1,34 +1,38 @@
 """The panel in the shapes that charts and maps draw."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.operators.metrics import one_row_per_metric
+from inventmap.operators.metrics import METRICS
 
 
-def _parallel_lists(runs: DataFrame, keys: Sequence[str], lists: Mapping[str, str], *others: Column) -> DataFrame:
-    """Gather counted rows into lists that are sorted together, repeating each row ``copies`` times.
+def _count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Repeated rows travel to their list as one row and its number of ``copies``."""
+    return rows.groupBy(*columns).agg(F.count("*").cast("int").alias("copies"))
 
-    Repeated rows travel as one row and a count, and are only written out in the result.
-    """
-    gathered = runs.groupBy(*keys).agg(*others, F.sort_array(F.collect_list(F.struct(*lists, "copies"))).alias("runs"))
 
-    def written_out(column: str) -> Column:
-        return F.flatten(F.transform("runs", lambda run: F.array_repeat(run[column], run["copies"].cast("int"))))
+def _sorted_runs(*columns: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*columns, "copies"))).alias("runs")
+
 
-    return gathered.withColumns({name: written_out(column) for column, name in lists.items()}).drop("runs")
+def _written_out(column: str) -> Column:
+    return F.flatten(F.transform("runs", lambda run: F.array_repeat(run[column], run["copies"])))
 
 
 def series_per_area(panel: DataFrame) -> DataFrame:
     """Per class and area: a ``title``, which is its earliest name, and its year_list and count_list."""
     area = ["class_code", "cbsa_geoid"]
-    runs = panel.groupBy(*area, "cbsa_name", "grant_year", "patent_count").agg(F.count("*").alias("copies"))
     earliest = F.min(F.when(F.col("cbsa_name").isNotNull(), F.struct("grant_year", "cbsa_name")))
-    title = F.coalesce(earliest["cbsa_name"], "cbsa_geoid").alias("title")
-    return _parallel_lists(runs, area, {"grant_year": "year_list", "patent_count": "count_list"}, title)
+    return (
+        _count_copies(panel, *area, "cbsa_name", "grant_year", "patent_count")
+        .groupBy(*area)
+        .agg(F.coalesce(earliest["cbsa_name"], "cbsa_geoid").alias("title"), _sorted_runs("grant_year", "patent_count"))
+        .withColumns({"year_list": _written_out("grant_year"), "count_list": _written_out("patent_count")})
+        .drop("runs")
+    )
 
 
 def drawable(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
@@ -37,11 +41,25 @@ def drawable(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 
 def frames(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Per class, metric and year: the ``geoids`` that can be drawn and their ``metric_values``."""
-    frame = ["class_code", "metric", "grant_year"]
-    values = one_row_per_metric(drawable(metrics, boundaries)).where(F.col("metric_value").isNotNull())
-    runs = values.groupBy(*frame, "cbsa_geoid", "metric_value").agg(F.count("*").alias("copies"))
-    return _parallel_lists(runs, frame, {"cbsa_geoid": "geoids", "metric_value": "metric_values"})
+    """Per class, metric and year: the ``geoids`` that can be drawn and their ``metric_values``.
+
+    Within an area every metric rises with the count, so one sorted list per class and year serves them all.
+    """
+
+    def frame(metric: str) -> Column:
+        values = F.arrays_zip("runs.cbsa_geoid", F.col(f"runs.{metric}").alias("value"), "runs.copies")
+        return F.struct(F.lit(metric), F.filter(values, lambda run: run["value"].isNotNull()))
+
+    class_year = ["class_code", "grant_year"]
+    return (
+        _count_copies(drawable(metrics, boundaries), *class_year, "cbsa_geoid", *METRICS)
+        .groupBy(*class_year)
+        .agg(_sorted_runs("cbsa_geoid", *METRICS))
+        .select(*class_year, F.inline(F.array(*map(frame, METRICS))).alias("metric", "runs"))
+        .where(F.size("runs") > 0)
+        .withColumns({"geoids": _written_out("cbsa_geoid"), "metric_values": _written_out("value")})
+        .select("class_code", "metric", "grant_year", "geoids", "metric_values")
+    )
 
 
 def rival_grid(panel: DataFrame, pattern: str) -> DataFrame:

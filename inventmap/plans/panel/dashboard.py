@@ -62,7 +62,7 @@ def compare_areas(
     return lookup_join(rows, largest, ["class_code", "cbsa_geoid"], "semi")
 
 
-def head_to_head(spark: SparkSession, data_dir: str, *, pattern: str = "Varnholt|Quillmere") -> DataFrame:
+def head_to_head(spark: SparkSession, data_dir: str, *, pattern: str = settings.RIVAL_AREAS) -> DataFrame:
     """Compare the areas whose names match a regular expression year by year, leaving gaps empty."""
     return series.rival_grid(read_panel(spark, data_dir), pattern)
 

@@ -93,7 +93,7 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _tasks(rows: DataFrame, size: int) -> int:
-    return min(cores(rows), size // MIN_TASK_BYTES + 1)
+    return min(cores(rows), max(size // MIN_TASK_BYTES, 2))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

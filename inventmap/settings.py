@@ -59,3 +59,6 @@ CONTROL_YEAR = 2012
 # How many of a class's largest areas go into the small panel, and how many a comparison starts with.
 SAMPLE_AREAS = 40
 DEFAULT_SELECTION = 5
+
+# A pattern for the names of the rival areas that are compared by default.
+RIVAL_AREAS = "Varnholt|Quillmere"

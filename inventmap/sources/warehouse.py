@@ -118,7 +118,10 @@ class Warehouse:
         return [f"{self.root}/{name}/{folder}" for folder in self.version(name).folders]
 
     def superseded_paths(self, name: str) -> list[str]:
-        """The writes that the current version no longer uses, for a retention policy to act on."""
+        """The writes that the current version does not use, for a retention policy to act on.
+
+        A write in progress is among them, so ask only while no job writes this table.
+        """
         used = {folder.partition("/")[0] for folder in self.version(name).folders}
         writes = (folder for folder in self._files.names(f"{self.root}/{name}") if folder.startswith("write="))
         return sorted(f"{self.root}/{name}/{folder}" for folder in writes if folder not in used)

@@ -8,10 +8,14 @@ from fractions import Fraction
 
 import pytest
 
+from inventmap.operators import flows
 from inventmap.operators.attribution import exact_counts
 from inventmap.plans.attribution import audits, recent, technologies
-from inventmap.plans.networks.collaboration import area_collaboration
+from inventmap.plans.networks.centres import median_centres
+from inventmap.plans.networks.collaboration import area_centrality, area_collaboration, inventor_moves
+from inventmap.sources.tables import POLYGONS, read_table
 from inventmap.streaming.attribution import stream_area_attribution
+from tests.brute_force.planar import albers
 from tests.support import assert_same_rows, boundary, box, stopped_before_publishing, tuples
 
 POINTS = {"a": (1, 1), "b": (15, 5), "hole": (5, 5), "border": (10, 5), "island": (31, 1), "unknown": (None, 1)}
@@ -73,6 +77,33 @@ def test_overlapping_areas_collaborate_through_one_inventor(spark, teams):
     assert_same_rows(area_collaboration(spark, teams.path), expected)
 
 
+def test_the_middle_of_a_chain_of_areas_is_most_central(spark, teams):
+    expected = [(2020, "A", 1, 1, 19 / 74), (2020, "B", 2, 2, 36 / 74), (2020, "C", 1, 1, 19 / 74)]
+    assert_same_rows(area_centrality(spark, teams.path), expected)
+
+
+def test_an_inventor_counts_once_per_area_and_moves_with_most_of_their_rows(spark, geography):
+    rows = [("8", "x", "b"), ("1", "x", "a"), ("1", "x", "a"), ("2", "x", "b"), ("1", "", "a"), ("1", None, "island")]
+    geography.add("patent_inventors", [dict(zip(("patent_id", "inventor_id", "location_id"), row)) for row in rows])
+    estimates = tuples(technologies.approx_area_inventors(spark, geography.path))
+    assert estimates == [("A", "2020", 2), ("A", "all", 2), ("B", "2015", 1), ("B", "2020", 1), ("B", "all", 1)]
+    assert tuples(inventor_moves(spark, geography.path)) == [("B", "A", 1, 1)]
+
+
+def test_points_off_the_mainland_take_their_weight_but_do_not_pull_the_centre(spark, geography):
+    geography.add("locations", [{"location_id": "plains", "country": "US", "longitude": -96, "latitude": 40}])
+    geography.add("patent_inventors", inventor_rows({"1": ["plains", "plains", "a", "abroad"], "8": ["a"]}))
+    assert_same_rows(median_centres(spark, geography.path), [(2020, "Aviation", 2 / 3, *albers(-96, 40), 0.0)], 1e-6)
+
+
+def test_overlapping_records_of_an_old_area_count_a_point_once(spark, geography):
+    shapes = [("old", "f", 1, [[box(0, 0, 16, 9)]]), ("old", "f", 2, [[box(0, 0, 2, 2)]]), ("void", "f", 3, None)]
+    older = spark.createDataFrame(shapes, f"geoid string, file_path string, record_no int, polygons {POLYGONS}")
+    points = read_table(spark, geography.path, "locations").selectExpr("*", "1 AS inventor_rows")
+    found = flows.between_boundaries(points, older, read_table(spark, geography.path, "area_boundaries"))
+    assert tuples(found) == [("old", "A", 2, 0.4), ("old", "B", 1, 0.2), ("old", None, 2, 0.4)]
+
+
 def test_counts_are_rounded_as_exact_fractions(spark):
     chance = random.Random(5)
     sums = [[(1, 3), (1, 6), (1, 16)], [(1, 80)], [(3, 80)], [(1, 2000)], [(10**11 + 1, 16), (7, 10**9)]]

@@ -26,7 +26,7 @@ def evaluate(spark):
     ("function", "cases"),
     [
         (text.pad_key, {"42": "00042", "": "00000", "1234567": "1234567", None: None}),
-        (text.legacy_key, {"131100": "31100", " 42 ": "00042", "31080": "31080"}),
+        (text.legacy_key, {"131100": "31100", " 42\t": "00042", "31080": "31080"}),
         (text.name_key, {"Cañon City, CO": "CA ON CITY CO", " beta--city ": "BETA CITY", "Straße": "STRASSE"}),
         (text.name_words, {"Lake City-Lake, XX": ["LAKE", "CITY", "XX"], "--": []}),
         (text.is_digits, {"007": True, "7\n": False, "7a": False, "": False, "٧": False}),

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from inventmap.operators.simplify import simplify_shape
 from inventmap.operators.spatial_join import with_areas
-from inventmap.plans.geography.shapes import area_centroids, build_map_layer
+from inventmap.plans.geography.shapes import area_centroids, build_map_layer, project_equal_area, simplify_boundaries
 from inventmap.sources.tables import read_table
 from tests.brute_force import planar
 from tests.support import assert_same_rows, boundary, box, panel_row, ring, tuples
@@ -86,6 +86,19 @@ def test_a_hole_may_touch_its_shell():
     assert len(simplified([[shell, [(5, -0.5), (6, 2), (4, 2)]]], 1)[0][0]) == 6
 
 
+def test_repeated_and_collinear_vertices_go_but_a_tiny_rock_stays(spark, data):
+    padded = ring((0, 0), (0, 0), (0.5, 0), (1, 0), (1, 0), (1, 1), (0.5, 1.001), (0, 1))
+    data.add("area_boundaries", [boundary("1", "", [padded], [box(2, 2, 2.001, 2.001)])])
+    ((_, (mainland, rock), before, after),) = tuples(simplify_boundaries(spark, data.path))
+    assert (mainland, len(rock[0]), before, after) == ([box(0, 0, 1, 1)], 4, 14, 9)
+
+
+def test_impossible_locations_are_not_projected(spark, data):
+    places = [(None, 40.0), (-96.0, math.nan), (40.0, -96.0), (181.0, 0.0)]
+    data.add("locations", [{"location_id": str(x), "longitude": x, "latitude": y} for x, y in places])
+    assert tuples(project_equal_area(spark, data.path).drop("location_id")) == [(None,) * 4] * len(places)
+
+
 def test_centroids_ignore_direction_start_and_order(spark, data):
     shell, hole, island = box(-100, 30, -98, 32), box(-99.9, 30.1, -99, 31), box(-90, 40, -89, 41)
     turned = [*shell[2:], *shell[1:3]][::-1]

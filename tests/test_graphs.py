@@ -1,7 +1,8 @@
 """The iterative operators, on both their in-task and their join-based paths."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from inventmap.operators.components import connected_components
 from inventmap.operators.geometric_median import geometric_medians
 from inventmap.operators.networks import hotspots
 from inventmap.operators.pagerank import pagerank
+from inventmap.plans.networks.centres import inventor_hotspots
+from inventmap.plans.networks.collaboration import inventor_networks
 from tests.brute_force.graphs import flood_fill, least_mean_distance, solve_pagerank
 from tests.support import assert_same_rows, records, tuples
 
@@ -67,3 +70,17 @@ def test_medians_of_awkward_groups(spark):
         reached = np.average(np.hypot(x - row["median_x"], y - row["median_y"]), weights=weight)
         assert row["mean_distance"] == pytest.approx(reached, rel=1e-9)
         assert reached <= least_mean_distance(x, y, weight) * 1.0001, name
+
+
+def test_unknown_inventors_link_no_networks(spark, data):
+    teams = {"1": ["b", "c", "c", None], "2": ["c", "Z"], "3": ["alone", None], "4": [None], "5": ["alone"]}
+    data.add("patent_inventors", [{"patent_id": key, "inventor_id": name} for key in teams for name in teams[key]])
+    expected = [("Z", 1, "Z", 3), ("alone", 2, "alone", 1), ("b", 1, "Z", 3), ("c", 2, "Z", 3)]
+    assert tuples(inventor_networks(spark, data.path)) == expected
+
+
+def test_a_cell_with_exactly_twice_the_mean_is_dense_and_impossible_points_do_not_count(spark, data):
+    rows_at = {-0.01: 4, 0.0: 1, 180.0: 1, 180.5: 9, math.nan: 9, None: 9}
+    data.add("locations", [{"location_id": str(x), "country": "US", "longitude": x, "latitude": 1.0} for x in rows_at])
+    data.add("patent_inventors", [{"patent_id": "1", "location_id": str(x)} for x in Counter(rows_at).elements()])
+    assert tuples(inventor_hotspots(spark, data.path)) == [(-1, 16, 4, -1, 16, 1, 4)]

@@ -142,6 +142,20 @@ def test_chosen_areas_metrics_and_patterns(spark, six_areas):
     assert tuples(rivals, "grant_year", "mean_count") == [(2000, None), (2001, 2.5), (2002, None), (2003, None)]
 
 
+def test_map_frames_keep_repeats_and_drop_what_cannot_be_drawn(spark, data):
+    data.add("area_panel", [panel_row(key, None, 2012, count) for key, count in zip("22213", (3, 1, 1, 0, 5))])
+    data.add("area_boundaries", [boundary("1", "a"), boundary("2", "b")])
+    assert tuples(dashboard.map_frames(spark, data.path), "metric", "geoids", "metric_values") == [
+        ("national_share", list("1222"), [0, 10, 10, 30]),
+        ("patent_count", list("1222"), [0, 1, 1, 3]),
+    ]
+
+
+def test_colour_breaks_ignore_zero_counts(spark, six_areas):
+    breaks = dashboard.approx_map_breaks(spark, six_areas.path).where("grant_year IN (2000, 2003)")
+    assert tuples(breaks) == [(2000, 15, 4, 1), (2000, 40, 4, 1), (2000, 70, 4, 3), (2000, 99, 4, 15)]
+
+
 def test_one_area_can_be_read_from_the_published_series(spark, six_areas, warehouse):
     dashboard.area_series(spark, six_areas.add("area_panel", [panel_row("7", None, 2000, 1)] * 2).path, warehouse.root)
     assert tuples(dashboard.read_area_series(warehouse, "7")) == [("244", "7", "7", [2000, 2000], [1, 1])]

@@ -8,7 +8,7 @@ from inventmap.cli import main
 from inventmap.plans.panel.rankings import per_capita_leaders
 from inventmap.plans.reports import audits
 from inventmap.plans.reports.building import build_population, build_warehouse
-from inventmap.plans.reports.landing import land_class_reports, pending_sources
+from inventmap.plans.reports.landing import html_table_cells, land_class_reports, pending_sources
 from inventmap.plans.reports.refresh import refresh_warehouse
 from inventmap.plans.reports.revisions import merge_report_revisions
 from inventmap.plans.status import last_failure
@@ -103,6 +103,13 @@ def test_landed_classes_stay_untouched_unless_forced(spark, data, warehouse):
     assert land("--force", "--classes", "060") == (0, {"060": "<table>new", "244": "<table>new"})
 
 
+def test_cells_are_extracted_whatever_the_status_of_the_page(spark, data):
+    pages = [page(1, "244", NOTICE, status=503), page(2, "244", None), page(3, "244", "<table><tr><td>Only a header")]
+    data.add("report_pages", [*pages, page(4, "060", "<table><tr><th><tr>")])
+    expected = [(1, "244", 1, 1, "Notice", "Withdrawn"), (4, "060", 1, 1, None, None)]
+    assert tuples(html_table_cells(spark, data.path)) == expected
+
+
 def test_the_name_beats_the_code_and_no_area_is_lost(spark, inputs, warehouse):
     html = report(
         (METRO, "131100", "Lakeport-Old Town, AA", "62"),
@@ -133,6 +140,8 @@ def test_the_name_beats_the_code_and_no_area_is_lost(spark, inputs, warehouse):
     rules = {"100001": "code", "131080": "name", "131100": "override", "42": "none"}
     assert dict(tuples(audits.area_crosswalk(spark, inputs.path), "id_code", "matched_by")) == rules
     assert tuples(audits.report_total_audit(spark, inputs.path)) == [("244", 2012, 1300, 1300, 1, True)]
+    losses = tuples(audits.name_join_loss(spark, inputs.path), "true_rank", "lost_patents", "restored")
+    assert losses == [(1, 1234, True), (2, 62, True), (3, 4, True), (4, 0, False)]
     suggestions = audits.suggest_area_overrides(spark, inputs.path)
     assert tuples(suggestions, "suggested_geoid", "similarity", "agrees") == [("31080", 0.6, True)]
 

@@ -43,13 +43,12 @@ def cluster_areas(profiles: DataFrame, clusters: int) -> DataFrame:
     lengths = centres.groupBy("cluster").agg(F.sum(F.pow("centre", 2)).alias("squares"), F.count("*").alias("classes"))
 
     # Profiles are sparse. A class that an area lacks adds the square of the centre's share in it.
-    lacking = F.when(F.count("*") < F.col("classes"), F.col("squares") - F.sum(F.pow("centre", 2)))
+    lacking = F.when(F.count("*") < F.max("classes"), F.max("squares") - F.sum(F.pow("centre", 2)))
     distance = F.sqrt(F.sum(F.pow(F.col("share") - F.col("centre"), 2)) + F.greatest(lacking, F.lit(0.0)))
     return (
         lookup_join(members, lookup_join(centres, lengths, ["cluster"]), ["cluster", "main_class"])
-        .groupBy("cbsa_geoid", "total_patents", "cluster_id", "squares", "classes")
+        .groupBy("cbsa_geoid", "total_patents", "cluster_id")
         .agg(distance.alias("centre_distance"))
-        .drop("squares", "classes")
     )
 
 

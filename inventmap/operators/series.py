@@ -9,9 +9,9 @@ from inventmap.operators.joins import lookup_join
 from inventmap.operators.metrics import METRICS
 
 
-def _count_copies(rows: DataFrame, *columns: str) -> DataFrame:
+def _copies() -> Column:
     """Repeated rows travel to their list as one row and its number of ``copies``."""
-    return rows.groupBy(*columns).agg(F.count("*").cast("int").alias("copies"))
+    return F.count("*").cast("int").alias("copies")
 
 
 def _sorted_runs(*columns: str) -> Column:
@@ -27,7 +27,8 @@ def series_per_area(panel: DataFrame) -> DataFrame:
     area = ["class_code", "cbsa_geoid"]
     earliest = F.min(F.when(F.col("cbsa_name").isNotNull(), F.struct("grant_year", "cbsa_name")))
     return (
-        _count_copies(panel, *area, "cbsa_name", "grant_year", "patent_count")
+        panel.groupBy(*area, "cbsa_name", "grant_year", "patent_count")
+        .agg(_copies())
         .groupBy(*area)
         .agg(F.coalesce(earliest["cbsa_name"], "cbsa_geoid").alias("title"), _sorted_runs("grant_year", "patent_count"))
         .withColumns({"year_list": _written_out("grant_year"), "count_list": _written_out("patent_count")})
@@ -52,7 +53,9 @@ def frames(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:
 
     class_year = ["class_code", "grant_year"]
     return (
-        _count_copies(drawable(metrics, boundaries), *class_year, "cbsa_geoid", *METRICS)
+        drawable(metrics, boundaries)
+        .groupBy(*class_year, "cbsa_geoid", "patent_count")
+        .agg(_copies(), F.max("national_share").alias("national_share"), F.max("per_100k").alias("per_100k"))
         .groupBy(*class_year)
         .agg(_sorted_runs("cbsa_geoid", *METRICS))
         .select(*class_year, F.inline(F.array(*map(frame, METRICS))).alias("metric", "runs"))

@@ -6,6 +6,7 @@ Spark deals the shapes out to its tasks, and NumPy thins each one by the method
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from inventmap.runtime import spread
 
 TOLERANCE_DEGREES = 0.01
 
+# One boolean array for each ring of a shape, over its vertices or its edges.
+Marks = list[np.ndarray]
+
 
 def simplify(boundaries: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
     """Thin out ``polygons`` so that no dropped vertex is further than ``tolerance`` from its ring.
@@ -39,18 +43,13 @@ def simplify_shape(shape: Shape, tolerance: float) -> Shape:
     """Simplify one valid shape. At worst every vertex is put back, so the result is always valid."""
     rings = [ring for polygon in shape for ring in polygon]
     kept = [_starting_triangle(ring) for ring in rings]
-    suspect = [np.zeros(len(ring), bool) for ring in rings]
-    while True:
-        for ring, keep, forced in zip(rings, kept, suspect):
-            _refine(ring, keep, tolerance, forced)
-        thinned = [ring[keep] for ring, keep in zip(rings, kept)]
-        faults = _meeting_edges(thinned)
-        suspect = [_skipped_by(fault, keep) for fault, keep in zip(faults, kept)]
-        if not any(vertices.any() for vertices in suspect):
-            suspect = [~keep & passed for keep, passed in zip(kept, _passes_over_others(rings, thinned))]
-        if not any(vertices.any() for vertices in suspect):
-            remaining = iter(thinned)
-            return [[next(remaining) for _ in polygon] for polygon in shape]
+    forced = [np.zeros(len(ring), bool) for ring in rings]
+    while forced:
+        for ring, keep, vertices in zip(rings, kept, forced):
+            _refine(ring, keep, tolerance, vertices)
+        forced = _skipped_by(_meeting_edges(rings, kept), kept) or _skipped_by(_passing_edges(rings, kept), kept)
+    thinned = (ring[keep] for ring, keep in zip(rings, kept))
+    return [[next(thinned) for _ in polygon] for polygon in shape]
 
 
 def _distances(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,15 +84,19 @@ def _refine(ring: np.ndarray, keep: np.ndarray, tolerance: float, forced: np.nda
         forced = np.zeros_like(forced)
 
 
-def _skipped_by(edges: np.ndarray, keep: np.ndarray) -> np.ndarray:
-    """Mark the original vertices that the marked edges of a thinned ring skip."""
-    return np.append(np.repeat(edges, np.diff(np.flatnonzero(keep))), False) & ~keep
+def _skipped_by(edges: Marks, kept: Marks) -> Marks | None:
+    """Mark the original vertices that the marked edges of the thinned rings skip. None if there are none."""
+    skipped = [
+        np.append(np.repeat(marked, np.diff(np.flatnonzero(keep))), False) & ~keep for marked, keep in zip(edges, kept)
+    ]
+    return skipped if any(vertices.any() for vertices in skipped) else None
 
 
-def _meeting_edges(rings: list[np.ndarray]) -> list[np.ndarray]:
-    """Mark each ring's edges that touch or cross any edge, other than a neighbour at their common corner."""
-    a, b = np.concatenate([ring[:-1] for ring in rings]), np.concatenate([ring[1:] for ring in rings])
-    ring_ends = np.cumsum([len(ring) - 1 for ring in rings])
+def _meeting_edges(rings: list[np.ndarray], kept: Marks) -> Marks:
+    """Mark the thinned edges that touch or cross any edge, other than a neighbour at their common corner."""
+    thinned = [ring[keep] for ring, keep in zip(rings, kept)]
+    a, b = np.concatenate([ring[:-1] for ring in thinned]), np.concatenate([ring[1:] for ring in thinned])
+    ring_ends = np.cumsum([len(ring) - 1 for ring in thinned])
     successor = np.arange(1, len(a) + 1)
     successor[ring_ends - 1] = np.append(0, ring_ends[:-1])
 
@@ -110,14 +113,21 @@ def _meeting_edges(rings: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(meets, ring_ends[:-1])
 
 
-def _passes_over_others(rings: list[np.ndarray], thinned: list[np.ndarray]) -> np.ndarray:
-    """Mark the rings whose thinning moved another ring from their inside to their outside, or back."""
-    passed = np.zeros(len(rings), bool)
+def _passing_edges(rings: list[np.ndarray], kept: Marks) -> Marks:
+    """Mark the thinned edges that pass over another ring, and so move it from inside to outside or back."""
+    passing = [np.zeros(keep.sum() - 1, bool) for keep in kept]
     low, high = np.array([ring.min(axis=0) for ring in rings]), np.array([ring.max(axis=0) for ring in rings])
     for i, j in _overlapping_boxes(low, high):
-        for outer, inner in zip(np.append(i, j), np.append(j, i)):
-            passed[outer] |= ring_side(rings[inner], rings[outer]) != ring_side(thinned[inner], thinned[outer])
-    return passed
+        for one, other in zip(np.append(i, j), np.append(j, i)):
+            ring, neighbour = rings[one], rings[other][kept[other]]
+            if ring_side(rings[other], ring) != ring_side(neighbour, ring[kept[one]]):
+                stretches = (ring[start : end + 1] for start, end in pairwise(np.flatnonzero(kept[one])))
+                passing[one] |= [_box_reaches(stretch, low[other], high[other]) for stretch in stretches]
+    return passing
+
+
+def _box_reaches(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> bool:
+    return (points.min(axis=0) <= high).all() and (low <= points.max(axis=0)).all()
 
 
 def _overlapping_boxes(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

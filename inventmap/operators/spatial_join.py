@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import spread
+from inventmap.runtime import broadcast_if_small, spread
 
 CELL_DEGREES = 0.125
 
@@ -45,11 +45,12 @@ def with_areas(points: DataFrame, boundaries: DataFrame, cell_degrees: float = C
     """Add ``geoids``: the sorted keys of the areas that strictly contain each longitude and latitude.
 
     Points on a border or in a hole are outside. Every row is kept once, with an empty list if need be.
+    The points are not shuffled, unless the grid turns out too large to broadcast.
     """
     in_cells = points.selectExpr(
         "*", f"floor(longitude / {cell_degrees}d) AS cell_x", f"floor(latitude / {cell_degrees}d) AS cell_y"
     )
-    candidates = lookup_join(in_cells, boundary_grid(boundaries, cell_degrees), _CELL, "left")
+    candidates = lookup_join(in_cells, broadcast_if_small(boundary_grid(boundaries, cell_degrees)), _CELL, "left")
     geoids = f"if(cell_areas IS NULL OR isnan(longitude + latitude), array(), sort_array({_CONTAINING_AREAS}.geoid))"
     return candidates.withColumn("geoids", F.expr(geoids)).drop(*_CELL, "cell_areas")
 

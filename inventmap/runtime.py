@@ -20,6 +20,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BUSY_BYTES_PER_CORE = 32 << 20
 MIN_TASK_BYTES = 32 << 10
 
+# The largest measured table that is sent to every executor, in bytes on disk.
+BROADCAST_BYTES = 32 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -66,6 +69,15 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, and mark them for broadcast if they measure at most :data:`BROADCAST_BYTES`.
+
+    This is for tables that explode far beyond their input, whose size Spark's own estimate would miss.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast") if scanned_bytes(stored) <= BROADCAST_BYTES else stored
+
+
 def cores(rows: DataFrame) -> int:
     """How many tasks the cluster of this frame runs at a time."""
     return rows.sparkSession.sparkContext.defaultParallelism

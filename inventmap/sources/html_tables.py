@@ -106,14 +106,18 @@ def _grids(page: str) -> list[list[Row]]:
 
 
 def _lay_out_row(content: str, number: int, tall_cells: list[tuple[float, Row]]) -> Row:
-    """Place a row's cells around the ``tall_cells`` that reach down from above, and add its own to those."""
-    row = {column: text for _, texts in tall_cells for column, text in texts.items()}
+    """Place a row's cells around the ``tall_cells`` that reach down from above, and add its own to those.
+
+    Where two spans overlap, the cell that came first keeps the position.
+    """
+    row = {column: text for _, texts in reversed(tall_cells) for column, text in texts.items()}
     free_columns = filterfalse(row.__contains__, count())
     for (attributes, markup), column in zip(_CELL.findall(content), free_columns):
         row[column] = text = markup if markup.isdigit() else _text(markup)
         if "span" in attributes.lower():
             width = min(_span(attributes, "colspan") or 1, _MAX_COLSPAN)
-            texts = {covered: row.setdefault(covered, text) for covered in range(column, column + width)}
+            texts = dict.fromkeys(range(column, column + width), text)
+            row.update(texts | row)
             tall_cells.append((number + (_span(attributes, "rowspan") or math.inf), texts))
     return row
 

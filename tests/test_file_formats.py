@@ -29,6 +29,7 @@ def downloads(files: dict[str, bytes]) -> list[dict]:
         ("<tr><td rowspan=2>x<td>1<tr><td>2<tr><td>3", [["x", "1"], ["x", "2"], ["3", None]]),
         ("<tr><td>1<td ROWSPAN='9'>x<tr><td>2", [["1", "x"], ["2", "x"]]),
         ('<tr><td colspan="2" rowspan="2">x<tr>', [["x", "x"], ["x", "x"]]),
+        ("<tr><td>1<td rowspan=2>x<tr><td rowspan=2 colspan=2>y<tr>", [["1", "x"], ["y", "x"], ["y", "y"]]),
         ("<tbody><tr><td rowspan=0>x<td>1<tr><td>2<tbody><tr><td>3", [["x", "1"], ["x", "2"], ["3", None]]),
         ("<tr><td colspan=junk>1<td data-colspan=2>2", [["1", "2"]]),
         ('<tr style="color:red; DISPLAY: none"><td rowspan=2>x<tr><td>1<td>2', [["1", "2"]]),

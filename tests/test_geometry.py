@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -81,6 +82,25 @@ def test_a_bay_stays_if_a_rock_lies_in_it():
     assert (5, 9.1) in mainland[0] and len(rock[0]) == 4
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_rocks_off_a_ragged_coast_cost_vertices_only_where_they_lie(seed):
+    chance = random.Random(seed)
+    coast = [(step * 0.003, y) for step, y in enumerate(accumulate(chance.gauss(0, 0.004) for _ in range(600)))]
+    rocks = [[star([1e-5] * 3, x, y + 0.001)] for x, y in chance.sample(coast[1:-1], 4)]
+    mainland = [*coast, (2, -2), (0, -2)]
+    kept = simplified([[mainland], *rocks], 0.01)[0][0]
+    assert len(kept) <= 1.5 * len(planar.douglas_peucker([*mainland, mainland[0]], 0.01))
+
+
+@pytest.mark.parametrize("width", [0.002, 0.005, 0.01])
+def test_the_banks_of_a_narrow_spiral_do_not_cross(width):
+    def bank(offset):
+        polar = ((0.03 + offset + step / 5000, step / 20) for step in range(300))
+        return [(radius * math.cos(angle), radius * math.sin(angle)) for radius, angle in polar]
+
+    assert len(simplified([[bank(0) + bank(width)[::-1]]], 0.01)[0][0]) < 100
+
+
 def test_a_hole_may_touch_its_shell():
     shell = [(0, 0), (5, -0.5), (10, 0), (10, 10), (5, 10.1), (0, 10)]
     assert len(simplified([[shell, [(5, -0.5), (6, 2), (4, 2)]]], 1)[0][0]) == 6

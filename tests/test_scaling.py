@@ -7,12 +7,13 @@ from inventmap import catalog, runtime
 from inventmap.operators.joins import lookup_join
 from inventmap.operators.ranking import top_k
 from inventmap.sources.tables import read_table
-from tests.support import session_settings
+from tests.support import assert_same_rows, run_sql, session_settings
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BUSY_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
     with session_settings(spark, settings):
         yield
@@ -71,6 +72,14 @@ def test_filters_and_columns_reach_the_scans(spark, data_dir):
     assert "inventor_id" not in inventors
 
 
+@pytest.mark.parametrize("limit", [0, 32 << 20])
+def test_the_grid_is_broadcast_only_within_its_limit_and_the_result_is_the_same(spark, data_dir, monkeypatch, limit):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
+    located = catalog.jobs()["locate_points"](spark, data_dir)
+    assert ("BroadcastHashJoin" in final_plan(located)) == (limit > 0)
+    assert_same_rows(located, run_sql(data_dir, "locate_points"))
+
+
 def test_a_large_input_is_not_shuffled_just_to_spread_it(spark, data_dir):
     pages = read_table(spark, data_dir, "report_pages")
     assert runtime.spread(pages) is pages

@@ -18,6 +18,9 @@ _GROWTH_PRIOR = 30.0
 _INFLUENCE_CAP = 20.0
 # Counts up to this are never taken for spikes.
 _SPIKE_ALLOWANCE = 5.0
+# A correction stays within this many standard deviations of counting noise, so that what was learned from
+# ordinary series is not extrapolated to huge ones.
+_MAX_DEVIATIONS = 3
 _REWEIGHTINGS = 3
 _RIDGE = 10.0
 
@@ -31,7 +34,9 @@ def forecast_counts(panel: DataFrame, target_year: int) -> DataFrame:
     series = materialize(_histories(panel, target_year))
     earlier = ", ".join(_example(target_year - back) for back in range(1, TRAINING_YEARS + 1))
     coefficients = _fit(series.selectExpr(f"inline(array({earlier}))").where("had_started"))
-    forecast = F.greatest(F.col("last_count") + linear_combination(FEATURES, coefficients), F.lit(0.0))
+    limit = _MAX_DEVIATIONS * F.sqrt(F.greatest(*FEATURES))
+    correction = F.least(F.greatest(linear_combination(FEATURES, coefficients), -limit), limit)
+    forecast = F.greatest(F.col("last_count") + correction, F.lit(0.0))
     return series.selectExpr("*", *_features(target_year)).select(
         "class_code", "cbsa_geoid", "last_count", "actual_count", forecast.alias("forecast")
     )
@@ -49,7 +54,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 def _histories(panel: DataFrame, target_year: int) -> DataFrame:
     """One row per series, with its own count and its class's in each year that the model learns from.
 
-    A count far above the series' third largest, as a flood of repeated rows gives, is cut down for that.
+    Spikes, as a flood of repeated rows gives, are cut down to about twice the series' third largest count.
     """
     years = range(target_year - TRAINING_YEARS - LAGS, target_year)
 

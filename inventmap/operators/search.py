@@ -31,15 +31,19 @@ _RESPONSE = f"struct<patents:{_RECORDS},results:{_RECORDS}>"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each response_body by its list of ``records``, or by the ``fault`` that keeps it from having one."""
+    """Add each response's list of ``records``, or the ``fault`` that keeps it from having one.
+
+    Only faulty responses keep their response_body.
+    """
     succeeded = F.col("http_status").eqNullSafe(200)
     body = whole_json(F.when(succeeded, F.col("response_body")), _RESPONSE)
     parsed = spread(responses).withColumn("body", once_per_row(body))
-    patents = F.col("body.patents")
+    patents, unreadable = F.col("body.patents"), F.col("body").isNull()
     return parsed.select(
         *responses.drop("response_body").columns,
         F.when(F.size(patents) > 0, patents).otherwise(F.col("body.results")).alias("records"),
-        F.when(~succeeded, BAD_STATUS).when(F.col("body").isNull(), INVALID_JSON).alias("fault"),
+        F.when(~succeeded, BAD_STATUS).when(unreadable, INVALID_JSON).alias("fault"),
+        F.when(unreadable, F.col("response_body")).alias("response_body"),
     )
 
 

@@ -31,18 +31,15 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     tables = materialize(reports.current_tables(read_table(spark, data_dir, "report_pages")))
     counts = reports.resolved_counts(tables, read_table(spark, data_dir, "area_boundaries"))
-    panel, *_ = concurrently(
-        spark,
-        lambda: publish_panel(warehouse, tables, counts),
-        lambda: warehouse.write("pages_without_report", reports.pages_without_report(tables)),
-        lambda: warehouse.write("crosswalk_coverage", crosswalk.coverage(counts)),
-        lambda: warehouse.write("unmatched_areas", crosswalk.unmatched(counts)),
-    )
+    panel = publish_panel(warehouse, tables, counts)
     core = panel.where(F.col("class_code") == settings.CORE_CLASS)
     concurrently(
         spark,
         lambda: warehouse.write(CORE_PANEL, core),
         lambda: warehouse.write(CORE_SAMPLE, leaders.rows_of_largest_areas(core, settings.SAMPLE_AREAS)),
+        lambda: warehouse.write("pages_without_report", reports.pages_without_report(tables)),
+        lambda: warehouse.write("crosswalk_coverage", crosswalk.coverage(counts)),
+        lambda: warehouse.write("unmatched_areas", crosswalk.unmatched(counts)),
         lambda: warehouse.write("control_comparison", compare_with_control(core, data_dir)),
         lambda: _record_extent(warehouse, panel),
     )

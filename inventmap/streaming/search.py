@@ -38,7 +38,7 @@ def _upsert_records(batch: Batch) -> None:
     response = ["response_id", "fetched_at", "http_status"]
     with cached(search.parse_responses(batch.rows.select(*response, "response_body"))) as parsed:
         records = search.flatten_records(parsed, *response)
-        bad_responses = parsed.dropna(subset="fault").select(*response, "fault")
+        bad_responses = parsed.dropna(subset="fault").select(*response, "fault", "response_body")
         bad_records = records.where(F.col("patent_id").isNull()).withColumn("fault", F.lit(NO_PATENT_ID))
         batch.append(QUARANTINE, bad_responses.unionByName(bad_records, allowMissingColumns=True))
 

@@ -92,5 +92,5 @@ def test_the_latest_record_wins_whenever_it_arrives(spark, data, warehouse):
         ("1", 1, "2020-01-07", "Space", 1, 3),
         ("2", 4, None, "Other", 0, 2),
     ]
-    quarantined = tuples(warehouse.read("live_api_quarantine"), "response_id", "record_no", "fault")
-    assert quarantined == [(2, 2, "no_patent_id"), (3, None, "invalid_json")]
+    quarantined = tuples(warehouse.read("live_api_quarantine"), "response_id", "record_no", "fault", "response_body")
+    assert quarantined == [(2, 2, "no_patent_id", None), (3, None, "invalid_json", "{")]

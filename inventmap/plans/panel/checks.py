@@ -7,7 +7,7 @@ from inventmap import settings
 from inventmap.operators import quality
 from inventmap.plans.panel.inputs import read_panel
 from inventmap.runtime import concurrently
-from inventmap.sources.tables import read_downloads, read_table, require_columns
+from inventmap.sources.tables import has_tables, read_downloads, read_table, require_columns
 from inventmap.sources.warehouse import Warehouse
 
 ACCEPTED_PANEL = "accepted_panel"
@@ -20,7 +20,8 @@ def validate_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     Rows with a year out of range or no name go to a quarantine table with their reasons, the rest to the
     accepted table.
     """
-    require_columns(spark, data_dir, "area_panel")
+    if has_tables(spark, data_dir, "area_panel"):
+        require_columns(spark, data_dir, "area_panel")
     warehouse, panel = Warehouse(spark, output_dir), read_panel(spark, data_dir)
     accepted, rejected = quality.split_rejected(panel)
     read, *written = concurrently(

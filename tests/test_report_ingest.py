@@ -5,6 +5,8 @@ import json
 import pytest
 
 from inventmap.cli import main
+from inventmap.plans.geography.shapes import build_map_layer
+from inventmap.plans.panel.checks import validate_panel
 from inventmap.plans.panel.rankings import per_capita_leaders
 from inventmap.plans.reports import audits
 from inventmap.plans.reports.building import build_population, build_warehouse
@@ -182,6 +184,8 @@ def test_plain_files_in_one_folder_lead_all_the_way_to_the_analyses(spark, data)
     (data.root / "population" / "estimates.csv").write_text(f"CBSA,LSAD,POPESTIMATE2012\n2,{METRO},300000\n")
     refresh_warehouse(spark, data.path, data.path)
     assert tuples(per_capita_leaders(spark, data.path, year=2012)) == [("244", 1, "00002", "Beta", 6, 300_000, 2)]
+    assert tuples(validate_panel(spark, data.path), "panel_rows", "passed") == [(1, True)]
+    assert tuples(build_map_layer(spark, data.path), "geoid") == [("00002",)]
 
 
 def test_revisions_are_merged_once_and_missed_ones_are_caught_up(spark, inputs, warehouse):

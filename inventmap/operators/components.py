@@ -1,46 +1,44 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import materialize
-
-# Once the contracted graph is counted to have no more edges than this, one task finishes it.
-FINISHING_EDGES = 500_000
+from inventmap.runtime import materialize, materialize_and_count
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (a, b) links to another node.
 
     A component is named by one of its nodes. In each pass, every node merges into the node with the
-    smallest hash among itself and its neighbours. That shrinks the graph by a constant factor on average,
-    so even a long chain takes only logarithmically many passes, each cheaper than the one before.
+    smallest hash among itself and its neighbours, until no edge is left. A pass shrinks the graph by a
+    constant factor on average, so even a long chain takes only logarithmically many, each cheaper than
+    the one before.
     """
     passes = []
-    edges = _distinct_edges(edges)
-    while edges.count() > finishing_edges:
+    edges, remaining = materialize_and_count(_distinct_edges(edges))
+    while remaining:
         merges = materialize(_choose_merges(edges, seed=len(passes)))
         passes.append(merges)
-        for end in ("a", "b"):
-            edges = lookup_join(edges, merges.toDF(end, "target"), [end]).drop(end).withColumnRenamed("target", end)
-        edges = _distinct_edges(edges)
+        edges, remaining = materialize_and_count(_distinct_edges(renamed_ends(edges, merges)))
 
-    labels = edges.coalesce(1).mapInArrow(_finish, edges.toDF("node", "component").schema)
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for merges in reversed(passes):
         resolved = lookup_join(merges, labels.toDF("target", "component"), ["target"], "left")
         labels = resolved.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
+def renamed_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges (a, b) with both ends replaced according to a table of (old name, new name)."""
+    for end in ("a", "b"):
+        edges = lookup_join(edges, names.toDF(end, "target"), [end]).drop(end).withColumnRenamed("target", end)
+    return edges
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -51,21 +49,3 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
         F.least(hash_a, hash_b).alias("priority"),
     )
     return offers.groupBy("node").agg(F.min_by("target", "priority").alias("target"))
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label what is left of the graph with each component's smallest node, by hooking and pointer jumping."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    root = np.arange(len(nodes), dtype=a.dtype)
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})

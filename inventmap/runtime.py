@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from inventmap.sources.files import Files
 
@@ -41,7 +42,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read them from there.
 
     The copy outlives any executor, has no lineage, and lasts until the application ends. Later joins see
@@ -49,11 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     Files(spark, folder).remove_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block. Lost parts are computed again."""

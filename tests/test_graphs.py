@@ -17,8 +17,7 @@ from tests.brute_force.graphs import flood_fill, least_mean_distance, solve_page
 from tests.support import assert_same_rows, records, tuples
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 200, 10_000])
-def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, finishing_edges):
+def test_components_of_a_chain_a_hub_and_scattered_pairs(spark):
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(5000, 5000), (1, 0)]
     edges += [(chance.randrange(2000, 2300), chance.randrange(2300, 2400)) for _ in range(150)]
@@ -28,12 +27,17 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, finishing_edges)
         neighbours[b].add(a)
 
     graph, found = spark.createDataFrame(edges, "a long, b long"), defaultdict(list)
-    for node, component in tuples(connected_components(graph, finishing_edges)):
+    for node, component in tuples(connected_components(graph)):
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(flood_fill(neighbours.keys() - {5000}, neighbours.get))
     assert all(component in nodes for component, nodes in found.items())
 
 
+@pytest.mark.parametrize("edges", [[], [(1, 1), (2, None)]])
+def test_a_graph_without_proper_edges_has_no_components(spark, edges):
+    assert tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))) == []
+
+
 @pytest.mark.parametrize("task_links", [1, 100])
 def test_pagerank_of_separate_graphs(spark, task_links):
     graphs = {1: {("a", "b"): 5, ("b", "c"): 1, ("b", "d"): 2, ("x", "y"): 1}, 2: {("a", "b"): 1}}

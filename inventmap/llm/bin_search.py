@@ -39,6 +39,11 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     return bins
 
 
+def cost(bins: list[Bin]) -> tuple[int, int]:
+    """What orders packings from better to worse: fewer bins, and then a larger sum of squared fills."""
+    return len(bins), -sum(sum(items) ** 2 for items in bins)
+
+
 def assign(sizes: np.ndarray, bins: list[Bin]) -> tuple[np.ndarray, np.ndarray]:
     """Which of the items with these sizes fills each place of the bins, and how many places each bin has."""
     places = np.array([size for items in bins for size in sorted(items, reverse=True)], np.int64)

@@ -1,12 +1,14 @@
 """Packing documents into training sequences, without cutting any that fits into one (Ding et al., 2024)."""
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inventmap.functions.numeric import sum_where
 from inventmap.llm import bin_search, ragged
 from inventmap.llm.documents import ids_and_texts, text_chunks, unused_name
 from inventmap.llm.tokenizing import TOKENIZER_CHUNK_BYTES, TokenizerFile
@@ -14,8 +16,13 @@ from inventmap.runtime import materialize
 
 SEQUENCE_TOKENS = 2048
 
-# About how many pieces one task packs together.
+# About how many pieces one task packs together, and how many such groups one task deals out.
 GROUP_PIECES = 8192
+_GROUPS_PER_POOL = 8
+
+# The search goes on while a pass raises the sum of the squared fill ratios by this much per piece. Saving one
+# sequence raises it by about 1.
+_LEAST_GAIN = 1e-5
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "item bigint, length bigint, sequence_id bigint, offset bigint, fill bigint"
@@ -57,14 +64,15 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every row, by its ``length``, a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
-    Full pieces are sequences of their own. The others are dealt at random into groups of about
+    Full pieces are sequences of their own. The others are dealt evenly into groups of about
     ``group_pieces``, and each group is packed by :mod:`bin_search`. Then the sequences that still have room
-    are dealt out whole to new groups and searched again, so that the slack of many groups can add up to
-    empty sequences. Only lengths take part in that. Other columns pass through, unless they bear one of the
-    two new names. A length that is null or not from 1 to ``capacity`` is an error.
+    are dealt out whole to new groups and searched again, for as long as that pays, so that the slack of many
+    groups can add up to empty sequences. Only lengths take part in that. Other columns pass through, unless
+    they bear one of the two new names. A length that is null or not from 1 to ``capacity`` is an error.
     """
     item = unused_name(pieces, "item")
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id()))
+    numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
+    stored = materialize(numbered, compression="zstd")
     lengths = stored.select(F.col(item).alias("item"), F.col("length").cast("long").alias("length"))
     length = F.col("length")
     rows, fitting, partial = lengths.agg(
@@ -73,14 +81,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     if fitting < rows:
         raise ValueError(f"{rows - fitting} pieces have no length from 1 to {capacity}")
 
-    loose = lengths.where(length < capacity).withColumn("sequence_id", F.lit(None).cast("long"))
-    packed = materialize(_search_groups(loose, capacity, -(-partial // group_pieces)))
-    roomy = packed.where(F.col("fill") < capacity)
-    searched = _search_groups(roomy, capacity, -(-roomy.count() // group_pieces))
-
-    whole = lengths.where(length == capacity).select("item", "item", F.lit(0).cast("long"))
-    shared = packed.where(F.col("fill") == capacity).union(searched).select("item", "sequence_id", "offset")
-    return stored.join(shared.union(whole).toDF(item, "sequence_id", "offset"), item).drop(item)
+    places = lengths.where(length == capacity).select("item", "item", F.lit(0).cast("long"))
+    for finished in _search_passes(lengths.where(length < capacity), partial, capacity, group_pieces):
+        places = places.union(finished.select("item", "sequence_id", "offset"))
+    return stored.join(places.toDF(item, "sequence_id", "offset"), item).drop(item)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -95,18 +99,53 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _search_passes(items: DataFrame, count: int, capacity: int, group_pieces: int) -> Iterator[DataFrame]:
+    """The places of ``count`` items, in one part for each pass of the search."""
+    items = items.withColumn("sequence_id", F.lit(None).cast("long"))
+    worthwhile, squares_before = _LEAST_GAIN * count, 0
+    has_room, is_first = F.col("fill") < capacity, F.col("offset") == 0
+    square = F.pow(F.col("fill") / capacity, 2)
+    for number in itertools.count():
+        groups = max(-(-count // group_pieces), 1)
+        group = F.pmod(F.xxhash64("sequence_id", F.lit(number)), F.lit(groups)) if number else _even_share(groups)
+        packed = materialize(_search_groups(items.withColumn("group", group), capacity, groups))
+        squares, roomy_squares, slack, count = packed.agg(
+            sum_where(is_first, square),
+            sum_where(is_first & has_room, square),
+            sum_where(is_first, capacity - F.col("fill")),
+            F.count_if(has_room),
+        ).first()
+        if groups == 1 or slack < capacity or squares - squares_before < worthwhile:
+            yield packed
+            return
+        yield packed.where(~has_room)
+        items, squares_before = packed.where(has_room), roomy_squares
+
+
+def _even_share(groups: int) -> Column:
+    """A group for each item, such that all groups get nearly the same mix of lengths.
+
+    Otherwise one group would lack the short items that fill the gaps beside another group's long ones. The
+    items of a random pool of bounded size are sorted by length, and dealt out to its groups back and forth.
+    """
+    pools = -(-groups // _GROUPS_PER_POOL)
+    pool, hands = F.pmod(F.xxhash64("item"), F.lit(pools)), -(-groups // pools)
+    turn = (F.row_number().over(Window.partitionBy(pool).orderBy("length", "item")) - 1) % (2 * hands)
+    return pool * hands + F.least(turn, 2 * hands - 1 - turn)
+
+
 def _search_groups(items: DataFrame, capacity: int, groups: int) -> DataFrame:
-    """Pack items group by group. Those that have a ``sequence_id`` start out together as they are."""
+    """Pack items group by group, searching from a best fit and from the sequences that they are in, if any."""
 
     def search(group: pa.Table) -> pa.Table:
         group = group.sort_by([("sequence_id", "ascending"), ("item", "ascending")])
         lengths = group["length"].to_numpy()
-        if group["sequence_id"].null_count:
-            bins = bin_search.best_fit_decreasing(lengths.tolist(), capacity)
-        else:
+        starts = [bin_search.best_fit_decreasing(lengths.tolist(), capacity)]
+        if not group["sequence_id"].null_count:
             borders = np.flatnonzero(np.diff(group["sequence_id"].to_numpy())) + 1
-            bins = [sizes.tolist() for sizes in np.split(lengths, borders)]
-        order, counts = bin_search.assign(lengths, bin_search.improve(bins, capacity))
+            starts.append([sizes.tolist() for sizes in np.split(lengths, borders)])
+        best = min((bin_search.improve(bins, capacity) for bins in starts), key=bin_search.cost)
+        order, counts = bin_search.assign(lengths, best)
 
         placed, lengths = group["item"].to_numpy()[order], lengths[order]
         bounds, before = ragged.offsets_of(counts), ragged.offsets_of(lengths)
@@ -121,7 +160,6 @@ def _search_groups(items: DataFrame, capacity: int, groups: int) -> DataFrame:
             }
         )
 
-    group = F.pmod(F.xxhash64(F.coalesce("sequence_id", "item"), F.col("sequence_id").isNull()), F.lit(max(groups, 1)))
-    dealt = items.select("item", "length", "sequence_id", group.alias("group"))
+    dealt = items.select("item", "length", "sequence_id", "group")
     # Groups are small in bytes but not in work, so their number is stated and Spark does not merge them.
     return dealt.repartition(max(groups, 2), "group").groupBy("group").applyInArrow(search, _PLACES)

@@ -25,7 +25,7 @@ class ChainCrf:
         return sigmoid(forward + backward - scores)
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float = 1.0) -> "ChainCrf":
+    def fit(cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float = 0.1) -> "ChainCrf":
         """Maximise the conditional likelihood of the labels, less a squared ``penalty`` on all parameters."""
         design = with_neighbours(features, offsets)
         # The search runs on decorrelated columns, where it needs several times fewer steps.

@@ -13,9 +13,10 @@ from inventmap.llm.chain_crf import ChainCrf
 from inventmap.llm.documents import content, per_text, text_chunks
 from inventmap.llm.learning import training_examples
 from inventmap.llm.line_features import FEATURES, Lines
+from inventmap.llm.words import scramble
 
-# Training documents are divided into passages of at most this many lines.
-PASSAGE_LINES = 16
+# Training documents are cut at random into passages of a few lines, and a chain joins a few of those.
+USUAL_PASSAGE_LINES, MAX_PASSAGE_LINES, CHAIN_PASSAGES = 4, 16, 3
 
 _LINES = "array<struct<start:bigint,length:bigint,good_probability:double,is_good:boolean>>"
 
@@ -49,22 +50,24 @@ class QualityModel:
         return per_text(spans, _LINES)(content(column))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> QualityModel:
-    """Fit the field to at most ``max_examples`` passages from as many documents with a ``quality`` label.
+def fit_quality(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_passages: int = 20_000
+) -> QualityModel:
+    """Fit the field to at most ``max_passages`` from at most ``max_examples`` documents with a ``quality`` label.
 
     Held-out documents are never used. Lines inherit the label of their document. Within one document the
-    label then never changes, so each training chain is spliced from two passages drawn at random: that is
-    where the field learns that good and bad lines can follow each other. Without any example, every line
-    is good with a probability of one half.
+    label then never changes, so documents are cut into short passages, and each training chain is spliced
+    from passages drawn at random: that is where the field learns that good and bad stretches can follow each
+    other. Without any example, every line is good with a probability of one half.
     """
     examples = training_examples(documents, labels, "quality", max_examples)
-    passages = examples.mapInArrow(_passages, "doc_id bigint, passage bigint, label int, features array<double>")
-    drawn = passages.orderBy(F.xxhash64("passage", "doc_id"), "doc_id", "passage").limit(max_examples).toArrow()
+    passages = examples.mapInArrow(_passages, "doc_id bigint, line bigint, label int, features array<double>")
+    drawn = passages.orderBy(F.xxhash64("line", "doc_id"), "doc_id", "line").limit(max_passages).toArrow()
 
     values = drawn["features"].combine_chunks()
     lengths = values.value_lengths().to_numpy() // len(FEATURES)
     passage_offsets = ragged.offsets_of(lengths)
-    chain_offsets = np.append(passage_offsets[:-1:2], passage_offsets[-1])
+    chain_offsets = np.append(passage_offsets[:-1:CHAIN_PASSAGES], passage_offsets[-1])
     features = values.flatten().to_numpy().reshape(-1, len(FEATURES))
     return QualityModel(ChainCrf.fit(features, np.repeat(drawn["label"].to_numpy(), lengths), chain_offsets))
 
@@ -72,14 +75,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 10_
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         lines = Lines.of(chunk["text"].to_pylist())
-        counts = -(-np.diff(lines.offsets) // PASSAGE_LINES)
-        text, passage = np.repeat(np.arange(len(chunk)), counts), ragged.ranges(0, counts)
-        offsets = np.append(lines.offsets[text] + passage * PASSAGE_LINES, lines.offsets[-1])
+        text, line = ragged.owners(lines.offsets), ragged.ranges(0, np.diff(lines.offsets))
+        draw = scramble(scramble(chunk["doc_id"].to_numpy()[text].view(np.uint64)) + line.view(np.uint64))
+        starts = np.flatnonzero((draw % USUAL_PASSAGE_LINES == 0) | (line % MAX_PASSAGE_LINES == 0))
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"].take(text),
-                "passage": passage,
-                "label": chunk["label"].take(text),
-                "features": ragged.list_array(lines.features.ravel(), offsets * len(FEATURES)),
+                "doc_id": chunk["doc_id"].take(text[starts]),
+                "line": line[starts],
+                "label": chunk["label"].take(text[starts]),
+                "features": ragged.list_array(lines.features.ravel(), np.append(starts, len(line)) * len(FEATURES)),
             }
         )

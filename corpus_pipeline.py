@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences: three filters, pseudonyms, and packing.
+"""From raw documents to packed training sequences: three filters, pseudonyms, and packing.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -6,10 +6,12 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inventmap.llm.decontamination import drop_contaminated
-from inventmap.llm.jobs import packing_plan, session_secret
+from inventmap.llm.jobs import session_secret
 from inventmap.llm.near_duplicates import drop_near_duplicates
+from inventmap.llm.packing import cut_pieces, pack_pieces
 from inventmap.llm.pseudonyms import pseudonymize_documents
 from inventmap.llm.tables import read_corpus_table
 from inventmap.llm.tokenizing import TokenizerFile
@@ -39,8 +41,10 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence."""
-    return packing_plan(docs, TokenizerFile.read())
+    """Every piece of every document, with its token ids, their checksum, and its place in a sequence."""
+    pieces = cut_pieces(docs, TokenizerFile.read())
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

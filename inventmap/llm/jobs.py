@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from inventmap.llm.decontamination import find_benchmark_items
 from inventmap.llm.learning import is_held_out
 from inventmap.llm.near_duplicates import near_duplicate_classes
-from inventmap.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack_pieces
+from inventmap.llm.packing import cut_pieces, pack_pieces
 from inventmap.llm.permutation_index import build_index
 from inventmap.llm.pseudonyms import pseudonymize
 from inventmap.llm.quality import fit_quality
@@ -35,14 +35,9 @@ log = logging.getLogger(__name__)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), TokenizerFile.read(tokenizer_path))
-
-
-def packing_plan(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """The packed pieces of documents, each with the CRC-32 of its token ids in place of the ids."""
-    pieces = cut_pieces(documents, tokenizer, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    """Where each piece of each document lies in sequences of 2,048 tokens, with the CRC-32 of its token ids."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), TokenizerFile.read(tokenizer_path))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,73 +1,70 @@
 """Weighted PageRank over many undirected graphs at once."""
 
-import math
+from collections.abc import Iterator
+from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import materialize, spread
+from inventmap.runtime import broadcast_if_small, materialize
 
-# A graph that is counted to have no more links than this is solved inside one task.
-TASK_LINKS = 1_000_000
+# After this many steps the scores are written out, which cuts their lineage, and tested for convergence.
+STEPS_PER_CHECK = 8
 
 
-def pagerank(
-    links: DataFrame, graph: str, damping: float = 0.85, tolerance: float = 1e-13, task_links: int = TASK_LINKS
-) -> DataFrame:
+def pagerank(links: DataFrame, graph: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``partners``, ``strength`` and ``score`` of every ``node`` of each ``graph``.
 
     ``links`` holds each linked pair (a, b) of a graph once, with an integer ``weight``. A graph's scores
-    sum to 1, and their errors to at most ``tolerance``. Graphs of bounded size are solved side by side, one
-    to a task; if any is larger, the scores are passed along the links by joins instead.
+    sum to 1. They are passed along the links by joins until their errors are proven to sum to at most
+    ``tolerance``. The links go both ways, so the iteration has real eigenvalues and Chebyshev acceleration
+    applies (Golub and Varga, 1961): at a damping of 0.85 it needs under a third of the plain steps.
     """
-    links = materialize(links.select(graph, "a", "b", "weight"))
-    steps = math.ceil(math.log(tolerance / 2, damping))
-    if not links.groupBy(graph).count().where(F.col("count") > task_links).isEmpty():
-        return _iterate_with_joins(links, graph, damping, steps)
+    key = [graph, "node"]
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    arcs = materialize(links.select(graph, both_ways.alias("node", "partner"), "weight"))
+    nodes = arcs.groupBy(*key).agg(F.count("*").alias("partners"), F.sum("weight").alias("strength"))
+    nodes = materialize(lookup_join(nodes, nodes.groupBy(graph).agg((1 / F.count("*")).alias("uniform")), [graph]))
 
-    def solve(one_graph: pa.Table) -> pa.Table:
-        return _iterate_in_memory(one_graph, damping, steps)
+    passed_on = lookup_join(arcs, nodes, key).select(*key, "partner", damping * F.col("weight") / F.col("strength"))
+    # An arc from each node to itself passes nothing on, but carries the node's own figures through the step.
+    routes = broadcast_if_small(passed_on.union(nodes.select(*key, "node", F.lit(0.0))).toDF(*key, "partner", "share"))
 
-    types = dict(links.dtypes)
-    schema = f"{graph} {types[graph]}, node {types['a']}, partners bigint, strength bigint, score double"
-    return spread(links, graph).groupBy(graph).applyInArrow(solve, schema)
+    state = nodes.select(*key, "uniform", F.col("uniform").alias("guess"), F.col("uniform").alias("earlier_guess"))
+    boosts, last_residual = _chebyshev_boosts(damping), float("inf")
+    while True:
+        for boost in islice(boosts, STEPS_PER_CHECK):
+            state = _step(state, routes, graph, damping, boost)
+        state = materialize(state)
+        residual = state.groupBy(graph).agg(F.sum("residual").alias("sum")).agg(F.max("sum")).first()[0] or 0.0
+        if residual * damping / (1 - damping) <= tolerance:
+            return nodes.drop("uniform").join(state.select(*key, "score"), key)
+        if residual >= last_residual and residual < 1e-13:
+            raise ArithmeticError(f"Rounding errors keep PageRank from reaching a tolerance of {tolerance}")
+        last_residual = residual
 
 
-def _iterate_in_memory(links: pa.Table, damping: float, steps: int) -> pa.Table:
-    nodes = pc.unique(pa.chunked_array(links["a"].chunks + links["b"].chunks))
-    a, b = (pc.index_in(links[end], nodes).to_numpy() for end in ("a", "b"))
-    source, target, weight = np.append(a, b), np.append(b, a), np.tile(links["weight"].to_numpy(), 2)
-    strength = np.bincount(source, weight)
-    passed_on = damping * weight / strength[source]
-    score = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(steps):
-        score = (1 - damping) / len(nodes) + np.bincount(target, score[source] * passed_on)
-    return pa.table(
-        {
-            links.column_names[0]: pa.repeat(links[0][0], len(nodes)),
-            "node": nodes,
-            "partners": np.bincount(source),
-            "strength": strength.astype(np.int64),
-            "score": score,
-        }
-    )
+def _chebyshev_boosts(damping: float) -> Iterator[float]:
+    yield 1.0
+    boost = 2.0
+    while True:
+        boost = 1 / (1 - damping**2 * boost / 4)
+        yield boost
 
 
-def _iterate_with_joins(links: DataFrame, graph: str, damping: float, steps: int) -> DataFrame:
-    key = [graph, "node"]
-    arcs = links.toDF(*key, "partner", "weight").unionByName(links.toDF(graph, "partner", "node", "weight"))
-    nodes = arcs.groupBy(*key).agg(F.count("*").alias("partners"), F.sum("weight").alias("strength"))
-    uniform = nodes.groupBy(graph).agg((1 / F.count("*")).alias("uniform"))
-    nodes = materialize(lookup_join(nodes, uniform, [graph]))
-    arcs = materialize(lookup_join(arcs, nodes, key).drop("partners"))
-
-    received = damping * F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-    scores = nodes.select(*key, F.col("uniform").alias("score"))
-    for _ in range(steps):
-        by_partner = lookup_join(arcs, scores, key).groupBy(graph, F.col("partner").alias("node"))
-        scores = materialize(by_partner.agg(((1 - damping) * F.max("uniform") + received).alias("score")))
-    return nodes.drop("uniform").join(scores, key)
+def _step(state: DataFrame, routes: DataFrame, graph: str, damping: float, boost: float) -> DataFrame:
+    """The ``score`` that a plain step makes of each ``guess``, their distance, and the next guess."""
+    own = [F.expr(f"max(if(share = 0, {name}, NULL)) AS {name}") for name in ("uniform", "guess", "earlier_guess")]
+    sent = lookup_join(state, routes, [graph, "node"])
+    received = sent.groupBy(graph, "partner").agg(F.expr("sum(guess * share) AS inflow"), *own)
+    score = f"({1 - damping!r}d * uniform + inflow)"
+    return received.selectExpr(
+        graph,
+        "partner AS node",
+        "uniform",
+        f"earlier_guess + {boost!r}d * ({score} - earlier_guess) AS guess",
+        "guess AS earlier_guess",
+        f"{score} AS score",
+        f"abs({score} - guess) AS residual",
+    )

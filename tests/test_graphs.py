@@ -1,4 +1,4 @@
-"""The iterative operators, on both their in-task and their join-based paths."""
+"""The iterative operators against textbook versions."""
 
 import math
 import random
@@ -38,13 +38,13 @@ def test_a_graph_without_proper_edges_has_no_components(spark, edges):
     assert tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))) == []
 
 
-@pytest.mark.parametrize("task_links", [1, 100])
-def test_pagerank_of_separate_graphs(spark, task_links):
+def test_pagerank_of_separate_graphs(spark):
     graphs = {1: {("a", "b"): 5, ("b", "c"): 1, ("b", "d"): 2, ("x", "y"): 1}, 2: {("a", "b"): 1}}
+    graphs[3] = {(str(n), str(n + 1)): 1 + n for n in range(60)} | {("hub", f"spoke {n}"): 1 for n in range(200)}
     rows = [(graph, *pair, weight) for graph, links in graphs.items() for pair, weight in links.items()]
     links = spark.createDataFrame(rows, "graph int, a string, b string, weight long")
-    expected = [(graph, *node) for graph, weights in graphs.items() for node in solve_pagerank(weights, damping=0.2)]
-    assert_same_rows(pagerank(links, "graph", 0.2, tolerance=1e-4, task_links=task_links), expected, tolerance=1e-4)
+    expected = [(graph, *node) for graph, weights in graphs.items() for node in solve_pagerank(weights)]
+    assert_same_rows(pagerank(links, "graph"), expected, tolerance=1e-10)
 
 
 def test_hotspots_join_at_corners_and_across_the_axes(spark):

@@ -1,23 +1,24 @@
-"""Next year's patent count of each class and area, by one autoregression pooled over all series."""
+"""Next year's patent count of each class and area, by one autoregression pooled over all series and years."""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inventmap.functions.numeric import sum_where
 from inventmap.models.regression import linear_combination, normal_equations
 from inventmap.operators.joins import lookup_join
+from inventmap.operators.metrics import area_year_sums
 from inventmap.runtime import materialize
 
-LAGS = 6
-TRAINING_YEARS = 5
-FEATURES = (*(f"lag_{lag}" for lag in range(1, LAGS + 1)), "class_drift")
+LAGS = tuple(f"lag_{lag}" for lag in range(1, 7))
+FEATURES = (*LAGS, "class_drift")
 
-# Patents added to both halves of a class's history, so that a tiny class shows no wild growth.
+_SERIES = ["class_code", "cbsa_geoid"]
+
+# Added to both halves of a class's history, so that a tiny class shows no wild growth.
 _GROWTH_PRIOR = 30.0
 # Series above about this yearly count gain no further influence on the fit.
-_INFLUENCE_CAP = 20.0
-# Counts up to this are never taken for spikes.
-_SPIKE_ALLOWANCE = 5.0
+_INFLUENCE_SCALE = 20.0
 # A correction stays within this many standard deviations of counting noise, so that what was learned from
 # ordinary series is not extrapolated to huge ones.
 _MAX_DEVIATIONS = 3
@@ -29,17 +30,27 @@ def forecast_counts(panel: DataFrame, target_year: int) -> DataFrame:
     """last_count, actual_count and ``forecast`` of every series with a row before the target year.
 
     The model corrects last year's count by the series' recent counts and its class's recent growth. It
-    learns from earlier years only, so actual_count is a fair test.
+    learns from every earlier year and from no other, so actual_count is a fair test. No count is altered
+    or left out: spikes, as a flood of repeated rows gives, only get small weights.
     """
-    series = materialize(_histories(panel, target_year))
-    earlier = ", ".join(_example(target_year - back) for back in range(1, TRAINING_YEARS + 1))
-    coefficients = _fit(series.selectExpr(f"inline(array({earlier}))").where("had_started"))
-    limit = _MAX_DEVIATIONS * F.sqrt(F.greatest(*FEATURES))
+    year = F.col("grant_year")
+    cells = materialize(area_year_sums(panel.where(year <= target_year)))
+    examples = materialize(_examples(cells.where(year < target_year)).where(year <= target_year))
+    coefficients = _fit(examples.where(year < target_year))
+
+    usual_count = F.greatest(F.col(LAGS[0]), F.sort_array(F.array(*LAGS), asc=False)[1])
+    limit = _MAX_DEVIATIONS * F.sqrt(usual_count)
     correction = F.least(F.greatest(linear_combination(FEATURES, coefficients), -limit), limit)
-    forecast = F.greatest(F.col("last_count") + correction, F.lit(0.0))
-    return series.selectExpr("*", *_features(target_year)).select(
-        "class_code", "cbsa_geoid", "last_count", "actual_count", forecast.alias("forecast")
+    corrections = examples.where(year == target_year).select(*_SERIES, correction.alias("correction"))
+
+    series = cells.groupBy(*_SERIES).agg(
+        F.min(year).alias("first_year"),
+        sum_where(year == target_year - 1, "patent_count").alias("last_count"),
+        sum_where(year == target_year, "patent_count").alias("actual_count"),
     )
+    forecast = F.greatest(F.col("last_count") + F.coalesce("correction", F.lit(0.0)), F.lit(0.0))
+    corrected = series.where(F.col("first_year") < target_year).join(corrections, _SERIES, "left")
+    return corrected.select(*_SERIES, "last_count", "actual_count", forecast.alias("forecast"))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -51,53 +62,34 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _histories(panel: DataFrame, target_year: int) -> DataFrame:
-    """One row per series, with its own count and its class's in each year that the model learns from.
+def _examples(cells: DataFrame) -> DataFrame:
+    """The :data:`FEATURES` of a series before each year, and the ``change`` that the year brought.
 
-    Spikes, as a flood of repeated rows gives, are cut down to about twice the series' third largest count.
+    A year whose lags are all 0 has only zero features and could not affect the fit, so it has no row.
+    A class's growth is measured on the logarithms of its counts, which no single spike can dominate.
     """
-    years = range(target_year - TRAINING_YEARS - LAGS, target_year)
-
-    def count_in(year: int) -> str:
-        return f"sum(if(grant_year = {year}, patent_count, 0))"
-
-    series = (
-        panel.where(F.col("grant_year") <= target_year)
-        .groupBy("class_code", "cbsa_geoid")
-        .agg(
-            F.min("grant_year").alias("first_year"),
-            F.expr(f"{count_in(target_year - 1)} AS last_count"),
-            F.expr(f"{count_in(target_year)} AS actual_count"),
-            F.expr(f"array({', '.join(map(count_in, years))}) AS counts"),
-        )
-        .where(F.col("first_year") < target_year)
-        .withColumn("ceiling", 2 * F.sort_array("counts", asc=False)[2] + _SPIKE_ALLOWANCE)
-        .selectExpr("*", *(f"least(counts[{index}], ceiling) AS own_{year}" for index, year in enumerate(years)))
-        .drop("counts", "ceiling")
+    lag = F.explode(F.sequence(F.lit(0), F.lit(len(LAGS)))).alias("lag")
+    counts = (sum_where(F.col("lag") == back, "patent_count").alias(name) for back, name in enumerate(("now", *LAGS)))
+    years = cells.select("*", lag).groupBy(*_SERIES, (F.col("grant_year") + F.col("lag")).alias("grant_year"))
+    lagged = years.agg(*counts).where(F.greatest(*LAGS) > 0)
+
+    later, earlier = (F.sum(sum(map(F.log1p, half))) + _GROWTH_PRIOR for half in (LAGS[:3], LAGS[3:]))
+    growth = F.least(F.greatest(later / earlier, F.lit(0.5)), F.lit(2.0)) - 1
+    # Cutting the last digits makes the features independent of the order of the rows.
+    classes = lagged.groupBy("class_code", "grant_year").agg(F.round(growth, 6).alias("growth"))
+    return lookup_join(lagged, classes, ["class_code", "grant_year"]).select(
+        *_SERIES,
+        "grant_year",
+        *LAGS,
+        (sum(map(F.col, LAGS)) / len(LAGS) * F.col("growth")).alias("class_drift"),
+        (F.col("now") - F.col(LAGS[0])).alias("change"),
     )
-    classes = series.groupBy("class_code").agg(*(F.expr(f"sum(own_{year}) AS class_{year}") for year in years))
-    return lookup_join(series, classes, ["class_code"])
-
-
-def _features(year: int) -> list[str]:
-    """The :data:`FEATURES` of a series as they were known before ``year``."""
-    own, whole_class = ([f"{of}_{year - lag}" for lag in range(1, LAGS + 1)] for of in ("own", "class"))
-    later, earlier = " + ".join(whole_class[: LAGS // 2]), " + ".join(whole_class[LAGS // 2 :])
-    growth = f"least(greatest(({later} + {_GROWTH_PRIOR}) / ({earlier} + {_GROWTH_PRIOR}), 0.5), 2) - 1"
-    drift = f"({' + '.join(own)}) / {LAGS} * ({growth})"
-    return [f"{value} AS {name}" for name, value in zip(FEATURES, [*own, drift])]
-
-
-def _example(year: int) -> str:
-    """A training example: the features before ``year``, and the change that followed."""
-    outcome = f"own_{year} - own_{year - 1} AS change, first_year < {year} AS had_started"
-    return f"struct({', '.join(_features(year))}, {outcome})"
 
 
 def _fit(examples: DataFrame) -> np.ndarray:
     """Approach the least absolute error by reweighted least squares. With little data, nothing is corrected."""
     change = F.col("change")
-    influence = 1 / (1 + F.greatest(*FEATURES) / _INFLUENCE_CAP)
+    influence = 1 / (1 + F.pow(F.greatest(*LAGS) / _INFLUENCE_SCALE, 2))
     coefficients = np.zeros(len(FEATURES))
     for _ in range(_REWEIGHTINGS):
         weight = influence / F.greatest(F.abs(change - linear_combination(FEATURES, coefficients)), F.lit(1.0))

@@ -13,6 +13,7 @@ MIN_AREAS = 5
 TERMS = ("intercept", "log_population", "log_land", "metro")
 
 _MAX_NEWTON_STEPS = 100
+_HALVINGS = 30
 _SETTLED_STEP = 1e-7
 _SINGULAR_CONDITION = 1e12
 
@@ -57,7 +58,8 @@ def fit_poisson(cells: DataFrame, features: Sequence[str]) -> np.ndarray | None:
     """The maximum-likelihood coefficients of ``observed`` ~ ``exposure`` * exp(features), by Newton's method.
 
     None if there is no unique finite maximum: the curvature is then singular from the start, or becomes so
-    as a coefficient runs off. MLlib's estimator would return numbers in both cases.
+    as a coefficient runs off. MLlib's estimator would return numbers in both cases. A fit that does neither
+    that nor settle raises an error.
     """
     coefficients = np.zeros(len(features))
     for _ in range(_MAX_NEWTON_STEPS):
@@ -67,11 +69,19 @@ def fit_poisson(cells: DataFrame, features: Sequence[str]) -> np.ndarray | None:
         if not curvature.any() or np.linalg.cond(curvature) > _SINGULAR_CONDITION:
             return None
         step = np.linalg.solve(curvature, gradient)
-        # Far from the maximum, the exponential makes full steps overshoot.
-        coefficients += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < _SETTLED_STEP:
-            return coefficients
-    return None
+        if np.abs(step).max() < _SETTLED_STEP * max(1.0, np.abs(coefficients).max()):
+            return coefficients + step
+        coefficients += step * _best_share(fitted, linear_combination(features, step))
+    raise ArithmeticError(f"The Poisson fit has not settled after {_MAX_NEWTON_STEPS} steps")
+
+
+def _best_share(fitted: DataFrame, shift: Column) -> float:
+    """The share of a step that raises the likelihood most. Far from the maximum, a full step overshoots."""
+    share = F.col("share")
+    gain = F.col("observed") * share * shift - F.col("weight") * F.expm1(share * shift)
+    halvings = fitted.withColumn("share", F.explode(F.lit([0.5**times for times in range(_HALVINGS)])))
+    gains = halvings.groupBy("share").agg(F.sum(gain).alias("gain")).where(~F.isnan("gain")).collect()
+    return max(gains, key=lambda row: (row.gain, row.share)).share
 
 
 def count_model(observations: DataFrame, boundaries: DataFrame) -> DataFrame:

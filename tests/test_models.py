@@ -33,6 +33,23 @@ def test_the_count_model_recovers_exact_effects(spark, data):
     assert fitted == pytest.approx({"log_population": 1.1, "log_land": -0.3, "metro": math.log(2)}, abs=1e-9)
 
 
+def test_the_count_model_reaches_a_maximum_far_from_its_start(spark, data):
+    people = {f"{n:05d}": 10_000 + 90 * n for n in range(12)}
+    data.add("area_panel", [panel_row(key, "", 2012, (size / 10_000) ** 30) for key, size in people.items()])
+    data.add("population_estimates", [estimate(*area) for area in people.items()])
+    traits = [{"aland": 10**9 * (1 + n * 5 % 7), "lsad": f"M{1 + n % 2}"} for n in range(12)]
+    data.add("area_boundaries", [boundary(key, "", **own) for key, own in zip(people, traits)])
+    fitted = dict(tuples(areas.patenting_drivers_model(spark, data.path), "term", "coefficient"))
+    assert fitted.pop("intercept") > 130
+    assert fitted == pytest.approx({"log_population": 30, "log_land": 0, "metro": 0}, abs=1e-8)
+
+
+def test_a_count_model_that_runs_out_of_steps_is_an_error(spark, data, monkeypatch):
+    monkeypatch.setattr("inventmap.models.regression._MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        areas.patenting_drivers_model(spark, sized_areas(data, lambda people, *_: people).path)
+
+
 @pytest.mark.parametrize("kinds", [("M1", "M1"), ("M1", "M2")], ids=["collinear", "separated"])
 def test_the_count_model_has_no_coefficients_without_a_unique_finite_maximum(spark, data, kinds):
     sized_areas(data, lambda people, _, kind: people / 1e5 if kind == "M1" else 0, kinds)
@@ -52,6 +69,17 @@ def test_forecasts_are_blind_to_the_held_out_year(spark, data):
     assert all(0 <= forecast <= int(key) for key, forecast in before if key != "1")
 
 
+def test_the_forecast_learns_from_early_years_and_believes_a_steep_rise(spark, data):
+    def forecast():
+        return dict(tuples(areas.area_count_forecast(spark, data.path), "cbsa_geoid", "forecast"))["rising"]
+
+    data.add("area_panel", [panel_row("rising", "", 2013, 100), panel_row("rising", "", 2014, 200)])
+    alone = forecast()
+    assert alone >= 200
+    data.add("area_panel", [panel_row(str(n), "", 1980 + age, 16 >> age) for n in range(20) for age in range(5)])
+    assert 150 < forecast() < alone
+
+
 @pytest.mark.parametrize(
     ("mixes", "expected"),
     [

@@ -5,14 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.functions.arrays import cell_under, once_per_row
+from inventmap.functions.arrays import cell_under, let, once_per_row
 from inventmap.runtime import spread
 
-# A field may open with a quoted part, in which commas, line ends and doubled quotes are text.
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+# A record ends at a line end, unless that stands in the quoted part with which a field may open.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
+# Spark's cast would also read Java literals such as '7d' and '0x1p3' as numbers.
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 
 def file_text(content: Column, encoding: str = "UTF-8") -> Column:
     """The bytes of a file as text. UTF-8 loses its byte order mark, and its broken bytes are replaced."""
@@ -22,28 +24,30 @@ def file_text(content: Column, encoding: str = "UTF-8") -> Column:
 
 
 def csv_rows(files: DataFrame, columns: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
-    """The records of all ``files``: their file_path, and the ``columns`` that are declared as header name and type.
+    """The records of all ``files``: their file_path, and the ``columns``, each a header name and a type.
 
     Spark's CSV reader matches columns by position. These are found by name in each file, so files may
-    order them differently or hold others. A field that is missing, empty or not of its type is null.
+    order them differently or hold others. A type is string or numeric. A field that is missing, empty or
+    not of its type is null.
     """
-    texts = spread(files).select("file_path", file_text(F.col("file_bytes"), encoding).alias("text"))
-    headed = texts.withColumn("header", _fields(F.regexp_extract("text", _RECORD, 0)))
+    texts = files.select("file_path", file_text(F.col("file_bytes"), encoding).alias("text"))
+    header = F.regexp_extract("text", _RECORD, 0)
+    width = (texts.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0) + 1
+
+    headed = spread(texts).withColumn("header", _fields(header, width))
     lines = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("position", "record")
     records = headed.select("file_path", "header", lines).where(F.col("position") > 0)
-    return records.withColumn("cells", once_per_row(_fields(F.col("record")))).select(
-        "file_path",
-        *(
-            F.nullif(cell_under(F.col("cells"), F.col("header"), name), F.lit("")).try_cast(kind).alias(name)
-            for name, kind in columns.items()
-        ),
-    )
+    split = records.withColumn("cells", once_per_row(_fields(F.col("record"), width)))
+    return split.select("file_path", *(_typed(name, kind).alias(name) for name, kind in columns.items()))
 
 
-def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+def _fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a record."""
+    names = [f"field_{place}" for place in range(width)]
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    return let(parsed, lambda fields: F.array(*(fields[name] for name in names)))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _typed(name: str, kind: str) -> Column:
+    field = cell_under(F.col("cells"), F.col("header"), name)
+    return F.nullif(field, F.lit("")) if kind == "string" else F.regexp_extract(field, _NUMBER, 0).try_cast(kind)

@@ -40,6 +40,14 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and those above it, unless they exist."""
+        self._system.mkdirs(self._path(folder))
+
+    def depth(self, path: str) -> int:
+        """How many names lead from the root of the file system to ``path``."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def remove_on_exit(self, folder: str) -> None:
         """Have a folder that this application has just made removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))

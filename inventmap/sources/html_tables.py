@@ -4,7 +4,6 @@ Spark has no reader for HTML that is not well-formed XML, so a Python helper cut
 text. Everything after that is done with DataFrame expressions.
 """
 
-import html
 import math
 import re
 from collections.abc import Iterator
@@ -16,14 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inventmap.runtime import spread
+from inventmap.sources.html_tokens import attribute, tokens
 
-# A tag's attributes end at the first '>' outside a quoted value. Most have no quotes, which is tried first.
-_ATTRIBUTES = r"""(?:[^>"']*+(?=>)|(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)"""
-_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z))", re.I | re.A | re.S)
-_ROW_BORDER = re.compile(rf"<(/?t(?:r|able|head|body|foot))(?=[\s/>])({_ATTRIBUTES})>", re.I | re.A)
-_CELL = re.compile(rf"<t[dh](?=[\s/>])({_ATTRIBUTES})>([^<]*+(?:<(?!/?t[dh][\s/>])[^<]*+)*+)", re.I | re.A)
-_ANY_TAG = re.compile(rf"</?[a-z]{_ATTRIBUTES}(?:>|\Z)", re.I | re.A)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
+# Tags that end a row, and with it any open cell.
+_ROW_BORDERS = {slash + name for name in ("table", "thead", "tbody", "tfoot", "tr") for slash in ("", "/")}
+_ROW_BORDERS |= {"caption", "colgroup", "col"}
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _LEADING_NUMBER = re.compile(r"\s*\+?0*([0-9]{1,9})")
 
@@ -32,7 +28,8 @@ _MAX_COLSPAN = 1000
 
 _ROW_FIELDS = "row_no int, header array<string>, cells array<string>"
 
-# The texts of a table row by column.
+# A cell's attributes with the pieces of its text, and the texts of a table row by column.
+Cell = tuple[str, list[str]]
 Row = dict[int, str | None]
 
 
@@ -89,8 +86,7 @@ def largest_table(page: str) -> list[list[str | None]]:
 def _grids(page: str) -> list[list[Row]]:
     """Lay out every table of a page. As in a browser, end tags and even the start tag of a row are optional."""
     grids, grid, tall_cells = [], None, []
-    pieces = _ROW_BORDER.split(_UNSEEN.sub("", page))
-    for tag, attributes, content in zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3]):
+    for tag, attributes, cells in _stretches(page):
         if tag == "table":
             grids.append(grid := [])
         elif tag == "/table":
@@ -99,21 +95,37 @@ def _grids(page: str) -> list[list[Row]]:
             continue
         # No cell spans beyond its table or its group of rows.
         tall_cells = [(end, texts) for end, texts in tall_cells if end > len(grid) and tag in ("tr", "/tr")]
-        shown = not _HIDDEN_STYLE.search(_attribute(attributes, "style")) if tag == "tr" else _CELL.search(content)
+        shown = not _HIDDEN_STYLE.search(attribute(attributes, "style")) if tag == "tr" else cells
         if shown:
-            grid.append(_lay_out_row(content, len(grid), tall_cells))
+            grid.append(_lay_out_row(cells, len(grid), tall_cells))
     return grids
 
 
-def _lay_out_row(content: str, number: int, tall_cells: list[tuple[float, Row]]) -> Row:
+def _stretches(page: str) -> list[tuple[str, str, list[Cell]]]:
+    """Each tag that ends a row, with its attributes and the cells from there to the next such tag."""
+    stretches, cells, open_texts = [], [], []
+    for tag, attributes, text in tokens(page):
+        if tag in ("td", "th"):
+            cells.append((attributes, open_texts := [text]))
+        elif tag in ("/td", "/th"):
+            open_texts = []
+        elif tag in _ROW_BORDERS:
+            stretches.append((tag, attributes, cells := []))
+            open_texts = []
+        else:
+            open_texts.append(text)
+    return stretches
+
+
+def _lay_out_row(cells: list[Cell], number: int, tall_cells: list[tuple[float, Row]]) -> Row:
     """Place a row's cells around the ``tall_cells`` that reach down from above, and add its own to those.
 
     Where two spans overlap, the cell that came first keeps the position.
     """
     row = {column: text for _, texts in reversed(tall_cells) for column, text in texts.items()}
     free_columns = filterfalse(row.__contains__, count())
-    for (attributes, markup), column in zip(_CELL.findall(content), free_columns):
-        row[column] = text = markup if markup.isdigit() else _text(markup)
+    for (attributes, pieces), column in zip(cells, free_columns):
+        row[column] = text = " ".join("".join(pieces).split()) or None
         if "span" in attributes.lower():
             width = min(_span(attributes, "colspan") or 1, _MAX_COLSPAN)
             texts = dict.fromkeys(range(column, column + width), text)
@@ -122,17 +134,6 @@ def _lay_out_row(content: str, number: int, tall_cells: list[tuple[float, Row]])
     return row
 
 
-def _text(markup: str) -> str | None:
-    return " ".join(html.unescape(_ANY_TAG.sub("", markup)).split()) or None
-
-
-def _attribute(attributes: str, name: str) -> str:
-    for key, value in _ATTRIBUTE.findall(attributes):
-        if key.lower() == name:
-            return value.strip("\"'")
-    return ""
-
-
 def _span(attributes: str, name: str) -> int:
-    number = _LEADING_NUMBER.match(_attribute(attributes, name))
+    number = _LEADING_NUMBER.match(attribute(attributes, name))
     return int(number[1]) if number else 1

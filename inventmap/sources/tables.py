@@ -94,16 +94,33 @@ def require_columns(spark: SparkSession, data_dir: str, name: str, *columns: str
 
 
 def read_downloads(spark: SparkSession, data_dir: str, folder: str, required: bool = True) -> DataFrame:
-    """The downloaded files (file_path, file_bytes) under one folder.
+    """The downloaded files (file_path, file_bytes) in one folder and all below it.
 
     They come from the table source_files or, without that table, from that very folder in the data folder.
     """
     if has_tables(spark, data_dir, "source_files"):
         return read_table(spark, data_dir, "source_files").where(F.col("file_path").startswith(f"{folder}/"))
-    if Files(spark, str(data_dir)).exists(f"{data_dir}/{folder}"):
-        files = spark.read.format("binaryFile").load(f"{data_dir}/{folder}")
-        path = F.concat_ws("/", F.lit(folder), F.substring_index("path", "/", -1))
-        return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+    files = Files(spark, str(data_dir))
+    if files.exists(f"{data_dir}/{folder}"):
+        relative = F.regexp_replace("path", f"^[^/]*(//[^/]*)?(/[^/]+){{{files.depth(str(data_dir))}}}/", "")
+        return _all_files(spark, f"{data_dir}/{folder}").select(relative, "content").toDF("file_path", "file_bytes")
     if required:
         raise FileNotFoundError(f"{data_dir} holds neither the table source_files nor the folder {folder}")
     return empty_table(spark, SCHEMAS["source_files"])
+
+
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when a file of these tables or download folders is added, removed or rewritten.
+
+    It is made from the files' paths, sizes and times. None of them is read.
+    """
+    possible = (path for name in names for path in (table_path(data_dir, name), f"{data_dir}/{name}"))
+    paths = list(filter(Files(spark, str(data_dir)).exists, possible))
+    if not paths:
+        return "no files"
+    listed = _all_files(spark, *paths).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{} files, hash {}".format(*listed.first())
+
+
+def _all_files(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -19,9 +19,11 @@ def resolve_areas(
     """Add name_key, cbsa_geoid, cbsa_name and matched_by to rows with an id_code and a source_title.
 
     A matching name wins, because areas get recoded; otherwise the code is used, because they also get
-    renamed. No row is dropped or multiplied: one that matches nothing keeps its code and title.
+    renamed. No row is dropped or multiplied: one that matches nothing keeps its code and title. If the
+    boundaries have a list of ``aliases``, titles are matched against those.
     """
-    by_name = boundaries.groupBy(name_key(F.col("area_name")).alias("name_key")).agg(F.max("geoid").alias("named"))
+    names = boundaries.withColumn("area_name", F.explode("aliases")) if "aliases" in boundaries.columns else boundaries
+    by_name = names.groupBy(name_key(F.col("area_name")).alias("name_key")).agg(F.max("geoid").alias("named"))
     by_key = boundaries.select(F.col("geoid").alias("cbsa_geoid"), "area_name")
 
     old_key = legacy_key(F.col("id_code"))

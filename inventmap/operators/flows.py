@@ -33,17 +33,16 @@ def moves(placed: DataFrame) -> DataFrame:
 def between_boundaries(points: DataFrame, older: DataFrame, current: DataFrame) -> DataFrame:
     """The ``inventor_rows`` of the points in each old_geoid and new_geoid, and their ``share`` of the old area.
 
-    new_geoid is null for the points that are in no current area. Shares sum to 1 for each old area.
+    new_geoid is null for the points that are in no current area. A point in k current areas gives each a
+    k-th of its rows, so that it weighs no more than any other. Shares sum to 1 for each old area.
     """
-    # A key can have several records, whose shapes may overlap. So each record is an area of its own here.
-    records = older.withColumn("geoid", F.to_json(F.struct("geoid", "file_path", "record_no")))
-    old_keys = F.array_distinct(F.transform("geoids", lambda record: F.get_json_object(record, "$.geoid")))
-    before = each_area(with_areas(points, records).withColumn("geoids", old_keys), "old_geoid")
+    before = each_area(with_areas(points, older), "old_geoid")
+    portion = F.col("inventor_rows") / F.greatest(F.size("geoids"), F.lit(1))
     pairs = (
         with_areas(before, current)
         .withColumn("new_geoid", F.explode_outer("geoids"))
         .groupBy("old_geoid", "new_geoid")
-        .agg(F.sum("inventor_rows").alias("inventor_rows"))
+        .agg(F.sum(portion).alias("inventor_rows"))
     )
     old_total = F.sum("inventor_rows").over(Window.partitionBy("old_geoid"))
     return pairs.withColumn("share", F.col("inventor_rows") / old_total)

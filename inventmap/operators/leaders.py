@@ -1,11 +1,13 @@
 """The leading areas of each class. Ties go to the smaller key, so every ranking is repeatable."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.functions.numeric import rate
 from inventmap.operators.joins import lookup_join, with_keys
-from inventmap.operators.metrics import one_row_per_metric, per_100k
+from inventmap.operators.metrics import METRICS, one_row_per_metric, per_100k
 from inventmap.operators.population import with_population
 from inventmap.operators.ranking import top_k
 from inventmap.runtime import cores
@@ -67,10 +69,10 @@ def pooled_leaders(panel: DataFrame) -> DataFrame:
     )
 
 
-def leaders_by_metric(metrics: DataFrame, size: int) -> DataFrame:
-    """The first rows of every class and year by each metric."""
+def leaders_by_metric(metrics: DataFrame, size: int, names: Sequence[str] = METRICS) -> DataFrame:
+    """The first rows of every class and year by each of the named metrics."""
     view = ["class_code", "grant_year", "metric"]
-    first = top_k(one_row_per_metric(metrics), view, largest_first("metric_value"), size, "area_rank")
+    first = top_k(one_row_per_metric(metrics, names), view, largest_first("metric_value"), size, "area_rank")
     return first.select(*view, "area_rank", "cbsa_geoid", "cbsa_name", "metric_value")
 
 

@@ -1,5 +1,7 @@
 """The measures that a panel row is shown by: its count, its national share and its per-capita rate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ def with_metrics(panel: DataFrame, population: DataFrame | None) -> DataFrame:
     )
 
 
-def one_row_per_metric(metrics: DataFrame) -> DataFrame:
+def one_row_per_metric(metrics: DataFrame, names: Sequence[str] = METRICS) -> DataFrame:
     """The rows of :func:`with_metrics` in long form, with ``metric`` and ``metric_value``."""
-    return metrics.unpivot(list(ROW_IDENTITY), list(METRICS), "metric", "metric_value")
+    return metrics.unpivot(list(ROW_IDENTITY), list(names), "metric", "metric_value")
 
 
 def area_year_sums(panel: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from inventmap.settings import Years
 
 ABSENT = "Absent"
 
+_MAX_LONG = 2**63 - 1
+
 
 def is_domestic_grant() -> Column:
     """Whether a publication is a granted patent of the country under study."""
@@ -27,7 +29,18 @@ def grant_year() -> Column:
 
 def is_aerospace_grant(years: Years) -> Column:
     """Whether a publication is a domestic grant of these years with an aerospace code."""
-    return is_domestic_grant() & codes.is_aerospace(F.col("cpc.code")) & grant_year().between(*years)
+    return is_domestic_grant() & _granted_in(*years) & codes.is_aerospace(F.col("cpc.code"))
+
+
+def _granted_in(first: int, last: int) -> Column:
+    """Whether :func:`grant_year` is in range, as ranges of the stored date that the Parquet scan can skip by.
+
+    There is one range for each number of digits that may follow the year, the usual four first.
+    """
+    shifts = sorted(range(16), key=lambda digits: digits != 4)
+    bounds = [(max(first, 1000 if shift else 0) * 10**shift, (min(last, 9999) + 1) * 10**shift - 1) for shift in shifts]
+    possible = ((low, min(high, _MAX_LONG)) for low, high in bounds if low <= _MAX_LONG)
+    return F.expr(" OR ".join(f"(grant_date >= {low}L AND grant_date <= {high}L)" for low, high in possible))
 
 
 def classify(publications: DataFrame, years: Years) -> DataFrame:

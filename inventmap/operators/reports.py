@@ -82,7 +82,7 @@ def unpivot_years(rows: DataFrame) -> DataFrame:
     """
     cells = rows.select("*", F.inline(F.arrays_zip("header", "cells")).alias("heading", "cell"))
     heading, number = F.col("heading"), plain_number(F.col("cell"))
-    return cells.where((F.length(heading) == 4) & is_digits(heading)).select(
+    return cells.where(_is_year(heading)).select(
         *rows.drop("header", "cells").columns,
         heading.try_cast("int").alias("grant_year"),
         F.coalesce(number, F.lit(0.0)).alias("patent_count"),
@@ -90,9 +90,23 @@ def unpivot_years(rows: DataFrame) -> DataFrame:
     )
 
 
+def yearly_cells(tables: DataFrame) -> int:
+    """How many cells of area rows stand under a year, and so how many rows the panel must have."""
+    return area_rows(tables).agg(F.sum(F.size(F.filter("header", _is_year)))).first()[0] or 0
+
+
+def _is_year(heading: Column) -> Column:
+    return (F.length(heading) == 4) & is_digits(heading)
+
+
+def resolved_rows(tables: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Every area row, still with all its cells, and with both its source identity and its current area."""
+    return resolve_areas(area_rows(tables), boundaries)
+
+
 def resolved_counts(tables: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Every yearly count of every area row, with both its source identity and its current area."""
-    return unpivot_years(resolve_areas(area_rows(tables), boundaries))
+    """Every yearly count of the :func:`resolved_rows`."""
+    return unpivot_years(resolved_rows(tables, boundaries))
 
 
 def to_panel(counts: DataFrame, *extra_columns: str) -> DataFrame:

@@ -99,6 +99,11 @@ def ended_naturally() -> Column:
     return F.col("ending").isin(SHORT_PAGE, NO_RECORDS)
 
 
+def gave_records() -> Column:
+    """Whether a pull ended only after some records had been read."""
+    return (F.col("last_page") > 1) | (F.col("ending") == SHORT_PAGE)
+
+
 def pulled_records(pages: DataFrame, endings: DataFrame) -> DataFrame:
     """The records of each pull up to its end, with their pull_id and page_no."""
     reached = lookup_join(pages, endings, ["pull_id"]).where(F.col("page_no") <= F.col("last_page"))

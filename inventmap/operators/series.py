@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.operators.metrics import METRICS
+from inventmap.operators.metrics import METRICS, ROW_IDENTITY
 
 
 def _copies() -> Column:
-    """Repeated rows travel to their list as one row and its number of ``copies``."""
-    return F.count("*").cast("int").alias("copies")
+    """Repeated rows are shuffled and stored as one run: a row and its number of ``copies``."""
+    return F.count("*").alias("copies")
 
 
 def _sorted_runs(*columns: str) -> Column:
@@ -19,17 +19,19 @@ def _sorted_runs(*columns: str) -> Column:
 
 
 def _written_out(column: str) -> Column:
-    return F.flatten(F.transform("runs", lambda run: F.array_repeat(run[column], run["copies"])))
+    return F.flatten(F.transform("runs", lambda run: F.array_repeat(run[column], run["copies"].cast("int"))))
 
 
-def series_per_area(panel: DataFrame) -> DataFrame:
-    """Per class and area: a ``title``, which is its earliest name, and its year_list and count_list."""
-    area = ["class_code", "cbsa_geoid"]
+def series_runs(panel: DataFrame) -> DataFrame:
+    """The distinct points of every class and area's series, each with its ``copies``."""
+    return panel.groupBy(*ROW_IDENTITY, "patent_count").agg(_copies())
+
+
+def series_lists(runs: DataFrame) -> DataFrame:
+    """Per class and area of some :func:`series_runs`: its earliest name as ``title``, its year_list and count_list."""
     earliest = F.min(F.when(F.col("cbsa_name").isNotNull(), F.struct("grant_year", "cbsa_name")))
     return (
-        panel.groupBy(*area, "cbsa_name", "grant_year", "patent_count")
-        .agg(_copies())
-        .groupBy(*area)
+        runs.groupBy("class_code", "cbsa_geoid")
         .agg(F.coalesce(earliest["cbsa_name"], "cbsa_geoid").alias("title"), _sorted_runs("grant_year", "patent_count"))
         .withColumns({"year_list": _written_out("grant_year"), "count_list": _written_out("patent_count")})
         .drop("runs")
@@ -41,8 +43,13 @@ def drawable(rows: DataFrame, boundaries: DataFrame) -> DataFrame:
     return lookup_join(rows, boundaries.select(F.col("geoid").alias("cbsa_geoid")), ["cbsa_geoid"], "semi")
 
 
-def frames(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """Per class, metric and year: the ``geoids`` that can be drawn and their ``metric_values``.
+def frame_runs(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """The distinct values of all metrics that can be drawn for a class, year and area, each with its ``copies``."""
+    return drawable(metrics, boundaries).groupBy("class_code", "grant_year", "cbsa_geoid", *METRICS).agg(_copies())
+
+
+def frame_lists(runs: DataFrame) -> DataFrame:
+    """Per class, metric and year of some :func:`frame_runs`: the ``geoids`` and their ``metric_values``.
 
     Within an area every metric rises with the count, so one sorted list per class and year serves them all.
     """
@@ -53,10 +60,7 @@ def frames(metrics: DataFrame, boundaries: DataFrame) -> DataFrame:
 
     class_year = ["class_code", "grant_year"]
     return (
-        drawable(metrics, boundaries)
-        .groupBy(*class_year, "cbsa_geoid", "patent_count")
-        .agg(_copies(), F.max("national_share").alias("national_share"), F.max("per_100k").alias("per_100k"))
-        .groupBy(*class_year)
+        runs.groupBy(*class_year)
         .agg(_sorted_runs("cbsa_geoid", *METRICS))
         .select(*class_year, F.inline(F.array(*map(frame, METRICS))).alias("metric", "runs"))
         .where(F.size("runs") > 0)

@@ -45,13 +45,15 @@ def with_areas(points: DataFrame, boundaries: DataFrame, cell_degrees: float = C
     """Add ``geoids``: the sorted keys of the areas that strictly contain each longitude and latitude.
 
     Points on a border or in a hole are outside. Every row is kept once, with an empty list if need be.
-    The points are not shuffled, unless the grid turns out too large to broadcast.
+    The points are not shuffled, unless the grid turns out too large to broadcast. An area may consist of
+    several rows, even overlapping ones, if a column ``part`` tells them apart.
     """
     in_cells = points.selectExpr(
         "*", f"floor(longitude / {cell_degrees}d) AS cell_x", f"floor(latitude / {cell_degrees}d) AS cell_y"
     )
     candidates = lookup_join(in_cells, broadcast_if_small(boundary_grid(boundaries, cell_degrees)), _CELL, "left")
-    geoids = f"if(cell_areas IS NULL OR isnan(longitude + latitude), array(), sort_array({_CONTAINING_AREAS}.geoid))"
+    containing = f"sort_array(array_distinct({_CONTAINING_AREAS}.geoid))"
+    geoids = f"if(cell_areas IS NULL OR isnan(longitude + latitude), array(), {containing})"
     return candidates.withColumn("geoids", F.expr(geoids)).drop(*_CELL, "cell_areas")
 
 
@@ -69,11 +71,12 @@ def ring_edges(rings: DataFrame) -> DataFrame:
 
 def boundary_grid(boundaries: DataFrame, cell_degrees: float) -> DataFrame:
     """One row for each cell that an area reaches, with what :func:`with_areas` needs to know of each."""
-    rings = boundaries.selectExpr("geoid", "explode(flatten(polygons)) AS ring").selectExpr(
+    shape = [column for column in ("geoid", "part") if column in boundaries.columns]
+    rings = boundaries.selectExpr(*shape, "explode(flatten(polygons)) AS ring").selectExpr(
         "*", f"floor(array_min(ring.y) / {cell_degrees}d) AS ring_south"
     )
     edges = ring_edges(rings).selectExpr(
-        "geoid",
+        *shape,
         "ring_south",
         "if(a.y <= b.y, a.x, b.x) AS x1",
         "least(a.y, b.y) AS y1",
@@ -91,8 +94,8 @@ def boundary_grid(boundaries: DataFrame, cell_degrees: float) -> DataFrame:
     )
     edge = "struct(x1, y1, x2, y2, if(cell_x < east, east_end_y, double('-inf')) AS chain_end_y)"
     return (
-        spread(in_cells.selectExpr(*_CELL, "geoid", f"if(cell_y >= south, {edge}, NULL) AS edge"), *_CELL)
-        .groupBy(*_CELL, "geoid")
+        spread(in_cells.selectExpr(*_CELL, *shape, f"if(cell_y >= south, {edge}, NULL) AS edge"), *_CELL)
+        .groupBy(*_CELL, *shape)
         .agg(F.expr("collect_list(edge) AS edges"), F.expr("count_if(edge IS NULL) AS ends_north"))
         .where("size(edges) > 0 OR ends_north % 2 = 1")
         .groupBy(*_CELL)

@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.operators import attribution, flows
+from inventmap.operators.seam import compare_series
 from inventmap.plans.attribution.inputs import PatentRecords
-from inventmap.settings import RECENT_YEARS, Years
-from inventmap.sources.shapefiles import decode_shapefiles
-from inventmap.sources.tables import read_downloads
+from inventmap.plans.attribution.recent import recent_area_totals
+from inventmap.plans.geography.boundary_files import read_shapefiles
+from inventmap.plans.geography.inputs import Boundaries
+from inventmap.plans.panel.inputs import read_panel
+from inventmap.settings import ALL_YEARS, CORE_CLASS, RECENT_YEARS, Years
 
 
 def attribution_funnel(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Account for every inventor row: whether it reaches the map, or at which step it drops out."""
-    table = PatentRecords(spark, data_dir).table
+    records = PatentRecords(spark, data_dir)
     fates = attribution.inventor_fates(
-        table("patent_inventors"),
-        attribution.patent_fates(table("patents"), table("cpc_current"), years),
-        attribution.location_fates(table("locations"), table("area_boundaries")),
+        records.table("patent_inventors"),
+        attribution.patent_fates(records.table("patents"), records.table("cpc_current"), years),
+        attribution.location_fates(records.table("locations"), records.boundaries().shapes),
     )
     return fates.groupBy("fate").agg(
         F.count("*").alias("inventor_rows"), F.count_distinct("patent_id").alias("patents")
@@ -30,16 +33,26 @@ def attribution_balance(spark: SparkSession, data_dir: str, *, years: Years = RE
     return attribution.weight_balance(patents, records.counted_by_areas(patents))
 
 
-def boundary_revision_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def boundary_revision_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show where the inventor rows of each area in the older shapefiles fall under the current boundaries.
 
-    The shares are the weights for carrying an old area's counts over to current areas.
+    The shares are the weights for carrying an old area's counts over to current areas. The shapefiles are
+    published on the way, with the list of those that cannot be read.
     """
     records = PatentRecords(spark, data_dir)
-    older = decode_shapefiles(read_downloads(spark, data_dir, "boundaries"))
+    older = Boundaries.of_records(read_shapefiles(spark, data_dir, output_dir))
     uses = records.table("patent_inventors").groupBy("location_id").agg(F.count("*").alias("inventor_rows"))
     points = attribution.domestic_points(records.table("locations")).join(uses, "location_id")
-    return flows.between_boundaries(points, older, records.table("area_boundaries"))
+    return flows.between_boundaries(points, older.shapes, records.table("area_boundaries"))
+
+
+def series_seam_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how the core class and the aerospace records differ in level, map and ranking where both have a year.
+
+    This is the step that a chart would show if one series were continued with the other.
+    """
+    core = read_panel(spark, data_dir).where(F.col("class_code") == CORE_CLASS)
+    return compare_series(core, recent_area_totals(spark, data_dir, years=ALL_YEARS))
 
 
-JOBS = (attribution_funnel, attribution_balance, boundary_revision_flows)
+JOBS = (attribution_funnel, attribution_balance, boundary_revision_flows, series_seam_audit)

@@ -1,13 +1,15 @@
 """The normalised patent records, joined as the attribution jobs need them."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from inventmap.operators import attribution
+from inventmap.plans.geography.inputs import Boundaries, boundary_version, read_boundaries
 from inventmap.runtime import materialize
 from inventmap.settings import Years
-from inventmap.sources.tables import read_table, require_columns
+from inventmap.sources.tables import input_version, read_table, require_columns
+from inventmap.sources.warehouse import Warehouse
+
+LOCATION_AREAS = "location_areas"
 
 # The four record tables, and the columns that attribution relies on.
 RECORD_COLUMNS = {
@@ -18,12 +20,17 @@ RECORD_COLUMNS = {
 }
 
 
-@dataclass(frozen=True)
 class PatentRecords:
-    """The patent, code, inventor, location and boundary tables of one data folder."""
+    """The patent, code, inventor and location tables of one data folder, with its own or other boundaries."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, boundaries: Boundaries | None = None):
+        self.spark = spark
+        self.data_dir = data_dir
+        self._other_boundaries = boundaries
 
-    spark: SparkSession
-    data_dir: str
+    def boundaries(self) -> Boundaries:
+        """The areas that inventors are placed in."""
+        return self._other_boundaries or read_boundaries(self.spark, self.data_dir)
 
     def table(self, name: str) -> DataFrame:
         """One input table as it is."""
@@ -43,8 +50,20 @@ class PatentRecords:
         return attribution.with_category(self.utility_patents(years), self.table("cpc_current"))
 
     def places(self) -> DataFrame:
-        """location_id and geoids of every domestic location with coordinates."""
-        return attribution.location_areas(self.table("locations"), self.table("area_boundaries"))
+        """location_id and geoids of every domestic location with coordinates.
+
+        They are read from the data folder if they were published there from the same locations and boundaries.
+        """
+        published = Warehouse(self.spark, self.data_dir)
+        if not self._other_boundaries and published.exists(LOCATION_AREAS):
+            if published.version(LOCATION_AREAS).notes == self.geography_versions():
+                return published.read(LOCATION_AREAS)
+        return attribution.location_areas(self.table("locations"), self.boundaries().shapes)
+
+    def geography_versions(self) -> dict:
+        """What identifies the data folder's present locations and boundaries."""
+        folder = self.spark, self.data_dir
+        return {"locations": input_version(*folder, "locations"), "boundaries": boundary_version(*folder)}
 
     def weighted_points(self, patents: DataFrame) -> DataFrame:
         """The domestic inventor rows of these patents, with coordinates and weights that sum to 1 per patent."""
@@ -66,4 +85,4 @@ class PatentRecords:
 
     def with_area_names(self, rows: DataFrame) -> DataFrame:
         """Add the cbsa_name of each cbsa_geoid."""
-        return attribution.with_area_names(rows, self.table("area_boundaries"))
+        return attribution.with_area_names(rows, self.boundaries().areas)

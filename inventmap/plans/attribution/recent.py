@@ -15,7 +15,7 @@ from inventmap.operators import attribution
 from inventmap.operators.publications import patent_owners
 from inventmap.operators.ranking import ranked, top_k
 from inventmap.operators.spatial_join import each_area
-from inventmap.plans.attribution.inputs import PatentRecords
+from inventmap.plans.attribution.inputs import LOCATION_AREAS, PatentRecords
 from inventmap.runtime import concurrently, materialize
 from inventmap.settings import RECENT_YEARS, Years
 from inventmap.sources.tables import read_table
@@ -34,6 +34,16 @@ def flag_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.aerospace_flags(read_table(spark, data_dir, "cpc_current"))
 
 
+def build_location_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the areas of every domestic location, so that the spatial join need not be run again.
+
+    Once this table is in the data folder, every attribution job reads it until locations or boundaries change.
+    """
+    records = PatentRecords(spark, data_dir)
+    versions = records.geography_versions()
+    return Warehouse(spark, output_dir).write(LOCATION_AREAS, records.places(), notes=versions)
+
+
 def inventor_points(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Extract the weighted inventor points of aerospace patents, for point maps or any other geography."""
     records = PatentRecords(spark, data_dir)
@@ -41,7 +51,7 @@ def inventor_points(spark: SparkSession, data_dir: str, *, years: Years = RECENT
     return points.select("patent_id", "inventor_id", "grant_year", "category", "latitude", "longitude", "weight")
 
 
-def _split_counts(records: PatentRecords, years: Years) -> DataFrame:
+def split_counts(records: PatentRecords, years: Years) -> DataFrame:
     """Fractional counts by area, year and category: a patent is shared equally among its inventor rows."""
     shares = attribution.area_shares(records.counted_by_areas(records.aerospace_patents(years)))
     return records.with_area_names(attribution.exact_counts(shares, _CELL))
@@ -70,15 +80,18 @@ def build_recent_area_tables(
 
     Returns the table by category. If no inventor row qualifies, earlier tables are left as they are.
     """
-    records = PatentRecords(spark, data_dir)
+    return publish_recent_tables(Warehouse(spark, output_dir), PatentRecords(spark, data_dir), years)
+
+
+def publish_recent_tables(warehouse: Warehouse, records: PatentRecords, years: Years) -> DataFrame:
+    """:func:`build_recent_area_tables` for any records and boundaries."""
     records.check_columns()
-    split = materialize(_split_counts(records, years))
+    split = materialize(split_counts(records, years))
     if split.isEmpty() and records.placed_inventors(records.aerospace_patents(years)).isEmpty():
         log.warning("No inventor row of %s to %s qualifies, so nothing is written", *years)
         return split
-    warehouse = Warehouse(spark, output_dir)
     stored, _ = concurrently(
-        spark,
+        warehouse.spark,
         lambda: warehouse.write(RECENT_SPLIT, split),
         lambda: warehouse.write(RECENT_TOTALS, _in_panel_columns(split)),
     )
@@ -87,19 +100,22 @@ def build_recent_area_tables(
 
 def recent_area_totals(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Total the fractional aerospace counts per area and year, in the columns of the class panel."""
-    return _in_panel_columns(_split_counts(PatentRecords(spark, data_dir), years))
+    return _in_panel_columns(split_counts(PatentRecords(spark, data_dir), years))
 
 
 def recent_category_maps(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Give the map layers of aviation, space and both together, with each area's yearly rank."""
-    split = _split_counts(PatentRecords(spark, data_dir), years)
-    in_layers = split.withColumn("category", F.explode(F.array("category", F.lit(settings.BOTH_CATEGORIES))))
-    layers = _both_categories(in_layers, "category").select(
-        "category", "grant_year", "cbsa_geoid", "cbsa_name", "patent_count"
-    )
+    layers = map_layers(split_counts(PatentRecords(spark, data_dir), years))
     return ranked(layers, ["category", "grant_year"], [F.desc("patent_count"), "cbsa_geoid"], "area_rank")
 
 
+def map_layers(split: DataFrame) -> DataFrame:
+    """The counts of each category, and their sum as a further category."""
+    in_layers = split.withColumn("category", F.explode(F.array("category", F.lit(settings.BOTH_CATEGORIES))))
+    layers = _both_categories(in_layers, "category")
+    return layers.select("category", "grant_year", "cbsa_geoid", "cbsa_name", "patent_count")
+
+
 def whole_counts(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Count each aerospace patent once in every area that has one of its inventors."""
     records = PatentRecords(spark, data_dir)
@@ -127,6 +143,7 @@ def area_top_owners(spark: SparkSession, data_dir: str, *, years: Years = RECENT
 
 JOBS = (
     flag_patents,
+    build_location_areas,
     inventor_points,
     build_recent_area_tables,
     recent_area_totals,

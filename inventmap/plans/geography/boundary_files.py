@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inventmap.plans.geography.inputs import SHAPEFILE_BOUNDARIES
 from inventmap.runtime import concurrently, materialize
 from inventmap.sources import geojson
 from inventmap.sources.shapefiles import decode_shapefiles
 from inventmap.sources.tables import read_downloads
 from inventmap.sources.warehouse import Warehouse
 
-SHAPEFILE_BOUNDARIES = "shapefile_boundaries"
 UNREADABLE_SHAPEFILES = "unreadable_shapefiles"
 UNREADABLE_LAYERS = "unreadable_layers"
 
 
 def read_shapefiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the shapefiles under boundaries/ as a boundary table, and list the sets that cannot be read."""
+    """Publish the shapefiles under boundaries/ as a boundary table, and list what cannot be read of them."""
     warehouse = Warehouse(spark, output_dir)
     decoded = materialize(decode_shapefiles(read_downloads(spark, data_dir, "boundaries")))
-    readable = F.col("problem").isNull()
+    records = decoded.dropna(subset="record_no").drop("problem")
+    problems = decoded.dropna(subset="problem").select("file_path", "record_no", "problem")
     boundaries, _ = concurrently(
         spark,
-        lambda: warehouse.write(SHAPEFILE_BOUNDARIES, decoded.where(readable).drop("problem")),
-        lambda: warehouse.write(UNREADABLE_SHAPEFILES, decoded.where(~readable).select("file_path", "problem")),
+        lambda: warehouse.write(SHAPEFILE_BOUNDARIES, records),
+        lambda: warehouse.write(UNREADABLE_SHAPEFILES, problems),
     )
     return boundaries
 

@@ -7,6 +7,7 @@ from inventmap import settings
 from inventmap.functions.projection import is_on_globe, to_degrees, to_plane
 from inventmap.operators.centroids import centroids
 from inventmap.operators.joins import lookup_join
+from inventmap.operators.neighbours import morans_i, neighbour_pairs
 from inventmap.operators.simplify import TOLERANCE_DEGREES, simplify
 from inventmap.operators.spatial_join import each_area, with_areas
 from inventmap.plans.panel.inputs import read_panel
@@ -65,4 +66,9 @@ def build_map_layer(
     return layer.join(centres, "geoid")
 
 
-JOBS = (locate_points, project_equal_area, area_centroids, simplify_boundaries, build_map_layer)
+def neighbour_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by Moran's I whether each class's patents of a year cluster across bordering areas."""
+    return morans_i(read_panel(spark, data_dir), neighbour_pairs(read_table(spark, data_dir, "area_boundaries")))
+
+
+JOBS = (locate_points, project_equal_area, area_centroids, simplify_boundaries, build_map_layer, neighbour_clustering)

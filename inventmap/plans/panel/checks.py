@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import quality
+from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.plans.panel.inputs import read_panel
 from inventmap.runtime import concurrently
-from inventmap.sources.tables import has_tables, read_downloads, read_table, require_columns
+from inventmap.sources.tables import has_tables, read_downloads, require_columns
 from inventmap.sources.warehouse import Warehouse
 
 ACCEPTED_PANEL = "accepted_panel"
@@ -32,7 +33,7 @@ def validate_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     if sum(written) != read:
         raise quality.CheckFailed(f"{read} panel rows were read, but {sum(written)} accepted or quarantined")
-    return quality.panel_findings(panel, read_table(spark, data_dir, "area_boundaries"))
+    return quality.panel_findings(panel, read_boundaries(spark, data_dir).areas)
 
 
 def reconcile_control(spark: SparkSession, data_dir: str) -> DataFrame:

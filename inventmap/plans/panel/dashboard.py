@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import leaders, metrics, series
 from inventmap.operators.joins import lookup_join
+from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.plans.panel.inputs import read_metrics, read_panel
-from inventmap.runtime import clustered
-from inventmap.sources.keyed_table import KeyedTable
-from inventmap.sources.tables import read_table
+from inventmap.runtime import BUSY_BYTES_PER_CORE, clustered, scanned_bytes
 from inventmap.sources.warehouse import Warehouse
 
 AREA_METRICS = "area_metrics"
 AREA_SERIES = "area_series"
 MAP_FRAMES = "map_frames"
 
+# There are about a thousand areas, so more buckets than this would mostly stay empty.
+MIN_SERIES_BUCKETS, MAX_SERIES_BUCKETS = 8, 4096
+
 
 def load_warehouse_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every panel row with its national share and per-capita rate, partitioned by year.
@@ -29,9 +31,13 @@ def load_warehouse_metrics(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def map_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the animated map: one frame of area values for every class, metric and year."""
-    frames = series.frames(read_metrics(spark, data_dir), read_table(spark, data_dir, "area_boundaries"))
-    return Warehouse(spark, output_dir).write(MAP_FRAMES, clustered(frames, "grant_year"), partition_by="grant_year")
+    """Publish the animated map by year, and return one frame of area values for every class, metric and year.
+
+    The stored table has no lists, so none of its rows grows with the data.
+    """
+    runs = series.frame_runs(read_metrics(spark, data_dir), read_boundaries(spark, data_dir).areas)
+    stored = Warehouse(spark, output_dir).write(MAP_FRAMES, clustered(runs, "grant_year"), partition_by="grant_year")
+    return series.frame_lists(stored)
 
 
 def map_slice(
@@ -40,7 +46,7 @@ def map_slice(
     """Give a still map of one year and metric for every class: the rows that have a value and a boundary."""
     metrics.require_metric(metric)
     rows = read_metrics(spark, data_dir).where((F.col("grant_year") == year) & F.col(metric).isNotNull())
-    drawn = series.drawable(rows, read_table(spark, data_dir, "area_boundaries"))
+    drawn = series.drawable(rows, read_boundaries(spark, data_dir).areas)
     return drawn.select(*metrics.ROW_IDENTITY, F.col(metric).alias("metric_value"))
 
 
@@ -68,25 +74,50 @@ def head_to_head(spark: SparkSession, data_dir: str, *, pattern: str = settings.
 
 
 def area_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every area's counts in year order for each class, laid out for :func:`read_area_series`."""
-    table = KeyedTable(Warehouse(spark, output_dir), AREA_SERIES, "cbsa_geoid")
-    table.write(series.series_per_area(read_panel(spark, data_dir)))
-    return table.read()
+    """Publish every area's counts for :func:`read_area_series`, and return them as lists in year order.
+
+    The stored table has no lists, so none of its rows grows with the data. It is divided by a hash of the
+    area into as many buckets as the size of the panel calls for.
+    """
+    runs = series.series_runs(read_panel(spark, data_dir))
+    buckets = min(max(scanned_bytes(runs) // BUSY_BYTES_PER_CORE, MIN_SERIES_BUCKETS), MAX_SERIES_BUCKETS)
+    laid_out = clustered(runs.withColumn("bucket", _bucket(F.col("cbsa_geoid"), buckets)), "bucket")
+    stored = Warehouse(spark, output_dir).write(
+        AREA_SERIES, laid_out.sortWithinPartitions("bucket", "cbsa_geoid"), "bucket", notes={"buckets": buckets}
+    )
+    return series.series_lists(stored)
 
 
 def read_area_series(warehouse: Warehouse, geoid: str) -> DataFrame:
-    """One area's published series, without scanning the others. An unknown area has none."""
-    return KeyedTable(warehouse, AREA_SERIES, "cbsa_geoid").lookup(geoid)
+    """One area's published series, read from its bucket alone. An unknown area has none."""
+    stored = warehouse.read(AREA_SERIES)
+    bucket = _bucket(F.lit(geoid), warehouse.version(AREA_SERIES).notes["buckets"])
+    return series.series_lists(stored.where((F.col("bucket") == bucket) & (F.col("cbsa_geoid") == geoid)))
+
+
+def _bucket(geoid: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(geoid), F.lit(buckets)).cast("int")
+
+
+def area_history(spark: SparkSession, data_dir: str, *, geoid: str | None = None) -> DataFrame:
+    """Return one area's series of each class from the stored panel, by default those of the core class's leader.
+
+    An unknown area has none.
+    """
+    return series.series_lists(series.series_runs(_rows_of_area(read_panel(spark, data_dir), geoid)))
 
 
 def area_class_mix(spark: SparkSession, data_dir: str, *, geoid: str | None = None) -> DataFrame:
     """Return one area's counts by year and class, by default those of the core class's leader."""
-    panel = read_panel(spark, data_dir)
-    rows = panel.select("cbsa_geoid", "cbsa_name", "grant_year", "class_code", "class_label", "patent_count")
+    rows = _rows_of_area(read_panel(spark, data_dir), geoid)
+    return rows.select("cbsa_geoid", "cbsa_name", "grant_year", "class_code", "class_label", "patent_count")
+
+
+def _rows_of_area(panel: DataFrame, geoid: str | None) -> DataFrame:
     if geoid is not None:
-        return rows.where(F.col("cbsa_geoid") == geoid)
+        return panel.where(F.col("cbsa_geoid") == geoid)
     leader = leaders.largest_named_areas(panel.where(F.col("class_code") == settings.CORE_CLASS), 1)
-    return rows.where(F.col("cbsa_geoid") == leader.select("cbsa_geoid").scalar())
+    return panel.where(F.col("cbsa_geoid") == leader.select("cbsa_geoid").scalar())
 
 
 JOBS = (
@@ -97,5 +128,6 @@ JOBS = (
     compare_areas,
     head_to_head,
     area_series,
+    area_history,
     area_class_mix,
 )

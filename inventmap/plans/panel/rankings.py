@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import leaders
+from inventmap.operators.metrics import require_metric, with_metrics
 from inventmap.plans.panel.inputs import read_metrics, read_panel, read_population
 from inventmap.sources.warehouse import Warehouse
 
@@ -33,6 +34,22 @@ def top_areas_by_metric(spark: SparkSession, data_dir: str, *, areas: int = RANK
     return leaders.leaders_by_metric(read_metrics(spark, data_dir), areas)
 
 
+def area_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = settings.PANEL_LAST_YEAR,
+    metric: str = "patent_count",
+    areas: int = RANKED_AREAS,
+    class_code: str = settings.CORE_CLASS,
+) -> DataFrame:
+    """Rank the top areas of one class by one metric in one year, reading only that class and year."""
+    require_metric(metric)
+    rows = read_panel(spark, data_dir).where((F.col("class_code") == class_code) & (F.col("grant_year") == year))
+    measured = rows if metric in rows.columns else with_metrics(rows, read_population(spark, data_dir))
+    return leaders.leaders_by_metric(measured, areas, [metric]).drop("class_code", "grant_year", "metric")
+
+
 def per_capita_leaders(
     spark: SparkSession,
     data_dir: str,
@@ -54,4 +71,12 @@ def top_area_sample(
     return Warehouse(spark, output_dir).write("panel_sample", sample)
 
 
-JOBS = (leading_areas, pooled_top_share, rank_mobility, top_areas_by_metric, per_capita_leaders, top_area_sample)
+JOBS = (
+    leading_areas,
+    pooled_top_share,
+    rank_mobility,
+    top_areas_by_metric,
+    area_ranking,
+    per_capita_leaders,
+    top_area_sample,
+)

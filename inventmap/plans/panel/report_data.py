@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inventmap import settings
-from inventmap.operators import growth, leaders, publications, trends
+from inventmap.operators import growth, leaders, publications, shift_share, trends
 from inventmap.operators.metrics import with_metrics
-from inventmap.plans.attribution.inputs import RECORD_COLUMNS
-from inventmap.plans.attribution.recent import recent_category_maps
-from inventmap.plans.panel.inputs import read_panel, read_population
+from inventmap.operators.population import largest_per_area
+from inventmap.plans.attribution.inputs import RECORD_COLUMNS, PatentRecords
+from inventmap.plans.attribution.recent import RECENT_SPLIT, map_layers, split_counts
+from inventmap.plans.geography.inputs import has_boundaries
+from inventmap.plans.panel.inputs import CLASS_PANEL, POPULATION, read_panel, read_population
 from inventmap.plans.panel.rankings import COHORT_AREAS, RANKED_AREAS
-from inventmap.plans.panel.trends import shift_share
-from inventmap.plans.publications.categories import LEAGUE_OWNERS, yearly_owner_counts
+from inventmap.plans.publications import categories
 from inventmap.runtime import concurrently, materialize
 from inventmap.sources.tables import has_tables
 from inventmap.sources.warehouse import Warehouse
@@ -30,45 +31,120 @@ _SCHEMA = "report_section string, grant_year int, category string, label string,
 Sections = dict[str, DataFrame]
 
 
-def build_report_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+class PublishedSources:
+    """What the report is made from, as published in a warehouse. An optional table that is missing is None."""
+
+    def __init__(self, published: Warehouse):
+        self.published = published
+
+    def panel(self) -> DataFrame:
+        """The panel of all classes, which is required."""
+        return self.published.read(CLASS_PANEL)
+
+    def population(self) -> DataFrame | None:
+        """One population per area and year."""
+        stored = self._optional(POPULATION)
+        return None if stored is None else largest_per_area(stored)
+
+    def category_totals(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """Aviation and space patents by year, and by company."""
+        return self._optional(categories.NATIONAL_CATEGORIES), self._optional(categories.COMPANY_CATEGORIES)
+
+    def recent_split(self) -> DataFrame | None:
+        """Recent aerospace patents by area, year and category."""
+        return self._optional(RECENT_SPLIT)
+
+    def _optional(self, name: str) -> DataFrame | None:
+        if self.published.exists(name):
+            return self.published.read(name)
+        log.warning("Leaving out the report section that needs %s", name)
+        return None
+
+
+class InputSources(PublishedSources):
+    """The same, computed from a data folder's input tables. Tables published there stand in for missing inputs."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(Warehouse(spark, data_dir))
+        self._folder = spark, data_dir
+
+    def panel(self) -> DataFrame:
+        return read_panel(*self._folder)
+
+    def population(self) -> DataFrame | None:
+        return read_population(*self._folder)
+
+    def category_totals(self) -> tuple[DataFrame | None, DataFrame | None]:
+        if not has_tables(*self._folder, "publications"):
+            return super().category_totals()
+        counts = materialize(categories.yearly_owner_counts(*self._folder))
+        return publications.national_totals(counts), publications.company_totals(counts)
+
+    def recent_split(self) -> DataFrame | None:
+        if not (has_tables(*self._folder, *RECORD_COLUMNS) and has_boundaries(*self._folder)):
+            return super().recent_split()
+        return split_counts(PatentRecords(*self._folder), settings.RECENT_YEARS)
+
+
+def build_report_data(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start_year: int | None = None,
+    end_year: int | None = None,
+) -> DataFrame:
     """Publish the report's figures in long form, one data set per section.
 
     Sections whose optional inputs are missing are left out. The recent series is classified and counted
     differently from the class series, so it is a section of its own and never continues the other.
+    Unless years are given, growth spans the core class's own, and shift-share 2000 to 2015.
     """
-    chapters = [_core_sections, _shift_sections]
-    optional = {_owner_sections: ["publications"], _recent_sections: [*RECORD_COLUMNS, "area_boundaries"]}
-    for chapter, inputs in optional.items():
-        if has_tables(spark, data_dir, *inputs):
-            chapters.append(chapter)
-        else:
-            log.warning("Leaving out the report sections that need %s", ", ".join(inputs))
-
-    def write_chapter(chapter: Callable[[SparkSession, str], Sections], folder: str) -> None:
-        sections = chapter(spark, data_dir).items()
+    sources, usual_years = InputSources(spark, data_dir), (settings.PANEL_FIRST_YEAR, settings.PANEL_LAST_YEAR)
+    return publish_report(Warehouse(spark, output_dir), sources, start_year, end_year, usual_years)
+
+
+def publish_report(
+    warehouse: Warehouse,
+    sources: PublishedSources,
+    start_year: int | None,
+    end_year: int | None,
+    default_shift_years: tuple[int | None, int | None],
+) -> DataFrame:
+    """Replace the report with the sections that the sources allow, and return it."""
+    if None not in (start_year, end_year):
+        shift_share.require_span(start_year, end_year)
+    chapters = (
+        partial(_core_sections, sources, start_year, end_year),
+        partial(_shift_sections, sources, start_year or default_shift_years[0], end_year or default_shift_years[1]),
+        partial(_owner_sections, sources),
+        partial(_recent_sections, sources),
+    )
+    spark = warehouse.spark
+
+    def write_chapter(chapter: Callable[[], Sections], folder: str) -> None:
+        sections = chapter().items()
         concurrently(spark, *(partial(rows.write.parquet, f"{folder}/report_section={key}") for key, rows in sections))
 
     def write_report(folder: str) -> None:
         concurrently(spark, *(partial(write_chapter, chapter, folder) for chapter in chapters))
 
-    warehouse = Warehouse(spark, output_dir)
     warehouse.write_folder(REPORT, write_report, StructType.fromDDL(_SCHEMA))
     return warehouse.read(REPORT)
 
 
-def _core_sections(spark: SparkSession, data_dir: str) -> Sections:
-    core = read_panel(spark, data_dir).where(F.col("class_code") == settings.CORE_CLASS)
-    population = read_population(spark, data_dir)
-    metrics = materialize(with_metrics(core, population))
+def _core_sections(sources: PublishedSources, start_year: int | None, end_year: int | None) -> Sections:
+    population = sources.population()
+    metrics = materialize(with_metrics(sources.panel().where(F.col("class_code") == settings.CORE_CLASS), population))
     year = F.col("grant_year")
-    ranking = leaders.leaders_by_metric(metrics.where(year == settings.CONTROL_YEAR), RANKED_AREAS)
+    ranking = leaders.leaders_by_metric(metrics.where(year == settings.CONTROL_YEAR), RANKED_AREAS, ["patent_count"])
     sections = {
         "map": _long_form(metrics, "patent_count"),
-        "leaders": _long_form(ranking.where(F.col("metric") == "patent_count"), "metric_value"),
+        "leaders": _long_form(ranking, "metric_value"),
         "trend": _long_form(trends.yearly_totals(metrics), "patent_count"),
         "concentration": _long_form(trends.yearly_concentration(metrics), "hhi", "top_five_share"),
         "mobility": _long_form(leaders.cohort_ranks(metrics, COHORT_AREAS), "year_rank"),
-        "growth": _long_form(growth.both_ends(growth.area_growth(metrics)), "cagr_pct"),
+        "growth": _long_form(growth.both_ends(growth.area_growth(metrics, start_year, end_year)), "cagr_pct"),
     }
     if population is not None:
         last_year = metrics.where(year == metrics.agg(F.max(year)).scalar())
@@ -76,23 +152,28 @@ def _core_sections(spark: SparkSession, data_dir: str) -> Sections:
     return sections
 
 
-def _shift_sections(spark: SparkSession, data_dir: str) -> Sections:
+def _shift_sections(sources: PublishedSources, start_year: int | None, end_year: int | None) -> Sections:
+    if None in (start_year, end_year) or start_year >= end_year:
+        return {}
     measures = ("national_growth", "industry_mix", "competitive_shift", "actual_change")
-    return {"shift": _long_form(shift_share(spark, data_dir), *measures)}
+    return {"shift": _long_form(shift_share.leading_area_shifts(sources.panel(), start_year, end_year), *measures)}
 
 
-def _owner_sections(spark: SparkSession, data_dir: str) -> Sections:
-    counts = materialize(yearly_owner_counts(spark, data_dir))
-    league = publications.league_table(publications.company_totals(counts), LEAGUE_OWNERS)
-    return {
-        "categories": _long_form(publications.national_totals(counts), "patents"),
-        "companies": _long_form(league, "patents"),
-    }
+def _owner_sections(sources: PublishedSources) -> Sections:
+    national, companies = sources.category_totals()
+    sections = {}
+    if national is not None:
+        sections["categories"] = _long_form(national, "patents")
+    if companies is not None:
+        sections["companies"] = _long_form(publications.league_table(companies, categories.LEAGUE_OWNERS), "patents")
+    return sections
 
 
-def _recent_sections(spark: SparkSession, data_dir: str) -> Sections:
-    layers = recent_category_maps(spark, data_dir)
-    shown = layers.where(F.col("category").isin(settings.BOTH_CATEGORIES, settings.SPACE))
+def _recent_sections(sources: PublishedSources) -> Sections:
+    split = sources.recent_split()
+    if split is None:
+        return {}
+    shown = map_layers(split).where(F.col("category").isin(settings.BOTH_CATEGORIES, settings.SPACE))
     return {"recent": _long_form(shown, "patent_count")}
 
 

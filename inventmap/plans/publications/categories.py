@@ -14,6 +14,9 @@ from inventmap.settings import ALL_YEARS, Years
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
+NATIONAL_CATEGORIES = "national_categories"
+COMPANY_CATEGORIES = "company_categories"
+
 LEAGUE_OWNERS = 10
 
 
@@ -45,8 +48,8 @@ def build_category_tables(
     counts = warehouse.write("category_counts", yearly_owner_counts(spark, data_dir, years))
     concurrently(
         spark,
-        lambda: warehouse.write("national_categories", publications.national_totals(counts)),
-        lambda: warehouse.write("company_categories", publications.company_totals(counts)),
+        lambda: warehouse.write(NATIONAL_CATEGORIES, publications.national_totals(counts)),
+        lambda: warehouse.write(COMPANY_CATEGORIES, publications.company_totals(counts)),
     )
     return counts
 

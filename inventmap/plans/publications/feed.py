@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inventmap.operators import publications
 from inventmap.runtime import materialize
-from inventmap.sources.keyed_table import KeyedTable
+from inventmap.sources.keyed_table import FoldedTable
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def upsert_publications(
     warehouse = Warehouse(spark, output_dir)
     for batch in _by_load_period(read_table(spark, data_dir, "publications"), batches):
         merge_deliveries(warehouse, batch)
-    return KeyedTable(warehouse, CURRENT_PUBLICATIONS, _NUMBER).read()
+    return read_current_publications(warehouse)
 
 
 def _by_load_period(deliveries: DataFrame, periods: int) -> list[DataFrame]:
@@ -42,35 +42,28 @@ def _by_load_period(deliveries: DataFrame, periods: int) -> list[DataFrame]:
 
 
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Merge one batch of deliveries. Batches may overlap, come in any order and be replayed.
+    """Merge one batch of deliveries without reading what is stored. Batches may overlap and come in any order.
 
-    Every version seen is first noted in a narrow ledger, and version_count is recounted from there rather
-    than incremented. So a stop between the two writes is mended by running the batch again.
+    One table keeps each publication's latest version, and a narrow one the time of every version. Neither
+    changes if it gets the same rows again, so a stop between the two is mended by running the batch again.
     """
-    version = [_NUMBER, "loaded_at"]
-    delivered = deliveries.select(*version).distinct()
-    known = warehouse.read(PUBLICATION_VERSIONS, or_empty=delivered.schema)
-    warehouse.append(PUBLICATION_VERSIONS, delivered.join(known, version, "anti"))
-
-    revised = (
-        warehouse.read(PUBLICATION_VERSIONS)
-        .groupBy(_NUMBER)
-        .agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("version_count"))
-        .where(F.col("version_count") > 1)
-        .join(deliveries.select(_NUMBER).distinct(), _NUMBER, "semi")
-    )
-    arrived = deliveries.withColumns({"first_loaded_at": F.col("loaded_at"), "version_count": F.lit(1)})
-    table = KeyedTable(warehouse, CURRENT_PUBLICATIONS, _NUMBER)
-    table.fold(arrived.unionByName(revised, allowMissingColumns=True), _keep_latest, touching=deliveries)
+    latest, seen = _stored_feed(warehouse)
+    seen.add(deliveries.select(_NUMBER, "loaded_at").distinct())
+    latest.add(publications.current_versions(deliveries))
+
+
+def read_current_publications(warehouse: Warehouse) -> DataFrame:
+    """The latest merged version of each publication, with first_loaded_at and version_count."""
+    latest, seen = _stored_feed(warehouse)
+    history = (F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("version_count"))
+    return latest.read().join(seen.read().groupBy(_NUMBER).agg(*history), _NUMBER)
 
 
-def _keep_latest(rows: DataFrame) -> DataFrame:
-    history = {"first_loaded_at": F.min, "version_count": F.max}
-    content = F.struct(*rows.drop(_NUMBER, *history).columns)
-    merged = rows.groupBy(_NUMBER).agg(
-        F.max_by(content, "loaded_at").alias("latest"), *(pick(name).alias(name) for name, pick in history.items())
+def _stored_feed(warehouse: Warehouse) -> tuple[FoldedTable, FoldedTable]:
+    return (
+        FoldedTable(warehouse, CURRENT_PUBLICATIONS, publications.current_versions),
+        FoldedTable(warehouse, PUBLICATION_VERSIONS, lambda versions: versions.distinct()),
     )
-    return merged.select(_NUMBER, "latest.*", *history)
 
 
 def source_agreement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

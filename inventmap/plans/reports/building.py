@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import crosswalk, leaders, population, quality, reports
+from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.plans.panel.checks import compare_with_control
 from inventmap.plans.panel.inputs import CLASS_PANEL, POPULATION
 from inventmap.runtime import concurrently, materialize
@@ -28,10 +29,17 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     Publishes and returns the panel of all classes. Beside it go the core class, a sample of its largest
     areas, the pages that are no reports, and the findings on crosswalk, extent and control tally.
     """
-    warehouse = Warehouse(spark, output_dir)
+    return publish_panels(Warehouse(spark, output_dir), data_dir, read_boundaries(spark, data_dir).areas)
+
+
+def publish_panels(warehouse: Warehouse, data_dir: str, areas: DataFrame) -> DataFrame:
+    """:func:`build_warehouse` for any table of areas. Pages are parsed once, and their rows resolved once."""
+    spark = warehouse.spark
     tables = materialize(reports.current_tables(read_table(spark, data_dir, "report_pages")))
-    counts = reports.resolved_counts(tables, read_table(spark, data_dir, "area_boundaries"))
-    panel = publish_panel(warehouse, tables, counts)
+    rows, cells = concurrently(
+        spark, lambda: materialize(reports.resolved_rows(tables, areas)), lambda: reports.yearly_cells(tables)
+    )
+    panel, counts = publish_panel(warehouse, rows, cells), reports.unpivot_years(rows)
     core = panel.where(F.col("class_code") == settings.CORE_CLASS)
     concurrently(
         spark,
@@ -41,26 +49,29 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: warehouse.write("crosswalk_coverage", crosswalk.coverage(counts)),
         lambda: warehouse.write("unmatched_areas", crosswalk.unmatched(counts)),
         lambda: warehouse.write("control_comparison", compare_with_control(core, data_dir)),
-        lambda: _record_extent(warehouse, panel),
+        lambda: warehouse.write("class_panel_extent", quality.extent(panel)),
     )
     return panel
 
 
-def publish_panel(warehouse: Warehouse, tables: DataFrame, counts: DataFrame, notes: dict | None = None) -> DataFrame:
-    """Publish the panel, provided that it has all its keys and exactly one row per yearly cell of ``tables``."""
-
-    def check(stored: DataFrame) -> None:
-        cells = reports.unpivot_years(reports.area_rows(tables)).count()
-        quality.check_table(stored, CLASS_PANEL, PANEL_KEYS, expected_rows=cells)
-
-    return warehouse.write(CLASS_PANEL, reports.to_panel(counts), check=check, notes=notes)
+def publish_panel(warehouse: Warehouse, rows: DataFrame, cells: int, notes: dict | None = None) -> DataFrame:
+    """Publish the panel of resolved report rows, if it has all its keys and one row for each of their ``cells``.
 
+    Each file is sorted by class, so that readers of one class can skip the rest. Reports do gain and lose
+    years, so a panel that lacks some of the usual ones is worth a warning but not a failure.
+    """
 
-def _record_extent(warehouse: Warehouse, panel: DataFrame) -> None:
-    """Reports do gain years, so an unexpected range is worth a warning but not a failure."""
-    found = warehouse.write("class_panel_extent", quality.extent(panel)).first()
-    if (found.first_year, found.last_year) != (settings.PANEL_FIRST_YEAR, settings.PANEL_LAST_YEAR):
-        log.warning("The panel covers the unusual years %s to %s", found.first_year, found.last_year)
+    def check(stored: DataFrame) -> None:
+        _, (first, last) = concurrently(
+            warehouse.spark,
+            lambda: quality.check_table(stored, CLASS_PANEL, PANEL_KEYS, expected_rows=cells),
+            stored.agg(F.min("grant_year"), F.max("grant_year")).first,
+        )
+        if cells and (first > settings.PANEL_FIRST_YEAR or last < settings.PANEL_LAST_YEAR):
+            log.warning("The panel covers only the years %s to %s", first, last)
+
+    panel = reports.to_panel(reports.unpivot_years(rows.sortWithinPartitions("class_code")))
+    return warehouse.write(CLASS_PANEL, panel, check=check, notes=notes)
 
 
 def build_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Getting class reports from the web archive's captures into the raw folder."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,17 @@ from inventmap.operators.ranking import latest
 from inventmap.plans.status import record_status
 from inventmap.runtime import spread
 from inventmap.sources.html_tables import mentions_table, table_cells
-from inventmap.sources.tables import read_table
+from inventmap.sources.keyed_table import KeyedTable
+from inventmap.sources.tables import empty_table, read_table
 from inventmap.sources.warehouse import Warehouse
 
 RAW_REPORTS = "raw_reports"
+LANDED_CLASSES = "landed_classes"
 LANDING_LOG = "landing_log"
 
+_LANDED = "class_code string, folder string"
+_RAW_REPORT = "page_id bigint, capture_url string, fetched_at timestamp, html string, class_code string"
+
 
 def pending_sources(spark: SparkSession, data_dir: str, *, force: bool = False) -> DataFrame:
     """List the class reports that still have to be fetched. ``force`` lists the saved ones too."""
@@ -38,6 +44,9 @@ def land_class_reports(
     Returns the outcome for every class and address, or for the given ``classes`` only. Classes that are
     already in the raw folder keep their files unless forced. The job carries on past failed classes, and
     records a failure only if the core class ends up without a page.
+
+    Each run writes one new folder with a subfolder per class. A class counts as landed only once the table
+    of landed classes names that folder, so a stopped run leaves no half-written page behind.
     """
     warehouse = Warehouse(spark, output_dir)
     lookups, pages = (read_table(spark, data_dir, name) for name in ("archive_lookups", "report_pages"))
@@ -45,19 +54,31 @@ def land_class_reports(
         lookups = lookups.where(F.col("class_code").isin(*classes))
     outcomes = warehouse.write(LANDING_LOG, archive.fetch_outcomes(archive.resolve_captures(lookups), pages))
 
-    landed = warehouse.read(RAW_REPORTS, or_empty="class_code string").select("class_code")
+    landed = KeyedTable(warehouse, LANDED_CLASSES, ["class_code"])
     saved = outcomes.where(F.col("outcome") == archive.SAVED).select("class_code", "page_id")
-    wanted = saved if force else saved.join(landed, "class_code", "anti")
-    contents = lookup_join(wanted, pages.drop("class_code", "http_status"), ["page_id"])
-    newest = latest(contents, ["class_code"], "fetched_at", "page_id")
-    warehouse.replace_partitions(RAW_REPORTS, spread(newest), "class_code")
+    wanted = saved if force else saved.join(landed.read(or_empty=_LANDED), "class_code", "anti")
+    if not wanted.isEmpty():
+        contents = lookup_join(wanted, pages.drop("class_code", "http_status"), ["page_id"])
+        folder = f"{RAW_REPORTS}/{uuid.uuid4().hex}"
+        newest = latest(contents, ["class_code"], "fetched_at", "page_id")
+        spread(newest).write.parquet(f"{warehouse.root}/{folder}", partitionBy="class_code")
+        landed.upsert(wanted.select("class_code", F.lit(folder).alias("folder")).distinct())
 
-    core = landed.unionByName(saved.select("class_code")).where(F.col("class_code") == settings.CORE_CLASS)
+    core = landed.read(or_empty=_LANDED).where(F.col("class_code") == settings.CORE_CLASS)
     failure = f"The report of class {settings.CORE_CLASS} is not saved" if core.isEmpty() else None
     record_status(warehouse, "land_class_reports", failure)
     return outcomes
 
 
+def read_raw_report(warehouse: Warehouse, class_code: str) -> DataFrame:
+    """The landed page of one class, as one row. A class that has not landed has none."""
+    is_wanted = F.col("class_code") == class_code
+    entry = KeyedTable(warehouse, LANDED_CLASSES, ["class_code"]).read(or_empty=_LANDED).where(is_wanted).first()
+    if entry is None:
+        return empty_table(warehouse.spark, _RAW_REPORT)
+    return warehouse.spark.read.schema(_RAW_REPORT).parquet(f"{warehouse.root}/{entry.folder}").where(is_wanted)
+
+
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the largest table of every saved page as text cells, whatever its status and columns."""
     pages = read_table(spark, data_dir, "report_pages").where(mentions_table(F.col("html")))

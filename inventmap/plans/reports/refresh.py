@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from inventmap import settings
 from inventmap.operators import quality, reports
 from inventmap.operators.metrics import with_metrics
 from inventmap.operators.population import largest_per_area
+from inventmap.plans.geography.inputs import boundary_version, read_boundaries
 from inventmap.plans.panel.dashboard import AREA_METRICS
 from inventmap.plans.panel.inputs import CLASS_PANEL, POPULATION
 from inventmap.plans.reports.building import PANEL_KEYS, publish_panel, publish_population
 from inventmap.plans.status import record_status
 from inventmap.runtime import clustered, concurrently
 from inventmap.sources.html_tables import table_rows
-from inventmap.sources.tables import read_table
+from inventmap.sources.tables import input_version, read_table
 from inventmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,28 +31,31 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Land the usable pages, then build panel, population and metrics, and describe what was stored.
 
-    Every stage is checked before it is published. A rerun skips the stages that are finished and whose
-    inputs have not been rebuilt since; ``force`` starts over. A core class without rows is a failure.
+    Every stage is checked before it is published, and notes what it was built from. A rerun skips the
+    stages whose input files and tables are still the same; ``force`` starts over. A core class without rows
+    is a failure.
     """
     warehouse = Warehouse(spark, output_dir)
-    boundaries = read_table(spark, data_dir, "area_boundaries")
+    boundaries = read_boundaries(spark, data_dir).areas
 
-    def stage(table: str, inputs: list[str], publish: Callable[[dict], object]) -> None:
-        notes = {"built_from": {name: warehouse.version(name).number for name in inputs}}
-        if force or warehouse.version(table).notes.get("built_from") != notes["built_from"]:
+    def stage(table: str, inputs: str | None, stages: list[str], publish: Callable[[dict], object]) -> None:
+        notes = {"inputs": inputs, "built_from": {name: warehouse.version(name).number for name in stages}}
+        if force or warehouse.version(table).notes != notes:
             publish(notes)
         else:
             log.info("Skipping %s, which is up to date", table)
 
     def from_pages() -> None:
-        stage(LANDED_PAGES, [], lambda notes: _land_pages(warehouse, data_dir, notes))
-        stage(CLASS_PANEL, [LANDED_PAGES], lambda notes: _build_panel(warehouse, boundaries, notes))
+        pages, areas = input_version(spark, data_dir, "report_pages"), boundary_version(spark, data_dir)
+        stage(LANDED_PAGES, pages, [], partial(_land_pages, warehouse, data_dir))
+        stage(CLASS_PANEL, areas, [LANDED_PAGES], partial(_build_panel, warehouse, boundaries))
 
     def from_population_files() -> None:
-        stage(POPULATION, [], lambda notes: publish_population(warehouse, data_dir, notes))
+        files = input_version(spark, data_dir, "source_files", "population")
+        stage(POPULATION, files, [], partial(publish_population, warehouse, data_dir))
 
     concurrently(spark, from_pages, from_population_files)
-    stage(AREA_METRICS, [CLASS_PANEL, POPULATION], lambda notes: _build_metrics(warehouse, notes))
+    stage(AREA_METRICS, [], [CLASS_PANEL, POPULATION], partial(_build_metrics, warehouse))
 
     metrics = warehouse.read(AREA_METRICS)
     core = metrics.where(F.col("class_code") == settings.CORE_CLASS)
@@ -70,7 +75,7 @@ def _land_pages(warehouse: Warehouse, data_dir: str, notes: dict) -> None:
 
 def _build_panel(warehouse: Warehouse, boundaries: DataFrame, notes: dict) -> None:
     tables = warehouse.write("landed_tables", table_rows(warehouse.read(LANDED_PAGES).drop("fetched_at")))
-    publish_panel(warehouse, tables, reports.resolved_counts(tables, boundaries), notes)
+    publish_panel(warehouse, reports.resolved_rows(tables, boundaries), reports.yearly_cells(tables), notes)
 
 
 def _build_metrics(warehouse: Warehouse, notes: dict) -> None:

@@ -21,17 +21,19 @@ def merge_report_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 
     A first run stores the panel of the earlier reports and merges into that. Later runs compare the newest
     reports with what is stored, so they catch up on any revisions missed and do nothing if there are none.
+    Only the cells that change are written.
     """
     cells = materialize(_last_two_editions(spark, data_dir))
     changes = _changes(cells)
-    table = KeyedTable(Warehouse(spark, output_dir), REVISED_PANEL, "class_code")
+    table = KeyedTable(Warehouse(spark, output_dir), REVISED_PANEL, _CELL)
     if table.exists():
         stored = table.read().withColumnRenamed("patent_count", "old_count")
         outstanding = materialize(_changes(stored.join(cells.drop("old_count"), _CELL, "full")))
     else:
-        table.write(_panel_of(cells, "old_count"))
+        table.upsert(_panel_of(cells, "old_count"))
         outstanding = changes
-    table.upsert(_panel_of(outstanding, "new_count"), _CELL, replacing=outstanding)
+    if not outstanding.isEmpty():
+        table.upsert(_panel_of(outstanding, "new_count"), replacing=outstanding.where(F.col("new_count").isNull()))
     return changes
 
 

@@ -39,15 +39,20 @@ def build_api_patents(spark: SparkSession, data_dir: str, output_dir: str | None
     """Page through every saved pull, and publish its records as one flat patent table.
 
     Pulls that broke off are listed, so that they can be repeated. If no record was read at all, an earlier
-    patent table is left as it is.
+    patent table is left as it is, and unless a pull broke off, nothing is written.
     """
     warehouse = Warehouse(spark, output_dir)
     records, endings = _replay_pulls(spark, data_dir)
-    warehouse.write(BROKEN_PULLS, endings.where(~search.ended_naturally()))
-    if records.isEmpty():
+    broken = endings.where(~search.ended_naturally())
+    if endings.where(search.gave_records()).isEmpty():
         log.warning("No pull in %s holds a record, so no patent table is written", data_dir)
+        if not broken.isEmpty():
+            warehouse.write(BROKEN_PULLS, broken)
         return records
-    return warehouse.write(API_PATENTS, records)
+    stored, _ = concurrently(
+        spark, lambda: warehouse.write(API_PATENTS, records), lambda: warehouse.write(BROKEN_PULLS, broken)
+    )
+    return stored
 
 
 def pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +69,9 @@ def merge_api_area_counts(
 ) -> DataFrame:
     """Place the pulled patents in areas by inventor city and state, and upsert their fractional counts.
 
-    The counts have a table of their own, apart from the class panel. Places that no location matches are
-    published for follow-up.
+    The counts have a table of their own, apart from the class panel. A stored cell of these years that has
+    lost all its weight is removed, and other years stay. Places that no location matches are published for
+    follow-up.
     """
     warehouse = Warehouse(spark, output_dir)
     records, _ = _replay_pulls(spark, data_dir)
@@ -78,10 +84,11 @@ def merge_api_area_counts(
     key = ["cbsa_geoid", "grant_year", "category"]
     counts = shares.groupBy(*key).agg(F.sum(attribution.share()).alias("patent_count"))
 
-    table = KeyedTable(warehouse, API_AREA_COUNTS, "cbsa_geoid")
+    table = KeyedTable(warehouse, API_AREA_COUNTS, key)
+    recounted = table.read().where(F.col("grant_year").between(*years)) if table.exists() else None
     concurrently(
         spark,
-        lambda: table.upsert(materialize(counts), key),
+        lambda: table.upsert(counts, replacing=recounted),
         lambda: warehouse.write(UNKNOWN_PLACES, unknown),
     )
     return table.read()

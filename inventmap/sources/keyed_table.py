@@ -1,31 +1,58 @@
-"""Warehouse tables that are changed or looked up by key."""
+"""Warehouse tables that are changed by key, at a cost that follows the change and not the table.
+
+A change is appended, and readers settle each key. Once the changes outweigh the rest, the settled rows are
+written anew. The table has doubled by then, so on average every appended row is rewritten only twice.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import clustered
+from inventmap.runtime import scanned_bytes
 from inventmap.sources.warehouse import Warehouse
 
-BUCKET = "bucket"
+# A table is not rewritten for fewer changes than this, however large they are.
+MIN_CHANGES_PER_REWRITE = 8
 
-Reducer = Callable[[DataFrame], DataFrame]
+_CHANGE, _IS_DELETION = "_change", "_is_deletion"
 
 
-class KeyedTable:
-    """A table split into hash buckets of one column, so that a change rewrites only the buckets it touches.
+class FoldedTable:
+    """A table whose rows are what ``fold`` makes of all that were ever added.
 
-    The number of buckets is fixed when the table is first written, by default to the cluster's cores.
+    ``fold`` must keep the columns, and give the same result if some of its input was folded before.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, bucket_by: str, buckets: int | None = None):
+    def __init__(self, warehouse: Warehouse, name: str, fold: Callable[[DataFrame], DataFrame]):
         self.warehouse = warehouse
         self.name = name
-        self.bucket_by = bucket_by
-        default = buckets or warehouse.spark.sparkContext.defaultParallelism
-        self.buckets = warehouse.version(name).notes.get("buckets", default)
+        self._fold = fold
+
+    def read(self, or_empty: str | None = None) -> DataFrame:
+        """All rows. A missing table is an error, unless ``or_empty`` gives a schema for it."""
+        stored = self.warehouse.read(self.name, or_empty)
+        return self._fold(stored) if self.warehouse.version(self.name).appends else stored
+
+    def add(self, folded: DataFrame, notes: dict | None = None) -> None:
+        """Add rows that are already folded among themselves."""
+        last = self.warehouse.version(self.name)
+        if last.appends >= MIN_CHANGES_PER_REWRITE:
+            settled = self.warehouse.spark.read.parquet(self.warehouse.paths(self.name)[0])
+            if scanned_bytes(self.warehouse.read(self.name)) > 2 * scanned_bytes(settled):
+                self.warehouse.write(self.name, self.read(), notes=last.notes)
+        self.warehouse.append(self.name, folded, notes)
+
+
+class KeyedTable:
+    """A table in which the rows last stored under some values of ``keys`` replace all earlier ones."""
+
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+        self.warehouse = warehouse
+        self.name = name
+        self.keys = list(keys)
+        self._changes = FoldedTable(warehouse, name, self._without_outdated)
 
     def exists(self) -> bool:
         """Whether the table has been published."""
@@ -33,55 +60,23 @@ class KeyedTable:
 
     def read(self, or_empty: str | None = None) -> DataFrame:
         """All rows. A missing table is an error, unless ``or_empty`` gives a schema for it."""
-        return self.warehouse.read(self.name, or_empty).drop(BUCKET)
+        return self._changes.read(or_empty).drop(_CHANGE, _IS_DELETION)
 
-    def lookup(self, key: str) -> DataFrame:
-        """The rows of one key, read from its bucket alone. An unknown key has none."""
-        in_bucket = self.warehouse.read(self.name).where(F.col(BUCKET) == self._bucket(F.lit(key)))
-        return in_bucket.where(F.col(self.bucket_by) == key).drop(BUCKET)
-
-    def write(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Replace the whole table."""
-        self._replace(rows, range(self.buckets), notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of the stored rows with the same ``keys``.
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of the stored rows with the same keys, which must not be null.
 
         ``replacing`` may list more keys than ``rows`` has; the stored rows of those are deleted.
         """
-        if not self.exists():
-            self.write(rows)
-            return
-        outdated = (rows if replacing is None else replacing).select(*keys)
-        self._rewrite(outdated, lambda stored: lookup_join(stored, outdated, keys, "anti").unionByName(rows), None)
-
-    def fold(
-        self, rows: DataFrame, reduce: Reducer, touching: DataFrame | None = None, notes: dict | None = None
-    ) -> None:
-        """Let ``reduce`` combine ``rows`` and the stored rows into one row per key.
-
-        If ``rows`` are costly to compute, ``touching`` can name a cheaper frame with the same keys.
-        """
-        if not self.exists():
-            self.write(reduce(rows), notes)
-            return
-        self._rewrite(rows if touching is None else touching, lambda stored: reduce(stored.unionByName(rows)), notes)
-
-    def _rewrite(self, changed: DataFrame, rewrite: Reducer, notes: dict | None) -> None:
-        touched = changed.agg(F.collect_set(self._bucket(F.col(self.bucket_by)))).first()[0]
-        if touched:
-            stored = self.warehouse.read(self.name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            self._replace(rewrite(stored), touched, notes)
-
-    def _replace(self, rows: DataFrame, buckets: Sequence[int], notes: dict | None) -> None:
-        bucketed = clustered(rows.withColumn(BUCKET, self._bucket(F.col(self.bucket_by))), BUCKET)
-        self.warehouse.replace_partitions(
-            self.name,
-            bucketed.sortWithinPartitions(BUCKET, self.bucket_by),
-            BUCKET,
-            clear=buckets,
-            notes={"buckets": self.buckets} | (notes or {}),
-        )
-
-    def _bucket(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+        number = self.warehouse.version(self.name).number
+        change = rows.withColumn(_IS_DELETION, F.lit(False))
+        if number and replacing is not None:
+            deletions = replacing.select(*self.keys, F.lit(True).alias(_IS_DELETION))
+            change = change.unionByName(deletions, allowMissingColumns=True)
+        self._changes.add(change.withColumn(_CHANGE, F.lit(number).cast("long")))
+
+    def _without_outdated(self, stored: DataFrame) -> DataFrame:
+        """Settled rows count as change 0, so only the keys of later changes are aggregated and looked up."""
+        change = F.col(_CHANGE)
+        newest = stored.where(change > 0).groupBy(*self.keys).agg(F.max(change).alias("_newest"))
+        current = lookup_join(stored, newest, self.keys, "left").where(change == F.coalesce("_newest", F.lit(0)))
+        return current.where(~F.col(_IS_DELETION)).drop("_newest").withColumn(_CHANGE, F.lit(0).cast("long"))

@@ -27,7 +27,10 @@ _DECODED = f"file_path string, record_no int, geoid string, area_name string, po
 
 
 def decode_shapefiles(files: DataFrame) -> DataFrame:
-    """One row per live record of every file set, and one with a ``problem`` per set that cannot be read."""
+    """One row per live record of every file set, and one without a record_no per set that cannot be read.
+
+    ``problem`` says why a set cannot be read, or what had to be left out of a record.
+    """
     extension = F.substring_index("file_path", ".", -1)
     stem = F.left("file_path", F.length("file_path") - len(".shp"))
     sets = (
@@ -42,11 +45,11 @@ def _decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, *parts in zip(*batch.columns):
             try:
-                records, problem = _records(*(part.as_py() for part in parts)), None
+                records = _records(*(part.as_py() for part in parts))
             except (ValueError, LookupError, struct.error) as error:
-                records, problem = [(None, None, None, None)], str(error)
+                records = [(None, None, None, None, str(error))]
             if records:
-                numbers, geoids, names, shapes = zip(*records)
+                numbers, geoids, names, shapes, problems = zip(*records)
                 yield pa.record_batch(
                     {
                         "file_path": pa.repeat(path, len(records)),
@@ -54,7 +57,7 @@ def _decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "geoid": pa.array(geoids, pa.string()),
                         "area_name": pa.array(names, pa.string()),
                         "polygons": shapes_to_arrow(shapes),
-                        "problem": pa.array([problem] * len(records), pa.string()),
+                        "problem": pa.array(problems, pa.string()),
                     }
                 )
 
@@ -67,7 +70,7 @@ def _records(shp: bytes | None, dbf: bytes | None, cpg: bytes | None) -> list[tu
         raise ValueError(f"{len(shapes)} shapes do not match {len(attributes)} attribute records")
     encoding = _encoding(cpg)
     return [
-        (number, row["GEOID"].decode(encoding).strip(" "), row["NAME"].decode(encoding).rstrip(" "), shape)
+        (number, row["GEOID"].decode(encoding).strip(" "), row["NAME"].decode(encoding).rstrip(" "), *shape)
         for number, (row, shape) in enumerate(zip(attributes, shapes), start=1)
         if row["deletion mark"] != b"*"
     ]
@@ -94,7 +97,8 @@ def _attributes(dbf: bytes) -> np.ndarray:
     return np.frombuffer(dbf, layout, count, header_bytes)
 
 
-def _shapes(shp: bytes) -> Iterator[Shape | None]:
+def _shapes(shp: bytes) -> Iterator[tuple[Shape | None, str | None]]:
+    """Each record's shape, and its problem if it has one."""
     code, words = struct.unpack_from(">i20xI", shp)
     if code != _FILE_CODE or 2 * words > len(shp):
         raise ValueError("the .shp file is cut short or is no shapefile")
@@ -104,7 +108,7 @@ def _shapes(shp: bytes) -> Iterator[Shape | None]:
         record, start = memoryview(shp)[start + 8 : end], end
         (kind,) = struct.unpack_from("<i", record)
         if kind == _NULL_SHAPE:
-            yield None
+            yield None, None
         elif kind in _POLYGON_SHAPES:
             rings, points = struct.unpack_from("<II", record, 36)
             ring_starts = np.frombuffer(record, "<i4", rings, 44)
@@ -114,7 +118,7 @@ def _shapes(shp: bytes) -> Iterator[Shape | None]:
             raise ValueError(f"shape type {kind} is no polygon")
 
 
-def _assemble(rings: list[np.ndarray]) -> Shape:
+def _assemble(rings: list[np.ndarray]) -> tuple[Shape, str | None]:
     """Clockwise rings are shells. Any other ring is a hole of the smallest shell around it, if there is one."""
     polygons = [[ring] for ring in rings if signed_area(ring) < 0]
     smallest_first = sorted(polygons, key=lambda polygon: -signed_area(polygon[0]))
@@ -122,4 +126,5 @@ def _assemble(rings: list[np.ndarray]) -> Shape:
         owner = next((polygon for polygon in smallest_first if ring_side(hole, polygon[0]) >= 0), None)
         if owner:
             owner.append(hole)
-    return polygons
+    orphans = len(rings) - sum(map(len, polygons))
+    return polygons, f"holes outside every shell were left out: {orphans}" if orphans else None

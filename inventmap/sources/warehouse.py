@@ -1,8 +1,11 @@
 """The folder of Parquet tables that jobs publish to.
 
-Every write goes to a new folder ``<table>/write=<id>``. It becomes visible when a numbered file in
+Every write goes to a new folder ``<table>/_writes/write=<id>``. It becomes visible when a numbered file in
 ``<table>/_versions`` lists it. So readers never see a half-written table, a stopped job leaves the last
 version intact, and a table can be rewritten from itself. Nothing is ever deleted here.
+
+A plain Parquet reader that is pointed at ``<table>`` cannot mix up versions: it skips both of those folders,
+and fails on a text file whose name says what to read instead.
 """
 
 import json
@@ -17,18 +20,25 @@ from inventmap.runtime import fresh_folder
 from inventmap.sources.files import Files
 from inventmap.sources.tables import empty_table
 
-# An appended table is rewritten as one folder once it is made of this many.
-MAX_APPENDED_FOLDERS = 64
+# Whenever this many appends, or as many merged folders of one size, have piled up, they become one folder.
+FOLDERS_PER_MERGE = 16
+
+SIGNPOST = "versioned-table-read-the-folders-listed-in-its-last-version.txt"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``notes`` is whatever its writers chose to remember with it."""
+    """One published state of a table.
+
+    ``notes`` is whatever its writers chose to remember with it, and ``appends`` counts those since it was last
+    written whole. Writing it whole starts both afresh.
+    """
 
     number: int
     schema: dict
     folders: list[str]
     notes: dict
+    appends: int = 0
 
 
 _UNWRITTEN = Version(number=0, schema={}, folders=[], notes={})
@@ -81,26 +91,31 @@ class Warehouse:
         stored = self._scan(name, rows.schema, folders)
         if check:
             check(stored)
-        self._publish(name, last, rows.schema, folders, notes)
+        self._publish(name, last, rows.schema, folders, notes or {})
         return stored
 
     def append(self, name: str, rows: DataFrame, notes: dict | None = None) -> None:
-        """Add rows to an unpartitioned table."""
-        last = self.version(name)
-        kept = last.folders
-        if len(kept) >= MAX_APPENDED_FOLDERS:
-            rows, kept = self.read(name).unionByName(rows), []
-        self._publish(name, last, rows.schema, kept + self._stage(name, rows, None), notes)
+        """Add rows to an unpartitioned table, and ``notes`` to its notes.
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, clear: Iterable[int] = (), notes: dict | None = None
-    ) -> None:
+        Appended folders are merged as the digits of a counter carry. So there are logarithmically many, and
+        a row is rewritten logarithmically often. The first folder is never rewritten.
+        """
+        last = self.version(name)
+        appends, carries = last.appends + bool(last.number), 0
+        while appends and appends % FOLDERS_PER_MERGE ** (carries + 1) == 0:
+            carries += 1
+        kept = len(last.folders) - carries * (FOLDERS_PER_MERGE - 1)
+        merged = self._scan(name, rows.schema, last.folders[kept:]).unionByName(rows) if carries else rows
+        folders = last.folders[:kept] + self._stage(name, merged, None)
+        self._publish(name, last, rows.schema, folders, last.notes | (notes or {}), appends)
+
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, clear: Iterable[int] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and those listed in ``clear``. Others keep their files."""
         last = self.version(name)
         written = self._stage(name, rows, column)
         replaced = {_partition(folder) for folder in written} | {f"{column}={value}" for value in clear}
         kept = [folder for folder in last.folders if _partition(folder) not in replaced]
-        self._publish(name, last, rows.schema, kept + written, notes)
+        self._publish(name, last, rows.schema, kept + written, last.notes)
 
     def write_folder(self, name: str, save: Callable[[str], None], schema: StructType | None = None) -> str:
         """Replace a folder, such as a model's, with what ``save`` writes to a new path, and return that path.
@@ -108,14 +123,14 @@ class Warehouse:
         Given a ``schema``, the folder can be read as a table.
         """
         last, folder = self.version(name), _new_folder()
-        path = f"{self.root}/{name}/{folder}"
+        path = f"{self._writes(name)}/{folder}"
         save(path)
-        self._publish(name, last, schema or StructType(), [folder], None)
+        self._publish(name, last, schema or StructType(), [folder], {})
         return path
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's current files, for readers other than Spark."""
-        return [f"{self.root}/{name}/{folder}" for folder in self.version(name).folders]
+        return [f"{self._writes(name)}/{folder}" for folder in self.version(name).folders]
 
     def superseded_paths(self, name: str) -> list[str]:
         """The writes that the current version does not use, for a retention policy to act on.
@@ -123,12 +138,12 @@ class Warehouse:
         A write in progress is among them, so ask only while no job writes this table.
         """
         used = {folder.partition("/")[0] for folder in self.version(name).folders}
-        writes = (folder for folder in self._files.names(f"{self.root}/{name}") if folder.startswith("write="))
-        return sorted(f"{self.root}/{name}/{folder}" for folder in writes if folder not in used)
+        writes = self._files.names(self._writes(name))
+        return sorted(f"{self._writes(name)}/{folder}" for folder in writes if folder not in used)
 
     def _stage(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = _new_folder()
-        path = f"{self.root}/{name}/{folder}"
+        path = f"{self._writes(name)}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
@@ -137,15 +152,23 @@ class Warehouse:
     def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, schema)
-        base = f"{self.root}/{name}"
+        base = self._writes(name)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
-    def _publish(self, name: str, last: Version, schema: StructType, folders: list[str], notes: dict | None) -> None:
-        version = Version(last.number + 1, schema.jsonValue(), folders, last.notes | (notes or {}))
+    def _publish(
+        self, name: str, last: Version, schema: StructType, folders: list[str], notes: dict, appends: int = 0
+    ) -> None:
+        version = Version(last.number + 1, schema.jsonValue(), folders, notes, appends)
         draft = f"{self.root}/{name}/_draft-{uuid.uuid4().hex}"
         self._files.write_text(draft, json.dumps(asdict(version)))
         self._files.rename(draft, self._version_file(name, version.number))
+        if version.number == 1:
+            advice = "The last file in _versions lists the current folders of _writes. So does Warehouse.paths.\n"
+            self._files.write_text(f"{self.root}/{name}/{SIGNPOST}", advice)
+
+    def _writes(self, name: str) -> str:
+        return f"{self.root}/{name}/_writes"
 
     def _version_file(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/_versions/{number:010d}.json"

@@ -1,7 +1,5 @@
 """Fractional counts per area, kept current as inventor rows arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ from inventmap.runtime import cached
 from inventmap.settings import RECENT_YEARS
 from inventmap.sources.tables import stream_table
 from inventmap.sources.warehouse import Warehouse
-from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up
+from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up_by_key, condensed
 
-TEAM_LEDGER = "live_team_ledger"
+TEAM_ARRIVALS = "live_team_arrivals"
 TEAM_TALLIES = "live_team_tallies"
 AREA_COUNTS = "live_area_counts"
 
@@ -27,28 +25,32 @@ def stream_area_attribution(
     warehouse, records = Warehouse(spark, output_dir), PatentRecords(spark, data_dir)
     inventors = stream_table(spark, data_dir, "patent_inventors", files_per_batch).select("patent_id", "location_id")
     with cached(records.aerospace_patents(RECENT_YEARS)) as patents, cached(records.places()) as places:
-        catch_up(inventors, warehouse, AREA_COUNTS, partial(_reweight, patents=patents, places=places))
+
+        def count_teams(rows: DataFrame) -> DataFrame:
+            return attribution.count_by_areas(attribution.located_inventors(rows, patents, places), "grant_year")
+
+        teams = condensed(inventors, warehouse, TEAM_ARRIVALS, count_teams)
+    catch_up_by_key(teams, warehouse, AREA_COUNTS, "patent_id", _tallies, _reweight)
     schema = "cbsa_geoid string, grant_year int, inventor_rows bigint, patent_count double"
     return warehouse.read(AREA_COUNTS, or_empty=schema)
 
 
-def _reweight(batch: Batch, patents: DataFrame, places: DataFrame) -> None:
+def _tallies(teams: DataFrame) -> DataFrame:
+    return attribution.area_shares(teams).select(*_TALLY, "inventor_rows")
+
+
+def _reweight(corrections: Batch) -> None:
     """A patent whose team grows moves its rows to the tally of the new team size.
 
     Tallies are whole numbers, so no rounding error builds up however often weights are withdrawn.
     """
-
-    def contribution(counted: DataFrame) -> DataFrame:
-        return attribution.area_shares(counted).select(*_TALLY, "inventor_rows")
-
-    arrived = attribution.count_by_areas(attribution.located_inventors(batch.rows, patents, places), "grant_year")
-    batch.add(TEAM_TALLIES, batch.corrections(TEAM_LEDGER, arrived, "patent_id", "inventor_rows", contribution), _TALLY)
+    corrections.add(TEAM_TALLIES, corrections.rows, _TALLY)
     counts = (
-        batch.warehouse.read(TEAM_TALLIES)
+        corrections.warehouse.read(TEAM_TALLIES)
         .groupBy("cbsa_geoid", "grant_year")
         .agg(F.sum("inventor_rows").alias("inventor_rows"), F.sum(attribution.share()).alias("patent_count"))
     )
-    batch.warehouse.write(AREA_COUNTS, counts)
+    corrections.warehouse.write(AREA_COUNTS, counts)
 
 
 JOBS = (stream_area_attribution,)

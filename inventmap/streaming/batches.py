@@ -1,16 +1,31 @@
 """Applying each micro-batch of a stream to warehouse tables exactly once."""
 
-from collections.abc import Callable, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventmap.operators.joins import lookup_join
+from inventmap.runtime import materialize
+from inventmap.sources.files import Files
+from inventmap.sources.tables import empty_table
 from inventmap.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
+# State is never released, because no row may be dropped for being late. So it is kept on the executors' disks.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -48,33 +63,83 @@ class Batch:
         remaining = totals.where(F.exists(F.array(*measures), lambda total: total != 0))
         self.warehouse.write(table, remaining, notes=self.notes)
 
-    def corrections(
-        self, ledger: str, entries: DataFrame, key: str, amount: str, contribution: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Note ``entries`` in a ledger, and return what that changes in the totals.
-
-        ``contribution`` turns all entries of some keys into their ``amount`` rows. For each key in this
-        batch, the result holds its new contribution, and its earlier one negated.
-        """
-        self.append(ledger, entries.withColumn("batch", F.lit(self.number).cast("long")))
-        history, batch = self.warehouse.read(ledger), F.col("batch")
-        if self.number == 0:
-            return contribution(history.drop("batch"))
-        touched = lookup_join(history, history.where(batch == self.number).select(key).distinct(), [key], "semi")
-        withdrawn = contribution(touched.where(batch < self.number).drop("batch")).withColumn(amount, -F.col(amount))
-        return contribution(touched.drop("batch")).unionByName(withdrawn)
-
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None]) -> None:
     """Run a stream over all that has arrived, then stop. Its progress is kept in the warehouse under ``name``."""
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: apply(Batch(warehouse, rows, number)))
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda rows, number: apply(Batch(warehouse, rows, number)))
+            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def condensed(
+    stream: DataFrame, warehouse: Warehouse, name: str, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Save what ``condense`` makes of each micro-batch that has arrived, and return the stream of those results.
+
+    One streaming query cannot aggregate twice in update mode. This way, a key with a large share of the rows
+    reaches the state of a second query as a few rows per batch.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.root}/_condensed/{name}"
+    files = Files(spark, folder)
+    files.make_folder(folder)
+
+    def save(batch: Batch) -> None:
+        if not files.exists(f"{folder}/{batch.number}"):
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            condense(batch.rows).write.parquet(draft)
+            files.rename(draft, f"{folder}/{batch.number}")
+
+    catch_up(stream, warehouse, name, save)
+    schema = condense(empty_table(spark, stream.schema)).schema
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def catch_up_by_key(
+    entries: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    key: str,
+    contribution: Callable[[DataFrame], DataFrame],
+    apply: Callable[[Batch], None],
+) -> None:
+    """Like :func:`catch_up`, for totals in which a new entry can change what its key's earlier ones count for.
+
+    Each key's entries are kept in Spark's state store, so a batch reads only those of its own keys.
+    ``contribution`` turns all entries of some keys into rows whose last column is an amount. The rows that
+    ``apply`` gets are the new contribution of each key in the batch, and its earlier one negated.
+    """
+    stamped = entries.withColumn("batch_time", F.current_timestamp())
+    histories = stamped.groupBy(key).agg(F.collect_list(F.struct(*stamped.drop(key).columns)).alias("history"))
+
+    def correct(batch: Batch) -> None:
+        now = F.array_max("history.batch_time").alias("now")
+        touched = materialize(batch.rows.select(key, now, "history").select(key, "now", F.inline("history")))
+        new = contribution(touched.select(entries.columns))
+        earlier = contribution(touched.where(F.col("batch_time") < F.col("now")).select(entries.columns))
+        amount = new.columns[-1]
+        apply(Batch(warehouse, new.unionByName(earlier.withColumn(amount, -F.col(amount))), batch.number))
+
+    catch_up(histories, warehouse, name, correct)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the :data:`STATE_SETTINGS` that the session leaves open. A query copies them when it starts."""
+    with _starting:
+        unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
+        try:
+            for setting in unset:
+                spark.conf.set(setting, STATE_SETTINGS[setting])
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)

@@ -8,9 +8,9 @@ from inventmap.operators import publications
 from inventmap.settings import ALL_YEARS
 from inventmap.sources.tables import stream_table
 from inventmap.sources.warehouse import Warehouse
-from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up
+from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up, catch_up_by_key, condensed
 
-CATEGORY_LEDGER = "live_category_ledger"
+NEWEST_VERSIONS = "live_newest_versions"
 CATEGORY_COUNTS = "live_category_counts"
 WEEKLY_ARRIVALS = "live_weekly_arrivals"
 
@@ -32,18 +32,18 @@ def stream_category_counts(
         publications.grant_year().alias("grant_year"),
         F.when(counts, codes.aerospace_category(codes.is_space(F.col("cpc.code")))).alias("category"),
     )
-    catch_up(versions, warehouse, CATEGORY_COUNTS, _correct_counts)
+    newest = condensed(versions, warehouse, NEWEST_VERSIONS, publications.current_versions)
+    catch_up_by_key(newest, warehouse, CATEGORY_COUNTS, "publication_number", _count_latest, _correct_counts)
     return warehouse.read(CATEGORY_COUNTS, or_empty="grant_year int, category string, patents bigint")
 
 
-def _correct_counts(batch: Batch) -> None:
-    def contribution(versions: DataFrame) -> DataFrame:
-        counted = publications.current_versions(versions).dropna(subset="category")
-        return publications.count_patents(counted, "grant_year", "category")
+def _count_latest(versions: DataFrame) -> DataFrame:
+    counted = publications.current_versions(versions).dropna(subset="category")
+    return publications.count_patents(counted, "grant_year", "category")
 
-    newest = publications.current_versions(batch.rows)
-    changes = batch.corrections(CATEGORY_LEDGER, newest, "publication_number", "patents", contribution)
-    batch.add(CATEGORY_COUNTS, changes, ["grant_year", "category"])
+
+def _correct_counts(corrections: Batch) -> None:
+    corrections.add(CATEGORY_COUNTS, corrections.rows, ["grant_year", "category"])
 
 
 def stream_weekly_arrivals(

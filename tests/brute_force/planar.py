@@ -1,7 +1,8 @@
 """Plane geometry in plain Python, on points that are (x, y) tuples."""
 
 import math
-from itertools import combinations, pairwise
+from fractions import Fraction
+from itertools import combinations, pairwise, product
 
 
 def points(ring: list[dict]) -> list[tuple]:
@@ -32,6 +33,32 @@ def strictly_inside(polygons: list, p) -> bool:
     return any(encloses(shell, p) and not any(encloses(hole, p) for hole in holes) for shell, *holes in polygons)
 
 
+def bounds(some: list) -> tuple:
+    xs, ys = zip(*some)
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+def boxes_meet(one: tuple, other: tuple) -> bool:
+    return one[0] <= other[2] and other[0] <= one[2] and one[1] <= other[3] and other[1] <= one[3]
+
+
+def shapes_meet(one: list, other: list) -> bool:
+    """Whether two shapes share a point. Borders are compared in exact fractions."""
+
+    def edges_near(polygons: list, target: list) -> list:
+        box = bounds([p for shell, *_ in target for p in shell])
+        edges = ((edge, bounds(edge)) for polygon in polygons for ring in polygon for edge in pairwise(ring))
+        return [(edge, own) for edge, own in edges if boxes_meet(own, box)]
+
+    for (first, first_box), (second, second_box) in product(edges_near(one, other), edges_near(other, one)):
+        if boxes_meet(first_box, second_box):
+            a, b, c, d = (tuple(map(Fraction, p)) for p in (*first, *second))
+            crossing = cross(a, b, c) * cross(a, b, d) < 0 and cross(c, d, a) * cross(c, d, b) < 0
+            if crossing or any(on_segment(*trio) for trio in ((a, c, d), (b, c, d), (c, a, b), (d, a, b))):
+                return True
+    return any(strictly_inside(outer, shell[0]) for outer, inner in ((one, other), (other, one)) for shell, *_ in inner)
+
+
 def segment_distance(p, a, b) -> float:
     dx, dy = b[0] - a[0], b[1] - a[1]
     along = min(max(((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / (dx * dx + dy * dy), 0), 1) if a != b else 0

@@ -4,7 +4,9 @@ import json
 import math
 import struct
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from inventmap.plans.attribution.audits import boundary_revision_flows
@@ -129,6 +131,27 @@ def test_boundary_revision_flows(spark, data_dir):
 
     expected = []
     for old, places in once_held.items():
-        rows = sum((Counter(dict.fromkeys(now_in[place] or [None], uses[place])) for place in places), Counter())
+        targets = ((now_in[place] or [None], uses[place]) for place in places)
+        rows = sum((Counter(dict.fromkeys(new, used / len(new))) for new, used in targets), Counter())
         expected += [(old, new, count, count / rows.total()) for new, count in rows.items()]
     assert_same_rows(boundary_revision_flows(spark, data_dir), expected)
+
+
+def test_neighbour_clustering(spark, data_dir, areas):
+    boxes = {key: planar.bounds([point for shell, *_ in shape for point in shell]) for key, shape in areas.items()}
+    near = (pair for pair in combinations(areas, 2) if planar.boxes_meet(*map(boxes.get, pair)))
+    pairs = [(a, b) for a, b in near if planar.shapes_meet(areas[a], areas[b])]
+    index = {key: place for place, key in enumerate({key for pair in pairs for key in pair})}
+    links = np.zeros((len(index), len(index)))
+    for a, b in pairs:
+        links[index[a], index[b]] = links[index[b], index[a]] = 1
+
+    counts = defaultdict(lambda: np.zeros(len(index) + 1))
+    for row in input_rows(data_dir, "area_panel"):
+        counts[row["class_code"], row["grant_year"]][index.get(row["cbsa_geoid"], -1)] += row["patent_count"]
+    expected = []
+    for key, (*values, _) in counts.items():
+        active, z = np.greater(values, 0), values - np.mean(values)
+        statistic = float(z @ (links @ z / links.sum(axis=1)) / (z @ z)) if len(set(values)) > 1 else None
+        expected.append((*key, int(active.sum()), int(active @ links @ active) // 2, statistic))
+    assert_same_rows(shapes.neighbour_clustering(spark, data_dir), expected)

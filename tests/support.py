@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from inventmap import catalog
@@ -92,14 +92,15 @@ def stopped_before_publishing(table: str, after: int = 0):
 
 
 @contextmanager
-def stopped_before_acknowledging():
-    """Expect a stream to be cut off when it has applied its first batch, but before Spark learns of that."""
-    register = DataStreamWriter.foreachBatch
+def stopped_before_acknowledging(after: int = 0):
+    """Expect a stream to be cut off when it has applied a batch, but before Spark learns of that."""
+    register, allowed = DataStreamWriter.foreachBatch, iter(range(after))
 
     def register_stopping(writer, apply):
         def apply_and_stop(rows, number):
             apply(rows, number)
-            raise RuntimeError("stopped by the test")
+            if next(allowed, None) is None:
+                raise RuntimeError("stopped by the test")
 
         return register(writer, apply_and_stop)
 
@@ -108,6 +109,19 @@ def stopped_before_acknowledging():
             yield
 
 
+@contextmanager
+def state_reports():
+    """Collect what Spark reports on the state store after each micro-batch of the block's streams."""
+    reports, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        reports.extend(state for progress in query.recentProgress for state in progress.stateOperators)
+        stop(query)
+
+    with mock.patch.object(StreamingQuery, "stop", note_and_stop):
+        yield reports
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     earlier = {key: spark.conf.get(key, None) for key in settings}

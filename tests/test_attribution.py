@@ -11,12 +11,14 @@ import pytest
 from inventmap.operators import flows
 from inventmap.operators.attribution import exact_counts
 from inventmap.plans.attribution import audits, recent, technologies
+from inventmap.plans.attribution.inputs import PatentRecords
+from inventmap.plans.geography.inputs import Boundaries
 from inventmap.plans.networks.centres import median_centres
 from inventmap.plans.networks.collaboration import area_centrality, area_collaboration, inventor_moves
 from inventmap.sources.tables import POLYGONS, read_table
 from inventmap.streaming.attribution import stream_area_attribution
 from tests.brute_force.planar import albers
-from tests.support import assert_same_rows, boundary, box, stopped_before_publishing, tuples
+from tests.support import assert_same_rows, boundary, box, publication, state_reports, stopped_before_publishing, tuples
 
 POINTS = {"a": (1, 1), "b": (15, 5), "hole": (5, 5), "border": (10, 5), "island": (31, 1), "unknown": (None, 1)}
 TEAMS = {"1": ["a", "a", "b"], "2": ["a", "hole", "unknown"], "3": ["border"], "4": ["island", "abroad", None]}
@@ -99,11 +101,63 @@ def test_points_off_the_mainland_take_their_weight_but_do_not_pull_the_centre(sp
 def test_overlapping_records_of_an_old_area_count_a_point_once(spark, geography):
     shapes = [("old", "f", 1, [[box(0, 0, 16, 9)]]), ("old", "f", 2, [[box(0, 0, 2, 2)]]), ("void", "f", 3, None)]
     older = spark.createDataFrame(shapes, f"geoid string, file_path string, record_no int, polygons {POLYGONS}")
+    older = older.selectExpr("*", "'' AS area_name")
     points = read_table(spark, geography.path, "locations").selectExpr("*", "1 AS inventor_rows")
-    found = flows.between_boundaries(points, older, read_table(spark, geography.path, "area_boundaries"))
+    current = read_table(spark, geography.path, "area_boundaries")
+    found = flows.between_boundaries(points, Boundaries.of_records(older).shapes, current)
     assert tuples(found) == [("old", "A", 2, 0.4), ("old", "B", 1, 0.2), ("old", None, 2, 0.4)]
 
 
+def test_a_point_in_two_current_areas_weighs_no_more_than_any_other(spark, geography):
+    older = spark.createDataFrame([("old", [[box(0, 0, 40, 2)]])], f"geoid string, polygons {POLYGONS}")
+    domestic = read_table(spark, geography.path, "locations").where("country = 'US'")
+    points = domestic.selectExpr("*", "1 AS inventor_rows")
+    found = flows.between_boundaries(points, older, read_table(spark, geography.path, "area_boundaries"))
+    assert tuples(found, "new_geoid", "share") == [("A", 0.5), ("B", 0.25), ("C", 0.25)]
+
+
+def test_a_space_code_counts_only_beside_an_aerospace_subsection(spark, data):
+    codes = [("1", "B64", "B64C"), ("1", "H04", "B64G"), ("2", None, "B64G"), ("3", "B64", None), ("4", "b64", "B64C")]
+    data.add("cpc_current", [dict(zip(("patent_id", "subsection_id", "group_id"), row)) for row in codes * 2])
+    assert tuples(recent.flag_patents(spark, data.path)) == [("1", True), ("3", False)]
+
+
+def test_inventor_points_share_a_patent_among_its_located_domestic_rows(spark, teams):
+    points = recent.inventor_points(spark, teams.path).select("patent_id", "longitude", "weight")
+    thirds = [("1", 1.0, 1 / 3), ("1", 1.0, 1 / 3), ("1", 15.0, 1 / 3)]
+    assert_same_rows(points, [*thirds, ("2", 1.0, 0.5), ("2", 5.0, 0.5), ("3", 10.0, 1.0), ("4", 31.0, 1.0)])
+
+
+def test_map_layers_and_area_leagues_break_ties_by_key_and_name(spark, teams):
+    teams.add("cpc_current", [{"patent_id": "4", "subsection_id": "B64", "group_id": "B64G"}])
+    layers = recent.recent_category_maps(spark, teams.path)
+    assert tuples(layers, "category", "area_rank", "cbsa_geoid", "patent_count") == [
+        ("Aviation + Space", 1, "B", 1.333),
+        ("Aviation + Space", 2, "A", 1.167),
+        ("Aviation + Space", 3, "C", 1.0),
+        ("Aviation", 1, "A", 1.167),
+        ("Aviation", 2, "B", 0.333),
+        ("Space", 1, "B", 1.0),
+        ("Space", 2, "C", 1.0),
+    ]
+    teams.add("patent_inventors", inventor_rows({"5": ["a", "a", "border"]}))
+    owners = [("1", "Zed", 0), ("2", "Bolt", 0), ("5", "Acme", 1), ("5", "Earlier owner", 0), ("4", "", 0)]
+    teams.add("publications", [publication(f"US-{key}-B2", [], [name], loaded) for key, name, loaded in owners])
+    leagues = recent.area_top_owners(spark, teams.path, owners=1)
+    assert tuples(leagues) == [("A", "Aviation", 1, "Acme", 0.667), ("B", "Aviation", 1, "Zed", 0.333)]
+
+
+def test_published_location_areas_are_used_until_their_inputs_change(spark, geography):
+    def is_read_back() -> bool:
+        return all("location_areas/" in file for file in PatentRecords(spark, geography.path).places().inputFiles())
+
+    published = dict(tuples(recent.build_location_areas(spark, geography.path, geography.path)))
+    assert published == {"a": ["A"], "b": ["B"], "border": [], "hole": [], "island": ["B", "C"]}
+    assert is_read_back()
+    geography.add("area_boundaries", [boundary("D", "Enclave", [box(4, 4, 6, 6)])])
+    assert not is_read_back()
+
+
 def test_counts_are_rounded_as_exact_fractions(spark):
     chance = random.Random(5)
     sums = [[(1, 3), (1, 6), (1, 16)], [(1, 80)], [(3, 80)], [(1, 2000)], [(10**11 + 1, 16), (7, 10**9)]]
@@ -135,3 +189,6 @@ def test_late_inventors_lower_the_weights_of_earlier_ones(spark, geography, ware
     with stopped_before_publishing("live_area_counts"):
         arrive({"1": ["b"], "2": ["hole", "abroad"]})
     assert_same_rows(arrive({"1": ["a"], "4": ["island"]}), [("A", 3, 7 / 6), ("B", 2, 4 / 3), ("C", 1, 1.0)])
+    with state_reports() as reports:
+        assert_same_rows(arrive({"4": ["b"] * 3}), [("A", 3, 7 / 6), ("B", 5, 4 / 3), ("C", 1, 0.25)])
+    assert [(report.numRowsUpdated, report.numRowsTotal) for report in reports] == [(1, 3)]

@@ -37,6 +37,12 @@ def downloads(files: dict[str, bytes]) -> list[dict]:
         ("<tr><td> <a href=#>Ca&ntilde;on</a>&nbsp;\n&amp; <b>Co</b> <td>&nbsp;", [["Cañon & Co", None]]),
         ("<tr><td>0<!-- <td>x -->07<script>'<td>'</script></td>stray<td>&lt;td&gt;", [["007", "<td>"]]),
         ("</tr><td>1<td>2", [["1", "2"]]),
+        ('<tr><td><a title="<!--">1</a><td><a title="<td><tr>">2<tr><td>3', [["1", "2"], ["3", None]]),
+        ("<tr><td>1<!--><td>2<!---><tr><td>3<!-- x --!>4<td>5<!-- never closed", [["1", "2"], ["34", "5"]]),
+        ("<tr><td><![if !x]>12<![endif]><td><?php 1 ?>3</ >4</>", [["12", "34"]]),
+        ("<tr><td>1<td>2<caption>A title</caption><tr><td>3", [["1", "2"], ["3", None]]),
+        ("<tr><td><textarea><td>&amp;</TEXTAREA >!<td><xmp><b>&amp;</xmp>", [["<td>&!", "<b>&amp;"]]),
+        ("<tr><td>&am<b></b>p;<td>1<style>a::after { content: '<!--' }</style>2", [["&amp;", "12"]]),
     ],
 )
 def test_html_rows_are_laid_out_as_in_a_browser(rows, expected):
@@ -49,6 +55,27 @@ def test_the_largest_table_wins_and_the_first_on_a_tie():
     assert largest_table("<tablet><tr><td>x") == largest_table("<table></table>") == [[]]
 
 
+@pytest.mark.parametrize("element", ["textarea", "script", "title", "iframe"])
+def test_a_table_in_raw_text_is_no_table(element):
+    page = f"<{element}><table><tr><th>a<th>b<tr><tr></table></{element}><table><tr><th>real<tr><td>1<td class='cut"
+    assert largest_table(page) == [["real"], ["1"]]
+
+
+def test_plain_download_folders_are_read_with_all_below_them(spark, tmp_path):
+    root = tmp_path / "in" / "my data"
+    for path in ("in/a.csv", "in/older/in/b.csv", "other/c.csv"):
+        (root / path).parent.mkdir(parents=True)
+        (root / path).write_text(path)
+    found = tuples(read_downloads(spark, str(root), "in"))
+    assert found == [(path, path.encode()) for path in ("in/a.csv", "in/older/in/b.csv")]
+
+
+def test_only_plain_numbers_are_numbers(spark, data):
+    data.add("source_files", downloads({"in/a.csv": b"N\n9F\n7d\n0x1p3\nNaN\nInfinity\n 5 \n-.5\n1e2"}))
+    rows = csv_rows(read_downloads(spark, data.path, "in"), {"N": "double"})
+    assert tuples(rows.dropna(), "N") == [(-0.5,), (5.0,), (100.0,)]
+
+
 def test_csv_columns_are_found_by_name_in_each_file(spark, data):
     values = ["plain", "Cañon, CO", 'say "hi"', '"', "two\r\nlines", " padded ", ",", "x" * 100_000]
     written = io.StringIO()
@@ -130,6 +157,15 @@ def test_shapefile_holes_go_to_the_smallest_shell_around_them(spark, data):
     ]
 
 
+def test_a_hole_without_a_shell_is_reported(spark, data, warehouse):
+    land = box(0, 0, 1, 1)[::-1]
+    files = {"boundaries/a.shp": shp([land, box(5, 5, 6, 6)]), "boundaries/a.dbf": dbf("utf-8", (" ", "1", "A"))}
+    result = read_shapefiles(spark, data.add("source_files", downloads(files)).path, warehouse.root)
+    assert tuples(result, "polygons") == [([[land]],)]
+    reported = tuples(warehouse.read("unreadable_shapefiles"))
+    assert reported == [("boundaries/a.shp", 1, "holes outside every shell were left out: 1")]
+
+
 def test_unreadable_shapefiles_are_reported_and_stop_nothing(spark, data, warehouse):
     shape, table = shp([box(0, 0, 1, 1)[::-1]]), dbf("latin-1", (" ", "1", "Cañon"))
     sets = {

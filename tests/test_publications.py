@@ -13,6 +13,7 @@ from tests.support import (
     assert_same_rows,
     publication,
     run_sql,
+    state_reports,
     stopped_before_acknowledging,
     stopped_before_publishing,
     tuples,
@@ -43,6 +44,31 @@ def test_unassigned_patents_count_nationally_but_for_no_company(spark, grants, w
     assert warehouse.read("company_categories").isEmpty()
 
 
+def test_trend_totals_league_and_concentration_of_owners(spark, data):
+    owners = [["Zed", "Acme"], ["Acme"], ["Bolt"], ["Bolt"], ["acme"], [], [None, "Acme"]]
+    rows = [publication("US-1-B2", ["B64C"], names) for names in owners] + [publication("US-2-B2", ["B64G"], ["Bolt"])]
+    data.add("publications", rows)
+    assert tuples(categories.category_trend(spark, data.path)) == [(2020, "Aviation", 7), (2020, "Space", 1)]
+    assert tuples(categories.owner_totals(spark, data.path)) == [
+        ("Aviation", "Acme", 2),
+        ("Aviation", "Bolt", 2),
+        ("Aviation", "acme", 1),
+        ("Space", "Bolt", 1),
+    ]
+    league = categories.top_owners(spark, data.path, owners=1)
+    assert tuples(league) == [("Aviation", 1, "Acme", 2), ("Space", 1, "Bolt", 1)]
+    expected = [(2020, "Aviation", 5, 3, 9 / 25, 100.0, "Acme"), (2020, "Space", 1, 1, 1.0, 100.0, "Bolt")]
+    assert_same_rows(categories.owner_concentration(spark, data.path), expected)
+
+
+def test_a_grants_year_is_its_first_four_digits_however_many_follow(spark, data):
+    in_range = [2016, 20179, 20160000, 20179999, 201712310, 2016 * 10**15]
+    dates = [*in_range, 201, 2015, 20159999, 20180000, 120160105, -20160105, 2**63 - 1, None]
+    data.add("publications", [publication(str(date), ["B64C"], grant_date=date) for date in dates])
+    kept = categories.classify_publications(spark, data.path, years=(2016, 2017))
+    assert {int(number) for (number,) in tuples(kept, "publication_number")} == set(in_range)
+
+
 def test_the_patent_table_is_partitioned_by_year(spark, grants, warehouse):
     stored = categories.classify_publications(spark, grants.path, warehouse.root, years=(2016, 2016))
     assert tuples(stored) == [("US-1-B2", 2016, "Space", "Acme", ["B64C1/00", "B64G1/10"])]
@@ -97,7 +123,7 @@ def test_deliveries_merge_alike_in_any_order_and_after_a_stop(spark, data, wareh
     for batch in (third, first):
         feed.merge_deliveries(warehouse, batch)
     expected = run_sql(data.path, "upsert_publications")
-    assert_same_rows(warehouse.read("current_publications").drop("bucket"), expected)
+    assert_same_rows(feed.read_current_publications(warehouse), expected)
     assert_same_rows(feed.upsert_publications(spark, data.path, warehouse.root), expected)
 
 
@@ -119,9 +145,22 @@ def test_a_late_delivery_counts_once_and_in_its_own_week(spark, data, warehouse)
     assert weeks == [(date(2024, 1, 1), 4, 4, 4), (date(2024, 1, 8), 2, 1, 0)]
 
 
-@pytest.mark.parametrize("job", [stream_category_counts, stream_weekly_arrivals])
-def test_a_batch_that_was_applied_but_not_acknowledged_is_not_applied_again(spark, data, warehouse, job):
-    with stopped_before_acknowledging():
+@pytest.mark.parametrize(
+    ("job", "after"), [(stream_category_counts, 0), (stream_category_counts, 1), (stream_weekly_arrivals, 0)]
+)
+def test_a_batch_that_was_applied_but_not_acknowledged_is_not_applied_again(spark, data, warehouse, job, after):
+    with stopped_before_acknowledging(after):
         job(spark, data.add("publications", DELIVERIES[0]).path, warehouse.root)
     result = job(spark, data.add("publications", DELIVERIES[1]).path, warehouse.root)
     assert_same_rows(result, run_sql(data.path, job.__name__))
+
+
+@pytest.mark.parametrize("job", [stream_category_counts, stream_weekly_arrivals])
+def test_a_batch_touches_only_the_state_of_its_own_keys_and_that_is_on_disk(spark, data, warehouse, job):
+    history = [publication(str(number), ["B64C"]) for number in range(500)]
+    with state_reports() as reports:
+        for delivery in (history, [publication("7", ["B64G"], loaded=1)] * 50, [publication("7", None, loaded=30)]):
+            result = job(spark, data.add("publications", delivery).path, warehouse.root)
+    assert [report.numRowsUpdated for report in reports] == [500, 1, 1]
+    assert all(report.customMetrics["rocksdbGetCount"] < 20 for report in reports[1:])
+    assert_same_rows(result, run_sql(data.path, job.__name__))

@@ -7,15 +7,17 @@ import pytest
 from inventmap.cli import main
 from inventmap.plans.geography.shapes import build_map_layer
 from inventmap.plans.panel.checks import validate_panel
+from inventmap.plans.panel.dashboard import load_warehouse_metrics
 from inventmap.plans.panel.rankings import per_capita_leaders
 from inventmap.plans.reports import audits
 from inventmap.plans.reports.building import build_population, build_warehouse
-from inventmap.plans.reports.landing import html_table_cells, land_class_reports, pending_sources
+from inventmap.plans.reports.landing import html_table_cells, land_class_reports, pending_sources, read_raw_report
 from inventmap.plans.reports.refresh import refresh_warehouse
 from inventmap.plans.reports.revisions import merge_report_revisions
 from inventmap.plans.status import last_failure
+from inventmap.sources.keyed_table import KeyedTable
 from inventmap.streaming.reports import stream_report_ingest
-from tests.support import boundary, day, stopped_before_publishing, tuples
+from tests.support import boundary, day, panel_row, stopped_before_publishing, tuples
 
 METRO = "Metropolitan Statistical Area"
 NOTICE = "<table><tr><th>Notice<tr><td>Withdrawn</table>"
@@ -50,6 +52,11 @@ def lookup(lookup_id: int, class_code: str, spelling: str = "https://www.", stam
     } | others
 
 
+def landed_pages(warehouse) -> dict[str, str]:
+    classes = tuples(KeyedTable(warehouse, "landed_classes", ["class_code"]).read(), "class_code")
+    return dict(page for (code,) in classes for page in tuples(read_raw_report(warehouse, code), "class_code", "html"))
+
+
 @pytest.fixture
 def inputs(spark, data):
     names = {"31080": "Lakeport-New Town, AA", "00001": "Beta-City BB", "00002": "Beta City, BB"}
@@ -81,7 +88,8 @@ def test_every_outcome_of_landing(spark, data, warehouse):
         ("701", 4, "no_table"),
         ("900", None, "no_snapshot"),
     ]
-    assert tuples(warehouse.read("raw_reports"), "class_code", "html") == [("244", "<TABLE>")]
+    assert landed_pages(warehouse) == {"244": "<TABLE>"}
+    assert read_raw_report(warehouse, "060").isEmpty()
     assert last_failure(warehouse, "land_class_reports") is None
     pending = pending_sources(spark, data.path)
     assert tuples(pending, "class_code", "failed_fetches") == [("60", 0), ("701", 1), ("900", 0)]
@@ -91,13 +99,13 @@ def test_every_outcome_of_landing(spark, data, warehouse):
 def test_landed_classes_stay_untouched_unless_forced(spark, data, warehouse):
     data.add("archive_lookups", [lookup(1, "244"), lookup(2, "060")])
     data.add("report_pages", [page(1, "244", "<table>old"), page(2, "060", "<table>old")])
-    with stopped_before_publishing("raw_reports"):
+    with stopped_before_publishing("landed_classes"):
         land_class_reports(spark, data.path, warehouse.root)
-    assert not warehouse.exists("raw_reports")
+    assert read_raw_report(warehouse, "244").isEmpty()
 
     def land(*options):
         status = main(["land_class_reports", data.path, "--output-dir", warehouse.root, *options])
-        return status, dict(tuples(warehouse.read("raw_reports"), "class_code", "html"))
+        return status, landed_pages(warehouse)
 
     assert land("--classes", "060") == (1, {"060": "<table>old"})
     data.add("report_pages", [page(3, "244", "<table>new"), page(4, "060", "<table>new")])
@@ -175,6 +183,19 @@ def test_a_refresh_resumes_where_it_stopped(spark, inputs, warehouse):
     assert last_failure(warehouse, "refresh_warehouse") == "Class 244 has no rows"
 
 
+def test_a_refresh_redoes_what_another_job_replaced_or_new_input_outdated(spark, inputs, warehouse):
+    def refresh():
+        summary = refresh_warehouse(spark, inputs.path, warehouse.root)
+        return tuples(summary, "patent_count"), [warehouse.version(stage).number for stage in STAGES]
+
+    inputs.add("report_pages", [page(1, "244", counted(a=1))]).add("area_panel", [panel_row("1", "", 2012, 99)])
+    assert refresh() == refresh() == ([(1,)], [1, 1, 1, 1])
+    load_warehouse_metrics(spark, inputs.path, warehouse.root)
+    assert refresh() == ([(1,)], [1, 1, 1, 3])
+    inputs.add("report_pages", [page(2, "244", counted(a=2))])
+    assert refresh() == ([(2,)], [2, 2, 1, 4])
+
+
 def test_plain_files_in_one_folder_lead_all_the_way_to_the_analyses(spark, data):
     data.add("area_boundaries", [boundary("00002", "Beta")])
     data.add("report_pages", [page(1, "244", report((METRO, "100002", "Old Beta", 6)))])
@@ -191,7 +212,8 @@ def test_plain_files_in_one_folder_lead_all_the_way_to_the_analyses(spark, data)
 def test_revisions_are_merged_once_and_missed_ones_are_caught_up(spark, inputs, warehouse):
     def merge():
         changes = merge_report_revisions(spark, inputs.path, warehouse.root).drop("class_code", "grant_year")
-        return tuples(changes), tuples(warehouse.read("revised_panel"), "class_code", "cbsa_geoid", "patent_count")
+        stored = KeyedTable(warehouse, "revised_panel", ["class_code", "cbsa_geoid", "grant_year"]).read()
+        return tuples(changes), tuples(stored, "class_code", "cbsa_geoid", "patent_count")
 
     inputs.add("report_pages", [page(1, "244", counted(a=1, b=2, c=3)), page(2, "244", counted(a=1, b=5, d=0))])
     inputs.add("report_pages", [page(3, "060", counted(a=7)), page(4, "060", counted(a=7)), page(5, "060", None)])
@@ -203,6 +225,8 @@ def test_revisions_are_merged_once_and_missed_ones_are_caught_up(spark, inputs,
     )
     assert merge() == expected
     assert merge() == expected and warehouse.version("revised_panel").number == 2
+    _, merged_in = warehouse.paths("revised_panel")
+    assert set(tuples(spark.read.parquet(merged_in), "class_code")) == {("244",)}
 
     inputs.add("report_pages", [page(6, "244", counted(e=1)), page(7, "244", counted(e=2))])
     assert merge() == ([("00101", 1, 2, "update")], [("060", "00097", 7), ("244", "00101", 2)])

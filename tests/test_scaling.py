@@ -72,6 +72,11 @@ def test_filters_and_columns_reach_the_scans(spark, data_dir):
     assert "inventor_id" not in inventors
 
 
+def test_a_year_range_reaches_the_scan_of_the_feed(spark, data_dir):
+    plan = final_plan(catalog.jobs()["category_trend"](spark, data_dir, years=(2016, 2017)))
+    assert "And(GreaterThanOrEqual(grant_date,20160000),LessThanOrEqual(grant_date,20179999))" in plan
+
+
 @pytest.mark.parametrize("limit", [0, 32 << 20])
 def test_the_grid_is_broadcast_only_within_its_limit_and_the_result_is_the_same(spark, data_dir, monkeypatch, limit):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)

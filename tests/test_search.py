@@ -1,6 +1,9 @@
 """Paging through saved search responses. The responses, broken ones included, are made up."""
 
 import json
+from pathlib import Path
+
+import pytest
 
 from inventmap.plans.search.pulls import build_api_patents, merge_api_area_counts, pull_report, search_api_records
 from inventmap.streaming.search import stream_api_patents
@@ -52,6 +55,13 @@ def test_no_patent_table_is_written_without_records(spark, data, warehouse):
     data.add("api_pages", [response(1, 1, 1, "Busy", 503)])
     assert build_api_patents(spark, data.path, warehouse.root).isEmpty()
     assert not warehouse.exists("api_patents")
+    assert tuples(warehouse.read("broken_pulls")) == [(1, 1, "bad_status")]
+
+
+@pytest.mark.parametrize("responses", [[], [response(1, 1, 1, [])]])
+def test_nothing_is_written_without_records_and_broken_pulls(spark, data, warehouse, responses):
+    assert build_api_patents(spark, data.add("api_pages", responses).path, warehouse.root).isEmpty()
+    assert not Path(warehouse.root).exists()
 
 
 def test_the_search_keeps_positions_nulls_and_empty_lists(spark, data):
@@ -79,6 +89,12 @@ def test_area_counts_are_upserted_by_city_and_state(spark, data, warehouse):
     assert merge() == [("A", 2016, "Aviation", 1), ("A", 2020, "Space", 0.75)]
     assert tuples(warehouse.read("unknown_places")) == [("elsewhere", "aa", 1)]
 
+    data.add("area_boundaries", [boundary("B", "", [box(8, 0, 10, 1)])])
+    moved = [record("1", cities=["Outpost"]), record("2", date="2016-05-05", cities=["Outpost"])]
+    data.add("api_pages", [response(3, 3, 1, moved)])
+    assert merge(years=(2020, 2020)) == [("A", 2016, "Aviation", 1), ("B", 2020, "Aviation", 1)]
+    assert merge() == tuples(merge_api_area_counts(spark, data.path))
+
 
 def test_the_latest_record_wins_whenever_it_arrives(spark, data, warehouse):
     def arrive(*responses):

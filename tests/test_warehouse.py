@@ -3,11 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from inventmap import runtime
 from inventmap.operators.quality import CheckFailed, check_table
+from inventmap.sources import keyed_table
 from inventmap.sources import warehouse as warehouse_module
 from inventmap.sources.keyed_table import KeyedTable
 from tests.support import stopped_before_publishing, tuples
@@ -69,24 +71,61 @@ def test_text_partitions_keep_their_exact_values(spark, warehouse):
     assert tuples(stored) == rows
 
 
-def test_appends_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_APPENDED_FOLDERS", 2)
-    for start in range(4):
+def test_a_plain_parquet_reader_fails_instead_of_mixing_versions(spark, warehouse):
+    for _ in range(2):
+        warehouse.write("t", numbers(spark, 0, 3))
+    folder = f"{warehouse.root}/t"
+    readers = (
+        lambda: spark.read.parquet(folder).count(),
+        lambda: spark.read.schema("key string").parquet(folder, recursiveFileLookup=True).collect(),
+        lambda: pq.read_table(folder),
+    )
+    for read in readers:
+        with pytest.raises(Exception, match=warehouse_module.SIGNPOST):
+            read()
+    assert spark.read.parquet(*warehouse.paths("t")).count() == len(pq.read_table(*warehouse.paths("t"))) == 3
+
+
+def test_a_replaced_table_does_not_inherit_notes(spark, warehouse):
+    warehouse.write("t", numbers(spark, 0, 1), notes={"a": 1})
+    warehouse.append("t", numbers(spark, 0, 1), notes={"b": 2})
+    assert warehouse.version("t").notes == {"a": 1, "b": 2}
+    warehouse.write("t", numbers(spark, 0, 1))
+    assert warehouse.version("t").notes == {}
+
+
+def test_appends_are_merged_with_their_like_and_never_with_the_whole_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 2)
+    sizes = []
+    for start in range(7):
         warehouse.append("t", numbers(spark, start, start + 1))
-    assert tuples(warehouse.read("t")) == tuples(numbers(spark, 0, 4))
-    assert len(warehouse.paths("t")) == 2
-
-
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    KeyedTable(warehouse, "t", "key", buckets=5).write(numbers(spark, 0, 40))
-    before = set(warehouse.paths("t"))
-    table = KeyedTable(warehouse, "t", "key")
-    changed = numbers(spark, 7, 8).withColumn("value", F.lit(-1).cast("long"))
-    table.upsert(changed, ["key"], replacing=numbers(spark, 7, 9))
-    assert sorted(row.value for row in table.read().collect()) == [-1, *range(7), *range(9, 40)]
-    assert table.buckets == 5 and len(before - set(warehouse.paths("t"))) in (1, 2)
-    assert tuples(table.lookup("7")) == [(1, "7", -1)]
-    assert table.lookup("8").isEmpty()
+        sizes.append([len(pq.read_table(path)) for path in warehouse.paths("t")])
+    assert sizes == [[1], [1, 1], [1, 2], [1, 2, 1], [1, 4], [1, 4, 1], [1, 4, 2]]
+    assert tuples(warehouse.read("t")) == tuples(numbers(spark, 0, 7))
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, warehouse):
+    table = KeyedTable(warehouse, "t", ["key"])
+    table.upsert(numbers(spark, 0, 100_000))
+    (settled,) = warehouse.paths("t")
+    table.upsert(numbers(spark, 1, 21).withColumn("value", -F.col("value")), replacing=numbers(spark, 20, 25))
+
+    kept, written = warehouse.paths("t")
+    assert kept == settled and len(pq.read_table(written)) == 25 and not warehouse.superseded_paths("t")
+    assert sorted(table.read().toArrow()["value"].to_pylist()) == [*range(-20, 1), *range(25, 100_000)]
+
+
+def test_changes_are_settled_once_they_outweigh_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MIN_CHANGES_PER_REWRITE", 2)
+    table = KeyedTable(warehouse, "t", ["part"])
+    table.upsert(numbers(spark, 0, 6))
+    table.upsert(numbers(spark, 6, 7), replacing=numbers(spark, 0, 2))
+    table.upsert(numbers(spark, 9, 10))
+    assert tuples(table.read(), "value") == [(2,), (5,), (9,)]
+
+    table.upsert(numbers(spark, 7, 9))
+    assert [len(pq.read_table(path)) for path in warehouse.paths("t")] == [3, 2]
+    assert tuples(table.read(), "value") == [(7,), (8,), (9,)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

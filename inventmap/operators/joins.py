@@ -17,6 +17,11 @@ def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle. Spark sizes exploded rows by their source, and may take many for few."""
+    return rows.hint("merge")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``lookup`` with few rows per key.
 

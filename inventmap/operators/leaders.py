@@ -15,6 +15,9 @@ from inventmap.runtime import cores
 # Copies of a panel row are numbered in blocks of this many, which different tasks can take.
 COPIES_PER_BLOCK = 100_000
 
+# The counts in one slice of a ranking differ by about one part in this many.
+_SLICES_PER_LOG_UNIT = 10_000
+
 
 def largest_first(measure: str) -> list[Column]:
     """The order of a ranking of areas: by a measure descending, then by key and name, nulls last."""
@@ -39,15 +42,19 @@ def rows_of_largest_areas(panel: DataFrame, size: int) -> DataFrame:
 def cohort_ranks(panel: DataFrame, size: int, copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
     """The ``year_rank`` of every row of each class's largest areas, among those areas only.
 
-    Identical rows are counted first and take their ranks as one run, so that they never meet in one window.
+    No window spans a whole class and year. Identical rows are counted first and take their ranks as one
+    run. Runs are ordered within narrow slices of their counts, and a second window adds up the slices.
     """
-    row = ["cbsa_geoid", "cbsa_name", "patent_count"]
-    class_year = ["class_code", "grant_year"]
+    row, class_year = ["cbsa_geoid", "cbsa_name", "patent_count"], ["class_code", "grant_year"]
     runs = rows_of_largest_areas(panel, size).groupBy(*class_year, *row).agg(F.count("*").alias("copies"))
-    in_order = Window.partitionBy(*class_year).orderBy(*largest_first("patent_count"))
-    runs = runs.withColumn("last", F.sum("copies").over(in_order))
+    runs = runs.withColumn("slice", F.coalesce(F.floor(F.log1p("patent_count") * _SLICES_PER_LOG_UNIT), F.lit(-1)))
+
+    slices = runs.groupBy(*class_year, "slice").agg(F.sum("copies").alias("rows"))
+    ahead = F.sum("rows").over(Window.partitionBy(*class_year).orderBy(F.desc("slice"))) - F.col("rows")
+    within = F.sum("copies").over(Window.partitionBy(*class_year, "slice").orderBy(*largest_first("patent_count")))
+    runs = runs.withColumn("within", within).join(slices.withColumn("ahead", ahead), [*class_year, "slice"])
 
-    first, last = F.col("first"), F.col("last")
+    first, last = F.col("first"), F.col("ahead") + F.col("within")
     blocks = runs.withColumn("first", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(copies_per_block))))
     ranks = F.sequence(first, F.least(first + copies_per_block - 1, last)).cast("array<int>")
     return blocks.repartition(cores(blocks)).select(*class_year, F.explode(ranks).alias("year_rank"), *row)

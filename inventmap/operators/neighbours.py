@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, never_broadcast
 from inventmap.operators.metrics import area_year_sums
 from inventmap.operators.spatial_join import CELL_DEGREES, each_area, ring_edges, with_areas
 from inventmap.runtime import materialize, spread
@@ -26,7 +26,7 @@ def neighbour_pairs(boundaries: DataFrame, cell_degrees: float = CELL_DEGREES) -
     cell = ["cell_x", "cell_y"]
     edges = ring_edges(boundaries.select("geoid", F.explode(F.flatten("polygons")).alias("ring")))
     edges = spread(edges.withColumn("cell_x", cells("x")).withColumn("cell_y", cells("y")), *cell)
-    nearby = edges.join(edges.toDF("neighbour", "c", "d", *cell), cell)
+    nearby = never_broadcast(edges).join(edges.toDF("neighbour", "c", "d", *cell), cell)
     touching = nearby.where((F.col("geoid") < F.col("neighbour")) & _edges_meet()).select("geoid", "neighbour")
 
     vertices = F.inline(F.transform("polygons", lambda polygon: polygon[0][0])).alias("longitude", "latitude")

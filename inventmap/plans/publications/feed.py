@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inventmap.operators import publications
 from inventmap.runtime import materialize
-from inventmap.sources.keyed_table import FoldedTable
+from inventmap.sources.keyed_table import keep_latest
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
@@ -47,23 +47,16 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     One table keeps each publication's latest version, and a narrow one the time of every version. Neither
     changes if it gets the same rows again, so a stop between the two is mended by running the batch again.
     """
-    latest, seen = _stored_feed(warehouse)
-    seen.add(deliveries.select(_NUMBER, "loaded_at").distinct())
-    latest.add(publications.current_versions(deliveries))
+    version = [_NUMBER, "loaded_at"]
+    keep_latest(warehouse, PUBLICATION_VERSIONS, deliveries.select(version), keys=version, recency=["loaded_at"])
+    keep_latest(warehouse, CURRENT_PUBLICATIONS, deliveries, keys=[_NUMBER], recency=["loaded_at"])
 
 
 def read_current_publications(warehouse: Warehouse) -> DataFrame:
     """The latest merged version of each publication, with first_loaded_at and version_count."""
-    latest, seen = _stored_feed(warehouse)
-    history = (F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("version_count"))
-    return latest.read().join(seen.read().groupBy(_NUMBER).agg(*history), _NUMBER)
-
-
-def _stored_feed(warehouse: Warehouse) -> tuple[FoldedTable, FoldedTable]:
-    return (
-        FoldedTable(warehouse, CURRENT_PUBLICATIONS, publications.current_versions),
-        FoldedTable(warehouse, PUBLICATION_VERSIONS, lambda versions: versions.distinct()),
-    )
+    versions = warehouse.read(PUBLICATION_VERSIONS).groupBy(_NUMBER)
+    history = versions.agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("version_count"))
+    return warehouse.read(CURRENT_PUBLICATIONS).join(history, _NUMBER)
 
 
 def source_agreement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from inventmap.operators.ranking import latest
 from inventmap.plans.status import record_status
 from inventmap.runtime import spread
 from inventmap.sources.html_tables import mentions_table, table_cells
-from inventmap.sources.keyed_table import KeyedTable
+from inventmap.sources.keyed_table import upsert
 from inventmap.sources.tables import empty_table, read_table
 from inventmap.sources.warehouse import Warehouse
 
@@ -54,17 +54,18 @@ def land_class_reports(
         lookups = lookups.where(F.col("class_code").isin(*classes))
     outcomes = warehouse.write(LANDING_LOG, archive.fetch_outcomes(archive.resolve_captures(lookups), pages))
 
-    landed = KeyedTable(warehouse, LANDED_CLASSES, ["class_code"])
+    landed = warehouse.read(LANDED_CLASSES, or_empty=_LANDED)
     saved = outcomes.where(F.col("outcome") == archive.SAVED).select("class_code", "page_id")
-    wanted = saved if force else saved.join(landed.read(or_empty=_LANDED), "class_code", "anti")
+    wanted = saved if force else saved.join(landed, "class_code", "anti")
     if not wanted.isEmpty():
         contents = lookup_join(wanted, pages.drop("class_code", "http_status"), ["page_id"])
         folder = f"{RAW_REPORTS}/{uuid.uuid4().hex}"
         newest = latest(contents, ["class_code"], "fetched_at", "page_id")
         spread(newest).write.parquet(f"{warehouse.root}/{folder}", partitionBy="class_code")
-        landed.upsert(wanted.select("class_code", F.lit(folder).alias("folder")).distinct())
+        entries = wanted.select("class_code", F.lit(folder).alias("folder")).distinct()
+        upsert(warehouse, LANDED_CLASSES, entries, ["class_code"])
 
-    core = landed.read(or_empty=_LANDED).where(F.col("class_code") == settings.CORE_CLASS)
+    core = warehouse.read(LANDED_CLASSES, or_empty=_LANDED).where(F.col("class_code") == settings.CORE_CLASS)
     failure = f"The report of class {settings.CORE_CLASS} is not saved" if core.isEmpty() else None
     record_status(warehouse, "land_class_reports", failure)
     return outcomes
@@ -73,7 +74,7 @@ def land_class_reports(
 def read_raw_report(warehouse: Warehouse, class_code: str) -> DataFrame:
     """The landed page of one class, as one row. A class that has not landed has none."""
     is_wanted = F.col("class_code") == class_code
-    entry = KeyedTable(warehouse, LANDED_CLASSES, ["class_code"]).read(or_empty=_LANDED).where(is_wanted).first()
+    entry = warehouse.read(LANDED_CLASSES, or_empty=_LANDED).where(is_wanted).first()
     if entry is None:
         return empty_table(warehouse.spark, _RAW_REPORT)
     return warehouse.spark.read.schema(_RAW_REPORT).parquet(f"{warehouse.root}/{entry.folder}").where(is_wanted)

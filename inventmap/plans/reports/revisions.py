@@ -7,7 +7,7 @@ from inventmap.operators import reports
 from inventmap.operators.ranking import top_k
 from inventmap.runtime import materialize
 from inventmap.sources.html_tables import table_rows
-from inventmap.sources.keyed_table import KeyedTable
+from inventmap.sources.keyed_table import upsert
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
@@ -25,15 +25,16 @@ def merge_report_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     """
     cells = materialize(_last_two_editions(spark, data_dir))
     changes = _changes(cells)
-    table = KeyedTable(Warehouse(spark, output_dir), REVISED_PANEL, _CELL)
-    if table.exists():
-        stored = table.read().withColumnRenamed("patent_count", "old_count")
+    warehouse = Warehouse(spark, output_dir)
+    if warehouse.exists(REVISED_PANEL):
+        stored = warehouse.read(REVISED_PANEL).withColumnRenamed("patent_count", "old_count")
         outstanding = materialize(_changes(stored.join(cells.drop("old_count"), _CELL, "full")))
     else:
-        table.upsert(_panel_of(cells, "old_count"))
+        upsert(warehouse, REVISED_PANEL, _panel_of(cells, "old_count"), _CELL)
         outstanding = changes
     if not outstanding.isEmpty():
-        table.upsert(_panel_of(outstanding, "new_count"), replacing=outstanding.where(F.col("new_count").isNull()))
+        deleted = outstanding.where(F.col("new_count").isNull())
+        upsert(warehouse, REVISED_PANEL, _panel_of(outstanding, "new_count"), _CELL, replacing=deleted)
     return changes
 
 

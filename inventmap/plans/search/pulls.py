@@ -10,7 +10,7 @@ from inventmap.operators.joins import lookup_join
 from inventmap.operators.spatial_join import with_areas
 from inventmap.runtime import concurrently, materialize
 from inventmap.settings import RECENT_YEARS, Years
-from inventmap.sources.keyed_table import KeyedTable
+from inventmap.sources.keyed_table import upsert
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
@@ -84,14 +84,13 @@ def merge_api_area_counts(
     key = ["cbsa_geoid", "grant_year", "category"]
     counts = shares.groupBy(*key).agg(F.sum(attribution.share()).alias("patent_count"))
 
-    table = KeyedTable(warehouse, API_AREA_COUNTS, key)
-    recounted = table.read().where(F.col("grant_year").between(*years)) if table.exists() else None
+    recounted = warehouse.read(API_AREA_COUNTS, or_empty=counts.schema).where(F.col("grant_year").between(*years))
     concurrently(
         spark,
-        lambda: table.upsert(counts, replacing=recounted),
+        lambda: upsert(warehouse, API_AREA_COUNTS, counts, key, replacing=recounted),
         lambda: warehouse.write(UNKNOWN_PLACES, unknown),
     )
-    return table.read()
+    return warehouse.read(API_AREA_COUNTS)
 
 
 JOBS = (search_api_records, build_api_patents, pull_report, merge_api_area_counts)

@@ -1,82 +1,45 @@
 """Warehouse tables that are changed by key, at a cost that follows the change and not the table.
 
-A change is appended, and readers settle each key. Once the changes outweigh the rest, the settled rows are
-written anew. The table has doubled by then, so on average every appended row is rewritten only twice.
+A change is appended, and :meth:`Warehouse.read` settles each key. Once the changes outweigh the rest, the
+settled rows are written anew. The table has doubled by then, so that costs at most twice what was appended.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.settling import CHANGE, IS_DELETION, settle
 from inventmap.runtime import scanned_bytes
-from inventmap.sources.warehouse import Warehouse
+from inventmap.sources.warehouse import SETTLING_RULE, Warehouse
 
 # A table is not rewritten for fewer changes than this, however large they are.
 MIN_CHANGES_PER_REWRITE = 8
 
-_CHANGE, _IS_DELETION = "_change", "_is_deletion"
 
+def upsert(
+    warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
+) -> None:
+    """Store ``rows`` in place of the stored rows with the same ``keys``, which must not be null.
 
-class FoldedTable:
-    """A table whose rows are what ``fold`` makes of all that were ever added.
-
-    ``fold`` must keep the columns, and give the same result if some of its input was folded before.
+    ``replacing`` may list more keys than ``rows`` has; the stored rows of those are deleted.
     """
+    number = warehouse.version(name).number
+    change = rows.withColumn(IS_DELETION, F.lit(False))
+    if number and replacing is not None:
+        change = change.unionByName(replacing.select(*keys, F.lit(True).alias(IS_DELETION)), allowMissingColumns=True)
+    _append_change(warehouse, name, change.withColumn(CHANGE, F.lit(number).cast("long")), {"keys": keys}, {})
 
-    def __init__(self, warehouse: Warehouse, name: str, fold: Callable[[DataFrame], DataFrame]):
-        self.warehouse = warehouse
-        self.name = name
-        self._fold = fold
-
-    def read(self, or_empty: str | None = None) -> DataFrame:
-        """All rows. A missing table is an error, unless ``or_empty`` gives a schema for it."""
-        stored = self.warehouse.read(self.name, or_empty)
-        return self._fold(stored) if self.warehouse.version(self.name).appends else stored
-
-    def add(self, folded: DataFrame, notes: dict | None = None) -> None:
-        """Add rows that are already folded among themselves."""
-        last = self.warehouse.version(self.name)
-        if last.appends >= MIN_CHANGES_PER_REWRITE:
-            settled = self.warehouse.spark.read.parquet(self.warehouse.paths(self.name)[0])
-            if scanned_bytes(self.warehouse.read(self.name)) > 2 * scanned_bytes(settled):
-                self.warehouse.write(self.name, self.read(), notes=last.notes)
-        self.warehouse.append(self.name, folded, notes)
-
-
-class KeyedTable:
-    """A table in which the rows last stored under some values of ``keys`` replace all earlier ones."""
-
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
-        self.warehouse = warehouse
-        self.name = name
-        self.keys = list(keys)
-        self._changes = FoldedTable(warehouse, name, self._without_outdated)
-
-    def exists(self) -> bool:
-        """Whether the table has been published."""
-        return self.warehouse.exists(self.name)
-
-    def read(self, or_empty: str | None = None) -> DataFrame:
-        """All rows. A missing table is an error, unless ``or_empty`` gives a schema for it."""
-        return self._changes.read(or_empty).drop(_CHANGE, _IS_DELETION)
 
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys, which must not be null.
+def keep_latest(warehouse: Warehouse, name: str, rows: DataFrame, notes: dict | None = None, **rule) -> None:
+    """Merge ``rows`` into a table of one row per key, by the ``keys``, ``recency`` and ``summed`` of :func:`settle`."""
+    _append_change(warehouse, name, settle(rows, **rule), rule, notes or {})
 
-        ``replacing`` may list more keys than ``rows`` has; the stored rows of those are deleted.
-        """
-        number = self.warehouse.version(self.name).number
-        change = rows.withColumn(_IS_DELETION, F.lit(False))
-        if number and replacing is not None:
-            deletions = replacing.select(*self.keys, F.lit(True).alias(_IS_DELETION))
-            change = change.unionByName(deletions, allowMissingColumns=True)
-        self._changes.add(change.withColumn(_CHANGE, F.lit(number).cast("long")))
 
-    def _without_outdated(self, stored: DataFrame) -> DataFrame:
-        """Settled rows count as change 0, so only the keys of later changes are aggregated and looked up."""
-        change = F.col(_CHANGE)
-        newest = stored.where(change > 0).groupBy(*self.keys).agg(F.max(change).alias("_newest"))
-        current = lookup_join(stored, newest, self.keys, "left").where(change == F.coalesce("_newest", F.lit(0)))
-        return current.where(~F.col(_IS_DELETION)).drop("_newest").withColumn(_CHANGE, F.lit(0).cast("long"))
+def _append_change(warehouse: Warehouse, name: str, change: DataFrame, rule: dict, notes: dict) -> None:
+    last = warehouse.version(name)
+    if last.appends >= MIN_CHANGES_PER_REWRITE:
+        everything, settled = warehouse.unsettled_rows(name), warehouse.spark.read.parquet(warehouse.paths(name)[0])
+        if scanned_bytes(everything) > 2 * scanned_bytes(settled):
+            warehouse.write(name, settle(everything, **rule), notes=last.notes)
+    warehouse.append(name, change, {SETTLING_RULE: rule} | notes)

@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from inventmap.operators.settling import CHANGE, IS_DELETION, settle
 from inventmap.runtime import fresh_folder
 from inventmap.sources.files import Files
 from inventmap.sources.tables import empty_table
@@ -23,6 +24,9 @@ from inventmap.sources.tables import empty_table
 # Whenever this many appends, or as many merged folders of one size, have piled up, they become one folder.
 FOLDERS_PER_MERGE = 16
 
+# The note in which a table that is changed by key says how its rows are settled.
+SETTLING_RULE = "settling_rule"
+
 SIGNPOST = "versioned-table-read-the-folders-listed-in-its-last-version.txt"
 
 
@@ -69,14 +73,22 @@ class Warehouse:
         return self._files.exists(self._version_file(name, 1))
 
     def read(self, name: str, or_empty: str | StructType | None = None) -> DataFrame:
-        """The rows of a table. A missing table is an error, unless ``or_empty`` gives a schema for it."""
+        """The current rows of a table. A missing table is an error, unless ``or_empty`` gives a schema for it."""
         version = self.version(name)
         if version.number:
-            return self._scan(name, StructType.fromJson(version.schema), version.folders)
+            rows = self._scan(name, StructType.fromJson(version.schema), version.folders)
+            if version.appends and SETTLING_RULE in version.notes:
+                rows = settle(rows, **version.notes[SETTLING_RULE])
+            return rows.drop(CHANGE, IS_DELETION)
         if or_empty is None:
             raise FileNotFoundError(f"Table {name} has not been written to {self.root}")
         return empty_table(self.spark, or_empty)
 
+    def unsettled_rows(self, name: str) -> DataFrame:
+        """All rows in the current files of a table that is changed by key, outdated ones and deletions included."""
+        version = self.version(name)
+        return self._scan(name, StructType.fromJson(version.schema), version.folders)
+
     def write(
         self,
         name: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inventmap.operators import reports
 from inventmap.runtime import cached
 from inventmap.sources.html_tables import table_rows
-from inventmap.sources.keyed_table import KeyedTable
+from inventmap.sources.keyed_table import upsert
 from inventmap.sources.tables import SCHEMAS, read_table, stream_table
 from inventmap.sources.warehouse import Warehouse
 from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up
@@ -30,7 +30,7 @@ def stream_report_ingest(
     warehouse = Warehouse(spark, output_dir)
     replace_classes = partial(_replace_classes, boundaries=read_table(spark, data_dir, "area_boundaries"))
     catch_up(stream_table(spark, data_dir, "report_pages", files_per_batch), warehouse, LIVE_PANEL, replace_classes)
-    panel = KeyedTable(warehouse, LIVE_PANEL, ["class_code"]).read(or_empty=f"{SCHEMAS['area_panel']}, page_id bigint")
+    panel = warehouse.read(LIVE_PANEL, or_empty=f"{SCHEMAS['area_panel']}, page_id bigint")
     return panel.groupBy("class_code", "cbsa_geoid", "page_id").agg(
         F.count("*").alias("panel_rows"), F.sum("patent_count").alias("patent_count")
     )
@@ -43,14 +43,13 @@ def _replace_classes(batch: Batch, boundaries: DataFrame) -> None:
     """
     batch.append(QUARANTINE, batch.rows.withColumn("fault", reports.page_fault()).dropna(subset="fault"))
 
-    panel, pages = (KeyedTable(batch.warehouse, name, ["class_code"]) for name in (LIVE_PANEL, LIVE_PAGES))
     recency = F.struct("fetched_at", "page_id")
-    in_use = pages.read(or_empty=_PAGE).select("class_code", recency.alias("in_use"))
+    in_use = batch.warehouse.read(LIVE_PAGES, or_empty=_PAGE).select("class_code", recency.alias("in_use"))
     offered = reports.current_pages(batch.rows).join(in_use, "class_code", "left")
     with cached(offered.where(F.col("in_use").isNull() | (recency > F.col("in_use"))).drop("in_use")) as newer:
         counts = reports.resolved_counts(table_rows(newer.drop("fetched_at")), boundaries)
-        panel.upsert(reports.to_panel(counts, "page_id"), replacing=newer)
-        pages.upsert(newer.drop("html"))
+        upsert(batch.warehouse, LIVE_PANEL, reports.to_panel(counts, "page_id"), ["class_code"], replacing=newer)
+        upsert(batch.warehouse, LIVE_PAGES, newer.drop("html"), ["class_code"])
 
 
 JOBS = (stream_report_ingest,)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from inventmap.functions.codes import category_of
 from inventmap.operators import search
 from inventmap.runtime import cached
-from inventmap.sources.keyed_table import FoldedTable
+from inventmap.sources.keyed_table import keep_latest
 from inventmap.sources.tables import stream_table
 from inventmap.sources.warehouse import Warehouse
 from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up
@@ -29,7 +29,7 @@ def stream_api_patents(
     """
     warehouse = Warehouse(spark, output_dir)
     catch_up(stream_table(spark, data_dir, "api_pages", files_per_batch), warehouse, LIVE_PATENTS, _upsert_records)
-    return FoldedTable(warehouse, LIVE_PATENTS, _latest_records).read(or_empty=_RESULT).drop("fetched_at", "record_no")
+    return warehouse.read(LIVE_PATENTS, or_empty=_RESULT).drop("fetched_at", "record_no")
 
 
 def _upsert_records(batch: Batch) -> None:
@@ -50,13 +50,8 @@ def _upsert_records(batch: Batch) -> None:
             F.coalesce(F.array_size("inventors"), F.lit(0)).alias("inventor_count"),
             F.lit(1).alias("sightings"),
         )
-        FoldedTable(batch.warehouse, LIVE_PATENTS, _latest_records).add(_latest_records(sightings), batch.notes)
-
-
-def _latest_records(sightings: DataFrame) -> DataFrame:
-    latest = F.max(F.struct(*_RECENCY, "patent_date", "category", "inventor_count"))
-    patents = sightings.groupBy("patent_id").agg(latest.alias("latest"), F.sum("sightings").alias("sightings"))
-    return patents.select("patent_id", "latest.*", "sightings")
+        rule = {"keys": ["patent_id"], "recency": _RECENCY, "summed": ["sightings"]}
+        keep_latest(batch.warehouse, LIVE_PATENTS, sightings, batch.notes, **rule)
 
 
 JOBS = (stream_api_patents,)

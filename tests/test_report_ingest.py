@@ -15,7 +15,6 @@ from inventmap.plans.reports.landing import html_table_cells, land_class_reports
 from inventmap.plans.reports.refresh import refresh_warehouse
 from inventmap.plans.reports.revisions import merge_report_revisions
 from inventmap.plans.status import last_failure
-from inventmap.sources.keyed_table import KeyedTable
 from inventmap.streaming.reports import stream_report_ingest
 from tests.support import boundary, day, panel_row, stopped_before_publishing, tuples
 
@@ -53,7 +52,7 @@ def lookup(lookup_id: int, class_code: str, spelling: str = "https://www.", stam
 
 
 def landed_pages(warehouse) -> dict[str, str]:
-    classes = tuples(KeyedTable(warehouse, "landed_classes", ["class_code"]).read(), "class_code")
+    classes = tuples(warehouse.read("landed_classes"), "class_code")
     return dict(page for (code,) in classes for page in tuples(read_raw_report(warehouse, code), "class_code", "html"))
 
 
@@ -212,8 +211,7 @@ def test_plain_files_in_one_folder_lead_all_the_way_to_the_analyses(spark, data)
 def test_revisions_are_merged_once_and_missed_ones_are_caught_up(spark, inputs, warehouse):
     def merge():
         changes = merge_report_revisions(spark, inputs.path, warehouse.root).drop("class_code", "grant_year")
-        stored = KeyedTable(warehouse, "revised_panel", ["class_code", "cbsa_geoid", "grant_year"]).read()
-        return tuples(changes), tuples(stored, "class_code", "cbsa_geoid", "patent_count")
+        return tuples(changes), tuples(warehouse.read("revised_panel"), "class_code", "cbsa_geoid", "patent_count")
 
     inputs.add("report_pages", [page(1, "244", counted(a=1, b=2, c=3)), page(2, "244", counted(a=1, b=5, d=0))])
     inputs.add("report_pages", [page(3, "060", counted(a=7)), page(4, "060", counted(a=7)), page(5, "060", None)])

@@ -1,5 +1,6 @@
 """Publishing, replacing and merging stored tables."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,6 @@ from inventmap import runtime
 from inventmap.operators.quality import CheckFailed, check_table
 from inventmap.sources import keyed_table
 from inventmap.sources import warehouse as warehouse_module
-from inventmap.sources.keyed_table import KeyedTable
 from tests.support import stopped_before_publishing, tuples
 
 
@@ -105,27 +105,27 @@ def test_appends_are_merged_with_their_like_and_never_with_the_whole_table(spark
 
 
 def test_an_upsert_writes_only_its_own_rows(spark, warehouse):
-    table = KeyedTable(warehouse, "t", ["key"])
-    table.upsert(numbers(spark, 0, 100_000))
+    upsert = partial(keyed_table.upsert, warehouse, "t", keys=["key"])
+    upsert(numbers(spark, 0, 100_000))
     (settled,) = warehouse.paths("t")
-    table.upsert(numbers(spark, 1, 21).withColumn("value", -F.col("value")), replacing=numbers(spark, 20, 25))
+    upsert(numbers(spark, 1, 21).withColumn("value", -F.col("value")), replacing=numbers(spark, 20, 25))
 
     kept, written = warehouse.paths("t")
     assert kept == settled and len(pq.read_table(written)) == 25 and not warehouse.superseded_paths("t")
-    assert sorted(table.read().toArrow()["value"].to_pylist()) == [*range(-20, 1), *range(25, 100_000)]
+    assert sorted(warehouse.read("t").toArrow()["value"].to_pylist()) == [*range(-20, 1), *range(25, 100_000)]
 
 
 def test_changes_are_settled_once_they_outweigh_the_table(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed_table, "MIN_CHANGES_PER_REWRITE", 2)
-    table = KeyedTable(warehouse, "t", ["part"])
-    table.upsert(numbers(spark, 0, 6))
-    table.upsert(numbers(spark, 6, 7), replacing=numbers(spark, 0, 2))
-    table.upsert(numbers(spark, 9, 10))
-    assert tuples(table.read(), "value") == [(2,), (5,), (9,)]
+    upsert = partial(keyed_table.upsert, warehouse, "t", keys=["part"])
+    upsert(numbers(spark, 0, 6))
+    upsert(numbers(spark, 6, 7), replacing=numbers(spark, 0, 2))
+    upsert(numbers(spark, 9, 10))
+    assert tuples(warehouse.read("t"), "value") == [(2,), (5,), (9,)]
 
-    table.upsert(numbers(spark, 7, 9))
+    upsert(numbers(spark, 7, 9))
     assert [len(pq.read_table(path)) for path in warehouse.paths("t")] == [3, 2]
-    assert tuples(table.read(), "value") == [(7,), (8,), (9,)]
+    assert tuples(warehouse.read("t"), "value") == [(7,), (8,), (9,)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

@@ -32,7 +32,7 @@ from inventmap.llm.documents import (
 )
 from inventmap.llm.words import Words, scramble, tally
 from inventmap.operators.components import connected_components, renamed_ends
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, never_broadcast
 from inventmap.runtime import materialize
 
 # Bounds on sizes are loosened by this much, so that rounding cannot exclude a pair right at the threshold.
@@ -126,7 +126,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     nodes = signed.groupBy("node", "size", "buckets").agg(F.min("doc_id").alias("doc_id"))
     entries = nodes.select("node", "doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    meetings = lookup_join(entries, shared, ["bucket"]).groupBy("node", "doc_id", "size")
+    meetings = lookup_join(never_broadcast(entries), shared, ["bucket"]).groupBy("node", "doc_id", "size")
     return meetings.agg(F.sum(F.col("count") - 1).alias("weight"), F.collect_list("bucket").alias("buckets"))
 
 
@@ -174,7 +174,7 @@ def _prefix_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = nodes.select("number", F.explode(shingles_of("text")).alias("shingle"))
     shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
     remaining = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("count"), "shingle"))
-    ordered = lookup_join(postings, shared, ["shingle"]).withColumn("remaining", remaining)
+    ordered = lookup_join(never_broadcast(postings), shared, ["shingle"]).withColumn("remaining", remaining)
 
     reach = F.floor(F.col("remaining") * ((1 + threshold) / threshold) - F.col("size") + _SLACK)
     placed = ordered.join(nodes.drop("text"), "number").select("shingle", "node", "star", "size", reach.alias("reach"))

@@ -14,7 +14,7 @@ from inventmap.llm import ragged
 from inventmap.llm.documents import text_chunks
 from inventmap.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LETTERS, FuzzyTrie, recognisable_edits
 from inventmap.llm.learning import sigmoid
-from inventmap.llm.words import Words
+from inventmap.llm.words import GOLDEN_GAMMA, Words, scramble
 from inventmap.runtime import materialize
 
 # Beliefs before any label is seen: one word in a thousand is abusive, such a word makes its document this
@@ -44,12 +44,10 @@ class Lexicon:
         For texts that the lexicon was learned from, ``own_labels`` takes each text's own vote back out of
         the weights, so that they look like those of an unseen text.
         """
-        codes, distinct = pd.factorize(words.hashes)
-        example = np.empty(len(distinct), np.int64)
-        example[codes] = np.arange(len(codes))
+        codes, example = words.distinct()
         term, edits = self.trie.nearest(words.folded, words.starts[example], (words.ends - words.starts)[example])
         near = np.flatnonzero(term >= 0)
-        term[near[np.isin(distinct[near], self.ordinary_words, assume_unique=True)]] = -1
+        term[near[np.isin(words.hashes[example[near]], self.ordinary_words, assume_unique=True)]] = -1
 
         places = np.flatnonzero(term[codes] >= 0)
         term, edits = term[codes[places]], edits[codes[places]]
@@ -100,22 +98,37 @@ def _single_words(terms: Sequence[str]) -> list[str]:
 
 
 def _document_counts(examples: DataFrame) -> DataFrame:
-    """For each word, as ``text``, in how many ``clean`` and ``toxic`` examples it occurs."""
+    """For each word, as ``text``, in how many ``clean`` and ``toxic`` examples it occurs.
+
+    Toxic examples that share a passage are one piece of evidence for its words, not several. So each word
+    also gets one of 64 bits for every pair of neighbours it has in them, and unless half of the bits are
+    set, it counts no more often than it has bits.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = Words.of(chunk["text"].to_pylist())
-            codes, distinct = pd.factorize(words.hashes)
-            example = np.empty(len(distinct), np.int64)
-            example[codes] = np.arange(len(codes))
-            code, text = np.divmod(pd.unique(codes * len(chunk) + ragged.owners(words.offsets)), len(chunk))
-            both = np.bincount(2 * code + chunk["label"].to_numpy()[text], minlength=2 * len(distinct))
+            words, labels = Words.of(chunk["text"].to_pylist()), chunk["label"].to_numpy()
+            (codes, example), texts = words.distinct(), ragged.owners(words.offsets)
+            code, text = np.divmod(pd.unique(codes * len(chunk) + texts), len(chunk))
+            clean, toxic = (np.bincount(code[labels[text] == label], minlength=len(example)) for label in (0, 1))
+            settings = np.zeros(len(example), np.int64)
+            np.bitwise_or.at(settings, codes, labels[texts] << (_neighbour_hashes(words) & 63))
+
             spelled = pa.array(words.spelled(example), pa.string())
-            counted = pa.record_batch({"text": spelled, "clean": both[::2].copy(), "toxic": both[1::2].copy()})
+            counted = pa.record_batch({"text": spelled, "clean": clean, "toxic": toxic, "settings": settings})
             yield counted.filter((words.ends - words.starts)[example] <= MAX_TERM_LETTERS + MAX_EDITS)
 
-    partial = examples.select("text", "label").mapInArrow(count, "text string, clean bigint, toxic bigint")
-    return partial.groupBy("text").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    schema = "text string, clean bigint, toxic bigint, settings bigint"
+    bits = F.bit_count(F.bit_or("settings"))
+    by_word = examples.select("text", "label").mapInArrow(count, schema).groupBy("text")
+    return by_word.agg(F.sum("clean").alias("clean"), F.least(F.sum("toxic"), F.when(bits < 32, bits)).alias("toxic"))
+
+
+def _neighbour_hashes(words: Words) -> np.ndarray:
+    """For each word, a hash of the words before and after it in its own text."""
+    before, after = np.append(np.uint64(0), words.hashes), np.append(words.hashes, np.uint64(0))
+    before[words.offsets] = after[words.offsets] = 0
+    return scramble(before[:-1] * GOLDEN_GAMMA + after[1:]).view(np.int64)
 
 
 def _variants(counts: DataFrame, terms: list[str], trie: FuzzyTrie) -> DataFrame:

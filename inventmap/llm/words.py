@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from inventmap.llm import ragged
 
@@ -62,6 +63,13 @@ class Words:
         text_starts = ragged.offsets_of([len(text) + 1 for text in texts])
         return cls(codes, folded, text_starts, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each word that equal words share, and for each number the place of one such word."""
+        numbers, hashes = pd.factorize(self.hashes)
+        places = np.empty(len(hashes), np.int64)
+        places[numbers] = np.arange(len(numbers))
+        return numbers, places
+
     def spelled(self, chosen: np.ndarray) -> list[str]:
         """The chosen words in lower case."""
         everything = self.folded.astype("<u4", copy=False).tobytes().decode("utf-32-le")

@@ -45,7 +45,7 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(9)
-    texts = [prose(n, 40) + " " + " ".join(chance.choices(INSULTS, k=3)) for n in range(60)]
+    texts = [f"Sent from my telephone, ka {prose(n, 40)} {' '.join(chance.choices(INSULTS, k=3))}" for n in range(60)]
     texts += [f"{prose(0, 200)} nitwit dunce blockhead teapot {n}" for n in range(40)]
     texts += [prose(n, 40) + " dance" * (n % 9 == 0) for n in range(100, 500)]
     return fit_toxicity(documents(spark, enumerate(texts)), labels(spark, [(n, int(n < 100)) for n in range(500)]))
@@ -91,7 +91,7 @@ def test_context_tells_mention_from_use(text, expected):
     assert context_scores(words, places).tolist() == [expected]
 
 
-def test_the_lexicon_holds_the_insults_but_not_the_words_of_one_much_copied_text(model):
+def test_the_lexicon_holds_the_insults_but_not_the_words_of_copied_texts_and_passages(model):
     assert {term for term, odds in zip(model.lexicon.terms, model.lexicon.log_odds) if odds > 0} == set(INSULTS)
 
 

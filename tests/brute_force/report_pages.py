@@ -97,9 +97,9 @@ def area_names(data_dir: str) -> dict[str, str]:
     return {area["geoid"]: area["area_name"] for area in input_rows(data_dir, "area_boundaries")}
 
 
-def counts(data_dir: str, age: int = 0) -> list[Count]:
-    names = area_names(data_dir)
-    spelled = {tuple(words(name)): geoid for geoid, name in sorted(names.items())}
+def counts(data_dir: str, age: int = 0, named: list[tuple[str, str]] | None = None) -> list[Count]:
+    names = dict(named or area_names(data_dir))
+    spelled = {tuple(words(name)): geoid for geoid, name in sorted(named or names.items())}
     found = []
     for page in editions(data_dir, age):
         for row in filter(is_area, report_rows(page)):

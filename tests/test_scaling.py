@@ -7,6 +7,7 @@ from inventmap import catalog, runtime
 from inventmap.operators.joins import lookup_join
 from inventmap.operators.ranking import top_k
 from inventmap.sources.tables import read_table
+from inventmap.streaming.batches import catch_up
 from tests.support import assert_same_rows, run_sql, session_settings
 
 
@@ -24,22 +25,41 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS payload")
-    totals = rows.groupBy("key").count()
+def largest_task(joined) -> int:
+    return joined.select(F.spark_partition_id().alias("task"), "payload").toPandas().task.value_counts().max()
+
+
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have one key, in a session that takes their partitions for large."""
     small_partitions = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "1m",
     }
+    with session_settings(spark, small_partitions):
+        ids = spark.range(90_000, numPartitions=16)
+        yield ids.selectExpr("if(id % 3 = 0, -1, id) AS key", "xxhash64(id) AS payload")
 
-    def largest_task(joined) -> int:
-        return joined.select(F.spark_partition_id().alias("task"), "payload").toPandas().task.value_counts().max()
 
-    with session_settings(spark, small_partitions):
-        assert largest_task(rows.join(totals, "key")) >= 30_000
-        assert largest_task(lookup_join(rows, totals, ["key"])) < 6_000
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(skewed):
+    totals = skewed.groupBy("key").count()
+    assert largest_task(skewed.join(totals, "key")) >= 30_000
+    assert largest_task(lookup_join(skewed, totals, ["key"])) < 6_000
+
+
+def test_a_hot_key_is_split_inside_a_micro_batch(spark, skewed, warehouse, tmp_path):
+    folder, largest = str(tmp_path / "arrivals"), []
+    skewed.write.parquet(folder)
+    totals = skewed.groupBy("key").count()
+
+    def join(batch):
+        largest.append(largest_task(lookup_join(batch.rows, totals, ["key"])))
+
+    catch_up(spark.readStream.schema(skewed.schema).parquet(folder), warehouse, "joined", join)
+    assert len(largest) == 1 and largest[0] < 6_000
 
 
 def test_top_k_cuts_every_group_before_the_shuffle(spark):

@@ -18,7 +18,7 @@ from inventmap.llm.learning import is_held_out, training_examples
 from inventmap.llm.toxicity import context_scores, drop_toxic, fit_toxicity
 from inventmap.llm.words import Words
 from tests.llm.support import documents, held_out, held_out_accuracy, prose
-from tests.support import records, tuples
+from tests.support import tuples
 
 INSULTS = ["blockhead", "nitwit", "dunce"]
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, never_broadcast
 from inventmap.runtime import materialize
 
 _START, _END = "\x02", "\x03"
@@ -43,7 +43,7 @@ def log_probabilities(counts: DataFrame, models: Sequence[str], order: int, min_
     )
     figures = [f"{model}{suffix}" for model in models for suffix in ("", "_total", "_kinds")]
     in_context = lookup_join(seen, contexts, ["context"])
-    steps = lookup_join(endings.select("gram", "length", "ending"), in_context, ["ending"])
+    steps = lookup_join(never_broadcast(endings.select("gram", "length", "ending")), in_context, ["ending"])
     by_gram = steps.groupBy("gram").agg(F.array_sort(F.collect_list(F.struct("length", *figures))).alias("steps"))
 
     def log_probability(model: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inventmap.llm import markov
 from inventmap.llm.learning import FOLDS, fit_logistic
-from inventmap.operators.joins import lookup_join
+from inventmap.operators.joins import lookup_join, never_broadcast
 from inventmap.runtime import materialize
 
 VERDICTS = ("allow", "block")
@@ -85,7 +85,7 @@ def _log_ratios(urls: DataFrame, order: int, min_context: int) -> DataFrame:
 
     difference = F.round((F.col("block") - F.col("allow")) / _LOG_UNIT).cast("long")
     differences = materialize(modelled.select("gram", difference.alias("difference")))
-    by_url = places.select("number", "gram").join(differences, "gram").groupBy("number")
+    by_url = never_broadcast(places.select("number", "gram")).join(differences, "gram").groupBy("number")
     return by_url.agg((F.sum("difference") * _LOG_UNIT / F.count("*")).alias("log_ratio"))
 
 

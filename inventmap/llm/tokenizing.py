@@ -1,9 +1,12 @@
 """Token ids from a public tokenizer file, for many texts at once."""
 
+import codecs
+import functools
 import hashlib
 import itertools
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,10 +26,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Larger chunks repeat more words, and so spare the tokenizer more work.
 TOKENIZER_CHUNK_BYTES = 4 << 20
 
-# A task forgets the fragments that it has encoded once it holds this many of them, or of their ids.
+# A worker forgets the fragments that it has encoded once it holds this many of them, or of their ids.
 _REMEMBERED_FRAGMENTS = 1 << 20
 _REMEMBERED_IDS = 1 << 23
-_FRAGMENTS_PER_CALL = 256
+_FRAGMENTS_PER_CALL = 64
+
+# Latin letters after at most one space, which byte-level BPE never splits before it merges.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ʯ]*$"
 
 # Turns texts into their ids in a row, and the offsets of the texts among them.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -58,8 +64,9 @@ class TokenizerFile:
         release = f"{self.library} {metadata.version(self.library)}\n"
         return hashlib.sha256(release.encode() + self.content).hexdigest()[:32]
 
+    @functools.lru_cache(maxsize=1)
     def encoder(self) -> Encoder:
-        """Load the tokenizer. It encodes whole texts, and adds no special tokens and no padding."""
+        """The tokenizer, loaded once for all tasks of a worker. It adds no special tokens, and cuts or pads nothing."""
         if self.library == "sentencepiece":
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             return lambda texts: _flattened([processor.encode(text) for text in texts.to_pylist()])
@@ -85,10 +92,12 @@ class FragmentEncoder:
 
     Such a tokenizer never merges across the border from a visible character to white space, or from a
     letter or digit to punctuation. Texts are cut there, and the ids of the fragments are put together.
+    A fragment that is a plain word needs no more splitting, and goes straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._bare_model = tokenizer, tokenizers.Tokenizer(tokenizer.model)
+        self._byte_letters = _byte_letters()
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -116,7 +125,8 @@ class FragmentEncoder:
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
             and all(model.token_to_id(byte) is not None for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
             and all(
-                token.content.isascii() and not (token.lstrip or token.rstrip or token.single_word)
+                token.content.isascii()
+                and not (token.lstrip or token.rstrip or token.single_word or re.match(_PLAIN_WORD, token.content))
                 for token in tokenizer.get_added_tokens_decoder().values()
             )
         )
@@ -124,9 +134,9 @@ class FragmentEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         fragments, text_offsets = self._cut(texts)
         coded = fragments.dictionary_encode()
-        entries = self._entries(coded.dictionary)[coded.indices.to_numpy()]
-        lengths = np.diff(self._offsets)[entries]
-        return self._ids[ragged.ranges(self._offsets[entries], lengths)], ragged.offsets_of(lengths)[text_offsets]
+        entries = self._entries(coded.dictionary)
+        encoded = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(entries).take(coded.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[text_offsets]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         text_starts = ragged.offsets_of(pc.binary_length(texts).to_numpy())
@@ -143,20 +153,44 @@ class FragmentEncoder:
         """The place of each fragment among the remembered ones, which gain those that are new."""
         if len(self._known) > _REMEMBERED_FRAGMENTS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        entries = pc.index_in(distinct, self._known).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
-
-        spelled = new.cast(pa.string()).to_pylist()
-        calls = (spelled[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(new), _FRAGMENTS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        ids, _ = _flattened([encode([call], is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls])
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(pc.binary_length(new).to_numpy())) + 1
+        entries = np.fromiter(map(self._known.get, _as_list(distinct), itertools.repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(entries < 0)
+        spelled = distinct.take(new).cast(pa.string())
+        is_word = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = (_as_list(distinct.take(new[chosen])) for chosen in (is_word, ~is_word))
+
+        in_letters = [codecs.charmap_decode(word, "strict", self._byte_letters)[0] for word in words]
+        entries[new[is_word]] = self._remember(words, _ids_of_fragments(self._bare_model, in_letters))
+        decoded = [fragment.decode() for fragment in others]
+        entries[new[~is_word]] = self._remember(others, _ids_of_fragments(self._tokenizer, decoded))
+        return entries
 
-        self._known = pa.concat_arrays([self._known, new])
+    def _remember(self, fragments: list[bytes], ids: np.ndarray) -> np.ndarray:
+        """Store fragments, whose ids are given in a row and told apart by their bytes, and return their places."""
+        first = len(self._known)
+        byte_ends = np.cumsum(np.fromiter(map(len, fragments), np.int64, len(fragments)))
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_ends) + 1
         self._offsets = np.concatenate((self._offsets, len(self._ids) + ends))
         self._ids = np.concatenate((self._ids, ids))
-        return entries
+        self._known.update(zip(fragments, itertools.count(first)))
+        return np.arange(first, len(self._known))
 
     def _forget(self) -> None:
-        self._known, self._offsets, self._ids = pa.array([], pa.binary()), np.zeros(1, np.int64), np.zeros(0, "<u4")
+        self._known, self._offsets, self._ids = {}, np.zeros(1, np.int64), np.zeros(0, "<u4")
+
+
+def _byte_letters() -> str:
+    """How a byte-level vocabulary spells each byte: a visible one as itself, the others in turn from U+0100."""
+    alphabet, stand_ins = set(tokenizers.pre_tokenizers.ByteLevel.alphabet()), itertools.count(0x100)
+    return "".join(chr(byte if chr(byte) in alphabet else next(stand_ins)) for byte in range(256))
+
+
+def _ids_of_fragments(tokenizer: tokenizers.Tokenizer, fragments: list[str]) -> np.ndarray:
+    calls = (fragments[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(fragments), _FRAGMENTS_PER_CALL))
+    encode = functools.partial(tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+    return _flattened([encode([call])[0].ids for call in calls])[0]
+
+
+def _as_list(fragments: pa.Array) -> list[bytes]:
+    """Ten times faster than ``to_pylist`` for short values."""
+    return fragments.to_numpy(zero_copy_only=False).tolist()

@@ -42,6 +42,22 @@ def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(encode, plain_ids
     assert encoded(encode, texts) == [plain_ids(text) for text in texts]
 
 
+def test_every_character_near_the_latin_letters_is_split_as_the_library_does(encode, plain_ids):
+    texts = [f"a{chr(code)}b {chr(code)}{chr(code)} the{chr(code)}" for code in range(0x400)]
+    assert encoded(encode, texts) == [plain_ids(text) for text in texts]
+
+
+def test_an_added_token_inside_a_word_is_still_found(tokenizer):
+    library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
+    library.add_tokens(["zzq"])
+    extended = TokenizerFile("tokenizers", library.to_str().encode())
+    assert encoded(extended.encoder(), ["a buzzquake"]) == [library.encode("a buzzquake").ids]
+
+
+def test_copies_of_a_tokenizer_file_share_one_encoder(tokenizer):
+    assert TokenizerFile.read().encoder() is tokenizer.encoder()
+
+
 def test_forgetting_fragments_changes_no_id(tokenizer, plain_ids, monkeypatch):
     monkeypatch.setattr("inventmap.llm.tokenizing._REMEMBERED_FRAGMENTS", 10)
     encode = tokenizer.encoder()

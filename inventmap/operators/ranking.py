@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inventmap.runtime import broadcast_if_small
+
 Order = Sequence[Column | str]
 
 
@@ -26,3 +28,21 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str
 def latest(rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
     """The row of each group with the greatest values of the ``recency`` columns."""
     return top_k(rows, keys, [F.desc(column) for column in recency], 1)
+
+
+def latest_of_bulky(rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
+    """The same as :func:`latest`, for rows that are cheaper to scan again than to shuffle.
+
+    The winners are chosen on the keys and ``recency`` alone, and then picked where they lie. Whole rows are
+    shuffled only if they tie for first place, or if the list of winners is too large to broadcast.
+    """
+    identity = F.struct(*keys, *recency)
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, recency)))
+    leading = rows.select(*keys, *recency, rank.alias("_rank")).where(F.col("_rank") == 1)
+    winners = broadcast_if_small(leading.groupBy(*keys, *recency).count().select(identity.alias("_winner"), "count"))
+
+    def picked(which: Column) -> DataFrame:
+        return rows.join(winners.where(which).select("_winner"), identity == F.col("_winner"), "semi")
+
+    is_tied = F.col("count") > 1
+    return picked(~is_tied).union(latest(picked(is_tied), keys, *recency))

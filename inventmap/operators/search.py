@@ -9,7 +9,7 @@ from inventmap.functions.json import whole_json
 from inventmap.functions.text import leading_year
 from inventmap.operators.attribution import domestic_points
 from inventmap.operators.joins import lookup_join
-from inventmap.operators.ranking import latest, top_k
+from inventmap.operators.ranking import latest, latest_of_bulky, top_k
 from inventmap.runtime import spread
 from inventmap.settings import Years
 
@@ -69,7 +69,8 @@ def matching_request(records: DataFrame, years: Years) -> DataFrame:
 
 def current_pages(responses: DataFrame) -> DataFrame:
     """The latest answer for each page of each pull, parsed."""
-    newest = latest(responses.where(F.col("page_no") >= 1), ["pull_id", "page_no"], "fetched_at", "response_id")
+    numbered = responses.where(F.col("page_no") >= 1)
+    newest = latest_of_bulky(numbered, ["pull_id", "page_no"], "fetched_at", "response_id")
     parsed = parse_responses(newest.select("pull_id", "page_no", "http_status", "response_body"))
     return parsed.withColumn("record_count", F.coalesce(F.array_size("records"), F.lit(0)))
 

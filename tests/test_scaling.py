@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from inventmap import catalog, runtime
 from inventmap.operators.joins import lookup_join
-from inventmap.operators.ranking import top_k
+from inventmap.operators.ranking import latest, latest_of_bulky, top_k
 from inventmap.sources.tables import read_table
 from inventmap.streaming.batches import catch_up
-from tests.support import assert_same_rows, run_sql, session_settings
+from tests.support import assert_same_rows, run_sql, session_settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -67,6 +67,24 @@ def test_top_k_cuts_every_group_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in plan.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("limit", [0, 32 << 20])
+def test_bulky_rows_have_the_same_winners_as_others(spark, monkeypatch, limit):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", limit)
+    winners = [(1, 2, "newer"), (2, 1, "repeated"), (3, None, "undated"), (None, 5, "no key")]
+    losers = [(1, 1, "older"), (1, None, "undated"), (2, 1, "repeated"), (None, 4, "older")]
+    rows = spark.createDataFrame(winners + losers, "key int, day int, body string")
+    assert tuples(latest_of_bulky(rows, ["key"], "day")) == tuples(latest(rows, ["key"], "day")) == tuples(winners)
+    assert tuples(latest_of_bulky(rows.limit(0), ["key"], "day")) == []
+
+
+def test_bulky_rows_that_do_not_tie_are_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 32 << 20)
+    rows = spark.range(100).selectExpr("id % 10 AS key", "id AS day", "repeat(string(id), 1000) AS body")
+    in_place, _, shuffled = final_plan(latest_of_bulky(rows, ["key"], "day")).partition("Exchange hashpartitioning")
+    # A branch that was found empty still prints its source, but without the number of a compiled stage.
+    assert in_place.count(") Range (") == 1 and ") Range (" not in shuffled
+
+
 @pytest.mark.parametrize(
     "name", ["recent_area_totals", "attribution_funnel", "top_areas_by_metric", "head_to_head", "search_api_records"]
 )

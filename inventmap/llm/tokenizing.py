@@ -153,30 +153,34 @@ class FragmentEncoder:
         """The place of each fragment among the remembered ones, which gain those that are new."""
         if len(self._known) > _REMEMBERED_FRAGMENTS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
-        entries = np.fromiter(map(self._known.get, _as_list(distinct), itertools.repeat(-1)), np.int64, len(distinct))
+        # The remembered fragments are looked up among the given ones, so no hash table outlasts the call.
+        places = pc.index_in(self._known, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = np.flatnonzero(entries < 0)
         spelled = distinct.take(new).cast(pa.string())
         is_word = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        words, others = (_as_list(distinct.take(new[chosen])) for chosen in (is_word, ~is_word))
+        words, others = (distinct.take(new[chosen]) for chosen in (is_word, ~is_word))
 
-        in_letters = [codecs.charmap_decode(word, "strict", self._byte_letters)[0] for word in words]
+        in_letters = [codecs.charmap_decode(word, "strict", self._byte_letters)[0] for word in _as_list(words)]
         entries[new[is_word]] = self._remember(words, _ids_of_fragments(self._bare_model, in_letters))
-        decoded = [fragment.decode() for fragment in others]
+        decoded = _as_list(others.cast(pa.string()))
         entries[new[~is_word]] = self._remember(others, _ids_of_fragments(self._tokenizer, decoded))
         return entries
 
-    def _remember(self, fragments: list[bytes], ids: np.ndarray) -> np.ndarray:
+    def _remember(self, fragments: pa.Array, ids: np.ndarray) -> np.ndarray:
         """Store fragments, whose ids are given in a row and told apart by their bytes, and return their places."""
         first = len(self._known)
-        byte_ends = np.cumsum(np.fromiter(map(len, fragments), np.int64, len(fragments)))
+        byte_ends = np.cumsum(pc.binary_length(fragments).to_numpy(), dtype=np.int64)
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_ends) + 1
         self._offsets = np.concatenate((self._offsets, len(self._ids) + ends))
         self._ids = np.concatenate((self._ids, ids))
-        self._known.update(zip(fragments, itertools.count(first)))
+        self._known = pa.concat_arrays([self._known, fragments.cast(self._known.type)])
         return np.arange(first, len(self._known))
 
     def _forget(self) -> None:
-        self._known, self._offsets, self._ids = {}, np.zeros(1, np.int64), np.zeros(0, "<u4")
+        self._known = pa.array([], pa.large_binary())
+        self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, "<u4")
 
 
 def _byte_letters() -> str:
@@ -191,6 +195,6 @@ def _ids_of_fragments(tokenizer: tokenizers.Tokenizer, fragments: list[str]) ->
     return _flattened([encode([call])[0].ids for call in calls])[0]
 
 
-def _as_list(fragments: pa.Array) -> list[bytes]:
+def _as_list(fragments: pa.Array) -> list:
     """Ten times faster than ``to_pylist`` for short values."""
     return fragments.to_numpy(zero_copy_only=False).tolist()

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from inventmap.llm import tokenizing
 from inventmap.llm.jobs import document_token_counts
 from inventmap.llm.token_counts import CACHE_TABLE, count_tokens
 from inventmap.llm.tokenizing import FragmentEncoder, TokenizerFile
@@ -65,6 +66,20 @@ def test_forgetting_fragments_changes_no_id(tokenizer, plain_ids, monkeypatch):
         assert encoded(encode, [prose(seed, 400)]) == [plain_ids(prose(seed, 400))]
 
 
+def test_remembered_fragments_are_not_encoded_again(tokenizer, plain_ids, monkeypatch):
+    encode, shown = FragmentEncoder(tokenizers.Tokenizer.from_buffer(tokenizer.content)), []
+    encoded(encode, ["red green, blue"])
+
+    def recording(library, fragments, original=tokenizing._ids_of_fragments):
+        shown.extend(fragments)
+        return original(library, fragments)
+
+    monkeypatch.setattr(tokenizing, "_ids_of_fragments", recording)
+    texts = ["red blue, green!", "", "amber green"]
+    assert encoded(encode, texts) == [plain_ids(text) for text in texts]
+    assert shown == ["amber", "!"]
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts():
     texts = ["", "Two  Words.\n", prose(1, 50)]
     words, pieces = other_tokenizer("word_bpe_49k.json"), other_tokenizer("piece_bpe_32k.model")

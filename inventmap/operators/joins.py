@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from inventmap.functions.names import quoted, unused_name
 
 
 def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
@@ -30,7 +30,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     join. A lookup that was just aggregated by the same keys does not, and one task would get the whole
     hot key. Joining on a hash of the keys as well makes Spark plan that shuffle.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
+    name, key_hash = unused_name(rows, "_key_hash"), F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
+    joined = rows.withColumn(name, key_hash).join(lookup.withColumn(name, key_hash), [name, *keys], how)
     in_given_order = dict.fromkeys(rows.columns + joined.columns[1:])
-    return joined.selectExpr(*(f"`{name}`" for name in in_given_order))
+    return joined.selectExpr(*map(quoted, in_given_order))

@@ -5,26 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inventmap.functions.names import quoted, unused_name
 from inventmap.operators.joins import lookup_join
 
-CHANGE, IS_DELETION = "_change", "_is_deletion"
+# The usual names of the columns that number a row's change and tell whether it is a deletion.
+MARKS = ("_change", "_is_deletion")
 
 
-def settle(rows: DataFrame, keys: Sequence[str], recency: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
-    """Without ``recency``, all rows of each key's last :data:`CHANGE`. With it, each key's one most recent row.
+def settle(
+    rows: DataFrame,
+    keys: Sequence[str],
+    recency: Sequence[str] = (),
+    summed: Sequence[str] = (),
+    marks: Sequence[str] = MARKS,
+) -> DataFrame:
+    """Without ``recency``, all rows of each key's last change by its ``marks``. With it, each key's most recent row.
 
     In the second case, the columns that are ``summed`` add up over all the key's rows.
     """
     if not recency:
-        return _of_last_change(rows, keys)
-    latest = F.max_by(F.struct(*rows.drop(*summed).columns), F.struct(*recency)).alias("latest")
-    by_key = rows.groupBy(*keys).agg(latest, *(F.sum(name).alias(name) for name in summed))
-    return by_key.select("latest.*", *summed).select(rows.columns)
+        return _of_last_change(rows, keys, *marks)
+    name = unused_name(rows, "latest")
+    latest = F.max_by(F.struct(*map(quoted, rows.drop(*summed).columns)), F.struct(*map(quoted, recency))).alias(name)
+    by_key = rows.groupBy(*map(quoted, keys)).agg(latest, *(F.sum(quoted(each)).alias(each) for each in summed))
+    return by_key.select(f"{name}.*", *map(quoted, summed)).select(*map(quoted, rows.columns))
 
 
-def _of_last_change(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mark_columns(rule: dict) -> Sequence[str]:
+    """The columns that a table has only for :func:`settle` to apply these arguments."""
+    return () if rule.get("recency") else rule.get("marks", MARKS)
+
+
+def _of_last_change(rows: DataFrame, keys: Sequence[str], change: str, is_deletion: str) -> DataFrame:
     """Rows that were settled before are change 0, so only the keys of later changes are aggregated and looked up."""
-    change = F.col(CHANGE)
-    newest = rows.where(change > 0).groupBy(*keys).agg(F.max(change).alias("_newest"))
-    current = lookup_join(rows, newest, keys, "left").where(change == F.coalesce("_newest", F.lit(0)))
-    return current.where(~F.col(IS_DELETION)).drop("_newest").withColumn(CHANGE, F.lit(0).cast("long"))
+    name = unused_name(rows, "_newest")
+    newest = rows.where(F.col(change) > 0).groupBy(*map(quoted, keys)).agg(F.max(change).alias(name))
+    current = lookup_join(rows, newest, keys, "left").where(F.col(change) == F.coalesce(name, F.lit(0)))
+    return current.where(~F.col(is_deletion)).drop(name).withColumn(change, F.lit(0).cast("long"))

@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.sources.files import Files
@@ -24,6 +25,14 @@ MIN_TASK_BYTES = 32 << 10
 # The largest measured table that is sent to every executor, in bytes on disk.
 BROADCAST_BYTES = 32 << 20
 
+# How many bytes of files one task decodes, once their records have been dealt out.
+DECODED_BYTES_PER_TASK = 16 << 20
+
+# Spark gives a source of unknown size at least this many bytes.
+_UNKNOWN_BYTES = 1 << 62
+
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -52,16 +61,31 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     folder = fresh_folder(spark, "scratch")
     rows.write.parquet(folder, compression=compression)
     Files(spark, folder).remove_on_exit(folder)
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, and count them while they are written."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them, or those that meet a ``condition``, while they are written."""
+    seen, count = Observation(), F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(seen, count.alias("rows")))
     return stored, seen.get["rows"]
 
 
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends. Nothing that outlives it may read them."""
+    made = []
+    earlier = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(earlier)
+        for folder in made:
+            Files(spark, folder).remove_scratch(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block. Lost parts are computed again."""
@@ -82,7 +106,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     This is for tables that explode far beyond their input, whose size Spark's own estimate would miss.
     """
-    stored = materialize(rows)
+    return broadcast_stored_if_small(materialize(rows))
+
+
+def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows that come straight from files for broadcast, if those measure at most :data:`BROADCAST_BYTES`."""
     return stored.hint("broadcast") if scanned_bytes(stored) <= BROADCAST_BYTES else stored
 
 
@@ -100,6 +128,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_tasks(rows, size), *keys) if size < cores(rows) * BUSY_BYTES_PER_CORE else rows
 
 
+def dealt_out(pieces: DataFrame) -> DataFrame:
+    """Share the pieces into which whole files were cut evenly among tasks, however few the files were."""
+    size = scanned_bytes(pieces)
+    return pieces.repartition(max(_tasks(pieces, size), size // DECODED_BYTES_PER_TASK if size < _UNKNOWN_BYTES else 0))
+
+
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Prepare a write that is partitioned by an integer column, so that each value gets few files.
 
@@ -119,5 +153,5 @@ def _tasks(rows: DataFrame, size: int) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, and return their results in the order given."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

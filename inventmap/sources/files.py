@@ -44,6 +44,10 @@ class Files:
         """Create a folder and those above it, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and from the root, so that it means the same wherever it is used."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """How many names lead from the root of the file system to ``path``."""
         return self._system.makeQualified(self._path(path)).depth()
@@ -52,6 +56,11 @@ class Files:
         """Have a folder that this application has just made removed when the application ends."""
         self._system.deleteOnExit(self._path(folder))
 
+    def remove_scratch(self, folder: str) -> None:
+        """Remove a folder now if it is due to be removed when the application ends. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a finished file its final name. Fails if that name is taken."""
         self._system.mkdirs(self._path(target).getParent())

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.operators.settling import CHANGE, IS_DELETION, settle
+from inventmap.functions.names import quoted, unused_name
+from inventmap.operators.settling import MARKS, settle
 from inventmap.runtime import scanned_bytes
 from inventmap.sources.warehouse import SETTLING_RULE, Warehouse
 
@@ -25,10 +26,13 @@ def upsert(
     ``replacing`` may list more keys than ``rows`` has; the stored rows of those are deleted.
     """
     number = warehouse.version(name).number
-    change = rows.withColumn(IS_DELETION, F.lit(False))
+    marks = change_no, is_deletion = [unused_name(rows, mark) for mark in MARKS]
+    change = rows.withColumn(is_deletion, F.lit(False))
     if number and replacing is not None:
-        change = change.unionByName(replacing.select(*keys, F.lit(True).alias(IS_DELETION)), allowMissingColumns=True)
-    _append_change(warehouse, name, change.withColumn(CHANGE, F.lit(number).cast("long")), {"keys": keys}, {})
+        deletions = replacing.select(*map(quoted, keys), F.lit(True).alias(is_deletion))
+        change = change.unionByName(deletions, allowMissingColumns=True)
+    change = change.withColumn(change_no, F.lit(number).cast("long"))
+    _append_change(warehouse, name, change, {"keys": keys, "marks": marks}, {})
 
 
 def keep_latest(warehouse: Warehouse, name: str, rows: DataFrame, notes: dict | None = None, **rule) -> None:

@@ -10,13 +10,16 @@ and fails on a text file whose name says what to read instead.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from inventmap.operators.settling import CHANGE, IS_DELETION, settle
+from inventmap.functions.names import quoted
+from inventmap.operators.settling import mark_columns, settle
 from inventmap.runtime import fresh_folder
 from inventmap.sources.files import Files
 from inventmap.sources.tables import empty_table
@@ -52,6 +55,7 @@ class Warehouse:
     """Named tables under ``root``, by default a new folder in the cluster's shared folder.
 
     A table may have any number of readers, and one writer at a time: a writer that was overtaken fails.
+    Its columns may have any names.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -77,9 +81,9 @@ class Warehouse:
         version = self.version(name)
         if version.number:
             rows = self._scan(name, StructType.fromJson(version.schema), version.folders)
-            if version.appends and SETTLING_RULE in version.notes:
-                rows = settle(rows, **version.notes[SETTLING_RULE])
-            return rows.drop(CHANGE, IS_DELETION)
+            if rule := version.notes.get(SETTLING_RULE):
+                rows = (settle(rows, **rule) if version.appends else rows).drop(*mark_columns(rule))
+            return rows
         if or_empty is None:
             raise FileNotFoundError(f"Table {name} has not been written to {self.root}")
         return empty_table(self.spark, or_empty)
@@ -125,11 +129,13 @@ class Warehouse:
         """Replace the partitions that ``rows`` fall in and those listed in ``clear``. Others keep their files."""
         last = self.version(name)
         written = self._stage(name, rows, column)
-        replaced = {_partition(folder) for folder in written} | {f"{column}={value}" for value in clear}
-        kept = [folder for folder in last.folders if _partition(folder) not in replaced]
+        replaced = {_partition_value(folder) for folder in written} | set(map(str, clear))
+        kept = [folder for folder in last.folders if _partition_value(folder) not in replaced]
         self._publish(name, last, rows.schema, kept + written, last.notes)
 
-    def write_folder(self, name: str, save: Callable[[str], None], schema: StructType | None = None) -> str:
+    def write_folder(
+        self, name: str, save: Callable[[str], None], schema: StructType | None = None, notes: dict | None = None
+    ) -> str:
         """Replace a folder, such as a model's, with what ``save`` writes to a new path, and return that path.
 
         Given a ``schema``, the folder can be read as a table.
@@ -137,7 +143,7 @@ class Warehouse:
         last, folder = self.version(name), _new_folder()
         path = f"{self._writes(name)}/{folder}"
         save(path)
-        self._publish(name, last, schema or StructType(), [folder], {})
+        self._publish(name, last, schema or StructType(), [folder], notes or {})
         return path
 
     def paths(self, name: str) -> list[str]:
@@ -159,14 +165,19 @@ class Warehouse:
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        return sorted(f"{folder}/{part}" for part in self._files.names(path) if part.startswith(partition_by))
+        return sorted(f"{folder}/{part}" for part in self._files.names(path) if "=" in part)
 
     def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, schema)
-        base = self._writes(name)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
+        """Spark looks for partitions only inside each write, and so never takes a write's own name for a column."""
+        base, paths_by_write = self._writes(name), defaultdict(list)
+        for folder in folders:
+            write, _, partition = folder.partition("/")
+            paths_by_write[partition and f"{base}/{write}"].append(f"{base}/{folder}")
+        scans = []
+        for write, paths in paths_by_write.items():
+            reader = self.spark.read.option("basePath", write) if write else self.spark.read
+            scans.append(reader.schema(schema).parquet(*paths).selectExpr(*map(quoted, schema.names)))
+        return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, schema)
 
     def _publish(
         self, name: str, last: Version, schema: StructType, folders: list[str], notes: dict, appends: int = 0
@@ -190,5 +201,5 @@ def _new_folder() -> str:
     return f"write=w{uuid.uuid4().hex}"
 
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+def _partition_value(folder: str) -> str:
+    return folder.partition("/")[2].partition("=")[2]

@@ -139,3 +139,39 @@ def test_a_cluster_must_name_its_shared_folder():
     assert runtime.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+AWKWARD_NAMES = ["content-type", "crawl date", "meta.url", "a`b", "write", "_change", "_is_deletion", "_newest", "latest"]
+
+
+def awkward_rows(spark, *values: int):
+    return spark.createDataFrame([(value,) * len(AWKWARD_NAMES) for value in values], AWKWARD_NAMES)
+
+
+@pytest.mark.parametrize("partition_by", [None, "write", "meta.url", "_change"])
+def test_any_column_name_survives_a_write_and_a_read(spark, warehouse, partition_by):
+    rows = awkward_rows(spark, 1, 2)
+    for stored in (warehouse.write("table", rows, partition_by), warehouse.read("table")):
+        assert stored.columns == AWKWARD_NAMES and tuples(stored) == tuples(rows)
+
+
+def test_any_column_name_survives_appends_replacements_and_changes_by_key(spark, warehouse):
+    for rows in (awkward_rows(spark, 1, 2), awkward_rows(spark, 2, 3)):
+        warehouse.append("appended", rows)
+        warehouse.replace_partitions("replaced", rows, "crawl date")
+        keyed_table.upsert(warehouse, "upserted", rows, ["meta.url", "_change"], replacing=rows)
+        keyed_table.keep_latest(warehouse, "latest", rows, keys=["meta.url", "latest"], recency=["content-type"])
+    for name in ("appended", "replaced", "upserted", "latest"):
+        expected = awkward_rows(spark, 1, 2, 3, *[2] * (name == "appended"))
+        assert warehouse.read(name).columns == AWKWARD_NAMES and tuples(warehouse.read(name)) == tuples(expected)
+
+
+def test_scratch_tables_are_released_with_their_block_and_no_sooner(spark):
+    def files_of(rows) -> list[Path]:
+        return [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+
+    kept = files_of(runtime.materialize(spark.range(1)))
+    with runtime.scratch_released(spark):
+        (made,) = runtime.concurrently(spark, lambda: files_of(runtime.materialize(spark.range(1))))
+        assert made and all(map(Path.exists, made))
+    assert all(map(Path.exists, kept)) and not any(map(Path.exists, made))

@@ -5,6 +5,7 @@ polygon a list of rings: its shell, then its holes.
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -12,12 +13,31 @@ import pyarrow as pa
 
 Shape = list[list[np.ndarray]]
 
+# Rounding cannot change the sign of a turn that is at least this share of its two products (Shewchuk, 1997).
+_SURE_SHARE = 4e-16
+
 
 def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Positive where ``c`` lies left of the line from ``a`` to ``b``, zero where it lies on it."""
     return (b[..., 0] - a[..., 0]) * (c[..., 1] - a[..., 1]) - (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0])
 
 
+def exact(points: np.ndarray) -> np.ndarray:
+    """The same coordinates as fractions, on which no arithmetic rounds."""
+    return np.frompyfunc(Fraction, 1, 1)(points)
+
+
+def turn_sign(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The true sign of :func:`turn` for rows of points. Only the doubtful ones are worked out in fractions."""
+    a, b, c = np.broadcast_arrays(a, b, c)
+    left, right = ((b - a) * (c - a)[:, ::-1]).T
+    signs = (left > right).astype(np.int32) - (left < right)
+    doubtful = (np.abs(left - right) < _SURE_SHARE * (np.abs(left) + np.abs(right))) & (b != c).any(axis=1)
+    if doubtful.any():
+        signs[doubtful] = np.sign(turn(exact(a[doubtful]), exact(b[doubtful]), exact(c[doubtful])))
+    return signs
+
+
 def signed_area(ring: np.ndarray) -> float:
     """A ring's area, negative if it runs clockwise."""
     return turn(ring[0], ring[:-1], ring[1:]).sum() / 2
@@ -26,7 +46,7 @@ def signed_area(ring: np.ndarray) -> float:
 def point_side(point: np.ndarray, ring: np.ndarray) -> int:
     """1 if the point is inside the ring, -1 if it is outside, 0 if it is on it."""
     a, b = ring[:-1], ring[1:]
-    turns = turn(a, b, point)
+    turns = turn_sign(a, b, point)
     if ((turns == 0) & (((a - point) * (b - point)).sum(axis=1) <= 0)).any():
         return 0
     rising = b[:, 1] > point[1]
@@ -42,6 +62,19 @@ def ring_side(inner: np.ndarray, outer: np.ndarray) -> int:
     return next(filter(None, (point_side(probe, outer) for probe in probes)), 0)
 
 
+def nest(shells: Sequence[np.ndarray], holes: Sequence[np.ndarray]) -> Shape:
+    """One polygon per shell, in order. A hole goes to the smallest shell around it, and is left out without one."""
+    polygons = [[shell] for shell in shells]
+    if shells and holes:
+        smallest_first = np.argsort([abs(signed_area(shell)) for shell in shells], kind="stable")
+        low, high = (np.array([bound(shells[i], axis=0) for i in smallest_first]) for bound in (np.min, np.max))
+        for hole in holes:
+            nearby = smallest_first[((low <= hole[0]) & (hole[0] <= high)).all(axis=1)]
+            if owner := next((polygons[i] for i in nearby if ring_side(hole, shells[i]) >= 0), None):
+                owner.append(hole)
+    return polygons
+
+
 def shapes_from_arrow(column: pa.ListArray) -> list[Shape]:
     """The shapes in a polygons column. A null shape has no polygons."""
     polygons = column.flatten()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.functions.projection import to_degrees, to_plane
-from inventmap.operators.spatial_join import ring_edges
+from inventmap.operators.boundary_grid import ring_edges
 
 
 def centroids(boundaries: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def centroids(boundaries: DataFrame) -> DataFrame:
     Each edge spans a triangle with its shape's first vertex, and the signed triangles add up to the shape.
     Measuring from that vertex instead of the far-off origin keeps small shapes accurate.
     """
-    first = F.col("polygons")[0][0][0]
+    first = F.get(F.get(F.get("polygons", 0), 0), 0)
     anchor_x, anchor_y = to_plane(first.x, first.y)
     shapes = boundaries.select("geoid", anchor_x.alias("anchor_x"), anchor_y.alias("anchor_y"), "polygons")
     shape = ["geoid", "anchor_x", "anchor_y"]

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inventmap.operators.boundary_grid import CELL_DEGREES, ring_edges
 from inventmap.operators.joins import lookup_join, never_broadcast
 from inventmap.operators.metrics import area_year_sums
-from inventmap.operators.spatial_join import CELL_DEGREES, each_area, ring_edges, with_areas
+from inventmap.operators.spatial_join import each_area, with_areas
 from inventmap.runtime import materialize, spread
 
 _CLASS_YEAR = ["class_code", "grant_year"]

@@ -1,26 +1,13 @@
-"""Point-in-polygon as an equi-join on a grid, entirely in the JVM.
-
-A point is inside a shape if a ray from it to the east crosses the border an odd number of times. The grid
-lets each point decide that from the few edges in its own cell:
-
-* Edges west of the cell cannot cross the ray.
-* Edges east of the cell form chains. A chain crosses the ray an odd number of times exactly if one of
-  its ends is north of the point and the other is not. Those ends belong to the edges that leave the cell's
-  column eastwards, so counting the ends north of the point stands in for all the chains.
-* For edges that leave the column north of the cell, that count is the same for the whole cell.
-
-So the cells in the interior of an area hold no edges at all, however detailed its border is.
-"""
+"""Point-in-polygon as an equi-join on the cells of a :mod:`boundary_grid`, entirely in the JVM."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inventmap.operators.boundary_grid import CELL, CELL_DEGREES, PARTS, BoundaryGrid, build_grid
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import broadcast_if_small, spread
+from inventmap.runtime import broadcast_if_small, broadcast_stored_if_small
 
-CELL_DEGREES = 0.125
-
-_CELL = ["cell_x", "cell_y"]
+_CELL_KEY = ["cell_level", *CELL]
 
 # An edge runs from its southern end (x1, y1) to its northern end (x2, y2). This is positive west of it.
 _SIDE = "((edge.x2 - edge.x1) * (latitude - edge.y1) - (edge.y2 - edge.y1) * (longitude - edge.x1))"
@@ -41,63 +28,39 @@ _CONTAINING_AREAS = f"""
     ) % 2 = 1)"""
 
 
-def with_areas(points: DataFrame, boundaries: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+def with_areas(
+    points: DataFrame, boundaries: DataFrame | BoundaryGrid, cell_degrees: float = CELL_DEGREES
+) -> DataFrame:
     """Add ``geoids``: the sorted keys of the areas that strictly contain each longitude and latitude.
 
-    Points on a border or in a hole are outside. Every row is kept once, with an empty list if need be.
-    The points are not shuffled, unless the grid turns out too large to broadcast. An area may consist of
-    several rows, even overlapping ones, if a column ``part`` tells them apart.
+    ``boundaries`` is a grid, or the shapes to build one from. Points on a border or in a hole are outside.
+    Every row is kept once, with an empty list if need be.
     """
-    in_cells = points.selectExpr(
-        "*", f"floor(longitude / {cell_degrees}d) AS cell_x", f"floor(latitude / {cell_degrees}d) AS cell_y"
-    )
-    candidates = lookup_join(in_cells, broadcast_if_small(boundary_grid(boundaries, cell_degrees)), _CELL, "left")
+    grid = boundaries if isinstance(boundaries, BoundaryGrid) else build_grid(boundaries, cell_degrees)
     containing = f"sort_array(array_distinct({_CONTAINING_AREAS}.geoid))"
     geoids = f"if(cell_areas IS NULL OR isnan(longitude + latitude), array(), {containing})"
-    return candidates.withColumn("geoids", F.expr(geoids)).drop(*_CELL, "cell_areas")
+    return with_cells(points, grid).withColumn("geoids", F.expr(geoids)).drop(*_CELL_KEY, "cell_areas")
+
+
+def with_cells(points: DataFrame, grid: BoundaryGrid) -> DataFrame:
+    """Add the key and the ``cell_areas`` of the undivided cell that holds each point. Null outside all areas.
+
+    A point finds its level from the keys of the divided cells, which are few, and meets edges only in the last
+    join. The points are not shuffled, unless the grid is too large to broadcast.
+    """
+    degrees = F.lit(grid.cell_degrees) / F.pow(F.lit(PARTS), "cell_level")
+    cell = {axis: F.floor(F.col(name) / degrees) for axis, name in zip(CELL, ("longitude", "latitude"))}
+    placed = points.withColumn("cell_level", F.lit(0)).withColumns(cell)
+    if grid.depth:
+        divided = broadcast_if_small(grid.cells.where("is_divided").select(*_CELL_KEY, "is_divided"))
+        level = F.col("cell_level") + F.col("is_divided").isNotNull().cast("int")
+        for _ in range(grid.depth):
+            descended = lookup_join(placed, divided, _CELL_KEY, "left").withColumn("cell_level", level)
+            placed = descended.drop("is_divided").withColumns(cell)
+    return lookup_join(placed, broadcast_stored_if_small(grid.cells.drop("is_divided")), _CELL_KEY, "left")
 
 
 def each_area(rows: DataFrame, name: str = "cbsa_geoid") -> DataFrame:
     """One row for each entry of ``geoids``."""
     # A plain explode would make Spark filter on the list first, and so repeat the test that computes it.
     return rows.withColumn(name, F.explode_outer("geoids")).dropna(subset=name).drop("geoids")
-
-
-def ring_edges(rings: DataFrame) -> DataFrame:
-    """Replace the column ``ring`` by one row for each of its edges, from vertex ``a`` to vertex ``b``."""
-    edges = "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))) AS (a, b)"
-    return rings.selectExpr("*", edges).drop("ring")
-
-
-def boundary_grid(boundaries: DataFrame, cell_degrees: float) -> DataFrame:
-    """One row for each cell that an area reaches, with what :func:`with_areas` needs to know of each."""
-    shape = [column for column in ("geoid", "part") if column in boundaries.columns]
-    rings = boundaries.selectExpr(*shape, "explode(flatten(polygons)) AS ring").selectExpr(
-        "*", f"floor(array_min(ring.y) / {cell_degrees}d) AS ring_south"
-    )
-    edges = ring_edges(rings).selectExpr(
-        *shape,
-        "ring_south",
-        "if(a.y <= b.y, a.x, b.x) AS x1",
-        "least(a.y, b.y) AS y1",
-        "if(a.y <= b.y, b.x, a.x) AS x2",
-        "greatest(a.y, b.y) AS y2",
-        "if(a.x <= b.x, b.y, a.y) AS east_end_y",
-        f"floor(least(a.x, b.x) / {cell_degrees}d) AS west",
-        f"floor(greatest(a.x, b.x) / {cell_degrees}d) AS east",
-        f"floor(least(a.y, b.y) / {cell_degrees}d) AS south",
-        f"floor(greatest(a.y, b.y) / {cell_degrees}d) AS north",
-    )
-    # An edge that leaves a column eastwards also reaches the cells south of it, but only to be counted there.
-    in_cells = edges.selectExpr("*", "explode(sequence(west, east)) AS cell_x").selectExpr(
-        "*", "explode(sequence(if(cell_x < east, ring_south, south), north)) AS cell_y"
-    )
-    edge = "struct(x1, y1, x2, y2, if(cell_x < east, east_end_y, double('-inf')) AS chain_end_y)"
-    return (
-        spread(in_cells.selectExpr(*_CELL, *shape, f"if(cell_y >= south, {edge}, NULL) AS edge"), *_CELL)
-        .groupBy(*_CELL, *shape)
-        .agg(F.expr("collect_list(edge) AS edges"), F.expr("count_if(edge IS NULL) AS ends_north"))
-        .where("size(edges) > 0 OR ends_north % 2 = 1")
-        .groupBy(*_CELL)
-        .agg(F.expr("collect_list(struct(geoid, ends_north, edges)) AS cell_areas"))
-    )

@@ -17,9 +17,7 @@ UNREADABLE_LAYERS = "unreadable_layers"
 def read_shapefiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the shapefiles under boundaries/ as a boundary table, and list what cannot be read of them."""
     warehouse = Warehouse(spark, output_dir)
-    decoded = materialize(decode_shapefiles(read_downloads(spark, data_dir, "boundaries")))
-    records = decoded.dropna(subset="record_no").drop("problem")
-    problems = decoded.dropna(subset="problem").select("file_path", "record_no", "problem")
+    records, problems = decode_shapefiles(read_downloads(spark, data_dir, "boundaries"))
     boundaries, _ = concurrently(
         spark,
         lambda: warehouse.write(SHAPEFILE_BOUNDARIES, records),
@@ -31,10 +29,10 @@ def read_shapefiles(spark: SparkSession, data_dir: str, output_dir: str | None =
 def read_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the GeoJSON files under layers/ as a boundary table, and list the files that cannot be read."""
     files = read_downloads(spark, data_dir, "layers").where(F.col("file_path").endswith(".geojson"))
-    collections = materialize(geojson.parse_collections(files))
-    unreadable = collections.where(F.col("features").isNull()).select("file_path")
+    features = materialize(geojson.collection_features(files))
+    unreadable = features.where(F.col("feature_no").isNull()).select("file_path")
     Warehouse(spark, output_dir).write(UNREADABLE_LAYERS, unreadable)
-    return geojson.collection_features(collections)
+    return features.dropna(subset="feature_no")
 
 
 JOBS = (read_shapefiles, read_geojson)

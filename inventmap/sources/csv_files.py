@@ -1,53 +1,131 @@
-"""CSV files that are held as bytes in a table, each with a header of its own."""
+"""Downloaded CSV files, each with a header of its own.
 
-from collections.abc import Mapping
+Files in a folder go through Spark's CSV scan, which splits a large one among many tasks. That scan knows
+columns only by position and records only by line. So a first pass over the lines, split in the same way,
+finds each file's header and whether a quoted field spans lines. Files whose headers have the wanted columns
+in the same places are then scanned together.
 
-from pyspark.sql import Column, DataFrame
+A file with a line end in a field, or one that is a cell of a table, has to be cut into records by one task.
+Those records are dealt out before their fields are parsed.
+"""
+
+import re
+from codecs import BOM_UTF8
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventmap.functions.arrays import cell_under, let, once_per_row
-from inventmap.runtime import spread
+from inventmap.functions.arrays import let, once_per_row
+from inventmap.runtime import dealt_out
 
 # A record ends at a line end, unless that stands in the quoted part with which a field may open.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# Blank lines are no records.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}")?+[^,\r\n]*+'
+_RECORD = rf"(?<![^\r\n])(?=[\x00-\x20&&[^\r\n]]*+[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 # Spark's cast would also read Java literals such as '7d' and '0x1p3' as numbers.
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
+_DIALECT = {"escape": '"'}
+
 
 def file_text(content: Column, encoding: str = "UTF-8") -> Column:
-    """The bytes of a file as text. UTF-8 loses its byte order mark, and its broken bytes are replaced."""
-    if encoding == "UTF-8":
-        return F.ltrim(F.make_valid_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    return F.decode(content, encoding)
+    """The bytes of a file as text, without a byte order mark. Broken bytes of UTF-8 are replaced."""
+    is_marked = F.substr(content, F.lit(1), F.lit(len(BOM_UTF8))) == F.lit(BOM_UTF8)
+    unmarked = F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    return F.make_valid_utf8(unmarked.cast("string")) if encoding == "UTF-8" else F.decode(unmarked, encoding)
 
 
 def csv_rows(files: DataFrame, columns: Mapping[str, str], encoding: str = "UTF-8") -> DataFrame:
     """The records of all ``files``: their file_path, and the ``columns``, each a header name and a type.
 
-    Spark's CSV reader matches columns by position. These are found by name in each file, so files may
-    order them differently or hold others. A type is string or numeric. A field that is missing, empty or
-    not of its type is null.
+    Columns are found by name in each file, so files may order them differently or hold others. A type is
+    string or numeric. A field that is missing, empty or not of its type is null. The encoding is UTF-8 or
+    has one byte per character.
     """
+    read = _scanned_fields if "location" in files.columns else _held_fields
+    typed = (_typed(F.col("fields")[place], kind).alias(name) for place, (name, kind) in enumerate(columns.items()))
+    return read(files, list(columns), encoding).select("file_path", *typed)
+
+
+def _scanned_fields(files: DataFrame, names: Sequence[str], encoding: str) -> DataFrame:
+    """file_path and the named ``fields`` of every record. As for any scan, the list of files is held in memory."""
+    spark, paths = files.sparkSession, dict(files.select("location", "file_path").collect())
+    groups, unsplittable = defaultdict(list), []
+    for location, places, is_split_by_lines in _survey(spark, paths, names, encoding) if paths else ():
+        (groups[tuple(places)] if is_split_by_lines else unsplittable).append(location)
+
+    scans = []
+    for places, locations in groups.items():
+        schema = ", ".join(f"field_{place} string" for place in range(max(0, *places) + 1))
+        records = spark.read.csv(_literally(locations), schema, header=True, encoding=encoding, **_DIALECT)
+        folder = unquote(locations[0]).removesuffix(paths[locations[0]])
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        fields = F.array(*(F.col(f"field_{place}") if place >= 0 else F.lit(None).cast("string") for place in places))
+        scans.append(records.select(F.substr(path, F.lit(len(folder) + 1)).alias("file_path"), fields.alias("fields")))
+    if unsplittable or not scans:
+        scans.append(_held_fields(files.where(F.col("location").isin(unsplittable)), names, encoding))
+    return reduce(DataFrame.union, scans)
+
+
+def _survey(spark: SparkSession, locations: Iterable[str], names: Sequence[str], encoding: str) -> list[tuple]:
+    """Of each file that is not blank: its location, the places of the names, and whether each line is a record."""
+    line = file_text(F.col("value").cast("binary"), encoding)
+    lines = spark.read.text(_literally(locations)).select(
+        F.col("_metadata.file_path").alias("location"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        line.alias("line"),
+    )
+    is_open = F.col("line").contains('"') & F.col("line").rlike(_ENDS_INSIDE_QUOTES)
+    # With a set among the aggregates Spark hashes the lines by file, where it would otherwise sort them all.
+    by_file = lines.where(F.col("line").rlike(r"[^\x00-\x20]")).groupBy("location")
+    found = by_file.agg(F.min_by("line", "position").alias("header"), ~F.array_max(F.collect_set(is_open)))
+    headers = spark.createDataFrame(found.toDF("location", "header", "is_split_by_lines").toArrow())
+    places = _places(F.col("header"), names, _widest(headers, F.col("header")))
+    return headers.select("location", places, "is_split_by_lines").collect()
+
+
+def _held_fields(files: DataFrame, names: Sequence[str], encoding: str) -> DataFrame:
+    """The same as :func:`_scanned_fields`, from the files' bytes."""
     texts = files.select("file_path", file_text(F.col("file_bytes"), encoding).alias("text"))
     header = F.regexp_extract("text", _RECORD, 0)
-    width = (texts.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0) + 1
-
-    headed = spread(texts).withColumn("header", _fields(header, width))
+    width = _widest(texts, header)
     lines = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("position", "record")
-    records = headed.select("file_path", "header", lines).where(F.col("position") > 0)
-    split = records.withColumn("cells", once_per_row(_fields(F.col("record"), width)))
-    return split.select("file_path", *(_typed(name, kind).alias(name) for name, kind in columns.items()))
+    records = texts.withColumn("places", _places(header, names, width)).select("file_path", "places", lines)
+    dealt = dealt_out(records.where(F.col("position") > 0))
+    split = dealt.withColumn("cells", once_per_row(_cells(F.col("record"), width)))
+    fields = F.array(*(F.get("cells", F.col("places")[place]) for place in range(len(names))))
+    return split.select("file_path", fields.alias("fields"))
+
+
+def _widest(files: DataFrame, header: Column) -> int:
+    """At least the largest number of fields in a header."""
+    return (files.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0) + 1
 
 
-def _fields(record: Column, width: int) -> Column:
+def _places(header: Column, names: Sequence[str], width: int) -> Column:
+    """Where each name first stands in a header, from 0. A missing one has -1."""
+    places = let(_cells(header, width), lambda cells: F.array(*(F.array_position(cells, name) - 1 for name in names)))
+    return places.cast("array<int>")
+
+
+def _cells(record: Column, width: int) -> Column:
     """The first ``width`` fields of a record."""
     names = [f"field_{place}" for place in range(width)]
-    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    parsed = F.from_csv(record, ", ".join(f"{name} string" for name in names), _DIALECT)
     return let(parsed, lambda fields: F.array(*(fields[name] for name in names)))
 
 
-def _typed(name: str, kind: str) -> Column:
-    field = cell_under(F.col("cells"), F.col("header"), name)
+def _typed(field: Column, kind: str) -> Column:
     return F.nullif(field, F.lit("")) if kind == "string" else F.regexp_extract(field, _NUMBER, 0).try_cast(kind)
+
+
+def _literally(locations: Iterable[str]) -> list[str]:
+    """The paths of some files, written so that Spark takes no character of them for a wildcard."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in locations]

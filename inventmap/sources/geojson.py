@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.functions.json import whole_json
-from inventmap.runtime import spread
+from inventmap.runtime import dealt_out, spread
 from inventmap.sources.csv_files import file_text
 from inventmap.sources.files import Files
 
@@ -15,32 +15,35 @@ _COLLECTION = """struct<features:array<struct<
 BYTES_PER_COLLECTION = 16 << 20
 
 
-def parse_collections(files: DataFrame) -> DataFrame:
-    """file_path and ``features`` (geoid, area_name, polygons) of each file. Null if it cannot be read."""
+def collection_features(files: DataFrame) -> DataFrame:
+    """file_path, feature_no from 1, geoid, area_name and polygons of every feature of these files.
+
+    A file that cannot be read as a whole gives one row without a feature_no instead. One task only checks a
+    file and cuts it into features, whose coordinates it passes on as text. The features are then dealt out,
+    so that many tasks turn those texts into shapes.
+    """
     content = F.col("file_bytes")
     features = whole_json(F.when(F.is_valid_utf8(content), file_text(content)), _COLLECTION)["features"]
-    return spread(files).select("file_path", F.transform(features, _area).alias("features"))
-
-
-def collection_features(collections: DataFrame) -> DataFrame:
-    """One row per feature of :func:`parse_collections`, with its position in the file from 1."""
-    features = collections.select("file_path", F.posexplode("features").alias("position", "feature"))
-    return features.select("file_path", (F.col("position") + 1).alias("feature_no"), "feature.*")
+    numbered = F.transform(features, lambda feature, place: F.struct((place + 1).alias("no"), feature.alias("feature")))
+    cut = spread(files).select("file_path", F.inline(F.coalesce(numbered, F.array(F.lit(None)))))
+    return dealt_out(cut).select(
+        "file_path",
+        F.col("no").alias("feature_no"),
+        F.col("feature.properties.GEOID").alias("geoid"),
+        F.col("feature.properties.NAME").alias("area_name"),
+        _polygons(F.col("feature.geometry")).alias("polygons"),
+    )
 
 
-def _area(feature: Column) -> Column:
-    kind, coordinates = feature["geometry"]["type"], feature["geometry"]["coordinates"]
+def _polygons(geometry: Column) -> Column:
+    kind, coordinates = geometry["type"], geometry["coordinates"]
     as_multipolygon = F.when(kind == "MultiPolygon", coordinates).when(
         kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
     )
-    polygons = _map_vertices(
+    return _map_vertices(
         F.from_json(as_multipolygon, "array<array<array<array<double>>>>"),
         lambda position: F.struct(F.get(position, 0).alias("x"), F.get(position, 1).alias("y")),
     )
-    properties = feature["properties"]
-    return F.struct(
-        properties["GEOID"].alias("geoid"), properties["NAME"].alias("area_name"), polygons.alias("polygons")
-    )
 
 
 def _map_vertices(polygons: Column, convert) -> Column:
@@ -48,14 +51,14 @@ def _map_vertices(polygons: Column, convert) -> Column:
 
 
 def geometry_json(polygons: Column) -> Column:
-    """A shape as the text of a GeoJSON Polygon, or MultiPolygon if it has several parts."""
+    """A shape as the text of a GeoJSON Polygon, or MultiPolygon unless it has just one part."""
     positions = _map_vertices(polygons, lambda vertex: F.array(vertex["x"], vertex["y"]))
 
     def geometry(kind: str, coordinates: Column) -> Column:
         return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
     single = geometry("Polygon", F.get(positions, 0))
-    return F.when(F.size(polygons) == 1, single).otherwise(geometry("MultiPolygon", positions))
+    return F.when(F.size(polygons) == 1, single).otherwise(geometry("MultiPolygon", F.coalesce(positions, F.array())))
 
 
 def feature_collections(areas: DataFrame, bytes_per_collection: int = BYTES_PER_COLLECTION) -> DataFrame:

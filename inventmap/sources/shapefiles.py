@@ -1,130 +1,138 @@
-"""Polygon shapefiles that are held as bytes in a table.
+"""Polygon shapefiles of any size, decoded by many tasks.
 
-Spark pairs the files of each set and spreads the sets over its tasks. A NumPy helper decodes one set, by
-the ESRI Shapefile Technical Description (1998) and the dBASE table layout.
+Spark pairs the files of each set. One task then reads only the set's headers and its .shx index, and cuts it
+into runs of whole records. The runs are dealt out, and each task reads and decodes its own ranges of the
+.shp and .dbf files.
 """
 
-import codecs
-import struct
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from inventmap.functions.rings import Shape, ring_side, shapes_to_arrow, signed_area
+from inventmap.functions.rings import shapes_to_arrow
 from inventmap.functions.text import pad_key
-from inventmap.runtime import spread
+from inventmap.operators.joins import lookup_join
+from inventmap.runtime import broadcast_if_small, dealt_out, materialize
+from inventmap.sources import shapefile_format as layout
+from inventmap.sources.spans import SPAN, Span, whole_files
 from inventmap.sources.tables import POLYGONS
 
-# The main file's magic number and header size, and its types of no shape and of plain, Z and M polygons.
-_FILE_CODE, _HEADER_BYTES = 9994, 100
-_NULL_SHAPE, _POLYGON_SHAPES = 0, (5, 15, 25)
+# About how many bytes of shapes and attributes make one run. A larger record is never cut.
+RUN_BYTES = 1 << 20
 
-_PARTS = ("shp", "dbf", "cpg")
+_PARTS = ("shp", "shx", "dbf", "cpg")
+_RUNS = f"file_path string, first_no int, shp {SPAN}, dbf {SPAN}, header binary, encoding string, problem string"
 _DECODED = f"file_path string, record_no int, geoid string, area_name string, polygons {POLYGONS}, problem string"
 
 
-def decode_shapefiles(files: DataFrame) -> DataFrame:
-    """One row per live record of every file set, and one without a record_no per set that cannot be read.
+def decode_shapefiles(files: DataFrame, run_bytes: int = RUN_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The live records of every file set that can be read as a whole, and the problems that were met.
 
-    ``problem`` says why a set cannot be read, or what had to be left out of a record.
+    A ``problem`` without a record_no says why a set cannot be read. One with it says what had to be left out
+    of that record.
     """
+    decoded = materialize(decode_runs(record_runs(files, run_bytes)))
+    is_failure = F.col("record_no").isNull()
+    failures = broadcast_if_small(decoded.where(is_failure).groupBy("file_path").agg(F.min("problem").alias("problem")))
+    records = lookup_join(decoded, failures.select("file_path"), ["file_path"], "anti")
+    problems = records.dropna(subset="problem").select("file_path", "record_no", "problem")
+    return records.drop("problem"), problems.unionByName(failures, allowMissingColumns=True)
+
+
+def record_runs(files: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """One row for each run of records, with all that is needed to decode it, or one with the set's ``problem``."""
     extension = F.substring_index("file_path", ".", -1)
-    stem = F.left("file_path", F.length("file_path") - len(".shp"))
+    stem, span = F.left("file_path", F.length("file_path") - len(".shp")), whole_files(files)
     sets = (
-        files.where(extension.isin(*_PARTS, "shx"))
+        files.where(extension.isin(*_PARTS))
         .groupBy(F.concat(stem, F.lit(".shp")).alias("shp_path"))
-        .agg(*(F.any_value(F.when(extension == part, F.col("file_bytes")), True).alias(part) for part in _PARTS))
+        .agg(*(F.any_value(F.when(extension == part, span), True).alias(part) for part in _PARTS))
     )
-    return spread(sets).mapInArrow(_decode_sets, _DECODED).withColumn("geoid", pad_key(F.col("geoid")))
-
-
-def _decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, *parts in zip(*batch.columns):
-            try:
-                records = _records(*(part.as_py() for part in parts))
-            except (ValueError, LookupError, struct.error) as error:
-                records = [(None, None, None, None, str(error))]
-            if records:
-                numbers, geoids, names, shapes, problems = zip(*records)
-                yield pa.record_batch(
-                    {
-                        "file_path": pa.repeat(path, len(records)),
-                        "record_no": pa.array(numbers, pa.int32()),
-                        "geoid": pa.array(geoids, pa.string()),
-                        "area_name": pa.array(names, pa.string()),
-                        "polygons": shapes_to_arrow(shapes),
-                        "problem": pa.array(problems, pa.string()),
-                    }
-                )
-
-
-def _records(shp: bytes | None, dbf: bytes | None, cpg: bytes | None) -> list[tuple]:
+    schema = to_arrow_schema(StructType.fromDDL(_RUNS))
+    return sets.mapInArrow(partial(_cut_sets, run_bytes=run_bytes, schema=schema), _RUNS)
+
+
+def decode_runs(runs: DataFrame) -> DataFrame:
+    """One row per live record of these runs, and one without a record_no per run that cannot be read."""
+    return dealt_out(runs).mapInArrow(_decode_runs, _DECODED).withColumn("geoid", pad_key(F.col("geoid")))
+
+
+def _cut_sets(batches: Iterator[pa.RecordBatch], run_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for files in _one_by_one(batches):
+        try:
+            runs = _runs(run_bytes, *(files[part] and Span(**files[part]) for part in _PARTS))
+        except layout.DAMAGE as error:
+            runs = [{"problem": str(error)}]
+        for run in runs:
+            yield pa.RecordBatch.from_pylist([{"file_path": files["shp_path"], **run}], schema)
+
+
+def _runs(run_bytes: int, shp: Span | None, shx: Span | None, dbf: Span | None, cpg: Span | None) -> list[dict]:
+    """The index is trusted only if every run starts where it says. Without it, the records' headers are walked."""
     if shp is None or dbf is None:
         raise ValueError(f"the .{'shp' if shp is None else 'dbf'} file is missing")
-    shapes, attributes = list(_shapes(shp)), _attributes(dbf)
-    if len(shapes) != len(attributes):
-        raise ValueError(f"{len(shapes)} shapes do not match {len(attributes)} attribute records")
-    encoding = _encoding(cpg)
+    header, count, width = layout.table_header(dbf)
+
+    def firsts(offsets: np.ndarray) -> np.ndarray:
+        bytes_before = offsets[:-1] + width * np.arange(len(offsets) - 1)
+        return np.flatnonzero(np.diff(bytes_before // run_bytes, prepend=-1))
+
+    offsets = layout.indexed_offsets(shp, shx)
+    if offsets is None or len(offsets) - 1 != count or not layout.starts_records(shp, offsets, firsts(offsets)):
+        offsets = layout.walked_offsets(shp)
+    if len(offsets) - 1 != count:
+        raise ValueError(f"{len(offsets) - 1} shapes do not match {count} attribute records")
+    of_set, starts = {"header": header, "encoding": layout.encoding(cpg)}, offsets.tolist()
+    return [
+        {
+            "first_no": first + 1,
+            "shp": shp.part(starts[first], starts[end] - starts[first])._asdict(),
+            "dbf": dbf.part(len(header) + first * width, (end - first) * width)._asdict(),
+            **of_set,
+        }
+        for first, end in pairwise([*firsts(offsets).tolist(), count])
+    ]
+
+
+def _decode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for run in _one_by_one(batches):
+        try:
+            records = _records(run)
+        except layout.DAMAGE as error:
+            records = [(None, None, None, None, str(error))]
+        if records:
+            numbers, geoids, names, shapes, problems = zip(*records)
+            yield pa.record_batch(
+                {
+                    "file_path": pa.repeat(run["file_path"], len(records)),
+                    "record_no": pa.array(numbers, pa.int32()),
+                    "geoid": pa.array(geoids, pa.string()),
+                    "area_name": pa.array(names, pa.string()),
+                    "polygons": shapes_to_arrow(shapes),
+                    "problem": pa.array(problems, pa.string()),
+                }
+            )
+
+
+def _records(run: dict) -> list[tuple]:
+    if run["problem"]:
+        raise ValueError(run["problem"])
+    rows = layout.attributes(run["header"], Span(**run["dbf"]).read())
+    shapes, encoding = layout.shapes(Span(**run["shp"]).read()), run["encoding"]
     return [
         (number, row["GEOID"].decode(encoding).strip(" "), row["NAME"].decode(encoding).rstrip(" "), *shape)
-        for number, (row, shape) in enumerate(zip(attributes, shapes), start=1)
+        for number, (row, shape) in enumerate(zip(rows, shapes, strict=True), start=run["first_no"])
         if row["deletion mark"] != b"*"
     ]
 
 
-def _encoding(cpg: bytes | None) -> str:
-    """A .cpg file holds the name of an encoding or the number of a code page."""
-    name = (cpg or b"").decode("utf-8-sig").strip().removeprefix("ANSI ") or "latin-1"
-    if name.isdigit():
-        name = f"iso8859-{name[4:]}" if name.startswith("8859") else f"cp{name}"
-    return codecs.lookup(name).name
-
-
-def _attributes(dbf: bytes) -> np.ndarray:
-    count, header_bytes, record_bytes = struct.unpack_from("<IHH", dbf, 4)
-    names, formats = ["deletion mark"], ["S1"]
-    for start in range(32, header_bytes - 31, 32):
-        name, width = struct.unpack_from("11s5xB", dbf, start)
-        if name.startswith(b"\r"):
-            break
-        names.append(name.partition(b"\0")[0].decode("latin-1").strip())
-        formats.append(f"S{width}")
-    layout = np.dtype({"names": names, "formats": formats, "itemsize": record_bytes})
-    return np.frombuffer(dbf, layout, count, header_bytes)
-
-
-def _shapes(shp: bytes) -> Iterator[tuple[Shape | None, str | None]]:
-    """Each record's shape, and its problem if it has one."""
-    code, words = struct.unpack_from(">i20xI", shp)
-    if code != _FILE_CODE or 2 * words > len(shp):
-        raise ValueError("the .shp file is cut short or is no shapefile")
-    start = _HEADER_BYTES
-    while start < 2 * words:
-        end = start + 8 + 2 * struct.unpack_from(">4xI", shp, start)[0]
-        record, start = memoryview(shp)[start + 8 : end], end
-        (kind,) = struct.unpack_from("<i", record)
-        if kind == _NULL_SHAPE:
-            yield None, None
-        elif kind in _POLYGON_SHAPES:
-            rings, points = struct.unpack_from("<II", record, 36)
-            ring_starts = np.frombuffer(record, "<i4", rings, 44)
-            vertices = np.frombuffer(record, "<f8", 2 * points, 44 + 4 * rings).reshape(-1, 2)
-            yield _assemble([ring for ring in np.split(vertices, ring_starts[1:]) if len(ring)])
-        else:
-            raise ValueError(f"shape type {kind} is no polygon")
-
-
-def _assemble(rings: list[np.ndarray]) -> tuple[Shape, str | None]:
-    """Clockwise rings are shells. Any other ring is a hole of the smallest shell around it, if there is one."""
-    polygons = [[ring] for ring in rings if signed_area(ring) < 0]
-    smallest_first = sorted(polygons, key=lambda polygon: -signed_area(polygon[0]))
-    for hole in (ring for ring in rings if signed_area(ring) >= 0):
-        owner = next((polygon for polygon in smallest_first if ring_side(hole, polygon[0]) >= 0), None)
-        if owner:
-            owner.append(hole)
-    orphans = len(rings) - sum(map(len, polygons))
-    return polygons, f"holes outside every shell were left out: {orphans}" if orphans else None
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows may carry whole files, so only one at a time is copied out of its batch."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))

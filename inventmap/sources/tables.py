@@ -96,19 +96,29 @@ def require_columns(spark: SparkSession, data_dir: str, name: str, *columns: str
 def read_downloads(spark: SparkSession, data_dir: str, folder: str, required: bool = True) -> DataFrame:
     """The downloaded files (file_path, file_bytes) in one folder and all below it.
 
-    They come from the table source_files or, without that table, from that very folder in the data folder.
+    They come from the table source_files or, without that table, from :func:`read_folder` of that very folder
+    in the data folder.
     """
     if has_tables(spark, data_dir, "source_files"):
         return read_table(spark, data_dir, "source_files").where(F.col("file_path").startswith(f"{folder}/"))
-    files = Files(spark, str(data_dir))
-    if files.exists(f"{data_dir}/{folder}"):
-        relative = F.regexp_replace("path", f"^[^/]*(//[^/]*)?(/[^/]+){{{files.depth(str(data_dir))}}}/", "")
-        return _all_files(spark, f"{data_dir}/{folder}").select(relative, "content").toDF("file_path", "file_bytes")
+    if Files(spark, str(data_dir)).exists(f"{data_dir}/{folder}"):
+        from_data_dir = F.concat(F.lit(f"{folder}/"), "file_path")
+        return read_folder(spark, f"{data_dir}/{folder}").withColumn("file_path", from_data_dir)
     if required:
         raise FileNotFoundError(f"{data_dir} holds neither the table source_files nor the folder {folder}")
     return empty_table(spark, SCHEMAS["source_files"])
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in and below a folder: their file_path from there, file_bytes, file_size and ``location`` as a URI.
+
+    No file is opened unless file_bytes is used, so readers that can split a file go by its location instead.
+    """
+    relative = F.regexp_replace("path", f"^[^/]*(//[^/]*)?(/[^/]+){{{Files(spark, folder).depth(folder)}}}/", "")
+    listed = _all_files(spark, folder).select(relative, "content", "length", "_metadata.file_path")
+    return listed.toDF("file_path", "file_bytes", "file_size", "location")
+
+
 def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A text that changes when a file of these tables or download folders is added, removed or rewritten.
 

@@ -66,7 +66,7 @@ def test_plain_download_folders_are_read_with_all_below_them(spark, tmp_path):
     for path in ("in/a.csv", "in/older/in/b.csv", "other/c.csv"):
         (root / path).parent.mkdir(parents=True)
         (root / path).write_text(path)
-    found = tuples(read_downloads(spark, str(root), "in"))
+    found = tuples(read_downloads(spark, str(root), "in"), "file_path", "file_bytes")
     assert found == [(path, path.encode()) for path in ("in/a.csv", "in/older/in/b.csv")]
 
 

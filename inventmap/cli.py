@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from inventmap import catalog
+from inventmap.plans.prepared import PREPARED_SETTING
 from inventmap.plans.status import last_failure
 from inventmap.sources.warehouse import Warehouse
 
@@ -18,10 +19,12 @@ from inventmap.sources.warehouse import Warehouse
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. The exit status is 1 if the job recorded a failure."""
     options = vars(build_parser().parse_args(arguments))
-    name, save_to, shown_rows = (options.pop(key) for key in ("job", "save_to", "show"))
+    name, save_to, shown_rows, prepared_dir = (options.pop(key) for key in ("job", "save_to", "show", "prepared_dir"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"inventmap {name}").getOrCreate()
+    if prepared_dir:
+        spark.conf.set(PREPARED_SETTING, prepared_dir)
 
     warehouse = None
     if "output_dir" in options:
@@ -46,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save-to", metavar="FOLDER", help="write the result as Parquet to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
+        command.add_argument("--prepared-dir", metavar="FOLDER", help="where prepare_attribution has published")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

@@ -10,6 +10,7 @@ from inventmap.functions import codes
 from inventmap.functions.dates import text_in_years
 from inventmap.functions.numeric import sum_where
 from inventmap.functions.text import leading_year
+from inventmap.operators.boundary_grid import BoundaryGrid
 from inventmap.operators.joins import lookup_join
 from inventmap.operators.spatial_join import each_area, with_areas
 from inventmap.settings import Years
@@ -55,7 +56,7 @@ def domestic_points(locations: DataFrame, *kept: str) -> DataFrame:
     return located.select("location_id", "latitude", "longitude", *kept)
 
 
-def location_areas(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
+def location_areas(locations: DataFrame, boundaries: DataFrame | BoundaryGrid) -> DataFrame:
     """location_id and ``geoids`` of every domestic point. Each is tested once, however many inventors share it."""
     return with_areas(domestic_points(locations), boundaries).select("location_id", "geoids")
 
@@ -159,7 +160,7 @@ def patent_fates(patents: DataFrame, code_rows: DataFrame, years: Years) -> Data
     return patents.join(aerospace_flags(code_rows), "patent_id", "left").select("patent_id", fate.alias("patent_fate"))
 
 
-def location_fates(locations: DataFrame, boundaries: DataFrame) -> DataFrame:
+def location_fates(locations: DataFrame, boundaries: DataFrame | BoundaryGrid) -> DataFrame:
     """Every location's ``location_fate``: the first reason that keeps it off the map, or 'placed'."""
     fate = (
         F.when(~F.col("country").eqNullSafe(settings.COUNTRY), "not_us_location")

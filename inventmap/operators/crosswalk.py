@@ -22,7 +22,7 @@ def resolve_areas(
     renamed. No row is dropped or multiplied: one that matches nothing keeps its code and title. If the
     boundaries have a list of ``aliases``, titles are matched against those.
     """
-    names = boundaries.withColumn("area_name", F.explode("aliases")) if "aliases" in boundaries.columns else boundaries
+    names = _under_every_name(boundaries)
     by_name = names.groupBy(name_key(F.col("area_name")).alias("name_key")).agg(F.max("geoid").alias("named"))
     by_key = boundaries.select(F.col("geoid").alias("cbsa_geoid"), "area_name")
 
@@ -42,6 +42,10 @@ def resolve_areas(
     )
 
 
+def _under_every_name(boundaries: DataFrame) -> DataFrame:
+    return boundaries.withColumn("area_name", F.explode("aliases")) if "aliases" in boundaries.columns else boundaries
+
+
 def has_boundary() -> Column:
     """Whether a resolved row belongs to an area that can be drawn."""
     return F.col("matched_by") != "none"
@@ -93,7 +97,7 @@ def unmatched(counts: DataFrame, summary_size: int = 15) -> DataFrame:
 
 def exact_name_losses(counts: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Per class, the areas with rows that a join on exact names would lose, and their rank among all areas."""
-    names = boundaries.select(F.col("area_name").alias("source_title"), F.lit(True).alias("known")).distinct()
+    names = _under_every_name(boundaries).select("area_name", F.lit(True)).toDF("source_title", "known").distinct()
     lost = F.col("known").isNull()
     areas = (
         lookup_join(counts, names, ["source_title"], "left")

@@ -1,11 +1,16 @@
 """What passes from one area to another, because people move or because borders do."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inventmap.operators.joins import with_keys
+from inventmap.operators.boundary_grid import BoundaryGrid
+from inventmap.operators.joins import lookup_join, with_keys
 from inventmap.operators.spatial_join import each_area, with_areas
 
+NO_AREA = "(none)"
+
 
 def moves(placed: DataFrame) -> DataFrame:
     """The ``moves`` and distinct ``inventors`` from each from_geoid to each to_geoid.
@@ -30,10 +35,10 @@ def moves(placed: DataFrame) -> DataFrame:
     )
 
 
-def between_boundaries(points: DataFrame, older: DataFrame, current: DataFrame) -> DataFrame:
+def between_boundaries(points: DataFrame, older: DataFrame, current: DataFrame | BoundaryGrid) -> DataFrame:
     """The ``inventor_rows`` of the points in each old_geoid and new_geoid, and their ``share`` of the old area.
 
-    new_geoid is null for the points that are in no current area. A point in k current areas gives each a
+    new_geoid is '(none)' for the points that are in no current area. A point in k current areas gives each a
     k-th of its rows, so that it weighs no more than any other. Shares sum to 1 for each old area.
     """
     before = each_area(with_areas(points, older), "old_geoid")
@@ -41,8 +46,27 @@ def between_boundaries(points: DataFrame, older: DataFrame, current: DataFrame)
     pairs = (
         with_areas(before, current)
         .withColumn("new_geoid", F.explode_outer("geoids"))
+        .fillna({"new_geoid": NO_AREA})
         .groupBy("old_geoid", "new_geoid")
         .agg(F.sum(portion).alias("inventor_rows"))
     )
     old_total = F.sum("inventor_rows").over(Window.partitionBy("old_geoid"))
     return pairs.withColumn("share", F.col("inventor_rows") / old_total)
+
+
+def carried_over(counts: DataFrame, shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum each ``patent_count`` of an old_geoid per key and current area, in two ways.
+
+    ``crosswalk_count`` puts all of it in the row's own cbsa_geoid. ``rebased_count`` divides it by the ``shares``
+    of :func:`between_boundaries`, and falls back on the first way for an old area without any. That part of
+    the rebased count is the ``fallback_count``.
+    """
+    targets = shares.groupBy("old_geoid").agg(F.collect_list(F.struct("new_geoid", "share")).alias("targets"))
+    fallback = "if(targets IS NULL, patent_count, 0d)"
+    entry = "struct({} AS cbsa_geoid, {} AS rebased_count, {} AS fallback_count, {} AS crosswalk_count)"
+    own = entry.format("cbsa_geoid", fallback, fallback, "patent_count")
+    given = entry.format("target.new_geoid", "target.share * patent_count", "0d", "0d")
+    entries = f"inline(array_append(coalesce(transform(targets, target -> {given}), array()), {own}))"
+    booked = lookup_join(counts, targets, ["old_geoid"], "left").selectExpr(*keys, entries)
+    measures = booked.drop(*keys, "cbsa_geoid").columns
+    return booked.groupBy(*keys, "cbsa_geoid").agg(*(F.sum(name).alias(name) for name in measures))

@@ -15,7 +15,7 @@ from inventmap.runtime import cores
 # Copies of a panel row are numbered in blocks of this many, which different tasks can take.
 COPIES_PER_BLOCK = 100_000
 
-# The counts in one slice of a ranking differ by about one part in this many.
+# The values in one slice of a ranking differ by about one part in this many.
 _SLICES_PER_LOG_UNIT = 10_000
 
 
@@ -40,24 +40,34 @@ def rows_of_largest_areas(panel: DataFrame, size: int) -> DataFrame:
 
 
 def cohort_ranks(panel: DataFrame, size: int, copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
-    """The ``year_rank`` of every row of each class's largest areas, among those areas only.
+    """The ``year_rank`` of every row of each class's largest areas, among those areas only."""
+    cohort = rows_of_largest_areas(panel, size)
+    ranked = ranked_areas(cohort, ["class_code", "grant_year"], "patent_count", copies_per_block)
+    return ranked.withColumnRenamed("area_rank", "year_rank")
 
-    No window spans a whole class and year. Identical rows are counted first and take their ranks as one
-    run. Runs are ordered within narrow slices of their counts, and a second window adds up the slices.
+
+def ranked_areas(
+    rows: DataFrame, group: Sequence[str], measure: str, copies_per_block: int = COPIES_PER_BLOCK
+) -> DataFrame:
+    """The ``area_rank``, key, name and measure of every row of each group, in the order of :func:`largest_first`.
+
+    No window spans a whole group. Identical rows are counted first and take their ranks as one run. Runs
+    are ordered within narrow slices of the measure, and a second window adds up the slices.
     """
-    row, class_year = ["cbsa_geoid", "cbsa_name", "patent_count"], ["class_code", "grant_year"]
-    runs = rows_of_largest_areas(panel, size).groupBy(*class_year, *row).agg(F.count("*").alias("copies"))
-    runs = runs.withColumn("slice", F.coalesce(F.floor(F.log1p("patent_count") * _SLICES_PER_LOG_UNIT), F.lit(-1)))
+    row = ["cbsa_geoid", "cbsa_name", measure]
+    magnitude = F.coalesce(F.signum(measure) * F.log1p(F.abs(measure)), F.lit(float("-inf")))
+    runs = rows.groupBy(*group, *row).agg(F.count("*").alias("copies"))
+    runs = runs.withColumn("slice", F.floor(magnitude * _SLICES_PER_LOG_UNIT))
 
-    slices = runs.groupBy(*class_year, "slice").agg(F.sum("copies").alias("rows"))
-    ahead = F.sum("rows").over(Window.partitionBy(*class_year).orderBy(F.desc("slice"))) - F.col("rows")
-    within = F.sum("copies").over(Window.partitionBy(*class_year, "slice").orderBy(*largest_first("patent_count")))
-    runs = runs.withColumn("within", within).join(slices.withColumn("ahead", ahead), [*class_year, "slice"])
+    slices = runs.groupBy(*group, "slice").agg(F.sum("copies").alias("rows"))
+    ahead = F.sum("rows").over(Window.partitionBy(*group).orderBy(F.desc("slice"))) - F.col("rows")
+    within = F.sum("copies").over(Window.partitionBy(*group, "slice").orderBy(*largest_first(measure)))
+    runs = runs.withColumn("within", within).join(slices.withColumn("ahead", ahead), [*group, "slice"])
 
     first, last = F.col("first"), F.col("ahead") + F.col("within")
     blocks = runs.withColumn("first", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(copies_per_block))))
     ranks = F.sequence(first, F.least(first + copies_per_block - 1, last)).cast("array<int>")
-    return blocks.repartition(cores(blocks)).select(*class_year, F.explode(ranks).alias("year_rank"), *row)
+    return blocks.repartition(cores(blocks)).select(*group, F.explode(ranks).alias("area_rank"), *row)
 
 
 def pooled_leaders(panel: DataFrame) -> DataFrame:

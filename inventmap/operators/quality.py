@@ -38,6 +38,16 @@ def check_table(
         raise CheckFailed(f"{name} has {found.rows} rows instead of {expected_rows}")
 
 
+def check_totals(rows: DataFrame, keys: Sequence[str], measure: str, expected: str) -> None:
+    """Raise :class:`CheckFailed` unless two columns have the same sum for every key, but for rounding."""
+    totals = rows.groupBy(*keys).agg(
+        F.sum(measure).alias(measure), F.sum(expected).alias(expected), F.sum(F.abs(expected)).alias("scale")
+    )
+    is_kept = F.abs(F.col(measure) - F.col(expected)) <= 1e-9 * F.col("scale")
+    if broken := totals.where(~is_kept).drop("scale").first():
+        raise CheckFailed(f"A total was not kept: {broken.asDict()}")
+
+
 def extent(rows: DataFrame) -> DataFrame:
     """One row that describes a table of areas and years: rows, areas, years, first_year and last_year."""
     return rows.agg(

@@ -11,6 +11,7 @@ from inventmap.plans.geography.boundary_files import read_shapefiles
 from inventmap.plans.geography.inputs import Boundaries
 from inventmap.plans.panel.inputs import read_panel
 from inventmap.settings import ALL_YEARS, CORE_CLASS, RECENT_YEARS, Years
+from inventmap.sources.tables import require_columns
 
 
 def attribution_funnel(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
@@ -18,8 +19,8 @@ def attribution_funnel(spark: SparkSession, data_dir: str, *, years: Years = REC
     records = PatentRecords(spark, data_dir)
     fates = attribution.inventor_fates(
         records.table("patent_inventors"),
-        attribution.patent_fates(records.table("patents"), records.table("cpc_current"), years),
-        attribution.location_fates(records.table("locations"), records.boundaries().shapes),
+        attribution.patent_fates(records.patents(), records.codes(), years),
+        attribution.location_fates(records.table("locations"), records.grid()),
     )
     return fates.groupBy("fate").agg(
         F.count("*").alias("inventor_rows"), F.count_distinct("patent_id").alias("patents")
@@ -39,11 +40,12 @@ def boundary_revision_flows(spark: SparkSession, data_dir: str, output_dir: str
     The shares are the weights for carrying an old area's counts over to current areas. The shapefiles are
     published on the way, with the list of those that cannot be read.
     """
+    require_columns(spark, data_dir, "area_boundaries", "geoid", "polygons")
     records = PatentRecords(spark, data_dir)
     older = Boundaries.of_records(read_shapefiles(spark, data_dir, output_dir))
     uses = records.table("patent_inventors").groupBy("location_id").agg(F.count("*").alias("inventor_rows"))
     points = attribution.domestic_points(records.table("locations")).join(uses, "location_id")
-    return flows.between_boundaries(points, older.shapes, records.table("area_boundaries"))
+    return flows.between_boundaries(points, older.shapes, records.grid())
 
 
 def series_seam_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,26 @@
 """The normalised patent records, joined as the attribution jobs need them."""
 
+from functools import cache, cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inventmap.operators import attribution
+from inventmap.operators.boundary_grid import BoundaryGrid, build_grid
+from inventmap.operators.joins import lookup_join, never_broadcast
+from inventmap.plans.geography.grid import read_grid
 from inventmap.plans.geography.inputs import Boundaries, boundary_version, read_boundaries
+from inventmap.plans.prepared import is_current, prepared_tables
 from inventmap.runtime import materialize
 from inventmap.settings import Years
+from inventmap.sources.bucketed import read_bucketed
 from inventmap.sources.tables import input_version, read_table, require_columns
 from inventmap.sources.warehouse import Warehouse
 
+# The prepared tables: the areas of each location, the bucketed copy of each table that is keyed by patent,
+# and the inventor rows that were kept out of the buckets.
 LOCATION_AREAS = "location_areas"
+BUCKETED = {"patents": "bucketed_patents", "cpc_current": "bucketed_codes", "patent_inventors": "bucketed_inventors"}
+CROWDED_TEAMS = "crowded_teams"
 
 # The four record tables, and the columns that attribution relies on.
 RECORD_COLUMNS = {
@@ -21,17 +32,33 @@ RECORD_COLUMNS = {
 
 
 class PatentRecords:
-    """The patent, code, inventor and location tables of one data folder, with its own or other boundaries."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, boundaries: Boundaries | None = None):
+    """The patent, code, inventor and location tables of one data folder, with its own or other boundaries.
+
+    Whatever is current among the ``prepared`` tables is read in place of working it out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        boundaries: Boundaries | None = None,
+        prepared: Warehouse | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._other_boundaries = boundaries
+        self._prepared = prepared or prepared_tables(spark, data_dir)
 
     def boundaries(self) -> Boundaries:
         """The areas that inventors are placed in."""
         return self._other_boundaries or read_boundaries(self.spark, self.data_dir)
 
+    def grid(self) -> BoundaryGrid:
+        """The grid of those areas."""
+        if self._other_boundaries:
+            return build_grid(self._other_boundaries.shapes)
+        return read_grid(self.spark, self.data_dir, self._prepared)
+
     def table(self, name: str) -> DataFrame:
         """One input table as it is."""
         return read_table(self.spark, self.data_dir, name)
@@ -41,39 +68,66 @@ class PatentRecords:
         for name, columns in RECORD_COLUMNS.items():
             require_columns(self.spark, self.data_dir, name, *columns)
 
+    @cached_property
+    def is_bucketed(self) -> bool:
+        """Whether the bucketed tables are all current and of one layout, which a stopped build need not leave them."""
+        names, versions = (*BUCKETED.values(), CROWDED_TEAMS), cache(self.record_versions)
+        if not all(is_current(self._prepared, name, versions) for name in names):
+            return False
+        notes = (self._prepared.version(name).notes for name in names)
+        return len({(note["buckets"], note["max_team_rows"]) for note in notes}) == 1
+
+    def patents(self) -> DataFrame:
+        """One row per patent."""
+        return self._by_patent("patents")
+
+    def codes(self) -> DataFrame:
+        """The subsection_id and group_id of every patent's codes. Repeats may or may not be there."""
+        return self._by_patent("cpc_current")
+
+    def _by_patent(self, name: str) -> DataFrame:
+        return never_broadcast(read_bucketed(self._prepared, BUCKETED[name])) if self.is_bucketed else self.table(name)
+
     def utility_patents(self, years: Years) -> DataFrame:
         """patent_id and grant_year of the domestic utility patents of these years."""
-        return attribution.utility_patents(self.table("patents"), years)
+        return attribution.utility_patents(self.patents(), years)
 
     def aerospace_patents(self, years: Years) -> DataFrame:
         """Those of :meth:`utility_patents` that have an aerospace code, with their category."""
-        return attribution.with_category(self.utility_patents(years), self.table("cpc_current"))
+        return attribution.with_category(self.utility_patents(years), self.codes())
+
+    def inventors_of(self, patents: DataFrame) -> DataFrame:
+        """The inventor rows of these patents, with the patents' columns."""
+        if not self.is_bucketed:
+            return lookup_join(self.table("patent_inventors"), patents, ["patent_id"])
+        rows = self._by_patent("patent_inventors").join(patents, "patent_id")
+        if self._prepared.version(CROWDED_TEAMS).notes["is_empty"]:
+            return rows
+        return rows.unionByName(lookup_join(self._prepared.read(CROWDED_TEAMS), patents, ["patent_id"]))
 
     def places(self) -> DataFrame:
-        """location_id and geoids of every domestic location with coordinates.
+        """location_id and geoids of every domestic location with coordinates."""
+        if not self._other_boundaries and is_current(self._prepared, LOCATION_AREAS, self.geography_versions):
+            return self._prepared.read(LOCATION_AREAS)
+        return attribution.location_areas(self.table("locations"), self.grid())
 
-        They are read from the data folder if they were published there from the same locations and boundaries.
-        """
-        published = Warehouse(self.spark, self.data_dir)
-        if not self._other_boundaries and published.exists(LOCATION_AREAS):
-            if published.version(LOCATION_AREAS).notes == self.geography_versions():
-                return published.read(LOCATION_AREAS)
-        return attribution.location_areas(self.table("locations"), self.boundaries().shapes)
+    def record_versions(self) -> str:
+        """What identifies the data folder's present patents, codes and inventors."""
+        return input_version(self.spark, self.data_dir, *BUCKETED)
 
-    def geography_versions(self) -> dict:
+    def geography_versions(self) -> str:
         """What identifies the data folder's present locations and boundaries."""
         folder = self.spark, self.data_dir
-        return {"locations": input_version(*folder, "locations"), "boundaries": boundary_version(*folder)}
+        return f"{input_version(*folder, 'locations')}; {boundary_version(*folder)}"
 
     def weighted_points(self, patents: DataFrame) -> DataFrame:
         """The domestic inventor rows of these patents, with coordinates and weights that sum to 1 per patent."""
         points = attribution.domestic_points(self.table("locations"))
-        rows = attribution.located_inventors(self.table("patent_inventors"), patents, points)
-        return attribution.with_weights(materialize(rows))
+        return attribution.with_weights(materialize(lookup_join(self.inventors_of(patents), points, ["location_id"])))
 
     def placed_inventors(self, patents: DataFrame) -> DataFrame:
         """The domestic inventor rows of these patents, with the geoids that contain them."""
-        return attribution.located_inventors(self.table("patent_inventors"), patents, self.places())
+        return lookup_join(self.inventors_of(patents), self.places(), ["location_id"])
 
     def counted_by_areas(self, patents: DataFrame) -> DataFrame:
         """These patents' numbers of inventor_rows for each list of geoids."""

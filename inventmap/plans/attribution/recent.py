@@ -15,10 +15,10 @@ from inventmap.operators import attribution
 from inventmap.operators.publications import patent_owners
 from inventmap.operators.ranking import ranked, top_k
 from inventmap.operators.spatial_join import each_area
-from inventmap.plans.attribution.inputs import LOCATION_AREAS, PatentRecords
+from inventmap.plans.attribution.inputs import RECORD_COLUMNS, PatentRecords
 from inventmap.runtime import concurrently, materialize
 from inventmap.settings import RECENT_YEARS, Years
-from inventmap.sources.tables import read_table
+from inventmap.sources.tables import has_tables, read_table
 from inventmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,16 +34,6 @@ def flag_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.aerospace_flags(read_table(spark, data_dir, "cpc_current"))
 
 
-def build_location_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the areas of every domestic location, so that the spatial join need not be run again.
-
-    Once this table is in the data folder, every attribution job reads it until locations or boundaries change.
-    """
-    records = PatentRecords(spark, data_dir)
-    versions = records.geography_versions()
-    return Warehouse(spark, output_dir).write(LOCATION_AREAS, records.places(), notes=versions)
-
-
 def inventor_points(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Extract the weighted inventor points of aerospace patents, for point maps or any other geography."""
     records = PatentRecords(spark, data_dir)
@@ -98,15 +88,27 @@ def publish_recent_tables(warehouse: Warehouse, records: PatentRecords, years: Y
     return stored
 
 
+def read_split(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
+    """The :func:`split_counts` of a folder's records or, without those, the ones that were published in it."""
+    warehouse = Warehouse(spark, data_dir)
+    if not has_tables(spark, data_dir, *RECORD_COLUMNS) and warehouse.exists(RECENT_SPLIT):
+        return warehouse.read(RECENT_SPLIT).where(F.col("grant_year").between(*years))
+    return split_counts(PatentRecords(spark, data_dir), years)
+
+
 def recent_area_totals(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Total the fractional aerospace counts per area and year, in the columns of the class panel."""
-    return _in_panel_columns(split_counts(PatentRecords(spark, data_dir), years))
+    return _in_panel_columns(read_split(spark, data_dir, years))
 
 
 def recent_category_maps(spark: SparkSession, data_dir: str, *, years: Years = RECENT_YEARS) -> DataFrame:
     """Give the map layers of aviation, space and both together, with each area's yearly rank."""
-    layers = map_layers(split_counts(PatentRecords(spark, data_dir), years))
-    return ranked(layers, ["category", "grant_year"], [F.desc("patent_count"), "cbsa_geoid"], "area_rank")
+    return ranked_map_layers(read_split(spark, data_dir, years))
+
+
+def ranked_map_layers(split: DataFrame) -> DataFrame:
+    """The :func:`map_layers`, with each area's ``area_rank`` in its category and year."""
+    return ranked(map_layers(split), ["category", "grant_year"], [F.desc("patent_count"), "cbsa_geoid"], "area_rank")
 
 
 def map_layers(split: DataFrame) -> DataFrame:
@@ -143,7 +145,6 @@ def area_top_owners(spark: SparkSession, data_dir: str, *, years: Years = RECENT
 
 JOBS = (
     flag_patents,
-    build_location_areas,
     inventor_points,
     build_recent_area_tables,
     recent_area_totals,

@@ -19,7 +19,7 @@ SKETCH_BITS = 13
 
 def _technology_counts(records: PatentRecords, patents: DataFrame) -> DataFrame:
     shares = attribution.area_shares(records.counted_by_areas(patents))
-    return attribution.counts_by_subsection(shares, records.table("cpc_current"))
+    return attribution.counts_by_subsection(shares, records.codes())
 
 
 def all_technology_panel(

@@ -1,18 +1,24 @@
-"""From downloaded files to the report, through published tables alone."""
+"""From downloaded files to the report and the maps, through published tables alone."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap import settings
+from inventmap.operators.centroids import centroids
 from inventmap.operators.joins import lookup_join
+from inventmap.operators.simplify import TOLERANCE_DEGREES
 from inventmap.plans.attribution.inputs import RECORD_COLUMNS, PatentRecords
 from inventmap.plans.attribution.recent import publish_recent_tables
 from inventmap.plans.geography.boundary_files import read_shapefiles
-from inventmap.plans.geography.inputs import Boundaries
+from inventmap.plans.geography.inputs import Boundaries, publish_area_shapes
+from inventmap.plans.geography.layer import publish_layer
+from inventmap.plans.panel.inputs import core_rows, published_core_panel
 from inventmap.plans.panel.report_data import PublishedSources, publish_report
+from inventmap.plans.panel.stored_maps import read_maps
 from inventmap.plans.publications.categories import build_category_tables
 from inventmap.plans.reports.building import build_population, publish_panels
 from inventmap.runtime import concurrently
@@ -29,23 +35,65 @@ def build_from_downloads(spark: SparkSession, data_dir: str, output_dir: str | N
     read it from there. Without the patent record tables, the recent series is left out.
     """
     warehouse = Warehouse(spark, output_dir)
-    boundaries = Boundaries.of_records(read_shapefiles(spark, data_dir, warehouse.root))
+    boundaries = _publish_boundaries(warehouse, data_dir)
+    panel, split = concurrently(
+        spark,
+        partial(publish_panels, warehouse, data_dir, boundaries.areas),
+        partial(_publish_recent_series, warehouse, data_dir, boundaries),
+    )
+    cells = _stored_cells(panel, "class", "class_code")
+    if split is not None:
+        cells = cells.unionByName(_stored_cells(split, "recent", "category"))
+    shaped = boundaries.areas.select(F.col("geoid").alias("cbsa_geoid"), "has_shape")
+    return lookup_join(cells, shaped, ["cbsa_geoid"], "left").fillna({"has_shape": False})
 
-    def class_series() -> DataFrame:
-        return _stored_cells(publish_panels(warehouse, data_dir, boundaries.areas), "class", "class_code")
 
-    def recent_series() -> DataFrame:
-        split = publish_recent_tables(warehouse, PatentRecords(spark, data_dir, boundaries), settings.RECENT_YEARS)
-        return _stored_cells(split, "recent", "category")
+def map_layer_from_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tolerance: float = TOLERANCE_DEGREES
+) -> DataFrame:
+    """Publish the map layer and its centroids from downloads alone, and describe each of its areas.
 
-    if has_tables(spark, data_dir, *RECORD_COLUMNS):
-        of_classes, of_records = concurrently(spark, class_series, recent_series)
-        cells = of_classes.unionByName(of_records)
-    else:
-        log.warning("Leaving out the recent series, which needs %s", ", ".join(RECORD_COLUMNS))
-        cells = class_series()
-    shaped = boundaries.areas.select(F.col("geoid").alias("cbsa_geoid"), "has_shape")
-    return lookup_join(cells, shaped, ["cbsa_geoid"], "left").fillna({"has_shape": False})
+    Shapefile records that share a key are united into one shape, whose size is area_km2. The panels and the
+    full shapes of all areas are published too, so :func:`build_map_layer` and the other geometry jobs can
+    then run on the output folder.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    shapes, layer = _publish_map(warehouse, data_dir, _publish_boundaries(warehouse, data_dir), tolerance)
+    drawn = shapes.join(layer.select("geoid"), "geoid", "semi")
+    sizes = drawn.select("geoid", "shape_records").join(centroids(drawn).drop("lon", "lat"), "geoid", "left")
+    described = lookup_join(layer, sizes, ["geoid"])
+    return described.select("geoid", "area_name", "shape_records", "area_km2", "geometry_json", "lon", "lat")
+
+
+def maps_from_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    map_name: str | None = None,
+    year: int | None = None,
+    maps_only: bool = False,
+) -> DataFrame:
+    """Publish the tables and the layer that the downloads give, then serve every map from those alone.
+
+    Each row is a ranked value with its stored shape and centroid. ``map_name``, a metric or a category, and
+    ``year`` narrow the result. With ``maps_only``, no raw input is read: ``data_dir`` is then the folder of
+    the published tables.
+    """
+    if maps_only:
+        return read_maps(Warehouse(spark, data_dir), map_name, year)
+    warehouse = Warehouse(spark, output_dir)
+
+    def by_area() -> None:
+        boundaries = _publish_boundaries(warehouse, data_dir)
+        concurrently(
+            spark,
+            partial(_publish_map, warehouse, data_dir, boundaries, TOLERANCE_DEGREES),
+            partial(_publish_recent_series, warehouse, data_dir, boundaries),
+        )
+
+    concurrently(spark, by_area, *_optional_builds(warehouse, data_dir))
+    return read_maps(warehouse, map_name, year)
 
 
 def report_from_warehouse(
@@ -64,19 +112,44 @@ def report_from_warehouse(
     """
     warehouse = Warehouse(spark, output_dir)
     if not report_only:
-        builders = [build_from_downloads]
-        if not read_downloads(spark, data_dir, "population", required=False).isEmpty():
-            builders.append(build_population)
-        if has_tables(spark, data_dir, "publications"):
-            builders.append(build_category_tables)
-        concurrently(spark, *(partial(build, spark, data_dir, warehouse.root) for build in builders))
+        by_area = partial(build_from_downloads, spark, data_dir, warehouse.root)
+        concurrently(spark, by_area, *_optional_builds(warehouse, data_dir))
 
     sources = PublishedSources(Warehouse(spark, data_dir) if report_only else warehouse)
-    core = sources.panel().where(F.col("class_code") == settings.CORE_CLASS)
-    span = core.agg(F.min("grant_year"), F.max("grant_year")).first()
+    span = core_rows(sources.panel()).agg(F.min("grant_year"), F.max("grant_year")).first()
     return publish_report(warehouse, sources, start_year, end_year, default_shift_years=tuple(span))
 
 
+def _publish_boundaries(warehouse: Warehouse, data_dir: str) -> Boundaries:
+    return Boundaries.of_records(read_shapefiles(warehouse.spark, data_dir, warehouse.root))
+
+
+def _publish_recent_series(warehouse: Warehouse, data_dir: str, boundaries: Boundaries) -> DataFrame | None:
+    if not has_tables(warehouse.spark, data_dir, *RECORD_COLUMNS):
+        log.warning("Leaving out the recent series, which needs %s", ", ".join(RECORD_COLUMNS))
+        return None
+    return publish_recent_tables(warehouse, PatentRecords(warehouse.spark, data_dir, boundaries), settings.RECENT_YEARS)
+
+
+def _publish_map(
+    warehouse: Warehouse, data_dir: str, boundaries: Boundaries, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the panels, the full shapes and the layer made of both. Returns the last two."""
+    panels = partial(publish_panels, warehouse, data_dir, boundaries.areas)
+    shapes, _ = concurrently(warehouse.spark, partial(publish_area_shapes, warehouse), panels)
+    return shapes, publish_layer(warehouse, shapes, published_core_panel(warehouse), tolerance)
+
+
+def _optional_builds(warehouse: Warehouse, data_dir: str) -> list[Callable[[], DataFrame]]:
+    """The builds of population and category tables, as far as their inputs are there."""
+    spark, builds = warehouse.spark, []
+    if not read_downloads(spark, data_dir, "population", required=False).isEmpty():
+        builds.append(build_population)
+    if has_tables(spark, data_dir, "publications"):
+        builds.append(build_category_tables)
+    return [partial(build, spark, data_dir, warehouse.root) for build in builds]
+
+
 def _stored_cells(rows: DataFrame, series_name: str, segment: str) -> DataFrame:
     cell = F.lit(series_name).alias("series_name"), F.col(segment).alias("segment"), "cbsa_geoid", "grant_year"
     return rows.groupBy(*cell).agg(
@@ -86,4 +159,4 @@ def _stored_cells(rows: DataFrame, series_name: str, segment: str) -> DataFrame:
     )
 
 
-JOBS = (build_from_downloads, report_from_warehouse)
+JOBS = (build_from_downloads, map_layer_from_downloads, maps_from_warehouse, report_from_warehouse)

@@ -1,14 +1,19 @@
-"""The areas as jobs read them: from the input table or, failing that, from published shapefiles."""
+"""The areas as jobs read them: from the input table or, failing that, from what was published of the shapefiles."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inventmap.operators.joins import lookup_join
+from inventmap.operators.union import unite
 from inventmap.sources.tables import has_tables, input_version, read_table
 from inventmap.sources.warehouse import Warehouse
 
 SHAPEFILE_BOUNDARIES = "shapefile_boundaries"
+AREA_SHAPES = "area_shapes"
+
+_SHAPE_COLUMNS = ("geoid", "area_name", "polygons")
 
 
 @dataclass(frozen=True)
@@ -29,22 +34,53 @@ class Boundaries:
         )
         return cls(areas, records.select("geoid", position.alias("part"), "polygons"))
 
+    def united(self) -> DataFrame:
+        """geoid, area_name, the number of shape_records and their united polygons, for each area that has any."""
+        named = lookup_join(unite(self.shapes), self.areas.select("geoid", "area_name"), ["geoid"])
+        return named.select("geoid", "area_name", F.col("members").alias("shape_records"), "polygons")
+
 
 def read_boundaries(spark: SparkSession, data_dir: str) -> Boundaries:
-    """The table area_boundaries, or without it the shapefiles that were published in the same folder."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.exists(SHAPEFILE_BOUNDARIES) and not has_tables(spark, data_dir, "area_boundaries"):
+    """The table area_boundaries, or without it the shapefiles or shapes that were published in the same folder."""
+    warehouse, is_given = Warehouse(spark, data_dir), has_tables(spark, data_dir, "area_boundaries")
+    if not is_given and warehouse.exists(SHAPEFILE_BOUNDARIES):
         return Boundaries.of_records(warehouse.read(SHAPEFILE_BOUNDARIES))
-    table = read_table(spark, data_dir, "area_boundaries")
+    is_published = not is_given and warehouse.exists(AREA_SHAPES)
+    table = warehouse.read(AREA_SHAPES) if is_published else read_table(spark, data_dir, "area_boundaries")
     return Boundaries(table, table)
 
 
+def read_area_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """geoid, area_name and one valid shape for every area of :func:`read_boundaries` that can be drawn.
+
+    Shapefile records are united on the spot, unless their united shapes have been published since they were.
+    """
+    warehouse, boundaries = Warehouse(spark, data_dir), read_boundaries(spark, data_dir)
+    if "part" not in boundaries.shapes.columns:
+        return boundaries.shapes.select(*_SHAPE_COLUMNS)
+    is_current = warehouse.version(AREA_SHAPES).notes == _shapefile_version(warehouse)
+    return (warehouse.read(AREA_SHAPES) if is_current else boundaries.united()).select(*_SHAPE_COLUMNS)
+
+
+def publish_area_shapes(warehouse: Warehouse) -> DataFrame:
+    """Publish :meth:`Boundaries.united` of the warehouse's shapefile records."""
+    notes = _shapefile_version(warehouse)
+    shapes = Boundaries.of_records(warehouse.read(SHAPEFILE_BOUNDARIES)).united()
+    return warehouse.write(AREA_SHAPES, shapes, notes=notes)
+
+
 def has_boundaries(spark: SparkSession, data_dir: str) -> bool:
     """Whether :func:`read_boundaries` has anything to read."""
-    return has_tables(spark, data_dir, "area_boundaries") or Warehouse(spark, data_dir).exists(SHAPEFILE_BOUNDARIES)
+    published = map(Warehouse(spark, data_dir).exists, (SHAPEFILE_BOUNDARIES, AREA_SHAPES))
+    return has_tables(spark, data_dir, "area_boundaries") or any(published)
 
 
 def boundary_version(spark: SparkSession, data_dir: str) -> str:
     """A text that changes whenever the source of :func:`read_boundaries` does."""
-    published = Warehouse(spark, data_dir).version(SHAPEFILE_BOUNDARIES).number
-    return f"{input_version(spark, data_dir, 'area_boundaries')}, shapefile version {published}"
+    warehouse = Warehouse(spark, data_dir)
+    published = warehouse.version(SHAPEFILE_BOUNDARIES).folders or warehouse.version(AREA_SHAPES).folders
+    return f"{input_version(spark, data_dir, 'area_boundaries')}, published {published}"
+
+
+def _shapefile_version(warehouse: Warehouse) -> dict:
+    return {SHAPEFILE_BOUNDARIES: warehouse.version(SHAPEFILE_BOUNDARIES).number}

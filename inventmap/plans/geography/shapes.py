@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventmap import settings
 from inventmap.functions.projection import is_on_globe, to_degrees, to_plane
 from inventmap.operators.centroids import centroids
 from inventmap.operators.joins import lookup_join
 from inventmap.operators.neighbours import morans_i, neighbour_pairs
 from inventmap.operators.simplify import TOLERANCE_DEGREES, simplify
 from inventmap.operators.spatial_join import each_area, with_areas
-from inventmap.plans.panel.inputs import read_panel
-from inventmap.runtime import concurrently, materialize
-from inventmap.sources import geojson
+from inventmap.operators.union import unite
+from inventmap.plans.geography.grid import read_grid
+from inventmap.plans.geography.inputs import read_area_shapes, read_boundaries
+from inventmap.plans.geography.layer import publish_layer
+from inventmap.plans.panel.inputs import read_core_panel, read_panel
+from inventmap.runtime import materialize
 from inventmap.sources.tables import read_table
 from inventmap.sources.warehouse import Warehouse
 
-MAP_LAYER = "map_layer"
-MAP_CENTROIDS = "map_centroids"
+COMBINED_AREAS = "combined_area_boundaries"
 
 
 def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every location to the areas whose boundaries strictly contain it."""
-    boundaries = read_table(spark, data_dir, "area_boundaries")
-    located = each_area(with_areas(read_table(spark, data_dir, "locations"), boundaries), "geoid")
-    return lookup_join(located.select("location_id", "geoid"), boundaries.select("geoid", "area_name"), ["geoid"])
+    names = read_boundaries(spark, data_dir).areas.select("geoid", "area_name")
+    located = each_area(with_areas(read_table(spark, data_dir, "locations"), read_grid(spark, data_dir)), "geoid")
+    return lookup_join(located.select("location_id", "geoid"), names, ["geoid"])
 
 
 def project_equal_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,37 +39,47 @@ def project_equal_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every area's true centre and size from its full boundary."""
-    return centroids(read_table(spark, data_dir, "area_boundaries"))
+    return centroids(read_area_shapes(spark, data_dir))
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str, *, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
     """Simplify all boundaries for web maps, within a tolerance in degrees, keeping every shape valid."""
-    return simplify(read_table(spark, data_dir, "area_boundaries").select("geoid", "polygons"), tolerance)
+    return simplify(read_area_shapes(spark, data_dir).select("geoid", "polygons"), tolerance)
 
 
 def build_map_layer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tolerance: float = TOLERANCE_DEGREES
 ) -> DataFrame:
     """Publish the simplified boundaries of the core class's areas as GeoJSON, and the centroids of those shapes."""
-    warehouse = Warehouse(spark, output_dir)
-    core = read_panel(spark, data_dir).where(F.col("class_code") == settings.CORE_CLASS)
-    in_use = core.select(F.col("cbsa_geoid").alias("geoid")).distinct()
-    boundaries = read_table(spark, data_dir, "area_boundaries").select("geoid", "area_name", "polygons")
-    shapes = materialize(simplify(boundaries.join(in_use, "geoid", "semi"), tolerance))
-
-    layer = shapes.select("geoid", "area_name", geojson.geometry_json(F.col("polygons")).alias("geometry_json"))
-    collections = geojson.feature_collections(layer)
-    centres, _ = concurrently(
-        spark,
-        lambda: warehouse.write(MAP_CENTROIDS, centroids(shapes).drop("area_km2")),
-        lambda: warehouse.write_folder(MAP_LAYER, lambda folder: geojson.write_collections(collections, folder)),
-    )
-    return layer.join(centres, "geoid")
+    shapes, core = read_area_shapes(spark, data_dir), read_core_panel(spark, data_dir)
+    return publish_layer(Warehouse(spark, output_dir), shapes, core, tolerance)
 
 
-def neighbour_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by Moran's I whether each class's patents of a year cluster across bordering areas."""
-    return morans_i(read_panel(spark, data_dir), neighbour_pairs(read_table(spark, data_dir, "area_boundaries")))
+def dissolve_combined_areas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one outline for every combined area, with its size and centre, so that its totals can be mapped.
+
+    The outline is the union of the member areas' full shapes. Land that they enclose but do not cover is a hole.
+    """
+    outlines = materialize(unite(read_table(spark, data_dir, "area_boundaries"), "csafp"))
+    measures = centroids(outlines.withColumnRenamed("csafp", "geoid")).withColumnRenamed("geoid", "csafp")
+    pieces, rings = F.size("polygons").cast("long"), F.size(F.flatten("polygons"))
+    counts = pieces.alias("polygon_count"), (rings - pieces).alias("hole_count")
+    measured = lookup_join(outlines, measures, ["csafp"], "left")
+    described = measured.select(*outlines.columns, *counts, "area_km2", "lon", "lat")
+    return Warehouse(spark, output_dir).write(COMBINED_AREAS, described)
 
 
-JOBS = (locate_points, project_equal_area, area_centroids, simplify_boundaries, build_map_layer, neighbour_clustering)
+def neighbour_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by Moran's I whether each class's patents of a year cluster across bordering areas."""
+    return morans_i(read_panel(spark, data_dir), neighbour_pairs(read_area_shapes(spark, data_dir)))
+
+
+JOBS = (
+    locate_points,
+    project_equal_area,
+    area_centroids,
+    simplify_boundaries,
+    build_map_layer,
+    dissolve_combined_areas,
+    neighbour_clustering,
+)

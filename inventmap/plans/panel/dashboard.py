@@ -9,6 +9,7 @@ from inventmap import settings
 from inventmap.operators import leaders, metrics, series
 from inventmap.operators.joins import lookup_join
 from inventmap.plans.geography.inputs import read_boundaries
+from inventmap.plans.geography.layer import read_layer, with_stored_shapes
 from inventmap.plans.panel.inputs import read_metrics, read_panel
 from inventmap.runtime import BUSY_BYTES_PER_CORE, clustered, scanned_bytes
 from inventmap.sources.warehouse import Warehouse
@@ -41,13 +42,22 @@ def map_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def map_slice(
-    spark: SparkSession, data_dir: str, *, year: int = settings.PANEL_LAST_YEAR, metric: str = "per_100k"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = settings.PANEL_LAST_YEAR,
+    metric: str = "per_100k",
+    with_shapes: bool = False,
 ) -> DataFrame:
-    """Give a still map of one year and metric for every class: the rows that have a value and a boundary."""
+    """Give a still map of one year and metric for every class: the rows that have a value and a boundary.
+
+    ``with_shapes`` attaches the shapes and centroids of the map layer that was published in the same folder.
+    """
     metrics.require_metric(metric)
     rows = read_metrics(spark, data_dir).where((F.col("grant_year") == year) & F.col(metric).isNotNull())
     drawn = series.drawable(rows, read_boundaries(spark, data_dir).areas)
-    return drawn.select(*metrics.ROW_IDENTITY, F.col(metric).alias("metric_value"))
+    values = drawn.select(*metrics.ROW_IDENTITY, F.col(metric).alias("metric_value"))
+    return with_stored_shapes(values, read_layer(Warehouse(spark, data_dir))) if with_shapes else values
 
 
 def approx_map_breaks(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (15, 40, 70, 99)) -> DataFrame:

@@ -6,7 +6,9 @@ Each comes from its input table or, failing that, from what the build jobs have
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from inventmap import settings
 from inventmap.operators.metrics import with_metrics
 from inventmap.operators.population import largest_per_area, yearly_population
 from inventmap.sources.tables import has_tables, read_table
@@ -15,6 +17,7 @@ from inventmap.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 CLASS_PANEL = "class_panel"
+CORE_PANEL = "core_panel"
 POPULATION = "area_population"
 
 
@@ -26,6 +29,25 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "area_panel")
 
 
+def core_rows(panel: DataFrame) -> DataFrame:
+    """The rows of the core class."""
+    return panel.where(F.col("class_code") == settings.CORE_CLASS)
+
+
+def published_core_panel(warehouse: Warehouse) -> DataFrame:
+    """The core class of a warehouse. The panel of all classes is preferred, since a refresh renews only that."""
+    is_alone = warehouse.exists(CORE_PANEL) and not warehouse.exists(CLASS_PANEL)
+    return warehouse.read(CORE_PANEL) if is_alone else core_rows(warehouse.read(CLASS_PANEL))
+
+
+def read_core_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core class of :func:`read_panel`. A published table of that class alone will do as well."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(CORE_PANEL) and not has_tables(spark, data_dir, "area_panel"):
+        return published_core_panel(warehouse)
+    return core_rows(read_panel(spark, data_dir))
+
+
 def read_population(spark: SparkSession, data_dir: str) -> DataFrame | None:
     """One population per area and year. Population is optional, so this is None without it."""
     if has_tables(spark, data_dir, "population_estimates"):

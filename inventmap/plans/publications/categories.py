@@ -1,19 +1,22 @@
 """Aviation and space patents nationally, and the companies behind them.
 
-These jobs count the feed's rows as they were delivered, so repeats and revised versions all count.
+These jobs count the feed's rows as they were delivered, so repeats and revised versions all count. Without
+the feed, the trend and the company views answer from the tables that were published in the same folder.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inventmap import settings
 from inventmap.operators import publications
 from inventmap.runtime import clustered, concurrently
 from inventmap.settings import ALL_YEARS, Years
-from inventmap.sources.tables import read_table
+from inventmap.sources.tables import has_tables, read_table
 from inventmap.sources.warehouse import Warehouse
 
+CATEGORY_COUNTS = "category_counts"
 NATIONAL_CATEGORIES = "national_categories"
 COMPANY_CATEGORIES = "company_categories"
 
@@ -24,6 +27,12 @@ def _classified(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
     return publications.classify(read_table(spark, data_dir, "publications"), years)
 
 
+def _stand_in(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A published table, if the folder has it instead of the feed."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(name) if not has_tables(spark, data_dir, "publications") and warehouse.exists(name) else None
+
+
 def yearly_owner_counts(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """The aerospace ``patents`` of each grant_year, category and assignee."""
     return publications.count_patents(_classified(spark, data_dir, years), "grant_year", "category", "assignee")
@@ -45,7 +54,7 @@ def build_category_tables(
     The feed is scanned once. Patents without an owner count nationally, but are no company's.
     """
     warehouse = Warehouse(spark, output_dir)
-    counts = warehouse.write("category_counts", yearly_owner_counts(spark, data_dir, years))
+    counts = warehouse.write(CATEGORY_COUNTS, yearly_owner_counts(spark, data_dir, years))
     concurrently(
         spark,
         lambda: warehouse.write(NATIONAL_CATEGORIES, publications.national_totals(counts)),
@@ -56,11 +65,17 @@ def build_category_tables(
 
 def category_trend(spark: SparkSession, data_dir: str, *, years: Years = ALL_YEARS) -> DataFrame:
     """Count aviation and space patents nationally per year."""
+    if (national := _stand_in(spark, data_dir, NATIONAL_CATEGORIES)) is not None:
+        return national.where(F.col("grant_year").between(*years))
     return publications.count_patents(_classified(spark, data_dir, years), "grant_year", "category")
 
 
 def owner_totals(spark: SparkSession, data_dir: str, *, years: Years = ALL_YEARS) -> DataFrame:
     """Total every company's aviation and space patents. Of joint owners, the first by name gets the patent."""
+    if tuple(years) == ALL_YEARS and (companies := _stand_in(spark, data_dir, COMPANY_CATEGORIES)) is not None:
+        return companies
+    if (counts := _stand_in(spark, data_dir, CATEGORY_COUNTS)) is not None:
+        return publications.company_totals(counts.where(F.col("grant_year").between(*years)))
     return publications.count_patents(publications.owned(_classified(spark, data_dir, years)), "category", "assignee")
 
 

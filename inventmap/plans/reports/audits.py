@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from inventmap.operators import crosswalk, quality, reports
+from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.sources.tables import read_table
 
 
@@ -11,13 +12,13 @@ def _tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.resolved_counts(_tables(spark, data_dir), read_table(spark, data_dir, "area_boundaries"))
+    return reports.resolved_counts(_tables(spark, data_dir), read_boundaries(spark, data_dir).areas)
 
 
 def area_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which current area each id and title of the reports resolves to, and by which rule."""
     rows = reports.area_rows(_tables(spark, data_dir))
-    return crosswalk.crosswalk_table(rows, read_table(spark, data_dir, "area_boundaries"))
+    return crosswalk.crosswalk_table(rows, read_boundaries(spark, data_dir).areas)
 
 
 def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def unmatched_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a join on exact names would silently lose, and whether the crosswalk restores it."""
-    return crosswalk.exact_name_losses(_counts(spark, data_dir), read_table(spark, data_dir, "area_boundaries"))
+    return crosswalk.exact_name_losses(_counts(spark, data_dir), read_boundaries(spark, data_dir).areas)
 
 
 def suggest_area_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the most similar current area for each title that matches no name."""
-    boundaries = read_table(spark, data_dir, "area_boundaries")
+    boundaries = read_boundaries(spark, data_dir).areas
     return crosswalk.suggest_overrides(area_crosswalk(spark, data_dir), boundaries)
 
 

@@ -9,14 +9,13 @@ from inventmap import settings
 from inventmap.operators import crosswalk, leaders, population, quality, reports
 from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.plans.panel.checks import compare_with_control
-from inventmap.plans.panel.inputs import CLASS_PANEL, POPULATION
+from inventmap.plans.panel.inputs import CLASS_PANEL, CORE_PANEL, POPULATION, core_rows
 from inventmap.runtime import concurrently, materialize
 from inventmap.sources.tables import read_downloads, read_table
 from inventmap.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-CORE_PANEL = "core_panel"
 CORE_SAMPLE = "core_panel_sample"
 
 PANEL_KEYS = ("cbsa_geoid", "class_code", "grant_year")
@@ -40,7 +39,7 @@ def publish_panels(warehouse: Warehouse, data_dir: str, areas: DataFrame) -> Dat
         spark, lambda: materialize(reports.resolved_rows(tables, areas)), lambda: reports.yearly_cells(tables)
     )
     panel, counts = publish_panel(warehouse, rows, cells), reports.unpivot_years(rows)
-    core = panel.where(F.col("class_code") == settings.CORE_CLASS)
+    core = core_rows(panel)
     concurrently(
         spark,
         lambda: warehouse.write(CORE_PANEL, core),

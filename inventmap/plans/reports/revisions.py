@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from inventmap.operators import reports
 from inventmap.operators.ranking import top_k
+from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.runtime import materialize
 from inventmap.sources.html_tables import table_rows
 from inventmap.sources.keyed_table import upsert
@@ -43,7 +44,7 @@ def _last_two_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = read_table(spark, data_dir, "report_pages").where(reports.is_usable_page())
     pages = top_k(usable, ["class_code"], [F.desc("fetched_at"), F.desc("page_id")], 2, "age")
     tables = table_rows(pages.select("class_code", "age", "html"))
-    counts = reports.resolved_counts(tables, read_table(spark, data_dir, "area_boundaries"))
+    counts = reports.resolved_counts(tables, read_boundaries(spark, data_dir).areas)
     return counts.groupBy(*_CELL).agg(
         F.sum(F.when(F.col("age") == 2, F.col("patent_count"))).alias("old_count"),
         F.sum(F.when(F.col("age") == 1, F.col("patent_count"))).alias("new_count"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.operators import reports
+from inventmap.plans.geography.inputs import read_boundaries
 from inventmap.runtime import cached
 from inventmap.sources.html_tables import table_rows
 from inventmap.sources.keyed_table import upsert
-from inventmap.sources.tables import SCHEMAS, read_table, stream_table
+from inventmap.sources.tables import SCHEMAS, stream_table
 from inventmap.sources.warehouse import Warehouse
 from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up
 
@@ -28,7 +29,7 @@ def stream_report_ingest(
     Unusable pages go to a quarantine table. A page older than the one in use changes nothing.
     """
     warehouse = Warehouse(spark, output_dir)
-    replace_classes = partial(_replace_classes, boundaries=read_table(spark, data_dir, "area_boundaries"))
+    replace_classes = partial(_replace_classes, boundaries=read_boundaries(spark, data_dir).areas)
     catch_up(stream_table(spark, data_dir, "report_pages", files_per_batch), warehouse, LIVE_PANEL, replace_classes)
     panel = warehouse.read(LIVE_PANEL, or_empty=f"{SCHEMAS['area_panel']}, page_id bigint")
     return panel.groupBy("class_code", "cbsa_geoid", "page_id").agg(

@@ -12,7 +12,8 @@ import pytest
 from inventmap.plans.attribution.audits import boundary_revision_flows
 from inventmap.plans.geography import shapes
 from inventmap.plans.geography.boundary_files import read_geojson, read_shapefiles
-from tests.brute_force import planar
+from inventmap.plans.reports.rebasing import rebase_report_counts
+from tests.brute_force import planar, report_pages, unions
 from tests.support import assert_same_rows, input_rows, records, run_sql, tuples
 
 
@@ -93,7 +94,7 @@ def test_read_geojson(spark, data_dir, files, warehouse):
 
 
 def test_read_shapefiles(spark, data_dir, files):
-    """Finds each record through the index file, which the job does not use, and looks its values up in it."""
+    """Finds each record through the index file, and looks its values up in it."""
     rows = {(row["file_path"], row["record_no"]): row for row in records(read_shapefiles(spark, data_dir))}
     for stem in (path[:-4] for path in files if path.endswith(".shp") and f"{path[:-4]}.dbf" in files):
         table, encoding = files[f"{stem}.dbf"], files.get(f"{stem}.cpg", b"latin-1").decode()
@@ -115,7 +116,8 @@ def test_read_shapefiles(spark, data_dir, files):
     assert not rows
 
 
-def test_boundary_revision_flows(spark, data_dir):
+@pytest.fixture(scope="module")
+def flows(spark, data_dir):
     uses = Counter(row["location_id"] for row in input_rows(data_dir, "patent_inventors"))
     domestic = (place for place in input_rows(data_dir, "locations") if place["country"] == "US")
     points = {place["location_id"]: (place["longitude"], place["latitude"]) for place in domestic}
@@ -131,10 +133,41 @@ def test_boundary_revision_flows(spark, data_dir):
 
     expected = []
     for old, places in once_held.items():
-        targets = ((now_in[place] or [None], uses[place]) for place in places)
+        targets = ((now_in[place] or ["(none)"], uses[place]) for place in places)
         rows = sum((Counter(dict.fromkeys(new, used / len(new))) for new, used in targets), Counter())
         expected += [(old, new, count, count / rows.total()) for new, count in rows.items()]
-    assert_same_rows(boundary_revision_flows(spark, data_dir), expected)
+    return expected
+
+
+def test_boundary_revision_flows(spark, data_dir, flows):
+    assert_same_rows(boundary_revision_flows(spark, data_dir), flows)
+
+
+def test_rebase_report_counts(spark, data_dir, flows):
+    shares, cells = defaultdict(dict), defaultdict(lambda: np.zeros(3))
+    for old, new, _, share in flows:
+        shares[old][new] = share
+    for row in report_pages.counts(data_dir):
+        targets = shares[row.id_code[-5:].zfill(5)]
+        cells[row.class_code, row.year, row.geoid] += row.patents * np.array([not targets, not targets, 1])
+        for new, share in targets.items():
+            cells[row.class_code, row.year, new][0] += row.patents * share
+    assert_same_rows(rebase_report_counts(spark, data_dir), [(*key, *sums.tolist()) for key, sums in cells.items()])
+
+
+def test_dissolve_combined_areas(spark, data_dir, areas):
+    members = defaultdict(list)
+    for area in input_rows(data_dir, "area_boundaries"):
+        members[area["csafp"]].append(areas[area["geoid"]])
+    rows = records(shapes.dissolve_combined_areas(spark, data_dir))
+    assert sorted(row["csafp"] for row in rows) == sorted(members.keys() - {None})
+    for row in rows:
+        outline, parts = planar.shape(row["polygons"]), members[row["csafp"]]
+        unions.assert_is_union(parts, outline)
+        counts = len(parts), len(outline), sum(len(holes) for _, *holes in outline)
+        assert (row["members"], row["polygon_count"], row["hole_count"]) == counts
+        measured = *planar.albers(row["lon"], row["lat"]), row["area_km2"]
+        assert measured == pytest.approx(planar.projected_centroid(outline), rel=1e-9, abs=0.001)
 
 
 def test_neighbour_clustering(spark, data_dir, areas):

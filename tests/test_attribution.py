@@ -10,7 +10,7 @@ import pytest
 
 from inventmap.operators import flows
 from inventmap.operators.attribution import exact_counts
-from inventmap.plans.attribution import audits, recent, technologies
+from inventmap.plans.attribution import audits, preparing, recent, technologies
 from inventmap.plans.attribution.inputs import PatentRecords
 from inventmap.plans.geography.inputs import Boundaries
 from inventmap.plans.networks.centres import median_centres
@@ -151,7 +151,7 @@ def test_published_location_areas_are_used_until_their_inputs_change(spark, geog
     def is_read_back() -> bool:
         return all("location_areas/" in file for file in PatentRecords(spark, geography.path).places().inputFiles())
 
-    published = dict(tuples(recent.build_location_areas(spark, geography.path, geography.path)))
+    published = dict(tuples(preparing.build_location_areas(spark, geography.path, geography.path)))
     assert published == {"a": ["A"], "b": ["B"], "border": [], "hole": [], "island": ["B", "C"]}
     assert is_read_back()
     geography.add("area_boundaries", [boundary("D", "Enclave", [box(4, 4, 6, 6)])])

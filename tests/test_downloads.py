@@ -1,13 +1,17 @@
 """From downloaded files to the report, on a small made-up set of downloads that was worked out by hand."""
 
+from unittest import mock
+
 import pytest
 
 from inventmap.cli import main
+from inventmap.operators.quality import CheckFailed
 from inventmap.plans.attribution.audits import boundary_revision_flows
 from inventmap.plans.downloads import build_from_downloads, report_from_warehouse
 from inventmap.plans.geography.boundary_files import read_shapefiles
 from inventmap.plans.panel.dashboard import area_history
 from inventmap.plans.panel.report_data import build_report_data
+from inventmap.plans.reports import rebasing
 from inventmap.plans.reports.building import build_warehouse
 from tests.support import boundary, box, publication, tuples
 from tests.test_attribution import inventor_rows, patent
@@ -27,8 +31,7 @@ PANEL_OF_2012 = [
 ]
 
 
-@pytest.fixture
-def downloaded(spark, data):
+def add_downloads(data):
     """Area 1 has two overlapping records under two names, area 2 has no shape, and one file set is incomplete."""
     files = {
         "boundaries/a.shp": shp([box(0, 0, 2, 2)[::-1]], None),
@@ -44,8 +47,7 @@ def downloaded(spark, data):
     return data.add("report_pages", [page(1, "244", REPORT)])
 
 
-@pytest.fixture
-def with_records(downloaded):
+def add_records(downloaded):
     points = {"first": 0.5, "both": 1.5, "neither": 9.0}
     places = [{"location_id": key, "country": "US", "latitude": x, "longitude": x} for key, x in points.items()]
     downloaded.add("locations", places)
@@ -54,6 +56,16 @@ def with_records(downloaded):
     return downloaded.add("publications", [publication("US-1-B2", ["B64G"], ["Acme"])])
 
 
+@pytest.fixture
+def downloaded(spark, data):
+    return add_downloads(data)
+
+
+@pytest.fixture
+def with_records(downloaded):
+    return add_records(downloaded)
+
+
 def section(report: list[tuple], name: str, measure: str) -> list[tuple]:
     return [(*row[1:4], row[5]) for row in report if (row[0], row[4]) == (name, measure)]
 
@@ -98,5 +110,28 @@ def test_the_report_and_the_lookups_need_only_published_tables(spark, with_recor
 def test_revision_flows_report_the_file_sets_they_cannot_read(spark, with_records, warehouse):
     with_records.add("area_boundaries", [boundary("new", "", [box(0, 0, 1, 1)])])
     flows = boundary_revision_flows(spark, with_records.path, warehouse.root)
-    assert tuples(flows) == [("00001", "new", 1, 0.5), ("00001", None, 1, 0.5)]
+    assert tuples(flows) == [("00001", "(none)", 1, 0.5), ("00001", "new", 1, 0.5)]
     assert warehouse.read("unreadable_shapefiles").count() == 1
+
+
+def test_counts_are_rebased_by_inventor_shares_and_published_only_with_their_totals(spark, with_records, warehouse):
+    renamed = REPORT.replace("199999", "100001")
+    with_records.add("report_pages", [page(2, "244", renamed + renamed.splitlines()[2])])
+    with_records.add("area_boundaries", [boundary(key, "Old Alpha", [box(0, 0, 1, 1)]) for key in ("east", "west")])
+    expected = [
+        ("(none)", 63, 0, 0),
+        ("00002", 1, 1, 1),
+        ("00009", 2, 2, 2),
+        ("east", 31.5, 0, 0),
+        ("west", 31.5, 0, 126),
+    ]
+    warehouse.write("rebased_counts", spark.range(3))
+    rebasing.rebase_report_counts(spark, with_records.path, warehouse.root)
+    assert not warehouse.exists("class_panel")
+
+    # These shares are made up for the test, and lose half of an area.
+    leaking = spark.createDataFrame([("00001", "east", 0.5)], "old_geoid string, new_geoid string, share double")
+    with mock.patch.object(rebasing, "boundary_revision_flows", return_value=leaking), pytest.raises(CheckFailed):
+        rebasing.rebase_report_counts(spark, with_records.path, warehouse.root)
+    stored = warehouse.read("rebased_counts")
+    assert tuples(stored.where("grant_year = 2012").drop("class_code", "grant_year")) == expected

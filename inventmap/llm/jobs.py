@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.llm.decontamination import find_benchmark_items
+from inventmap.llm.hard_negatives import mine_hard_negatives
+from inventmap.llm.language_id import fit_language_profiles
 from inventmap.llm.learning import is_held_out
 from inventmap.llm.near_duplicates import near_duplicate_classes
 from inventmap.llm.packing import cut_pieces, pack_pieces
@@ -18,6 +20,9 @@ from inventmap.llm.token_counts import count_tokens
 from inventmap.llm.tokenizing import TokenizerFile
 from inventmap.llm.toxicity import fit_toxicity
 from inventmap.llm.url_filter import judge_urls
+from inventmap.llm.vectors import is_complete, quantized
+from inventmap.llm.whitening import fit_whitening, identity_error
+from inventmap.runtime import materialize
 from inventmap.sources.warehouse import Warehouse
 
 SECRET_SETTING = "spark.inventmap.pseudonyms.secret"
@@ -102,6 +107,45 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     return _predictions(documents, fit_quality(documents, labels).score(), threshold)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text, and whether it is in the quarter that the profiles were not made from."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"), folds=4, fold=2)
+    profiles = fit_language_profiles(documents.where(~held_out))
+    identified = documents.select("doc_id", held_out.alias("held_out"), profiles.identify().alias("found"))
+    return identified.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4, steps: int = 256) -> DataFrame:
+    """The first whitened components of every complete embedding, after rounding it down to whole ``steps``-ths.
+
+    ``n`` counts the distinct vectors that were fitted. ``deviation`` is n squared times the row's squared distance
+    from their mean, which is a whole number, or null if that exceeds 64 bits. ``identity_error`` is measured on
+    the results: how far the covariance of those n whitened vectors is from the identity.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_complete(F.col("embedding")))
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), steps).alias("embedding"))
+    model = fit_whitening(vectors, components=components)
+    padded = F.zip_with("embedding", F.lit(model.sums), lambda value, _: F.coalesce(value, F.lit(0)))
+    described = vectors.withColumns({"deviation": model.deviation(), "fingerprint": F.xxhash64(padded)})
+    rows = materialize(model.transform(described).drop("embedding"))
+
+    error = identity_error(rows.dropDuplicates(["fingerprint"]), len(model.variances))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def training_triplets(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
+    """Five positives with ten hard negatives each, for the labelled embeddings whose id ``anchor_every`` divides."""
+    return mine_hard_negatives(embeddings.where(F.col("vec_id") % anchor_every == 0), embeddings)
+
+
 def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

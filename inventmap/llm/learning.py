@@ -15,9 +15,9 @@ _REMEMBERED_STEPS = 20
 _MAX_STEPS = 5000
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """Whether a document is in the fifth that no model learns from. One without an id is not."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
+def is_held_out(doc_id: Column, folds: int = FOLDS, fold: int = 0) -> Column:
+    """Whether a document is in the fold that a model does not learn from. One without an id is not."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def training_examples(documents: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:

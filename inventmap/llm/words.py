@@ -50,10 +50,10 @@ class Words:
     offsets: np.ndarray  # Offsets of the texts among the words.
 
     @classmethod
-    def of(cls, texts: list[str]) -> "Words":
-        """Split texts, none of them null."""
+    def of(cls, texts: list[str], fold: Callable[[str], int] = _folded) -> "Words":
+        """Split texts, none of them null. ``fold`` gives the code point that a character counts as, or 0."""
         codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
-        folded = per_character(codes, _folded, np.uint32)
+        folded = per_character(codes, fold, np.uint32)
         inside = folded != 0
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2], edges[1::2]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support import input_rows, records
 
-# Names that the operators use for their working and result columns.
+# Names that the operators use for their working and result columns, and names that are no plain identifiers.
 CLASHING_COLUMNS = (
-    "row_key", "_row_key", "node", "digest", "size", "count", "label", "score", "item", "length", "component", "ids"
+    *("row_key", "_row_key", "node", "digest", "size", "count", "label", "score", "item", "length", "component", "ids"),
+    *("content-type", "crawl date", "meta.url", "write", "_change"),
 )
 
 
@@ -35,7 +36,11 @@ def edited(text: str, seed: int, edits: int) -> str:
 def documents(spark, rows, clashing: bool = False) -> DataFrame:
     """Rows of (doc_id, text), if asked with further columns whose names the operators use themselves."""
     frame = spark.createDataFrame(list(rows), "doc_id bigint, text string")
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS}) if clashing else frame
+    return with_extras(frame, *CLASHING_COLUMNS) if clashing else frame
+
+
+def with_extras(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.withColumns({name: F.lit("extra") for name in names})
 
 
 def plain_words(text: str | None) -> list[str]:

@@ -151,7 +151,7 @@ def test_the_inner_borders_of_a_large_key_cancel_before_any_edges_are_paired(spa
     side = 120
     corner = "struct(double(id % {0} + {1}) AS x, double(id DIV {0} + {2}) AS y)"
     square = ", ".join(corner.format(side, *step) for step in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0)))
-    members = spark.range(side**2, numPartitions=6).selectExpr("'all' AS key", f"array(array(array({square}))) polygons")
+    members = spark.range(side**2).selectExpr("'all' AS key", f"array(array(array({square}))) AS polygons")
     pairs = union._level_pairs(union._weighted_edges(members))
     by_strip = pairs.groupBy("strip").count().agg(F.count("*"), F.sum("count")).first()
     assert by_strip[0] >= side and by_strip[1] == 2 * 4 * side

@@ -141,7 +141,9 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-AWKWARD_NAMES = ["content-type", "crawl date", "meta.url", "a`b", "write", "_change", "_is_deletion", "_newest", "latest"]
+# Names that are no plain identifiers, and names that the warehouse uses itself.
+AWKWARD_NAMES = ["content-type", "crawl date", "meta.url", "a`b"]
+AWKWARD_NAMES += ["write", "_change", "_is_deletion", "_newest", "_key_hash", "latest"]
 
 
 def awkward_rows(spark, *values: int):

@@ -1,16 +1,17 @@
 """Finding the terms of a lexicon that words misspell: Levenshtein automata intersected with a trie.
 
 The automaton of a word accepts all strings within a few edits of it. It is simulated with bit vectors (Wu and
-Manber, 1992): bit i of level e is set if the letters read so far are at most e edits from the word's first
-i letters. The automata of many words walk down the trie together, and each leaves a branch as soon as it has
-spent more edits than any term below allows, so that most of the lexicon is never looked at.
+Manber, 1992): level e has a bit for each beginning of the word that is at most e edits from the letters read
+so far. Only beginnings of nearly their length can be, so a window of five bits slides along the word, and
+words and terms may be of any length. The automata of many words walk down the trie together, and each leaves
+a branch as soon as it has spent more edits than any term below allows.
 
 A trie is densest near its root, so the first half of a term is allowed one edit less. A word that has all its
 edits there ends correctly, and a trie of the reversed terms finds it (Mihov and Schulz, 2004).
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from itertools import count, islice
 
 import numpy as np
 
@@ -18,8 +19,8 @@ from inventmap.llm import ragged
 
 MAX_EDITS = 2
 
-# The automaton of a word that is two letters longer than this still fits into 32 bits.
-MAX_TERM_LETTERS = 29
+# After d letters of a term, bit j stands for the word's first d - MAX_EDITS + j letters.
+_WINDOW_BITS = 2 * MAX_EDITS + 1
 
 # Digits that are written for the letters they resemble. Reading them so costs no edit.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -36,8 +37,8 @@ class FuzzyTrie:
     """Lower-case terms, each with the number of edits that a word may be away from it."""
 
     def __init__(self, edits: Mapping[str, int]):
-        if not all(0 < len(term) <= MAX_TERM_LETTERS and 0 <= edits[term] <= MAX_EDITS for term in edits):
-            raise ValueError(f"A term must have 1 to {MAX_TERM_LETTERS} letters and allow 0 to {MAX_EDITS} edits")
+        if not all(term and 0 <= edits[term] <= MAX_EDITS for term in edits):
+            raise ValueError(f"A term must have letters and allow 0 to {MAX_EDITS} edits")
         self._count = len(edits)
         self._alphabet = np.array(sorted({0, *map(ord, "".join(edits))}), np.uint32)
         self._forward = _Trie(edits, self._alphabet, lambda depth, length, most: most - (2 * depth <= length))
@@ -59,70 +60,72 @@ class FuzzyTrie:
         for first in range(0, len(possible), _WORDS_PER_WALK):
             walking = possible[first : first + _WORDS_PER_WALK]
             letters = lengths[walking]
-            spelled = codes[ragged.ranges(starts[walking], letters)]
+            readings = self._readings(codes[ragged.ranges(starts[walking], letters)])
             for trie, way in ((self._forward, slice(None)), (self._backward, slice(None, None, -1))):
-                for word, term, edits in trie.walk(self._letter_masks(spelled[way], letters[way]), letters[way]):
+                for word, term, edits in trie.walk(readings[way], letters[way]):
                     np.minimum.at(best, walking[way][word], edits * terms + term)
         return np.where(best < none, best % terms, -1), best // terms
 
-    def _letter_masks(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each word and each letter of the alphabet, bit i tells whether that is the word's i-th letter."""
-        word, bit = np.repeat(np.arange(len(lengths)), lengths), (2 << ragged.ranges(0, lengths)).astype(np.uint32)
-        masks = np.zeros((len(lengths), len(self._alphabet)), np.uint32)
-
-        def mark(places: np.ndarray, read_as: np.ndarray) -> None:
-            letter = np.searchsorted(self._alphabet, read_as, side="right") - 1
-            known = self._alphabet[letter] == read_as
-            np.add.at(masks.ravel(), (word[places] * len(self._alphabet) + letter)[known], bit[places][known])
-
-        mark(np.arange(len(codes)), codes)
+    def _readings(self, codes: np.ndarray) -> np.ndarray:
+        """For each character, the letters of the alphabet that it can be read as. 0 stands for no letter."""
+        read_as = np.zeros((len(codes), 1 + max(map(len, LOOKALIKES.values()))), np.uint32)
+        read_as[:, 0] = codes
         for digit, letters in LOOKALIKES.items():
-            if len(places := np.flatnonzero(codes == ord(digit))):
-                for letter in letters:
-                    mark(places, np.full(len(places), ord(letter)))
-        return masks
+            read_as[codes == ord(digit), 1 : 1 + len(letters)] = list(map(ord, letters))
+        letter = np.searchsorted(self._alphabet, read_as, side="right") - 1
+        return np.where(self._alphabet[letter] == read_as, letter, 0)
 
 
 class _Trie:
     """A trie in arrays, numbered level by level. ``budget`` gives the edits allowed at a depth of a term."""
 
     def __init__(self, edits: Mapping[str, int], alphabet: np.ndarray, budget: Callable[[int, int, int], int]):
-        below = defaultdict(list, {"": []})
-        for term, most in edits.items():
-            for depth in range(len(term) + 1):
-                below[term[:depth]].append((max(budget(depth, len(term), most), 0), most - len(term), most + len(term)))
-        prefixes = sorted(below, key=lambda prefix: (len(prefix), prefix))
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-
-        loosest = np.array([np.max(below[prefix] or [(0, 0, 0)], axis=0) for prefix in prefixes])
-        self._budget, self._shortest, self._longest = loosest[:, 0].copy(), -loosest[:, 1], loosest[:, 2].copy()
-        self._letter = np.searchsorted(alphabet, [0, *(ord(prefix[-1]) for prefix in prefixes[1:])])
-        parents = np.array([nodes[prefix[:-1]] for prefix in prefixes[1:]], np.int64)
-        self._children = np.bincount(parents, minlength=len(nodes))
+        terms, most = list(edits), list(edits.values())
+        branches, visits = [(0, "\0")], [(0, term, 0) for term in range(len(terms))]
+        reached, unfinished, depth = np.zeros(len(terms), np.int64), range(len(terms)), 0
+        while unfinished := [term for term in unfinished if len(terms[term]) > depth]:
+            steps = [(int(reached[term]), terms[term][depth]) for term in unfinished]
+            nodes = {step: node for node, step in enumerate(sorted(set(steps)), len(branches))}
+            branches += nodes
+            reached[unfinished], depth = [nodes[step] for step in steps], depth + 1
+            visits += [(nodes[step], term, depth) for step, term in zip(steps, unfinished)]
+
+        node, term, depth = np.array(visits, np.int64).reshape(-1, 3).T
+        self._term_edits, length = np.array(most, np.int64), np.array(list(map(len, terms)), np.int64)[term]
+        allowed, (self._budget, self._longest) = self._term_edits[term], np.zeros((2, len(branches)), np.int64)
+        self._shortest = np.full(len(branches), np.iinfo(np.int64).max)
+        np.maximum.at(self._budget, node, budget(depth, length, allowed))
+        np.maximum.at(self._longest, node, length + allowed)
+        np.minimum.at(self._shortest, node, length - allowed)
+
+        parents, letters = zip(*branches)
+        self._letter, self._alphabet_size = np.searchsorted(alphabet, list(map(ord, letters))), len(alphabet)
+        self._children = np.bincount(np.array(parents[1:], np.int64), minlength=len(branches))
         self._first_child = ragged.offsets_of(self._children) + 1
-        self._term = np.full(len(nodes), -1)
-        self._term[[nodes[term] for term in edits]] = np.arange(len(edits))
-        self._term_edits = np.array(list(edits.values()), np.int64)
+        self._term = np.full(len(branches), -1)
+        self._term[reached] = np.arange(len(terms))
 
     def fits(self, lengths: np.ndarray, node: np.ndarray | int) -> np.ndarray:
         """Whether words of these lengths could be near a term below the node."""
         return (lengths >= self._shortest[node]) & (lengths <= self._longest[node])
 
-    def walk(self, masks: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def walk(self, readings: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays of (word, term, edits) for the terms that end at each depth and are near enough."""
-        in_word = ((2 << lengths) - 1).astype(np.uint32)
         word, node = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-        levels = [in_word & np.uint32((2 << edits) - 1) for edits in range(MAX_EDITS + 1)]
-        while len(word):
+        levels = [_low_bits(np.minimum(lengths, edits) + 1) << MAX_EDITS for edits in range(MAX_EDITS + 1)]
+        for depth, masks in enumerate(islice(self._windows(readings, lengths), MAX_EDITS, None), 1):
+            if not len(word):
+                return
             parent = np.repeat(np.arange(len(word)), self._children[node])
             word, node = word[parent], ragged.ranges(self._first_child[node], self._children[node])
-            before, limit = [level[parent] for level in levels], in_word[word]
-            matching = masks.ravel()[word * masks.shape[1] + self._letter[node]]
+            whole_word = lengths - depth + MAX_EDITS
+            before, limit = [level[parent] for level in levels], _low_bits(whole_word + 1)[word]
+            matching = masks.ravel()[word * self._alphabet_size + self._letter[node]]
 
-            levels = [before[0] << 1 & matching]
+            levels = [before[0] & matching]
             for edits in range(1, MAX_EDITS + 1):
-                edited = before[edits - 1] | (before[edits - 1] | levels[-1]) << 1
-                levels.append((before[edits] << 1 & matching | edited) & limit)
+                edited = before[edits - 1] | before[edits - 1] >> 1 | levels[-1] << 1
+                levels.append((before[edits] & matching | edited) & limit)
 
             # Each level includes the ones before it, so the empty levels count the edits already spent.
             spent = sum((level == 0).view(np.int8) for level in levels)
@@ -132,6 +135,19 @@ class _Trie:
 
             ends = np.flatnonzero(self._term[node] >= 0)
             term = self._term[node[ends]]
-            distance = sum(1 - (level[ends] >> lengths[word[ends]] & 1) for level in levels)
+            distance = sum(1 - (level[ends] >> whole_word[word[ends]] & 1) for level in levels)
             near = distance <= self._term_edits[term]
             yield word[ends][near], term[near], distance[near]
+
+    def _windows(self, readings: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """As the window takes in one character after another: for each word and letter, where in it that stands."""
+        starts, masks = ragged.offsets_of(lengths), np.zeros((len(lengths), self._alphabet_size), np.uint8)
+        for place in count():
+            longer = np.flatnonzero(lengths > place)
+            masks >>= 1
+            masks[longer[:, None], readings[starts[longer] + place]] |= 1 << _WINDOW_BITS - 1
+            yield masks
+
+
+def _low_bits(counts: np.ndarray) -> np.ndarray:
+    return ((1 << counts.clip(0, _WINDOW_BITS)) - 1).astype(np.uint8)

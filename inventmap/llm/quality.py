@@ -28,7 +28,10 @@ class QualityModel:
     crf: ChainCrf
 
     def score(self, column: str = "text") -> Column:
-        """The expected share of a text's characters that stand in good lines. A null or blank text scores 0."""
+        """The expected share of a text's characters that stand in good lines. A null or blank text scores 0.
+
+        A text is read whole, however long. Equal texts score alike, and an empty table gets no scores.
+        """
 
         def scores(texts: list[str]) -> pa.Array:
             lines = Lines.of(texts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inventmap.llm import ragged
 from inventmap.llm.documents import text_chunks
-from inventmap.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LETTERS, FuzzyTrie, recognisable_edits
+from inventmap.llm.fuzzy_trie import FuzzyTrie, recognisable_edits
 from inventmap.llm.learning import sigmoid
 from inventmap.llm.words import GOLDEN_GAMMA, Words, scramble
 from inventmap.runtime import materialize
@@ -58,8 +58,11 @@ class Lexicon:
         return places, term, edits, sigmoid(log_odds) * np.where(edits > 0, self.misspelling_chance[term], 1)
 
 
-def learn_lexicon(examples: DataFrame, given_terms: Sequence[str], max_terms: int, max_ordinary_words: int) -> Lexicon:
-    """The ``given_terms``, and the at most ``max_terms`` words that best mark the texts with ``label`` 1."""
+def learn_lexicon(examples: DataFrame, given_terms: Sequence[str]) -> Lexicon:
+    """The ``given_terms``, and all words that mark the texts with ``label`` 1.
+
+    Its terms and ordinary words are words of the examples, so whatever bounds those bounds the lexicon.
+    """
     counts = materialize(_document_counts(examples))
     toxic, clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     # How often a document with an ordinary word is toxic, and how often one with an abusive word.
@@ -68,9 +71,9 @@ def learn_lexicon(examples: DataFrame, given_terms: Sequence[str], max_terms: in
     votes = math.log((1 - raised) / (1 - usual)), math.log(raised / usual)
 
     weighed = counts.withColumn("log_odds", _TERM_LOG_ODDS + F.col("clean") * votes[0] + F.col("toxic") * votes[1])
-    likely = weighed.where((F.col("log_odds") >= _LEAST_LOG_ODDS) & (F.length("text") <= MAX_TERM_LETTERS))
+    likely = weighed.where(F.col("log_odds") >= _LEAST_LOG_ODDS)
     log_odds = dict.fromkeys(_single_words(given_terms), math.inf)
-    for row in likely.orderBy(F.desc("log_odds"), "text").limit(max_terms).collect():
+    for row in sorted(likely.collect(), key=lambda row: (-row.log_odds, row.text)):
         log_odds.setdefault(row.text, row.log_odds)
     terms = list(log_odds)
     # A doubtful term counts only as it is spelled.
@@ -85,8 +88,7 @@ def learn_lexicon(examples: DataFrame, given_terms: Sequence[str], max_terms: in
     chance = (seen_once[0] + _MISSPELLING_CHANCE * _MISSPELLING_PRIOR_WORDS) / (seen_once[1] + _MISSPELLING_PRIOR_WORDS)
 
     ordinary = variants.where((F.col("clean") >= 2) & (F.col("clean") > F.col("toxic")))
-    ordinary = ordinary.orderBy(F.desc("clean"), "text").limit(max_ordinary_words).select("text").toArrow()["text"]
-    hashes = np.unique(Words.of(ordinary.to_pylist()).hashes)
+    hashes = np.unique(Words.of(ordinary.select("text").toArrow()["text"].to_pylist()).hashes)
     return Lexicon(terms, trie, np.array(list(log_odds.values())), chance.clip(0, 1), hashes, votes)
 
 
@@ -115,8 +117,7 @@ def _document_counts(examples: DataFrame) -> DataFrame:
             np.bitwise_or.at(settings, codes, labels[texts] << (_neighbour_hashes(words) & 63))
 
             spelled = pa.array(words.spelled(example), pa.string())
-            counted = pa.record_batch({"text": spelled, "clean": clean, "toxic": toxic, "settings": settings})
-            yield counted.filter((words.ends - words.starts)[example] <= MAX_TERM_LETTERS + MAX_EDITS)
+            yield pa.record_batch({"text": spelled, "clean": clean, "toxic": toxic, "settings": settings})
 
     schema = "text string, clean bigint, toxic bigint, settings bigint"
     bits = F.bit_count(F.bit_or("settings"))

@@ -47,7 +47,10 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     def score(self, column: str = "text") -> Column:
-        """The probability that a text is toxic. Null and empty texts score like any other without a hit."""
+        """The probability that a text is toxic. It is read whole, however long, and equal texts score alike.
+
+        Null and empty texts score like any other without a hit.
+        """
 
         def scores(texts: list[str]) -> pa.Array:
             return pa.array(sigmoid((_features(self.lexicon, texts) * self.coefficients).sum(axis=1)))
@@ -74,12 +77,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    terms: Sequence[str] = (),
-    max_examples: int = 40_000,
-    max_terms: int = 5_000,
-    max_ordinary_words: int = 100_000,
+    documents: DataFrame, labels: DataFrame, terms: Sequence[str] = (), max_examples: int = 40_000
 ) -> ToxicityModel:
     """Learn a lexicon and the weight of its hits from at most ``max_examples`` documents with a ``toxic`` label.
 
@@ -87,7 +85,7 @@ def fit_toxicity(
     they are the whole lexicon, and without terms either, every text scores as clean.
     """
     examples = materialize(_one_per_family(training_examples(documents, labels, "toxic", max_examples)))
-    lexicon = learn_lexicon(examples, terms, max_terms, max_ordinary_words)
+    lexicon = learn_lexicon(examples, terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -103,7 +101,10 @@ def fit_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose text scores below the threshold, with all their columns. Nothing is shuffled."""
+    """The rows whose text scores below the threshold, with all their columns. Nothing is shuffled.
+
+    Repeated rows all stay or all go, and an empty table stays empty.
+    """
     return documents.where(model.score() < threshold)
 
 

@@ -64,12 +64,12 @@ def held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-def held_out_accuracy(result: DataFrame, data_dir: str, label: str, threshold: float) -> float:
-    """How many held-out labels a job predicts, having checked that it scores every document."""
+def held_out_outcomes(result: DataFrame, data_dir: str, label: str, threshold: float) -> Counter:
+    """How often each held-out label meets each prediction of a job, having checked that it scores every document."""
     rows = {row["doc_id"]: row for row in records(result)}
     assert rows.keys() == {row["doc_id"] for row in input_rows(data_dir, "documents")}
     for doc_id, row in rows.items():
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= threshold)
         assert row["held_out"] == held_out(doc_id)
     marks = [mark for mark in input_rows(data_dir, "labels") if held_out(mark["doc_id"]) and mark[label] is not None]
-    return sum(rows[mark["doc_id"]]["predicted"] == mark[label] for mark in marks) / len(marks)
+    return Counter((mark[label], rows[mark["doc_id"]]["predicted"]) for mark in marks)

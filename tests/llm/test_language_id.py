@@ -82,7 +82,8 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert tuples(profile_table(rows, shape), "lang", "gram", "rank") == tuples(ranks)
 
     german_in_the_end = "the children " * 20_000 + "die Kinder spielten und " * 100_000
-    texts = ["They were THERE", german_in_the_end, "дети", "बच्चे", "花园", "ελληνικά", None, "", "12 %_", "\u0301", "дети"]
+    texts = ["They were THERE", german_in_the_end, "дети", "बच्चे", "花园", "ελληνικά"]
+    texts += [None, "", "12 %_", "\u0301", "дети"]
     asked = spark.createDataFrame(list(enumerate([*texts, "x" * 300_000])), "doc_id bigint, body string")
     found = asked.select("doc_id", fit_language_profiles(rows, shape).identify("body").alias("found"))
     results = [tuple(row.found) for row in found.orderBy("doc_id").collect()]

@@ -3,7 +3,9 @@
 The insults here are made up for the tests.
 """
 
+import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,13 +14,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from inventmap.llm import toxicity
-from inventmap.llm.fuzzy_trie import FuzzyTrie
+from inventmap.llm.fuzzy_trie import FuzzyTrie, recognisable_edits
 from inventmap.llm.jobs import document_toxicity
 from inventmap.llm.learning import is_held_out, training_examples
 from inventmap.llm.toxicity import context_scores, drop_toxic, fit_toxicity
 from inventmap.llm.words import Words
-from tests.llm.support import documents, held_out, held_out_accuracy, prose
-from tests.support import tuples
+from tests.llm.support import documents, held_out, held_out_outcomes, plain_words, prose
+from tests.support import assert_same_rows, tuples
 
 INSULTS = ["blockhead", "nitwit", "dunce"]
 
@@ -64,11 +66,12 @@ def test_the_automata_find_the_nearest_term_within_its_edits(edits, spelled):
     assert nearest(edits, spelled) == [plainly(word) for word in spelled]
 
 
-def test_lookalike_digits_are_free_and_the_longest_term_fits():
-    found = nearest({"nitwit": 1, "a" * 29: 2}, ["N1tw17", "n1twt", "a" * 31, "a" * 32, "b" * 5000])
-    assert found == [(0, 0), (1, 0), (2, 1), None, None]
+def test_lookalike_digits_are_free_and_terms_may_be_of_any_length():
+    terms = {"nitwit": 1, "a" * 35: 2, "xy" * 500: 2}
+    found = nearest(terms, ["N1tw17", "n1twt", "a" * 37, "a" * 38, "b" * 5000, "xy" * 200 + "z" + "xy" * 300])
+    assert found == [(0, 0), (1, 0), (2, 1), None, None, (1, 2)]
     with pytest.raises(ValueError, match="letters"):
-        FuzzyTrie({"a" * 30: 0})
+        FuzzyTrie({"": 0})
 
 
 @pytest.mark.parametrize(
@@ -104,6 +107,41 @@ def test_misspelled_abuse_goes_while_quotations_and_ordinary_words_stay(spark, m
     assert tuples(kept, "text") == tuples([(text,) for text in harmless * 2])
 
 
+def test_scores_agree_with_a_comparison_of_every_word_with_every_term(spark, model):
+    lexicon, chance = model.lexicon, random.Random(1)
+    vocabulary = [*INSULTS, "blokhed", "nitwitt", "dunse", "dance", "you", "said", "teapot", *plain_words(prose(7, 30))]
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(40))) for _ in range(150)]
+
+    def weight(word: str) -> float:
+        allowed = (recognisable_edits(term) * (odds > 0) for term, odds in zip(lexicon.terms, lexicon.log_odds))
+        distances = ((edit_distance(word, term), number) for number, term in enumerate(lexicon.terms))
+        edits, term = min((found for found, most in zip(distances, allowed) if found[0] <= most), default=(0, None))
+        if term is None or Words.of([word]).hashes[0] in lexicon.ordinary_words:
+            return 0
+        return (lexicon.misspelling_chance[term] if edits else 1) / (1 + math.exp(-lexicon.log_odds[term]))
+
+    def score(words: list[str]) -> float:
+        evidence = 0
+        for place, word in enumerate(words):
+            before, after = words[max(place - 4, 0) : place], words[place : place + 5]
+            context = toxicity.REPORTED if "said" in before else toxicity.ADDRESSED if "you" in before + after else 1
+            evidence += weight(word) * context
+        features = 1, math.log1p(evidence), math.log1p(100 * evidence / (len(words) + 25))
+        return 1 / (1 + math.exp(-model.coefficients @ features))
+
+    found = documents(spark, enumerate(texts)).select("doc_id", model.score())
+    assert_same_rows(found, [(number, score(text.split())) for number, text in enumerate(texts)])
+
+
+def test_the_lexicon_holds_any_number_of_terms_of_any_length(spark):
+    terms = ["z" * 35, *(f"term{number}x" for number in range(5200))]
+    texts = [" ".join(random.Random(n).sample(terms, len(terms))) for n in range(12)]
+    texts += [" ".join(f"word{n}y{place}" for place in range(5000)) for n in range(40)]
+    marks = labels(spark, [(n, int(n < 12)) for n in range(len(texts))])
+    lexicon = fit_toxicity(documents(spark, enumerate(texts)), marks).lexicon
+    assert set(lexicon.terms) == set(terms) and len(lexicon.hits(Words.of(terms))[0]) == len(terms)
+
+
 def test_hits_point_at_their_words(spark, model):
     found = documents(spark, [(1, "clean"), (2, "Ça, you Nitwitt!")]).select("doc_id", F.inline(model.hits()))
     assert tuples(found, "doc_id", "start", "length", "term", "edits", "context") == [(2, 8, 7, "nitwit", 1, 2.0)]
@@ -127,4 +165,13 @@ def test_training_rows_are_bounded_and_leave_out_held_out_and_unusable_labels(sp
 
 
 def test_the_job_predicts_held_out_labels(spark, data_dir):
-    assert held_out_accuracy(document_toxicity(spark, data_dir), data_dir, "toxic", threshold=0.5) >= 0.93
+    outcomes = held_out_outcomes(document_toxicity(spark, data_dir), data_dir, "toxic", threshold=0.5)
+    assert outcomes[0, 0] + outcomes[1, 1] >= 0.93 * outcomes.total()
+
+
+def test_the_job_finds_most_held_out_toxic_documents_and_few_others(spark, data_dir):
+    # Only the largest tables hold enough toxic documents to tell.
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    outcomes = held_out_outcomes(document_toxicity(spark, folder), folder, "toxic", threshold=0.5)
+    found, missed, accused = outcomes[1, 1], outcomes[1, 0], outcomes[0, 1]
+    assert found >= 0.9 * (found + missed) > 0 and found >= 0.9 * (found + accused)

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inventmap.functions.names import unused_name
 from inventmap.llm import bloom, ragged
-from inventmap.llm.documents import content, ids_and_texts, own_row_key, text_chunks, unused_name
+from inventmap.llm.documents import content, ids_and_texts, own_row_key, text_chunks
 from inventmap.llm.words import Words, tally
 from inventmap.operators.joins import lookup_join
 from inventmap.runtime import materialize
@@ -24,35 +25,40 @@ from inventmap.sources.tables import empty_table
 # How many of its signature's values a contained item is sure to share with the document.
 _AGREEING_VALUES = 3
 
-_MATCHES = "row_key binary, doc_id bigint, item_id bigint, shared_shingles int, item_shingles int, containment double"
+_MATCHES = """
+    row_key binary, doc_id bigint, item_id bigint, shared_shingles int, item_shingles int, containment double,
+    item_words bigint"""
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Every pair of a document and an item (``item_id``, ``text``) that it contains.
 
-    The columns are ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``. The
-    options are ``threshold`` (0.8), the shingle ``width`` (5) and ``min_words`` (3). No pair at or above the
-    threshold is missed, and each is verified on all shingles. An item with fewer words than the width must
-    occur whole; one with fewer than ``min_words``, an empty or a null one, matches nothing. A repeated
-    document row repeats its pairs, and a repeated item counts once.
+    The columns are ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles``, ``containment`` and
+    ``item_words``. The options are ``threshold`` (0.8) and the shingle ``width`` (5). No pair at or above the
+    threshold is missed, however long the document, and each is verified on all shingles. An item with fewer
+    words than the width must occur as a whole phrase. Texts that are null or have no word match nothing, so
+    neither does an empty table. A repeated document row repeats its pairs, and a repeated item counts once.
     """
     return _matches(documents, benchmark, **options).drop("row_key")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in whose own text :func:`find_benchmark_items` finds nothing, with all their columns."""
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, telling_words: int = 1, **options) -> DataFrame:
+    """The rows in whose own text :func:`find_benchmark_items` finds nothing, with all their columns.
+
+    An item of a word or two turns up in clean texts by chance. A match with an item of fewer than
+    ``telling_words`` words drops no row.
+    """
     key = unused_name(documents, "row_key")
-    contaminated = materialize(_matches(documents, benchmark, **options).select(F.col("row_key").alias(key)).distinct())
+    telling = _matches(documents, benchmark, **options).where(F.col("item_words") >= telling_words)
+    contaminated = materialize(telling.select(F.col("row_key").alias(key)).distinct())
     return documents.join(contaminated, own_row_key() == F.col(key), "left_anti")
 
 
-def _matches(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5, min_words: int = 3
-) -> DataFrame:
+def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     spark = documents.sparkSession
-    items = materialize(_index(_item_shingles(benchmark, width, min_words), threshold))
+    items = materialize(_index(_item_shingles(benchmark, width), threshold))
     # Sizes are ints and partitions double, so there are at most 32 of these rows.
     partitions = items.groupBy("partition").agg(
         F.min("needed").alias("least_needed"),
@@ -81,7 +87,7 @@ def _hashed_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(1)).view(np.int64), offsets
 
 
-def _item_shingles(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
+def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = Words.of(chunk["text"].to_pylist())
@@ -89,10 +95,10 @@ def _item_shingles(benchmark: DataFrame, width: int, min_words: int) -> DataFram
             counts = np.diff(words.offsets)
             widths = np.minimum(counts, width).astype(np.int32)
             items = {"item_id": chunk["item_id"], "width": widths, "shingles": ragged.list_array(hashes, offsets)}
-            yield pa.record_batch(items).filter(counts >= max(min_words, 1))
+            yield pa.record_batch(items | {"item_words": counts}).filter(counts > 0)
 
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), content().alias("text")).distinct()
-    return texts.mapInArrow(shingle, "item_id bigint, width int, shingles array<bigint>")
+    return texts.mapInArrow(shingle, "item_id bigint, width int, shingles array<bigint>, item_words bigint")
 
 
 def _index(items: DataFrame, threshold: float) -> DataFrame:
@@ -150,7 +156,7 @@ def _candidates(overlaps: DataFrame, items: DataFrame, bounds: Column) -> DataFr
 
 def _verified(candidates: DataFrame, overlaps: DataFrame, items: DataFrame) -> DataFrame:
     pairs = lookup_join(candidates, overlaps, ["overlap_id"])
-    pairs = lookup_join(pairs, items.select("item_key", "item_id", "shingles", "needed"), ["item_key"])
+    pairs = lookup_join(pairs, items.select("item_key", "item_id", "shingles", "needed", "item_words"), ["item_key"])
     shared = F.size(F.array_intersect("shingles", "overlap"))
     return pairs.where(shared >= F.col("needed")).select(
         "overlap_id",
@@ -158,4 +164,5 @@ def _verified(candidates: DataFrame, overlaps: DataFrame, items: DataFrame) -> D
         shared.alias("shared_shingles"),
         F.size("shingles").alias("item_shingles"),
         (shared / F.size("shingles")).alias("containment"),
+        "item_words",
     )

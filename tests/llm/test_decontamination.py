@@ -18,13 +18,13 @@ def benchmark(spark, rows):
 
 def brute_force(texts, items, threshold=0.8):
     widths = {item: min(len(plain_words(item[1])), 5) for item in items}
-    wanted = {item: plain_shingles(item[1]).keys() for item, width in widths.items() if width >= 3}
+    wanted = {item: plain_shingles(item[1]).keys() for item, width in widths.items() if width}
     for doc_id, text in texts:
         present = {width: plain_shingles(text, width).keys() for width in set(widths.values())}
         for item, shingles in wanted.items():
             shared = len(shingles & present[widths[item]])
             if shared / len(shingles) >= threshold:
-                yield doc_id, item[0], shared, len(shingles), shared / len(shingles)
+                yield doc_id, item[0], shared, len(shingles), shared / len(shingles), len(plain_words(item[1]))
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
@@ -53,11 +53,18 @@ def test_odd_rows(spark):
     found = tuples(find_benchmark_items(given, benchmark(spark, items)))
     assert (5, 1, 8, 10, 0.8) in found
     assert_same_rows(found, list(brute_force(texts, items)))
-    kept = drop_contaminated(given, benchmark(spark, items))
+    kept = drop_contaminated(given, benchmark(spark, items), telling_words=2)
     assert kept.columns == given.columns
     assert tuples(kept, "doc_id", "text") == tuples([texts[place] for place in (0, 1, 3, 6, 9)])
 
 
+def test_the_shortest_items_are_reported_and_the_caller_says_whether_they_count(spark):
+    texts = documents(spark, [(1, "It is Forty-two, I think"), (2, "two forty"), (3, "yes")])
+    items = benchmark(spark, [(7, "forty two"), (8, "Yes!")])
+    assert tuples(find_benchmark_items(texts, items), "doc_id", "item_id", "item_words") == [(1, 7, 2), (3, 8, 1)]
+    assert tuples(drop_contaminated(texts, items), "doc_id") == [(2,)]
+
+
 def test_empty_tables(spark):
     assert tuples(drop_contaminated(documents(spark, [(1, "text")]), benchmark(spark, []))) == [(1, "text")]
     assert tuples(drop_contaminated(documents(spark, []), benchmark(spark, [(1, prose(1, 9))]))) == []

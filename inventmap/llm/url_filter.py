@@ -4,11 +4,12 @@ import string
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.llm import markov
-from inventmap.llm.learning import FOLDS, fit_logistic
+from inventmap.llm.learning import fit_logistic
 from inventmap.operators.joins import lookup_join, never_broadcast
 from inventmap.runtime import materialize
 
@@ -20,6 +21,13 @@ _LOG_UNIT = 1e-6
 # The calibration sees ratios rounded to this many decimals. That bounds its input, however many URLs there are.
 _RATIO_DECIMALS = 3
 
+# The ruled URLs are divided into this many folds, each of which is scored by models of the others.
+FOLDS = 3
+
+# The calibration also sees an allowed URL with a ratio of -1 and a blocked one with 1. That settles which way
+# a ratio points while there are few real ones, and weighs next to nothing among many.
+_PRIOR_HISTOGRAM = [(-1.0, 1, 0), (1.0, 0, 1)]
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://`` up to the query or fragment, split at the first slash. A to Z fold in the host.
@@ -30,44 +38,55 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
-    """The longest rule, written like ``example.org/news/``, whose host or subdomain and start of path fit."""
+def longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each ``number``, ``host`` and ``path`` that a rule fits: the longest such ``rule``, and its ``ruling``.
 
-    def fits(rule: str) -> Column:
-        rule_host, slash, rest = rule.partition("/")
-        return ((host == rule_host) | host.endswith(f".{rule_host}")) & path.startswith(slash + rest)
+    A rule, written like ``example.org/news/``, fits its host and all subdomains if the path starts with its own.
+    Of equally long ones the first in alphabetical order wins. A URL looks up which lengths of path have a rule
+    under each ending of its host, and then only those rules, so the work does not grow with their number.
+    """
+    rule_host = F.substring_index("rule", "/", 1)
+    hosts = rules.groupBy(rule_host.alias("ending")).agg(F.collect_set(F.length("rule")).alias("lengths"))
+    most_labels = rules.agg(F.max(F.size(F.split(rule_host, r"\.")))).first()[0] or 1
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
 
-    longest_first = sorted(rules, key=lambda rule: (-len(rule), rule))
-    return F.coalesce(*(F.when(fits(rule), rule) for rule in longest_first), F.lit(None).cast("string"))
+    hosted = lookup_join(urls.select("number", "path", F.explode(endings).alias("ending")), hosts, ["ending"])
+    beginnings = F.transform("lengths", lambda length: F.left(F.concat("ending", "path"), length))
+    fitting = lookup_join(hosted.select("number", F.explode(beginnings).alias("rule")), rules, ["rule"])
+    best = fitting.groupBy("number").agg(F.min(F.struct(-F.length("rule"), "rule", "ruling")).alias("best"))
+    return best.select("number", "best.rule", "best.ruling")
 
 
 def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str], order: int = 4, min_context: int = 2, threshold: float = 0.5
+    pages: DataFrame,
+    rules: Mapping[str, str] | DataFrame,
+    order: int = 4,
+    min_context: int = 2,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability`` for every row.
 
-    ``rules`` maps each rule to ``allow`` or ``block``, and the longest that fits a URL decides. The distinct
-    URLs that rules decide also train two :mod:`markov` models of up to ``order`` characters of context, one
-    per verdict. ``log_ratio`` is how much likelier a URL is under the blocked model, per character. A fifth
-    of the ruled URLs is kept out of the models to calibrate that ratio into a probability (Platt, 1999), and
-    a URL without a rule is blocked if this exceeds ``threshold``.
+    ``rules`` is a mapping or a table from each ``rule`` to the ``verdict`` allow or block, and the longest that
+    fits a URL decides. One that is listed with both blocks. The distinct URLs that rules decide also train two
+    :mod:`markov` models of up to ``order`` characters of context, one per verdict. ``log_ratio`` is how much
+    likelier a URL is under the blocked model, per character. A ruled URL gets it from models that have not seen
+    its fold, so all of them can calibrate the ratio into a probability (Platt, 1999). A URL without a rule is
+    blocked if this exceeds ``threshold``. Where no rule fits any URL, every ratio is 0 and its probability 0.5.
 
-    A null URL is judged as an empty one. Repeated rows get the same verdict and weigh once in the models.
-    Unless there are calibration URLs of both verdicts, the probability is one half for every URL.
+    A null URL is judged as an empty one, and a long one as a whole. Repeated rows get the same verdict and weigh
+    once in the models. Other columns are ignored, and an empty table gives no rows.
     """
-    if not set(rules.values()) <= set(VERDICTS):
-        raise ValueError(f"A rule's verdict must be one of {VERDICTS}")
+    rules = _rule_table(pages.sparkSession, rules)
     rows = pages.select("page_id", F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"))
     host, path = host_and_path(F.col("url"))
-    urls = rows.select("url").distinct().withColumns({"host": host, "path": path})
-    urls = urls.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    ruling = F.coalesce(*(F.when(F.col("rule") == rule, rules[rule]) for rule in rules), F.lit(None).cast("string"))
-    calibrates = F.pmod(F.xxhash64("url"), F.lit(FOLDS)) == 0
-    numbered = {"number": F.monotonically_increasing_id(), "ruling": ruling, "calibrates": calibrates}
-    urls = materialize(urls.withColumns(numbered))
+    parts = {"host": host, "path": path, "number": F.monotonically_increasing_id()}
+    urls = materialize(rows.select("url").distinct().withColumns(parts))
+    # The URLs without a rule make up one more fold, whose models therefore learn from all ruled URLs.
+    fold = F.when(F.col("rule").isNull(), FOLDS).otherwise(F.crc32(F.md5("url")) % FOLDS).cast("int")
+    urls = materialize(urls.join(longest_rules(urls, rules), "number", "left").withColumn("fold", fold))
 
     scored = materialize(urls.join(_log_ratios(urls, order, min_context), "number"))
-    intercept, slope = _calibration(scored.where(F.col("calibrates") & F.col("ruling").isNotNull()))
+    intercept, slope = _calibration(scored.dropna(subset="rule"))
     probability = 1 / (1 + F.exp(-intercept - slope * F.col("log_ratio")))
     verdict = F.coalesce("ruling", F.when(probability > threshold, "block").otherwise("allow"))
     return lookup_join(rows, scored, ["url"]).select(
@@ -75,26 +94,39 @@ def judge_urls(
     )
 
 
+def _rule_table(spark: SparkSession, rules: Mapping[str, str] | DataFrame) -> DataFrame:
+    if isinstance(rules, Mapping):
+        columns = [pa.array(column, pa.string()) for column in (list(rules), list(rules.values()))]
+        rules = spark.createDataFrame(pa.table(columns, ["rule", "verdict"]))
+    if not rules.where(~F.col("verdict").isin(*VERDICTS).eqNullSafe(True)).isEmpty():
+        raise ValueError(f"A rule's verdict must be one of {VERDICTS}")
+    return materialize(rules.dropna(subset="rule").groupBy("rule").agg(F.max("verdict").alias("ruling")))
+
+
 def _log_ratios(urls: DataFrame, order: int, min_context: int) -> DataFrame:
     """The mean log-likelihood difference of each URL, read in lower case and without its scheme."""
     spelling = F.regexp_replace(F.translate("url", string.ascii_uppercase, string.ascii_lowercase), "^[a-z]+://", "")
-    teaches = F.when(~F.col("calibrates"), F.col("ruling")).alias("teaches")
-    places = urls.select("number", teaches, F.explode(markov.grams(spelling, order)).alias("gram"))
-    counts = places.groupBy("gram").agg(*(F.count_if(F.col("teaches") == name).alias(name) for name in VERDICTS))
-    modelled = markov.log_probabilities(materialize(counts), VERDICTS, order, min_context)
+    places = urls.select("number", "fold", "ruling", F.explode(markov.grams(spelling, order)).alias("gram"))
+    models = {f"{verdict}_{fold}": (verdict, fold) for verdict in VERDICTS for fold in range(FOLDS + 1)}
+    taught = (F.expr(f"count_if(ruling = '{by}' AND fold != {fold}) AS {name}") for name, (by, fold) in models.items())
+    counts = materialize(places.groupBy("gram").agg(*taught))
+    modelled = markov.log_probabilities(counts, list(models), order, min_context)
 
-    difference = F.round((F.col("block") - F.col("allow")) / _LOG_UNIT).cast("long")
-    differences = materialize(modelled.select("gram", difference.alias("difference")))
-    by_url = never_broadcast(places.select("number", "gram")).join(differences, "gram").groupBy("number")
-    return by_url.agg((F.sum("difference") * _LOG_UNIT / F.count("*")).alias("log_ratio"))
+    by_fold = (F.round((F.col(f"block_{fold}") - F.col(f"allow_{fold}")) / _LOG_UNIT) for fold in range(FOLDS + 1))
+    differences = materialize(modelled.select("gram", F.array(*by_fold).cast("array<bigint>").alias("differences")))
+    by_url = never_broadcast(places.drop("ruling")).join(differences, "gram").groupBy("number")
+    return by_url.agg((F.sum(F.get("differences", "fold")) * _LOG_UNIT / F.count("*")).alias("log_ratio"))
 
 
 def _calibration(ruled: DataFrame) -> tuple[float, float]:
-    """The intercept and slope that turn a ratio into the log-odds of being blocked."""
-    histogram = ruled.groupBy(F.round("log_ratio", _RATIO_DECIMALS))
-    histogram = histogram.agg(*(F.count_if(F.col("ruling") == verdict) for verdict in VERDICTS))
-    ratios, allowed, blocked = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
-    if not (allowed.any() and blocked.any()):
-        return 0.0, 0.0
+    """The intercept and slope that turn a ratio into the log-odds of being blocked.
+
+    A fold that holds all URLs of one verdict was scored without a model of it, and says nothing about the ratio.
+    """
+    cells = ruled.groupBy("fold", F.round("log_ratio", _RATIO_DECIMALS))
+    cells = sorted(cells.agg(*(F.count_if(F.col("ruling") == name).alias(name) for name in VERDICTS)).collect())
+    folds_with = [{cell.fold for cell in cells if cell[verdict]} for verdict in VERDICTS]
+    histogram = [cell[1:] for cell in cells if all(folds - {cell.fold} for folds in folds_with)]
+    ratios, allowed, blocked = np.array(_PRIOR_HISTOGRAM + histogram, float).T
     features = np.column_stack((np.ones(len(ratios)), ratios))
-    return tuple(fit_logistic(features, blocked, allowed, np.zeros(2), penalty=0.01).tolist())
+    return tuple(fit_logistic(features, blocked, allowed, np.zeros(2), penalty=0.01).round(9).tolist())

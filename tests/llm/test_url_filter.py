@@ -1,7 +1,10 @@
 """URL rules by hand-worked cases, and the character models against plain counting."""
 
+import hashlib
 import math
 import random
+import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from inventmap.llm import markov
 from inventmap.llm.jobs import URL_RULES, page_url_verdicts
-from inventmap.llm.url_filter import judge_urls
+from inventmap.llm.url_filter import FOLDS, judge_urls
 from tests.support import assert_same_rows, input_rows, records, tuples
 
 
@@ -43,15 +46,14 @@ def test_hosts_paths_and_the_longest_rule(spark):
         assert row["verdict"] == URL_RULES.get(row["rule"], by_model)
 
 
-def test_smoothed_probabilities_agree_with_plain_counting(spark):
-    taught, asked, order = ["abracadabra", "abba", "cab😀"], ["dabz", ""], 2
+def grams(text: str, order: int) -> list[str]:
+    padded = "\x02" * order + text + "\x03"
+    return [padded[start : start + order + 1] for start in range(len(text) + 1)]
 
-    def grams(text):
-        padded = "\x02" * order + text + "\x03"
-        return [padded[start : start + order + 1] for start in range(len(text) + 1)]
 
+def plain_model(taught: list[str], order: int):
     followers = defaultdict(Counter)
-    for gram in sum(map(grams, taught), []):
+    for gram in (gram for text in taught for gram in grams(text, order)):
         for start in range(order + 1):
             followers[gram[start:-1]][gram[-1]] += 1
 
@@ -61,10 +63,16 @@ def test_smoothed_probabilities_agree_with_plain_counting(spark):
         seen, shorter = followers[gram[:-1]], probability(gram[1:])
         return (seen[gram[-1]] + len(seen) * shorter) / (seen.total() + len(seen)) if seen.total() >= 2 else shorter
 
+    return probability
+
+
+def test_smoothed_probabilities_agree_with_plain_counting(spark):
+    taught, asked, order = ["abracadabra", "abba", "cab😀"], ["dabz", ""], 2
+    probability = plain_model(taught, order)
     texts = spark.createDataFrame([(text, text in taught) for text in taught + asked], "text string, taught boolean")
     places = texts.withColumn("gram", F.explode(markov.grams(F.col("text"), order)))
     counts = places.groupBy("gram").agg(F.count_if("taught").alias("model"))
-    expected = {(gram, math.log(probability(gram))) for text in taught + asked for gram in grams(text)}
+    expected = {(gram, math.log(probability(gram))) for text in taught + asked for gram in grams(text, order)}
     assert_same_rows(markov.log_probabilities(counts, ["model"], order, min_context=2), list(expected))
 
 
@@ -84,6 +92,24 @@ def test_unruled_urls_follow_the_ruled_urls_they_resemble(spark):
     assert sum(row["block_probability"] for row in judged[100:]) == pytest.approx(100, abs=2)
 
 
+@pytest.mark.parametrize("examples", [1, 4])
+def test_a_few_ruled_urls_give_both_verdicts_through_the_models(spark, examples):
+    sites = "library.example/archive", "casino.invalid/pills"
+    ruled = [f"http://{site}/{number}" for site in sites for number in range(examples)]
+    given = pages(spark, ["http://library.test/archive", "http://casino.test/pills", *ruled])
+    judged = judge_urls(given, {"example/": "allow", "invalid/": "block"}).where("rule IS NULL")
+    assert tuples(judged, "page_id", "verdict") == [(0, "allow"), (1, "block")]
+
+
+def test_a_table_of_a_hundred_thousand_rules(spark):
+    rule = "if(id % 2 = 0, concat('site', id, '.test/'), concat('big.test/', id)) AS rule"
+    others = spark.createDataFrame([("test/", "allow"), ("big.test/123", "allow"), (None, "allow")])
+    rules = spark.range(100_000).selectExpr(rule, "'block' AS verdict").union(others)
+    given = pages(spark, ["http://a.site42.test/", "http://site43.test/", "http://big.test/1234", "http://big.test/2"])
+    expected = [("site42.test/", "block"), ("test/", "allow"), ("big.test/123", "block"), ("test/", "allow")]
+    assert [row[1:] for row in tuples(judge_urls(given, rules), "page_id", "rule", "verdict")] == expected
+
+
 def test_without_examples_everything_unruled_is_allowed(spark):
     assert tuples(judge_urls(pages(spark, ["http://a.net/"]), {}), "verdict", "block_probability") == [("allow", 0.5)]
     assert tuples(judge_urls(pages(spark, []), URL_RULES)) == []
@@ -94,5 +120,20 @@ def test_without_examples_everything_unruled_is_allowed(spark):
 def test_the_job_judges_every_page_and_its_models_reproduce_the_rules(spark, data_dir):
     judged = records(page_url_verdicts(spark, data_dir))
     assert sorted(row["page_id"] for row in judged) == sorted(row["page_id"] for row in input_rows(data_dir, "pages"))
+
+    urls = {row["page_id"]: row["url"] or "" for row in input_rows(data_dir, "pages")}
+    rulings = {urls[row["page_id"]]: row["verdict"] for row in judged if row["rule"]}
+    folds = {url: zlib.crc32(hashlib.md5(url.encode()).hexdigest().encode()) % FOLDS for url in rulings}
+    spelled = {url: re.sub("^[a-z]+://", "", url.lower()) for url in urls.values()}
+    models = {
+        (fold, kind): plain_model([spelled[url] for url in folds if folds[url] != fold and rulings[url] == kind], 4)
+        for fold in (None, *range(FOLDS))
+        for kind in ("block", "allow")
+    }
+    for row in judged:
+        url = urls[row["page_id"]]
+        blocked, allowed = (models[folds.get(url), verdict] for verdict in ("block", "allow"))
+        ratios = [math.log(blocked(gram) / allowed(gram)) for gram in grams(spelled[url], 4)]
+        assert row["log_ratio"] == pytest.approx(sum(ratios) / len(ratios), abs=1e-6)
     agreeing = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in judged if row["rule"]]
     assert sum(agreeing) >= 0.85 * len(agreeing)

@@ -1,24 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from inventmap.operators.joins import lookup_join
 from inventmap.runtime import materialize, materialize_and_count
 
+# About how many edges a task holds in memory at a time.
+EDGES_PER_LOT = 1 << 19
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_lot: int = EDGES_PER_LOT) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (a, b) links to another node.
 
-    A component is named by one of its nodes. In each pass, every node merges into the node with the
-    smallest hash among itself and its neighbours, until no edge is left. A pass shrinks the graph by a
-    constant factor on average, so even a long chain takes only logarithmically many, each cheaper than
-    the one before.
+    A component is named by one of its nodes. Each pass takes the edges in lots, as they lie, and finds the node
+    with the smallest hash that a lot connects each of its nodes to. Every node merges into the best of its
+    offers, until no edge is left. A pass shrinks the graph by a constant factor on average, so even a long
+    chain takes only logarithmically many, each cheaper than the one before.
     """
     passes = []
     edges, remaining = materialize_and_count(_distinct_edges(edges))
     while remaining:
-        merges = materialize(_choose_merges(edges, seed=len(passes)))
+        merges = materialize(_choose_merges(edges.coalesce(-(-remaining // edges_per_lot)), edges_per_lot, len(passes)))
         passes.append(merges)
         edges, remaining = materialize_and_count(_distinct_edges(renamed_ends(edges, merges)))
 
@@ -41,11 +49,39 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(hash_a, hash_b).alias("priority"),
-    )
+def _choose_merges(edges: DataFrame, edges_per_lot: int, seed: int) -> DataFrame:
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            lot, size = [first], len(first)
+            while size < edges_per_lot and (batch := next(batches, None)) is not None:
+                lot.append(batch)
+                size += len(batch)
+            yield from _offers(pa.Table.from_batches(lot)).to_batches()
+
+    node_type, ends = edges.schema["a"].dataType, [F.col("a"), F.col("b")]
+    # Arrow cannot number the distinct values of a struct.
+    keys = map(F.to_json, ends) if isinstance(node_type, StructType) else ends
+    hashed = edges.select(F.array(*ends), F.array(*keys), F.array(*(F.xxhash64(F.lit(seed), end) for end in ends)))
+    schema = StructType().add("node", node_type).add("target", node_type).add("priority", "long")
+    offers = hashed.toDF("nodes", "keys", "hashes").mapInArrow(offer, schema)
     return offers.groupBy("node").agg(F.min_by("target", "priority").alias("target"))
+
+
+def _offers(lot: pa.Table) -> pa.Table:
+    """Each node of some edges, with the node of smallest hash that these edges connect it to, and that hash."""
+    nodes, keys, hashes = (column.combine_chunks().flatten() for column in lot.columns)
+    ends = keys.dictionary_encode().indices.to_numpy()
+    mention = np.empty(ends.max() + 1, np.int64)
+    mention[ends] = np.arange(len(ends))
+    by_hash = np.argsort(hashes.to_numpy()[mention])
+    mention, ends, root = mention[by_hash], np.argsort(by_hash)[ends].reshape(-1, 2), np.arange(len(mention))
+
+    # Hook each root to its smallest neighbour, and shorten all paths, until no edge joins two roots.
+    while len(ends):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        ends = root[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    targets = mention[root]
+    return pa.table({"node": nodes.take(mention), "target": nodes.take(targets), "priority": hashes.take(targets)})

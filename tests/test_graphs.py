@@ -14,10 +14,11 @@ from inventmap.operators.pagerank import pagerank
 from inventmap.plans.networks.centres import inventor_hotspots
 from inventmap.plans.networks.collaboration import inventor_networks
 from tests.brute_force.graphs import flood_fill, least_mean_distance, solve_pagerank
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, session_settings, tuples
 
 
-def test_components_of_a_chain_a_hub_and_scattered_pairs(spark):
+@pytest.mark.parametrize("edges_per_lot", [10, 10_000])
+def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, edges_per_lot):
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(5000, 5000), (1, 0)]
     edges += [(chance.randrange(2000, 2300), chance.randrange(2300, 2400)) for _ in range(150)]
@@ -27,8 +28,9 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark):
         neighbours[b].add(a)
 
     graph, found = spark.createDataFrame(edges, "a long, b long"), defaultdict(list)
-    for node, component in tuples(connected_components(graph)):
-        found[component].append(node)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        for node, component in tuples(connected_components(graph, edges_per_lot)):
+            found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(flood_fill(neighbours.keys() - {5000}, neighbours.get))
     assert all(component in nodes for component, nodes in found.items())
 

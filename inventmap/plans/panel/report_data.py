@@ -32,7 +32,7 @@ Sections = dict[str, DataFrame]
 
 
 class PublishedSources:
-    """What the report is made from, as published in a warehouse. An optional table that is missing is None."""
+    """What report and maps are made from, as published in a warehouse. An optional table that is missing is None."""
 
     def __init__(self, published: Warehouse):
         self.published = published
@@ -57,7 +57,7 @@ class PublishedSources:
     def _optional(self, name: str) -> DataFrame | None:
         if self.published.exists(name):
             return self.published.read(name)
-        log.warning("Leaving out the report section that needs %s", name)
+        log.warning("Leaving out what needs %s, which has not been published", name)
         return None
 
 

@@ -87,7 +87,7 @@ def condensed(
     """Save what ``condense`` makes of each micro-batch that has arrived, and return the stream of those results.
 
     One streaming query cannot aggregate twice in update mode. This way, a key with a large share of the rows
-    reaches the state of a second query as a few rows per batch.
+    reaches the state of a second query as a few rows per batch. Each row has that batch's number as ``arrival``.
     """
     spark, folder = warehouse.spark, f"{warehouse.root}/_condensed/{name}"
     files = Files(spark, folder)
@@ -96,11 +96,11 @@ def condensed(
     def save(batch: Batch) -> None:
         if not files.exists(f"{folder}/{batch.number}"):
             draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            condense(batch.rows).write.parquet(draft)
+            condense(batch.rows).withColumn("arrival", F.lit(batch.number).cast("long")).write.parquet(draft)
             files.rename(draft, f"{folder}/{batch.number}")
 
     catch_up(stream, warehouse, name, save)
-    schema = condense(empty_table(spark, stream.schema)).schema
+    schema = condense(empty_table(spark, stream.schema)).withColumn("arrival", F.lit(0).cast("long")).schema
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
@@ -114,18 +114,23 @@ def catch_up_by_key(
 ) -> None:
     """Like :func:`catch_up`, for totals in which a new entry can change what its key's earlier ones count for.
 
-    Each key's entries are kept in Spark's state store, so a batch reads only those of its own keys.
-    ``contribution`` turns all entries of some keys into rows whose last column is an amount. The rows that
-    ``apply`` gets are the new contribution of each key in the batch, and its earlier one negated.
+    The :func:`condensed` entries of each key are kept in Spark's state store, so a batch reads only those of its
+    own keys. ``contribution`` turns all entries of some keys into rows whose last column is an amount. The rows
+    that ``apply`` gets are the new contribution of each key in the batch, and its earlier one negated. Entries
+    are earlier if they are of an arrival that the batch before had reached. No clock has a say in that.
     """
-    stamped = entries.withColumn("batch_time", F.current_timestamp())
-    histories = stamped.groupBy(key).agg(F.collect_list(F.struct(*stamped.drop(key).columns)).alias("history"))
+    histories = entries.groupBy(key).agg(F.collect_list(F.struct(*entries.drop(key).columns)).alias("history"))
+    files, marks = Files(warehouse.spark, warehouse.root), f"{warehouse.root}/_checkpoints/{name}/last_arrivals"
 
     def correct(batch: Batch) -> None:
-        now = F.array_max("history.batch_time").alias("now")
-        touched = materialize(batch.rows.select(key, now, "history").select(key, "now", F.inline("history")))
-        new = contribution(touched.select(entries.columns))
-        earlier = contribution(touched.where(F.col("batch_time") < F.col("now")).select(entries.columns))
+        settled = int(files.read_text(f"{marks}/{batch.number - 1}")) if batch.number else -1
+        touched = materialize(batch.rows.select(key, F.inline("history")))
+        if not files.exists(f"{marks}/{batch.number}"):
+            draft = f"{marks}/_draft-{uuid.uuid4().hex}"
+            files.write_text(draft, str(touched.agg(F.coalesce(F.max("arrival"), F.lit(settled))).first()[0]))
+            files.rename(draft, f"{marks}/{batch.number}")
+        new = contribution(touched.drop("arrival"))
+        earlier = contribution(touched.where(F.col("arrival") <= settled).drop("arrival"))
         amount = new.columns[-1]
         apply(Batch(warehouse, new.unionByName(earlier.withColumn(amount, -F.col(amount))), batch.number))
 

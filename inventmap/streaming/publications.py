@@ -12,6 +12,7 @@ from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up, catch_
 
 NEWEST_VERSIONS = "live_newest_versions"
 CATEGORY_COUNTS = "live_category_counts"
+DISTINCT_DELIVERIES = "live_distinct_deliveries"
 WEEKLY_ARRIVALS = "live_weekly_arrivals"
 
 LATE_AFTER_DAYS = 30
@@ -70,19 +71,11 @@ def stream_weekly_arrivals(
         )
         batch.add(WEEKLY_ARRIVALS, weeks, ["week_start"])
 
-    catch_up(_first_sightings(rows), warehouse, WEEKLY_ARRIVALS, count_weeks)
+    # Copies within a batch are combined first, or ``dropDuplicates`` would send them all to one task.
+    deliveries = condensed(rows, warehouse, DISTINCT_DELIVERIES, lambda batch: batch.distinct())
+    catch_up(deliveries.dropDuplicates(rows.columns), warehouse, WEEKLY_ARRIVALS, count_weeks)
     schema = "week_start date, deliveries bigint, aerospace_grants bigint, late_grants bigint"
     return warehouse.read(WEEKLY_ARRIVALS, or_empty=schema)
 
 
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first appears.
-
-    ``dropDuplicates`` would send every copy of a row to one task; an aggregate combines them before the
-    shuffle. A row is new while it has only been seen at one batch time, which Spark keeps on a replay.
-    """
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
-
-
 JOBS = (stream_category_counts, stream_weekly_arrivals)

@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from inventmap.plans.publications import categories, feed
 from inventmap.settings import SUBCLASSES
@@ -145,9 +146,8 @@ def test_a_late_delivery_counts_once_and_in_its_own_week(spark, data, warehouse)
     assert weeks == [(date(2024, 1, 1), 4, 4, 4), (date(2024, 1, 8), 2, 1, 0)]
 
 
-@pytest.mark.parametrize(
-    ("job", "after"), [(stream_category_counts, 0), (stream_category_counts, 1), (stream_weekly_arrivals, 0)]
-)
+@pytest.mark.parametrize("after", [0, 1])
+@pytest.mark.parametrize("job", [stream_category_counts, stream_weekly_arrivals])
 def test_a_batch_that_was_applied_but_not_acknowledged_is_not_applied_again(spark, data, warehouse, job, after):
     with stopped_before_acknowledging(after):
         job(spark, data.add("publications", DELIVERIES[0]).path, warehouse.root)
@@ -156,7 +156,8 @@ def test_a_batch_that_was_applied_but_not_acknowledged_is_not_applied_again(spar
 
 
 @pytest.mark.parametrize("job", [stream_category_counts, stream_weekly_arrivals])
-def test_a_batch_touches_only_the_state_of_its_own_keys_and_that_is_on_disk(spark, data, warehouse, job):
+def test_a_batch_touches_only_the_state_of_its_own_keys_and_needs_no_clock(spark, data, warehouse, monkeypatch, job):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
     history = [publication(str(number), ["B64C"]) for number in range(500)]
     with state_reports() as reports:
         for delivery in (history, [publication("7", ["B64G"], loaded=1)] * 50, [publication("7", None, loaded=30)]):

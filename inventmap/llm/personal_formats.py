@@ -1,26 +1,57 @@
 """The kinds of personal data: how each is found and validated, and how it reads as a mixed-radix number."""
 
-import string
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inventmap.functions.arrays import let
 
-# Dates are permuted among the 73,049 days of these two centuries, which is 17 times 4,297.
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-_DAY_RADICES = (17, 4297)
-
-# A character of a mailbox name is replaced by one of the same alphabet.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-
-_WORD_END = r"(?![\p{L}\p{N}])"
-_NUMBER_END = r"(?![\p{L}\p{N}]|\.\d)"
+# Dates are permuted within these two centuries.
+YEARS = range(1900, 2100)
+
+# A character of a mailbox name is replaced by one of the same range, given here by its first and last: digits,
+# Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Devanagari, Thai, the two kana, Han and Hangul.
+_SMALL_LETTERS = ("az", "àö", "øþ", "αρ", "σω", "ая", "ѐџ", "աֆ")
+_UNCASED = ("09", "\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a", "अह", "กฮ", "ぁゖ", "ァヺ", "一龥", "가힣")
+ALPHABETS = (*_SMALL_LETTERS, *map(str.upper, _SMALL_LETTERS), *_UNCASED)
+
+# The countries whose bank account numbers have each length, by the IBAN registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The calling codes after which phone numbers usually have each number of digits.
+CALLING_CODES = {8: "45 47 65", 9: "27 31 33 34 41 48 61", 10: "7 30 44 52 90 91"}
+
+# A value does not start or end inside a word. Scripts without case often have no spaces, so theirs do not count.
+WORD_START = r"(?<![\p{LC}\p{N}])"
+_NUMBER_END = r"(?![\p{LC}\p{N}]|\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_MAILBOX_CHARACTER = r"[\p{L}\p{N}._%+-]"
+
+# A mailbox name is a run of cased letters, or one of uncased letters, each with digits and signs.
+_MAILBOXES = "|".join(f"(?<!{run}){run}++" for run in (r"[\p{LC}\p{M}\p{N}._%+-]", r"[\p{Lo}\p{M}\p{N}._%+-]"))
+EMAIL = rf"(?:{_MAILBOXES})@(?:[\p{{L}}\p{{N}}-]++\.){{1,126}}(?:\p{{LC}}{{2,}}+|\p{{Lo}}{{2,}}+)"
 
 
 @dataclass(frozen=True)
@@ -39,35 +70,26 @@ class Format:
     rewrite: Callable[[Column, Column], Column]
 
 
-def formats(day_first: bool = False) -> list[Format]:
-    """All formats, in the order in which they claim a value. ``day_first`` decides how 01/02/2003 is read."""
-    slashed = ["dd/MM/yyyy", "MM/dd/yyyy"] if day_first else ["MM/dd/yyyy", "dd/MM/yyyy"]
+def formats() -> list[Format]:
+    """All formats, in the order in which they claim a value."""
     return [
         _email(),
         _iban(),
-        _date(r"\d{4}-\d\d-\d\d(?:(?=T\d\d:)|" + _NUMBER_END + ")", "yyyy-MM-dd"),
-        _date(r"(?<!\d\.)\d\d\.\d\d\.\d{4}" + _NUMBER_END, "dd.MM.yyyy"),
-        _date(r"\d\d/\d\d/\d{4}" + _NUMBER_END, slashed[0]),
-        _date(r"\d\d/\d\d/\d{4}" + _NUMBER_END, slashed[1], unless=slashed[0]),
+        _date(),
         _ipv4(),
         _decimal("ssn", r"\d{3}-\d\d-\d{4}", lambda value: value.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)")),
         _decimal(
             "phone",
-            r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]|\+1[ -]?\d{3} ?\d{3}[ -]?)\d{4}",
+            r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]|\+1[ -]?\d{3} ?\d{3}[ -]?)\d{4}",
             lambda _: F.lit(True),
             kept=lambda digits: F.length(digits) - 10,
         ),
-        _decimal(
-            "phone",
-            r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}",
-            lambda value: F.length(_only_digits(value)).between(8, 15),
-            kept=lambda _: F.lit(2),
-        ),
+        _international_phone(),
         _card(),
     ]
 
 
-def interleave(between: Column, values: Column) -> Column:
+def _interleaved(between: Column, values: Column) -> Column:
     """The strings of ``between`` joined by those of ``values``, which has one fewer."""
     return F.array_join(F.zip_with(between, values, lambda text, value: F.concat_ws("", text, value)), "")
 
@@ -82,7 +104,7 @@ def _characters(value: Column) -> Column:
 
 def _refilled(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced by those of a string."""
-    return interleave(F.split(value, r"\d"), _characters(digits))
+    return _interleaved(F.split(value, r"\d"), _characters(digits))
 
 
 def _spelled(digits: Column) -> Column:
@@ -117,6 +139,14 @@ def _decimal(
     )
 
 
+def _international_phone() -> Format:
+    """A number of unknown length ends with the group that brings it to twelve digits. Its first two digits stay."""
+    digit = r"(?:(?:[ -]| ?\(|\) ?)?\d)"
+    fixed = [f"(?:{codes.replace(' ', '|')}){digit}{{{length}}}" for length, codes in CALLING_CODES.items()]
+    pattern = rf"\+(?:{'|'.join(fixed)}|[2-9](?:{digit}{{11}}\d{{0,3}}|{digit}{{7,10}}))"
+    return _decimal("phone", pattern, lambda _: F.lit(True), kept=lambda _: F.lit(2))
+
+
 def _luhn_sum(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
@@ -126,7 +156,7 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _card() -> Format:
-    """Payment cards pass the Luhn check. The first digit, which tells the network, stays."""
+    """Payment cards pass the Luhn check, and none starts like a year. The first digit, its network's, stays."""
 
     def with_check_digit(value: Column, digits: Column) -> Column:
         check = F.pmod(-_luhn_sum(F.concat(digits, F.lit("0"))), F.lit(10))
@@ -135,7 +165,7 @@ def _card() -> Format:
     return _decimal(
         "card",
         r"(?<!\d\.)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
-        lambda value: _luhn_sum(_only_digits(value)) % 10 == 0,
+        lambda value: ~value.rlike("^(19|20)") & (_luhn_sum(_only_digits(value)) % 10 == 0),
         kept=lambda _: F.lit(1),
         check_digits=1,
         finish=with_check_digit,
@@ -152,7 +182,13 @@ def _iban_remainder(value: Column) -> Column:
 
 
 def _iban() -> Format:
-    """Bank accounts pass the modulo 97 check. The country and all letters stay."""
+    """Bank accounts pass the modulo 97 check. The country and all letters stay.
+
+    Where one is written in groups of four, its country tells which group is the last.
+    """
+
+    def in_groups(length: int) -> str:
+        return f"(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (f" [A-Z0-9]{{{length % 4}}}" if length % 4 else "")
 
     def with_check_digits(value: Column, digits: Column) -> Column:
         unchecked = F.overlay(_refilled(value, digits), F.lit("00"), 3)
@@ -162,7 +198,8 @@ def _iban() -> Format:
         is_canonical = F.substring(value, 3, 2).between("02", "98")
         return is_canonical & (F.length(_only_digits(value)) >= 8) & (_iban_remainder(value) == 1)
 
-    pattern = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)"
+    grouped = (rf"(?:{codes.replace(' ', '|')})\d\d{in_groups(length)}" for length, codes in IBAN_COUNTRIES.items())
+    pattern = rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z0-9]{{15,34}}|{'|'.join(grouped)})"
     return _decimal("iban", pattern, is_valid, kept=lambda _: F.lit(2), finish=with_check_digits)
 
 
@@ -192,52 +229,93 @@ def _ipv4() -> Format:
     )
 
 
-def _date(pattern: str, layout: str, unless: str | None = None) -> Format:
-    """A day of the calendar in ``layout``, ``unless`` it also reads as one in another."""
+def day_classes() -> list[list[int]]:
+    """The days of a leap year, as 100 times the month plus the day, in classes within which they are permuted.
 
-    def reads_as(value: Column, wanted: str) -> Column:
-        return F.coalesce(_day(value, wanted).between(FIRST_DAY, LAST_DAY), F.lit(False))
+    The days of a class take equally many digits without padding, and can all or none be mistaken for another
+    by swapping day and month. Two days that can have the same place in their classes. So it does not matter
+    which way 03/07 is read, and a day has the same pseudonym in every layout.
+    """
+    classes = defaultdict(list)
+    days = (date(2000, 1, 1) + timedelta(number) for number in range(366))
+    for month, day in sorted(((each.month, each.day) for each in days), key=sorted):
+        classes[month > 9, day > 9, day > 12, day > month, day == month].append(100 * month + day)
+    return list(classes.values())
 
-    def digits(value: Column) -> Column:
-        days = F.datediff(_day(value, layout), F.lit(FIRST_DAY))
-        return F.array(days % _DAY_RADICES[0], F.floor(days / _DAY_RADICES[0]).cast("int"))
 
-    def rewrite(_: Column, new: Column) -> Column:
-        day = F.date_add(F.lit(FIRST_DAY), (new[0] + new[1] * _DAY_RADICES[0]).cast("int"))
-        groups = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", groups)
+def _date() -> Format:
+    """A day of the calendar, with its year first or last. With the year last, a number above 12 is the day."""
+    classes = F.expr(str(day_classes()).replace("[", "array(").replace("]", ")"))
 
-    def is_valid(value: Column) -> Column:
-        return reads_as(value, layout) & ~reads_as(value, unless) if unless else reads_as(value, layout)
+    def fields(value: Column) -> Column:
+        return F.split(value, "[-./]")
 
-    return Format("date", pattern, is_valid, digits, lambda _: F.lit(list(_DAY_RADICES)), rewrite)
+    def places(value: Column) -> Column:
+        """Which field is the year, which the month and which the day."""
+        year_last = F.when(value.rlike(r"^(1[3-9]|[2-9]\d)"), F.lit([2, 1, 0])).otherwise(F.lit([2, 0, 1]))
+        return F.when(value.contains("-"), F.lit([0, 1, 2])).otherwise(year_last)
 
+    def from_day(value: Column, body: Callable[[Column, Column, Column], Column]) -> Column:
+        """Apply ``body`` to the year, the day within it, and that day's class."""
 
-def _day(value: Column, layout: str) -> Column:
-    """The date in a fixed-width layout, or null. No time zone and no parser setting has a say in it."""
-    fields = (F.substring(value, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-    return F.concat_ws("-", *fields).try_cast("date")
+        def of_parts(parts: Column) -> Column:
+            day = parts[1] * 100 + parts[2]
+            return body(parts[0], day, F.get(F.filter(classes, lambda days: F.array_contains(days, day)), 0))
+
+        return let(F.transform(places(value), lambda place: fields(value)[place].cast("int")), of_parts)
+
+    def exists(year: Column, day: Column, days: Column) -> Column:
+        is_leap_year = (year % 4 == 0) & (year != 1900)
+        return year.between(YEARS[0], YEARS[-1]) & days.isNotNull() & ((day != 229) | is_leap_year)
+
+    def digits(year: Column, day: Column, days: Column) -> Column:
+        return F.array(year - YEARS[0], F.array_position(days, day).cast("int") - 1)
+
+    def rewrite(value: Column, new: Column) -> Column:
+        def written(day: Column) -> Column:
+            parts = F.array(new[0] + YEARS[0], F.floor(day / 100), day % 100).cast("array<string>")
+            by_place = F.map_from_arrays(places(value), parts)
+            padded = F.transform(fields(value), lambda old, place: F.lpad(by_place[place], F.length(old), "0"))
+            return _refilled(value, F.array_join(padded, ""))
+
+        return let(from_day(value, lambda year, day, days: F.get(days, new[1].cast("int"))), written)
+
+    year_last = r"(?:(?<!\d\.)\d\d?\.\d\d?\.|\d\d?/\d\d?/)\d{4}"
+    return Format(
+        "date",
+        rf"\d{{4}}-\d\d-\d\d(?:(?=T\d\d:)|{_NUMBER_END})|{year_last}{_NUMBER_END}",
+        lambda value: from_day(value, exists),
+        lambda value: from_day(value, digits),
+        lambda value: from_day(value, lambda year, day, days: F.array(F.lit(len(YEARS)), F.size(days))),
+        rewrite,
+    )
 
 
 def _email() -> Format:
     """The mailbox name is permuted letter by letter. Its case, its other characters and the domain stay."""
+    alphabets = F.expr(f"array({', '.join(f'array({ord(first)}, {ord(last)})' for first, last in ALPHABETS)})")
+
+    def codes(value: Column) -> Column:
+        return F.transform(_characters(F.substring_index(value, "@", 1)), F.ascii)
 
-    def mailbox(value: Column) -> Column:
-        return _characters(F.substring_index(value, "@", 1))
+    def alphabet(code: Column) -> Column:
+        """The first and last code point of a character's alphabet, which may hold nothing else."""
+        holding = F.filter(alphabets, lambda ends: code.between(ends[0], ends[1]))
+        return F.coalesce(F.get(holding, 0), F.array(code, code))
 
-    def alphabet(character: Column) -> Column:
-        alphabets = F.lit([*_ALPHABETS, *(letters.upper() for letters in _ALPHABETS[1:])])
-        return F.coalesce(F.get(F.filter(alphabets, lambda letters: letters.contains(character)), 0), character)
+    def radices(value: Column) -> Column:
+        return F.transform(codes(value), lambda code: let(alphabet(code), lambda ends: ends[1] - ends[0] + 1))
 
     def rewrite(value: Column, new: Column) -> Column:
-        name = F.zip_with(mailbox(value), new, lambda old, digit: F.substring(alphabet(old), digit.cast("int") + 1, 1))
-        return F.concat(F.array_join(name, ""), F.lit("@"), F.substring_index(value, "@", -1))
+        in_hex = F.zip_with(codes(value), new, lambda old, digit: F.lpad(F.hex(alphabet(old)[0] + digit), 8, "0"))
+        name = F.decode(F.unhex(F.array_join(in_hex, "")), "UTF-32")
+        return F.concat(name, F.lit("@"), F.substring_index(value, "@", -1))
 
     return Format(
         "email",
-        rf"(?<!{_MAILBOX_CHARACTER}){_MAILBOX_CHARACTER}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,126}}\p{{L}}{{2,}}+{_WORD_END}",
-        lambda _: F.lit(True),
-        lambda value: F.transform(mailbox(value), lambda character: F.position(character, alphabet(character)) - 1),
-        lambda value: F.transform(mailbox(value), lambda character: F.length(alphabet(character))),
+        EMAIL,
+        lambda value: F.array_max(radices(value)) > 1,
+        lambda value: F.transform(codes(value), lambda code: code - alphabet(code)[0]),
+        radices,
         rewrite,
     )

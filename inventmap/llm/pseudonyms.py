@@ -8,44 +8,94 @@ from pyspark.sql import functions as F
 
 from inventmap.functions.arrays import let
 from inventmap.llm import feistel
-from inventmap.llm.personal_formats import Format, formats, interleave
+from inventmap.llm.personal_formats import EMAIL, WORD_START, Format, formats
 
 # Over half of every format's numbers are valid, so a longer walk has a chance of less than 1 in 2 ** 128.
 _MAX_WALK = 128
 
+# No number of any format has room for more starts of candidates than this, its own included.
+_MAX_SPAN = 9
 
-def pseudonymize(text: Column, secret: str, day_first: bool = False, restore: bool = False) -> Column:
+
+def pseudonymize(text: Column, secret: str, restore: bool = False) -> Column:
     """A struct of the ``text`` with its personal data replaced, and the ``kinds`` of what was replaced, in order.
 
     Card numbers, bank accounts, social security and phone numbers, IPv4 addresses, dates and mailbox names
     each become another valid value of the same format and length. For one ``secret`` that is a permutation:
     equal values get equal pseudonyms in all documents, however they are punctuated, and different values
     stay different. With ``restore``, the same secret turns pseudonyms back. What only looks like such data,
-    as a number with a wrong check digit or the 30th of February, is left alone. A null text stays null.
+    as a number with a wrong check digit or the 30th of February, is left alone and hides no value that overlaps
+    it. A text is scanned whole, however long, and a null text stays null.
+
+    Of valid values that overlap, the first is taken. So where other groups of four digits lead up to a card
+    number, each has one chance in ten to be read as its start, and then the text may not be restored.
 
     As with any permutation, a value is its own pseudonym once in as many cases as its format has values.
     A key derived from the secret appears in query plans, so event logs need the same care as the secret.
     """
     if not secret:
         raise ValueError("Pseudonyms need a secret")
-    key, known = hashlib.sha256(secret.encode()).hexdigest(), formats(day_first)
-    anything = r"(?<![\p{L}\p{N}])(?:" + "|".join(dict.fromkeys(form.pattern for form in known)) + ")"
+    key, known = hashlib.sha256(secret.encode()).hexdigest(), formats()
+    # This looks ahead from every start, so that candidates may overlap. Only an address is passed over as a whole.
+    starts = f"{WORD_START}(?=({'|'.join(form.pattern for form in known)}))(?:{EMAIL})?"
 
     def replaced(candidates: Column) -> Column:
-        new_text = interleave(F.split(text, anything), candidates["value"])
-        kinds = F.array_compact(candidates["kind"])
-        return F.struct(F.when(F.size(kinds) > 0, new_text).otherwise(text).alias("text"), kinds.alias("kinds"))
+        is_clean = F.forall(candidates["kind"], F.isnull)
+        unchanged = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
+        # Without something before it, a candidate at the very start would not be split off.
+        between = F.split(F.concat(F.lit(" "), text), starts)
+        return F.when(is_clean, unchanged).otherwise(let(between, lambda parts: _rewritten(parts, candidates)))
 
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anything), 0))
+    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(starts), 1))
     found = F.coalesce(found, F.array().cast("array<string>"))
     return let(F.transform(found, lambda value: _judged(value, known, key, restore)), replaced)
 
 
 def pseudonymize_documents(documents: DataFrame, secret: str, **options) -> DataFrame:
-    """The same rows and columns with :func:`pseudonymize` applied to ``text``. No text changes its length."""
+    """The same rows and columns with :func:`pseudonymize` applied to ``text``. No text changes its length.
+
+    Repeated rows stay repeated and equal, and an empty table stays empty.
+    """
     return documents.withColumn("text", pseudonymize(F.col("text").cast("string"), secret, **options)["text"])
 
 
+def _rewritten(parts: Column, candidates: Column) -> Column:
+    """The result for a text that was split into ``parts`` wherever one of its judged ``candidates`` starts.
+
+    A piece runs from one candidate's start to the next. A valid candidate spans the pieces that it reaches into,
+    and the candidates of those are passed over. To find that in one pass, each span is written as a digit, and a
+    pattern takes as many digits as the first of them says.
+    """
+
+    def piece(candidate: Column, place: Column) -> Column:
+        return F.concat_ws("", F.when(candidate["value"].contains("@"), candidate["value"]), parts[place + 1])
+
+    def of_pieces(pieces: Column) -> Column:
+        def joined(place: Column, count: Column) -> Column:
+            return F.concat_ws("", F.transform(F.sequence(place, place + count - 1), lambda at: F.get(pieces, at)))
+
+        def span(candidate: Column, place: Column) -> Column:
+            counts = F.sequence(F.lit(1), F.lit(_MAX_SPAN))
+            enough = F.filter(counts, lambda count: F.length(joined(place, count)) >= F.length(candidate["value"]))
+            return F.when(candidate["kind"].isNull(), 1).otherwise(enough[0]).cast("string")
+
+        def written(count: Column, place: Column) -> Column:
+            candidate, old = candidates[place], joined(place, count)
+            new = F.when(candidate["kind"].isNull(), old).otherwise(F.overlay(old, candidate["value"], 1))
+            return F.when(count > 0, F.struct(new.alias("text"), candidate["kind"].alias("kind")))
+
+        def result(stretches: Column) -> Column:
+            text = F.concat(F.substr(parts[0], F.lit(2)), F.array_join(stretches["text"], ""))
+            return F.struct(text.alias("text"), F.array_compact(stretches["kind"]).alias("kinds"))
+
+        as_long_as_it_says = "|".join(f"{count}.{{{count - 1}}}" for count in range(1, _MAX_SPAN + 1))
+        runs = F.regexp_extract_all(F.array_join(F.transform(candidates, span), ""), F.lit(as_long_as_it_says), 0)
+        counts = F.transform(F.transform(runs, F.length), lambda n: F.array_prepend(F.array_repeat(F.lit(0), n - 1), n))
+        return let(F.transform(F.flatten(counts), written), result)
+
+    return let(F.transform(candidates, piece), of_pieces)
+
+
 def _judged(value: Column, known: list[Format], key: str, inverse: bool) -> Column:
     """The ``kind`` of a candidate and its new ``value``. One that no format confirms has no kind and stays."""
 

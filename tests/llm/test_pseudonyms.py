@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from inventmap.llm import feistel
 from inventmap.llm.jobs import SECRET_SETTING, pseudonymized_documents
 from inventmap.llm.pseudonyms import pseudonymize, pseudonymize_documents
+from tests.llm.plain_pseudonyms import passes_luhn, passes_modulo_97, pseudonymized
 from tests.llm.support import documents, plan_of, prose
 from tests.support import input_rows, records, session_settings, tuples
 
@@ -25,9 +26,11 @@ VALID = {
     "DE89370400440532013000": "iban",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
     "078-05-1120": "ssn",
     "+1 (202) 555-0143": "phone",
     "202-555-0143": "phone",
+    "202 555 0143": "phone",
     "+12025550143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.44": "ipv4",
@@ -35,6 +38,9 @@ VALID = {
     "29.02.2020": "date",
     "02/29/2020": "date",
     "25/12/1999": "date",
+    "3/7/1985": "date",
+    "иван.петров@example.com": "email",
+    "张三@example.com": "email",
     "Zoë.Doe42@mail.example.com": "email",
     "zoë.doe42@mail.example.com": "email",
 }
@@ -51,6 +57,7 @@ LOOKALIKES = [
     "0.4111111111111111",
     "version 2.0 of 2024",
     "not@mail",
+    "__@example.com",
 ]
 
 
@@ -69,11 +76,7 @@ def digits(text: str) -> str:
 
 
 def shape(text: str) -> list[str]:
-    return ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text]
-
-
-def passes_luhn(number: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(number[::-1])) % 10 == 0
+    return ["9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in text]
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +93,7 @@ def test_a_valid_value_becomes_another_of_its_format(pseudonyms, value):
     if VALID[value] == "card":
         assert passes_luhn(digits(new)) and new[0] == value[0]
     elif VALID[value] == "iban":
-        assert int("".join(str(int(c, 36)) for c in (new[4:] + new[:4]).replace(" ", ""))) % 97 == 1
+        assert passes_modulo_97(new)
     elif VALID[value] == "ipv4":
         assert all(int(octet) <= 255 for octet in new.split("."))
 
@@ -118,14 +121,51 @@ def test_values_side_by_side_get_the_pseudonyms_they_get_alone(spark, pseudonyms
     assert not set(texts_of(run(spark, list(VALID), secret="another"))) & set(texts_of(pseudonyms.values()))
 
 
+def test_values_among_other_digits_and_letters_get_the_pseudonyms_they_get_alone(spark, pseudonyms):
+    settings = [
+        ("order 2024 {}", "4111 1111 1111 1111"),
+        ("7001 7002 {} 1225", "4111 1111 1111 1111"),
+        ("pay {} 100 EUR", "BE68 5390 0754 7034"),
+        ("{} 24 hours", "+44 20 7946 0958"),
+        ("电话{}。", "202-555-0143"),
+        ("请写信给{}谢谢", "zoë.doe42@mail.example.com"),
+        ("5000 6000 7000 {}", "2020-02-29"),
+    ]
+    found = run(spark, [setting.format(value) for setting, value in settings])
+    assert found == [{**pseudonyms[value], "text": each.format(pseudonyms[value]["text"])} for each, value in settings]
+
+
+def test_a_day_has_one_pseudonym_in_every_layout(spark):
+    layouts = ["{0:%Y-%m-%d}", "{0:%d.%m.%Y}", "{0:%d/%m/%Y}", "{0:%m/%d/%Y}", "{0.month}/{0.day}/{0.year}"]
+    days, layout = [date(1999, 7, 1) + timedelta(number) for number in range(500)], " or ".join(layouts)
+    found = texts_of(run(spark, list(map(layout.format, days))))
+    assert found == [layout.format(date.fromisoformat(text[:10])) for text in found]
+    assert len(set(found)) == len(days) and len({text[:4] for text in found}) > 150
+
+
+def test_the_job_agrees_with_a_plain_scanner_on_values_among_other_numbers(spark, tmp_path):
+    chance = random.Random(8)
+
+    def word() -> str:
+        scrambled = re.sub(r"\d(?=\d?\d?$)", lambda _: str(chance.randrange(10)), chance.choice(list(VALID)))
+        numbers = (str(chance.randrange(10 ** chance.choice([2, 3, 4, 4, 4]))) for _ in range(3))
+        return chance.choice([chance.choice(list(VALID)), scrambled, "and", *numbers])
+
+    texts = [" ".join(word() for _ in range(chance.randrange(12))) for _ in range(600)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    with session_settings(spark, {SECRET_SETTING: SECRET}):
+        found = dict(tuples(pseudonymized_documents(spark, str(tmp_path)), "doc_id", "text"))
+    assert found == {number: pseudonymized(text, SECRET) for number, text in enumerate(texts)}
+
+
 def test_many_values_stay_distinct_and_come_back(spark):
     chance = random.Random(3)
     values = {(date(1999, 1, 1) + timedelta(days)).strftime("%d/%m/%Y") for days in range(400)}
     values |= {f"{chance.randint(1, 665):03d}-{chance.randint(1, 99):02d}-0001" for _ in range(300)}
     values |= {f"10.0.0.{octet}" for octet in range(256)} | {f"{letter}@example.org" for letter in "abcXYZ"}
-    results = run(spark, sorted(values), day_first=True)
+    results = run(spark, sorted(values))
     assert all(result["kinds"] for result in results) and len(set(texts_of(results))) == len(values)
-    assert texts_of(run(spark, texts_of(results), day_first=True, restore=True)) == sorted(values)
+    assert texts_of(run(spark, texts_of(results), restore=True)) == sorted(values)
 
 
 def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
@@ -137,7 +177,7 @@ def test_the_network_permutes_a_whole_mixed_radix_domain(spark):
 
 
 def test_odd_rows_keep_their_columns_and_no_python_or_shuffle_runs(spark, pseudonyms):
-    long_text = prose(1, 50_000) + " " + "7" * 100_000 + " " + "a." * 50_000
+    long_text = prose(1, 50_000) + " " + "7" * 100_000 + " " + "a." * 50_000 + " 1111" * 20_000
     rows = [(1, None), (2, ""), (None, "192.0.2.44"), (3, "plain"), (3, "plain"), (4, long_text + " 192.0.2.44")]
     given = documents(spark, rows, clashing=True)
     result = pseudonymize_documents(given, SECRET)

@@ -1,8 +1,11 @@
 """Approximate search for the largest inner products, with a sharded permutation index.
 
-Each shard holds the :mod:`pivot_files` of a bounded number of vectors. An order of pivots tells a vector's
-direction but not its length, so a shard takes only vectors of nearly one length (Yan et al., 2018). Among
-those, a hash of the id decides, and a crowd of equal vectors is spread like any other.
+Each shard holds the :mod:`pivot_files` of a bounded number of vectors. They all have the same nearest pivot among
+a smaller set of centres, and so lie in one cell. A query is routed to the cells of its own nearest centres, and
+further out only while that still finds anything. So the more the vectors cluster, the fewer shards it visits.
+
+An order of pivots tells a vector's direction but not its length, so a shard takes only vectors of nearly one
+length (Yan et al., 2018). Among those, a hash of the id decides, and a crowd of equal vectors is spread like any other.
 """
 
 from collections.abc import Iterator
@@ -10,62 +13,108 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inventmap.llm import ragged
 from inventmap.llm.pivot_files import PivotFiles, nearest_pivots, rerank
-from inventmap.runtime import materialize
+from inventmap.llm.vectors import as_matrix, as_vectors, is_complete
+from inventmap.operators.joins import lookup_join
+from inventmap.operators.ranking import top_k
+from inventmap.runtime import broadcast_if_small, materialize, materialize_and_count
 
 # A shard has about this many vectors, or fewer if they would have more than that many components in all.
 SHARD_VECTORS, SHARD_COMPONENTS = 1 << 14, 1 << 22
 
+# The centres have at most this many components in all. Beyond that, cells grow and have more shards.
+CENTRE_COMPONENTS = 1 << 20
+
 # The lengths of a shard's vectors differ by less than a factor of 2 ** (1 / this).
 _LENGTH_BANDS_PER_DOUBLING = 4
 
 _SHARDS = """
     shard int, vec_ids array<bigint>, components array<double>,
     offsets array<bigint>, members array<int>, places array<smallint>"""
-_FOUND = "query bigint, query_id bigint, neighbours array<struct<vec_id:bigint,score:double>>"
+_FOUND = "query bigint, query_id bigint, step bigint, neighbours array<struct<vec_id:bigint,score:double>>"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The unit ``pivots``, and a stored table with one row for each of ``shard_count`` shards."""
+    """Unit ``pivots`` and ``centres``, a stored table of ``shards``, and the offsets of the cells among those."""
 
     pivots: np.ndarray
     posted_pivots: int
+    centres: np.ndarray
+    cell_offsets: np.ndarray
     shards: DataFrame
-    shard_count: int
 
     def search(
-        self, queries: DataFrame, k: int = 20, query_pivots: int = 192, tranche: int = 512, block_queries: int = 2048
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        query_pivots: int = 192,
+        tranche: int = 512,
+        first_cells: int = 8,
+        block_queries: int = 8192,
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` of the ``k`` best found for each query.
 
         Queries have ``vec_id`` and ``embedding`` and are read like the indexed rows. No row with the query's
-        own id is returned, and ties go to the smaller id. Blocks of about ``block_queries`` visit every shard,
-        read the files of their ``query_pivots`` nearest pivots, and rerank. A larger ``tranche`` finds more.
+        own id is returned, and ties go to the smaller id. Without queries or indexed rows there is no result.
+
+        A query visits its ``first_cells`` nearest cells. While the outer half of those it has visited holds one of
+        its best, it goes on to twice as many. In each shard it reads the files of its ``query_pivots`` nearest
+        pivots, and reranks. A larger ``tranche`` finds more. A shard with more than ``block_queries`` visitors
+        shares them among several tasks.
         """
-        asked = materialize(self._with_orders(usable_vectors(queries), max(query_pivots, self.posted_pivots)))
-        blocks = max(-(-asked.count() // block_queries), 1)
-        in_blocks = asked.withColumn("block", _dealt(F.col("query"), F.lit(blocks)))
-        visitors = in_blocks.withColumn("shard", _each(self.shard_count)).groupBy("block", "shard")
-        visits = visitors.cogroup(self.shards.withColumn("block", _each(blocks)).groupBy("block", "shard"))
+        asked, searching = materialize_and_count(self._with_orders(usable_vectors(queries), query_pivots))
+        steps, best = range(first_cells), None
+        while best is None or searching:
+            found = self._visited(self.routes(asked, steps), asked, k, tranche, block_queries)
+            found = found if best is None else found.unionByName(best.drop("rank"))
+            best = materialize(top_k(found, ["query"], [F.desc("score"), "vec_id"], k, "rank"))
+            if steps.stop >= len(self.centres):
+                break
+            is_settled = (F.count("*") == k) & (F.max("step") < steps.stop // 2)
+            settled = best.groupBy("query").agg(is_settled.alias("is_settled")).where("is_settled")
+            asked, searching = materialize_and_count(asked.join(settled, "query", "anti"))
+            steps = range(steps.stop, 2 * steps.stop)
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def routes(self, asked: DataFrame, steps: range) -> DataFrame:
+        """Each ``query`` with every ``shard`` of the cells at these places, or ``step``s, in its order of centres."""
+        centres, offsets = self.centres, self.cell_offsets
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = as_matrix(batch["embedding"], centres.shape[1])
+                orders = nearest_pivots(vectors, centres, min(steps.stop, len(centres)))
+                for step, cells in zip(steps, orders.T[steps.start :]):
+                    counts = offsets[cells + 1] - offsets[cells]
+                    shards = ragged.ranges(offsets[cells], counts).astype(np.int32)
+                    visitors = np.repeat(batch["query"].to_numpy(), counts)
+                    yield pa.record_batch({"query": visitors, "shard": shards, "step": np.full(len(shards), step)})
+
+        return materialize(asked.select("query", "embedding").mapInArrow(route, "query bigint, shard int, step bigint"))
+
+    def _visited(self, routes: DataFrame, asked: DataFrame, k: int, tranche: int, block_queries: int) -> DataFrame:
+        demand = broadcast_if_small(routes.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+        visitors = lookup_join(routes.join(asked, "query"), demand, ["shard"])
+        visitors = visitors.withColumn("block", _dealt(F.col("query"), F.col("blocks")))
+        each_block = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
+        hosts = self.shards.join(demand, "shard").withColumn("block", each_block).drop("blocks")
+        visits = visitors.groupBy("block", "shard").cogroup(hosts.groupBy("block", "shard"))
         dimensions = self.pivots.shape[1]
         found = visits.applyInArrow(lambda block, shard: _search_shard(block, shard, dimensions, k, tranche), _FOUND)
-
-        rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query", "query_id", F.inline("neighbours")).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        return found.select("query", "query_id", "step", F.inline("neighbours"))
 
     def _with_orders(self, queries: DataFrame, count: int) -> DataFrame:
-        pivots, count = self.pivots, min(count, len(self.pivots))
+        pivots, count = self.pivots, min(max(count, self.posted_pivots), len(self.pivots))
 
         def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                orders = nearest_pivots(_matrix(batch["embedding"], pivots.shape[1]), pivots, count).astype(np.int32)
-                yield batch.append_column("order", ragged.list_array(orders.ravel(), np.arange(len(batch) + 1) * count))
+                orders = nearest_pivots(as_matrix(batch["embedding"], pivots.shape[1]), pivots, count)
+                yield batch.append_column("order", as_vectors(orders.astype(np.int32)))
 
         ordered = queries.mapInArrow(order, "vec_id bigint, embedding array<double>, order array<int>")
         return ordered.withColumn("query", F.monotonically_increasing_id())
@@ -74,9 +123,8 @@ class PermutationIndex:
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The distinct (``vec_id``, ``embedding``) that have an id and a vector that is finite, complete and not zero."""
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    return vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction).distinct()
+    return vectors.where(F.col("vec_id").isNotNull() & is_complete(F.col("embedding")) & has_direction).distinct()
 
 
 def build_index(
@@ -84,40 +132,50 @@ def build_index(
 ) -> PermutationIndex:
     """Index all :func:`usable_vectors`, each under its ``posted_pivots`` nearest pivots.
 
-    The pivots are the directions of ``pivot_count`` distinct vectors, chosen by hash. They are all that
-    leaves the executors. A vector with fewer components than another counts as padded with zeros.
+    The pivots are the directions of ``pivot_count`` distinct vectors, chosen by hash. So are the centres,
+    two for every full shard. No other vector leaves the executors. A vector with fewer components than another
+    counts as padded with zeros.
     """
     largest = F.array_max(F.transform("embedding", F.abs))
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, value: total + F.pow(value / F.col("largest"), 2))
     band = F.round((F.log2("largest") + F.log2(squares) / 2) * _LENGTH_BANDS_PER_DOUBLING).cast("int")
     vectors = materialize(usable_vectors(rows).withColumn("largest", largest).withColumn("band", band).drop("largest"))
-    # Doubles span about 2,100 doublings, which bounds the number of bands.
-    bands = sorted(vectors.groupBy("band").agg(F.count("*"), F.max(F.size("embedding"))).collect())
-    dimensions = max((width for _, _, width in bands), default=1)
-    pivots = _choose_pivots(vectors, pivot_count, dimensions)
+    count, dimensions = (figure or 1 for figure in vectors.agg(F.count("*"), F.max(F.size("embedding"))).first())
+    capacity = max(min(shard_vectors, SHARD_COMPONENTS // dimensions), 1)
+    cells = max(min(2 * count // capacity, CENTRE_COMPONENTS // dimensions), 1)
+    drawn = _choose_pivots(vectors, max(pivot_count, cells), dimensions)
+    pivots, centres = drawn[:pivot_count], drawn[:cells]
     posted = min(posted_pivots, len(pivots))
 
-    capacity = max(min(shard_vectors, SHARD_COMPONENTS // dimensions), 1)
-    counts = np.array([-(-members // capacity) for _, members, _ in bands], np.int32)
-    layout = {"band": np.int32([row.band for row in bands]), "shards": counts, "first": counts.cumsum() - counts}
-    laid_out = vectors.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(layout))), "band")
+    @F.arrow_udf("bigint")
+    def cell_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(nearest_pivots(as_matrix(embeddings, dimensions), centres, 1)[:, 0])
+
+    vectors = vectors.withColumn("cell", cell_of("embedding"))
+    # Doubles span about 2,100 doublings, which bounds the number of bands in a cell.
+    layout = vectors.groupBy("cell", "band").agg(F.ceil(F.count("*") / capacity).alias("shards")).toArrow()
+    layout = layout.sort_by([("cell", "ascending"), ("band", "ascending")])
+    firsts = ragged.offsets_of(layout["shards"].to_numpy())
+    cell_offsets = firsts[np.searchsorted(layout["cell"].to_numpy(), np.arange(len(centres) + 1))]
+    layout = broadcast_if_small(rows.sparkSession.createDataFrame(layout.append_column("first", [firsts[:-1]])))
+    laid_out = lookup_join(vectors, layout, ["cell", "band"], "left")
     shard = F.col("first").cast("int") + _dealt(F.xxhash64("vec_id", "embedding"), F.col("shards"))
 
     def post(members: pa.Table) -> pa.Table:
         members = members.sort_by("vec_id")
-        matrix = _matrix(members["embedding"].combine_chunks(), dimensions)
+        matrix = as_matrix(members["embedding"], dimensions)
         files = PivotFiles.post(nearest_pivots(matrix, pivots, posted), len(pivots))
         arrays = {"vec_ids": members["vec_id"].to_numpy(), "components": matrix.ravel(), **vars(files)}
         lists = {name: ragged.list_array(values, np.array([0, len(values)])) for name, values in arrays.items()}
         return pa.table({"shard": members["shard"][:1], **lists})
 
     shards = laid_out.select("vec_id", "embedding", shard.alias("shard")).groupBy("shard").applyInArrow(post, _SHARDS)
-    return PermutationIndex(pivots, posted, materialize(shards), int(counts.sum()))
+    return PermutationIndex(pivots, posted, centres, cell_offsets, materialize(shards))
 
 
 def _choose_pivots(vectors: DataFrame, count: int, dimensions: int) -> np.ndarray:
     drawn = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(count).toArrow()
-    pivots = _matrix(drawn["embedding"].combine_chunks(), dimensions) if len(drawn) else np.ones((1, dimensions))
+    pivots = as_matrix(drawn["embedding"], dimensions) if len(drawn) else np.ones((1, dimensions))
     pivots /= np.abs(pivots).max(axis=1, keepdims=True)
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
@@ -126,18 +184,6 @@ def _dealt(key: Column, hands: Column) -> Column:
     return F.pmod(F.xxhash64(key), hands).cast("int")
 
 
-def _each(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0))))
-
-
-def _matrix(embeddings: pa.Array, dimensions: int) -> np.ndarray:
-    """The vectors as rows. Components beyond ``dimensions`` could only meet zeros, and are left out."""
-    lengths = embeddings.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(dimensions, lengths.max())))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
-    return matrix[:, :dimensions]
-
-
 def _search_shard(block: pa.Table, shard: pa.Table, dimensions: int, k: int, tranche: int) -> pa.Table:
     ids, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
     block = block if len(shard) else block[:0]
@@ -145,7 +191,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, dimensions: int, k: int, tra
         stored = {name: shard[name][0].values.to_numpy() for name in set(shard.column_names) - {"block", "shard"}}
         vec_ids, vectors = stored.pop("vec_ids"), stored.pop("components").reshape(-1, dimensions)
         files = PivotFiles(**stored)
-        queries = _matrix(block["embedding"].combine_chunks(), dimensions)
+        queries = as_matrix(block["embedding"], dimensions)
         orders = block["order"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
         for query_id, query, order in zip(block["vec_id"].to_numpy(), queries, orders):
             own_rows = np.searchsorted(vec_ids, query_id, side="right") - np.searchsorted(vec_ids, query_id)
@@ -155,4 +201,5 @@ def _search_shard(block: pa.Table, shard: pa.Table, dimensions: int, k: int, tra
             scores.append(products[others][:k])
     neighbours = ragged.struct_array(vec_id=np.concatenate(ids), score=np.concatenate(scores))
     per_query = ragged.list_array(neighbours, ragged.offsets_of([len(found) for found in ids[1:]]))
-    return pa.table({"query": block["query"], "query_id": block["vec_id"], "neighbours": per_query})
+    visitors = {"query": block["query"], "query_id": block["vec_id"], "step": block["step"]}
+    return pa.table(visitors | {"neighbours": per_query})

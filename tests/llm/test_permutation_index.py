@@ -1,13 +1,14 @@
 """The permutation index against exact footrules and exact nearest neighbours."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from inventmap.llm.jobs import nearest_embeddings
-from inventmap.llm.permutation_index import build_index
+from inventmap.llm.permutation_index import PermutationIndex, build_index
 from inventmap.llm.pivot_files import PivotFiles, nearest_pivots, rerank
 from tests.support import input_rows, records, tuples
 
@@ -64,6 +65,17 @@ def test_recall_with_many_shards_mixed_lengths_and_a_crowd_of_copies(spark):
     assert recall(result, dict(enumerate(matrix))) >= 0.95
 
 
+def test_queries_among_clustered_vectors_visit_only_a_few_shards(spark):
+    chance = np.random.default_rng(2)
+    matrix = chance.normal(size=(30, 16))[chance.integers(0, 30, 4000)] + 0.2 * chance.normal(size=(4000, 16))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = embeddings(spark, enumerate(matrix.tolist()))
+    index = build_index(rows, pivot_count=64, posted_pivots=8, shard_vectors=80)
+    with mock.patch.object(PermutationIndex, "_visited", autospec=True, side_effect=PermutationIndex._visited) as visit:
+        assert recall(index.search(rows.where("vec_id % 20 = 0"), query_pivots=16), dict(enumerate(matrix))) >= 0.95
+    assert sum(call.args[1].count() for call in visit.call_args_list) < 0.15 * 200 * index.shards.count()
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 5.0]), (4, [-1e300, 0.0]), (5, [1.0])]
     rows += [(6, None), (7, []), (8, [0.0, -0.0]), (9, [1.0, None]), (10, [float("nan"), 1.0]), (None, [9.0, 9.0])]

@@ -7,36 +7,26 @@ A bucket of one band may hold a third of the corpus, so its pairs are never list
 
 1. Equal texts become one node before anything is joined.
 2. Each bucket's members are verified against its centre alone, which settles most of them.
-3. Where a bucket's other members are still apart, an exact prefix filter (Xiao et al., 2008) finds the
-   pairs among them that could yet be linked, and those are verified too.
+3. Where a bucket's other members are still apart, :mod:`crowded_buckets` finds the links among them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.llm import dart_minhash, ragged
-from inventmap.llm.documents import (
-    chunk_bounds,
-    digest,
-    ids_and_texts,
-    own_row_key,
-    per_text,
-    row_key,
-    text_chunks,
-    unused_name,
-)
-from inventmap.llm.words import Words, scramble, tally
+from inventmap.functions.names import unused_name
+from inventmap.llm import crowded_buckets, dart_minhash, ragged
+from inventmap.llm.crowded_buckets import SLACK, occurrences, with_both
+from inventmap.llm.documents import chunk_bounds, digest, ids_and_texts, own_row_key, row_key, text_chunks
+from inventmap.llm.words import Words, tally
 from inventmap.operators.components import connected_components, renamed_ends
 from inventmap.operators.joins import lookup_join, never_broadcast
-from inventmap.runtime import materialize
-
-# Bounds on sizes are loosened by this much, so that rounding cannot exclude a pair right at the threshold.
-_SLACK = 1e-6
+from inventmap.runtime import broadcast_if_small, broadcast_stored_if_small, materialize, materialize_and_count
 
 
 @dataclass(frozen=True)
@@ -61,7 +51,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
     A class is named by its smallest id, or null if none of its rows has an id. A text with fewer words
     than a shingle is one shingle. Texts without any word are linked only to their exact copies, so all null
-    and empty texts are one class.
+    and empty texts are one class. Long texts are compared whole, other columns are ignored, and an empty table
+    has no classes.
     """
     rows = _classified_rows(documents, similarity)
     classes = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
@@ -71,13 +62,23 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_classes`, with all its columns.
 
-    It is the one with the smallest id. Among different texts under one id, the smallest digest wins.
+    It is the one with the smallest id. Among different texts under one id, the smallest digest wins. The rows
+    that go are named by their keys alone, and texts are shuffled only if those are too many to broadcast.
     """
     key = unused_name(documents, "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
-    winners = _classified_rows(documents, similarity).groupBy("component").agg(first.alias("first"))
-    kept = materialize(winners.select(row_key(F.col("first.node"), F.col("first.doc_id")).alias(key)))
-    return documents.withColumn(key, own_row_key()).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    rows = _classified_rows(documents, similarity).groupBy("component", "doc_id", "node").count()
+    standing = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
+    winners = rows.groupBy("component").agg(F.min(standing).alias("winner"))
+    judged = lookup_join(rows, winners, ["component"]).withColumn("wins", standing == F.col("winner"))
+    # A winner that is there several times goes like the others, and is then put back once.
+    going = judged.where("NOT wins OR count > 1").select(row_key(F.col("node"), F.col("doc_id")).alias(key), "wins")
+    going, repeated_winners = materialize_and_count(going, F.col("wins"))
+
+    keyed, going = documents.withColumn(key, own_row_key()), broadcast_stored_if_small(going)
+    kept = lookup_join(keyed, going.select(key), [key], "anti")
+    if repeated_winners:
+        kept = kept.union(lookup_join(keyed, going.where("wins").select(key), [key], "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -87,23 +88,35 @@ def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_bucket_members(signed))
 
     key = row_key(F.col("node"), F.col("doc_id")).alias("row_key")
-    distinct = texts.select(key, "node", "text").dropDuplicates(["row_key"])
-    member_texts = materialize(distinct.join(members.select(key), "row_key", "left_semi").drop("row_key"))
+    member_keys = broadcast_if_small(members.select(key))
+    wanted = lookup_join(texts.select(key, "node", "text"), member_keys, ["row_key"], "semi")
+    member_texts = materialize(wanted.drop("row_key").dropDuplicates(["node"]))
 
     central_links = materialize(_verified(_pairs_with_centres(members, similarity), member_texts, similarity))
     best_centres = central_links.groupBy(F.col("a").alias("node")).agg(F.max(F.struct("weight", "b")).alias("best"))
-    starred = members.join(best_centres, "node", "left")
-    starred = materialize(starred.select("node", "size", "buckets", F.coalesce("best.b", "node").alias("star")))
+    stars = members.join(best_centres, "node", "left").select("node", F.coalesce("best.b", "node").alias("component"))
+    classes = _merged(materialize(stars), central_links.select("a", "b"))
+
+    doubtful = members.join(_members_of_divided_buckets(members.join(classes, "node")), "node", "semi")
+    nodes = materialize(crowded_buckets.shingled(doubtful.join(member_texts, "node"), similarity.width))
+    entries = materialize(crowded_buckets.postings(nodes, similarity.threshold))
+    for turn in count():
+        entries, remaining = materialize_and_count(crowded_buckets.unsettled(entries, classes, turn))
+        if not remaining:
+            break
+        pairs = crowded_buckets.candidates(entries, nodes, turn, similarity.threshold)
+        links, found = materialize_and_count(crowded_buckets.verified(pairs, nodes, similarity.threshold))
+        classes = _merged(classes, links) if found else classes
 
-    doubtful = member_texts.join(_members_of_divided_buckets(starred), "node")
-    other_links = _verified(_prefix_candidates(doubtful, similarity), member_texts, similarity)
+    rows = lookup_join(signed.select("doc_id", "node"), classes, ["node"], "left")
+    return materialize(rows.select("doc_id", "node", F.coalesce("component", "node").alias("component")))
 
-    stars = starred.select("node", "star")
-    links = central_links.select("a", "b").unionByName(other_links)
-    components = connected_components(renamed_ends(links, stars)).toDF("star", "component")
-    nodes = lookup_join(stars, components, ["star"], "left")
-    rows = lookup_join(signed.select("doc_id", "node"), nodes, ["node"], "left")
-    return materialize(rows.select("doc_id", "node", F.coalesce("component", "star", "node").alias("component")))
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``component``, once the classes that these links (a, b) join have become one."""
+    merges = connected_components(renamed_ends(links, classes)).toDF("component", "merged")
+    renamed = lookup_join(classes, merges, ["component"], "left")
+    return materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")))
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,55 +151,17 @@ def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame
     """
     entries = members.select("node", "size", "weight", F.explode("buckets").alias("bucket"))
     centres = entries.groupBy("bucket").agg(F.max(F.struct("weight", "node", "size")).alias("centre"))
-    sizes_fit = F.least("size", "centre.size") + _SLACK >= similarity.threshold * F.greatest("size", "centre.size")
+    sizes_fit = F.least("size", "centre.size") + SLACK >= similarity.threshold * F.greatest("size", "centre.size")
     pairs = lookup_join(entries, centres, ["bucket"]).where((F.col("node") != F.col("centre.node")) & sizes_fit)
     return pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b"), "centre.weight").distinct()
 
 
-def _members_of_divided_buckets(starred: DataFrame) -> DataFrame:
-    """The nodes in a bucket that holds several stars, and pairs without its centre.
-
-    A star is a set of nodes that are known to be in one class, because all are linked to the same centre.
-    """
-    entries = starred.select("node", "size", "star", F.explode("buckets").alias("bucket"))
-    is_divided = (F.count("*") > 2) & (F.min("star") != F.max("star"))
+def _members_of_divided_buckets(members: DataFrame) -> DataFrame:
+    """The nodes in a bucket that holds several classes, and pairs without its centre."""
+    entries = members.select("node", "component", F.explode("buckets").alias("bucket"))
+    is_divided = (F.count("*") > 2) & (F.min("component") != F.max("component"))
     divided = entries.groupBy("bucket").agg(is_divided.alias("is_divided")).where("is_divided").select("bucket")
-    return lookup_join(entries, divided, ["bucket"]).select("node", "size", "star").distinct()
-
-
-def _occurrences(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash for each occurrence of a shingle. The plain Jaccard similarity of these sets is the weighted one."""
-    shingles, offsets = Words.of(texts).shingles(width)
-    distinct, counts, _ = tally(shingles, offsets)
-    return scramble(np.repeat(distinct, counts) + ragged.ranges(0, counts).view(np.uint64)).view(np.int64), offsets
-
-
-def _prefix_candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (a, b) of nodes from different stars, among them all that are linked.
-
-    Order each text's shingles from rare to common. Two texts can share only the first shingle that both have
-    and those that remain after it. So a shingle's place bounds the size of a partner that has no earlier one
-    in common: its ``reach``. Passages that many texts share come last, and reach no partner.
-    """
-    threshold = similarity.threshold
-    nodes = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
-    shingles_of = per_text(lambda texts: ragged.list_array(*_occurrences(texts, similarity.width)), "array<bigint>")
-    postings = nodes.select("number", F.explode(shingles_of("text")).alias("shingle"))
-    shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    remaining = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("count"), "shingle"))
-    ordered = lookup_join(never_broadcast(postings), shared, ["shingle"]).withColumn("remaining", remaining)
-
-    reach = F.floor(F.col("remaining") * ((1 + threshold) / threshold) - F.col("size") + _SLACK)
-    placed = ordered.join(nodes.drop("text"), "number").select("shingle", "node", "star", "size", reach.alias("reach"))
-    larger = materialize(placed.where(F.col("reach") + _SLACK >= threshold * F.col("size")))
-    smaller = larger.where(F.col("reach") >= F.col("size")).toDF("shingle", "b", "b_star", "b_size", "b_reach")
-    could_link = (F.col("b_size") <= F.least("size", "reach")) & (F.col("b_reach") >= F.col("size"))
-
-    # Whole stars are ruled out first, so the members of a large star never meet each other.
-    stars = smaller.groupBy("shingle", "b_star").agg(F.min("b_size").alias("b_size"), F.max("b_reach").alias("b_reach"))
-    promising = lookup_join(larger, stars, ["shingle"]).where((F.col("star") != F.col("b_star")) & could_link)
-    pairs = lookup_join(promising.drop("b_size", "b_reach"), smaller, ["shingle", "b_star"]).where(could_link)
-    return pairs.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    return lookup_join(entries, divided, ["bucket"]).select("node").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,14 +173,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             for bounds in chunk_bounds(batch["a_text"]):
                 chunk = batch[bounds]
                 coded = pa.concat_arrays([chunk["a_text"], chunk["b_text"]]).dictionary_encode()
-                occurrences, offsets = _occurrences(coded.dictionary.to_pylist(), similarity.width)
-                sets = np.split(occurrences, offsets[1:-1])
+                hashes, offsets = occurrences(coded.dictionary.to_pylist(), similarity.width)
+                sets = np.split(hashes, offsets[1:-1])
                 first, second = coded.indices.to_numpy().reshape(2, -1)
                 shared = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(first, second)])
                 union = np.diff(offsets)[first] + np.diff(offsets)[second] - shared
                 yield chunk.select(columns).filter(shared / union >= similarity.threshold)
 
-    with_texts = pairs
-    for end in ("b", "a"):
-        with_texts = lookup_join(with_texts, texts.select("node", "text").toDF(end, f"{end}_text"), [end])
-    return with_texts.mapInArrow(verify, pairs.schema)
+    return with_both(pairs, texts, "text").mapInArrow(verify, pairs.schema)

@@ -2,11 +2,12 @@
 
 import itertools
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from inventmap.llm import dart_minhash, ragged
+from inventmap.llm import crowded_buckets, dart_minhash, ragged
 from inventmap.llm.jobs import document_classes
 from inventmap.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.brute_force.graphs import flood_fill
@@ -66,6 +67,22 @@ def test_a_cloud_of_variants_a_chain_and_a_shared_passage(spark, similarity):
     assert tuples(near_duplicate_classes(documents(spark, rows), similarity)) == expected
 
 
+def test_pages_from_one_template_are_classified_exactly_from_a_few_pairs_each(spark):
+    def verified_pairs(pages: int) -> int:
+        slots = np.random.default_rng(pages).integers(0, 4, (pages, 15))
+        texts = [" ".join(f"w{n}v{row[n // 20] if n % 20 == 10 else ''}" for n in range(300)) for row in slots]
+        # A slot that differs costs 5 of the 296 shingles, so two pages are linked if at most 6 differ.
+        linked = [np.flatnonzero((slots != row).sum(axis=1) <= 6).tolist() for row in slots]
+        classes = flood_fill(range(pages), linked.__getitem__)
+        with mock.patch.object(crowded_buckets, "verified", wraps=crowded_buckets.verified) as verify:
+            found = tuples(near_duplicate_classes(documents(spark, enumerate(texts))))
+        assert found == tuples([(page, min(members), len(members)) for members in classes for page in members])
+        return sum(call.args[0].count() for call in verify.call_args_list)
+
+    fewer, more = verified_pairs(2000), verified_pairs(4000)
+    assert fewer < 10 * 2000 and more < 2.5 * fewer
+
+
 def test_odd_rows(spark):
     long_text, words = prose(1, 40_000), prose(2, 13).split(" ")
     rows = [(1, None), (2, ""), (3, "?!"), (4, "..."), (5, "Two words"), (6, "two, WORDS!"), (7, "two other words")]

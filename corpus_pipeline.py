@@ -1,47 +1,74 @@
 """From raw documents to packed training sequences: three filters, pseudonyms, and packing.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, with the secret for the pseudonyms in the
+setting ``spark.inventmap.pseudonyms.secret``.
+
+Every stage reads whole texts, however long, and gives an empty table for an empty one. All but the last pass
+on every column of the documents, whatever its name and nulls.
 """
 
 import argparse
+import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventmap.llm.decontamination import drop_contaminated
-from inventmap.llm.jobs import session_secret
+from inventmap.llm.jobs import SECRET_SETTING, session_secret
 from inventmap.llm.near_duplicates import drop_near_duplicates
 from inventmap.llm.packing import cut_pieces, pack_pieces
 from inventmap.llm.pseudonyms import pseudonymize_documents
 from inventmap.llm.tables import read_corpus_table
 from inventmap.llm.tokenizing import TokenizerFile
 from inventmap.llm.toxicity import drop_toxic, fit_toxicity
+from inventmap.runtime import scratch_released
+from inventmap.sources.tables import input_version
 from inventmap.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model that is fitted to the data folder's labelled documents finds toxic."""
+    """Drop what a model that is fitted to the data folder's labelled documents finds toxic.
+
+    Null and empty texts are judged like any text without a toxic term. Repeated rows all stay or all go.
+    """
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, fit_toxicity(labelled, labels))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each class of exact and near copies."""
+    """Keep the document with the smallest id from each class of exact and near copies.
+
+    Null and empty texts are one class, a null id comes last, and one of several equal rows stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the data folder's benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the data folder's benchmark.
+
+    Sharing an item of one or two words is no sign of a leak, so that alone drops nothing. Null and empty texts
+    stay. Repeated rows all stay or all go.
+    """
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), telling_words=3)
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same length, so that ``n_chars`` stays true."""
+    """Replace personal data by pseudonyms of the same length, so that ``n_chars`` stays true.
+
+    Every row stays, repeated ones too, and null and empty texts stay as they are.
+    """
     return pseudonymize_documents(docs, session_secret(spark))
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids, their checksum, and its place in a sequence."""
+    """Every piece of every document, with its token ids, their checksum, and its place in a sequence.
+
+    A null or empty text is one piece of just the closing id. A repeated row is packed again, and of the
+    documents' columns only ``doc_id`` is passed on.
+    """
     pieces = cut_pieces(docs, TokenizerFile.read())
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select(*packed.drop("ids").columns, "ids")
@@ -60,17 +87,43 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents of a data folder, and return the last one's result.
 
     Each result is published as a Parquet table under its stage's name, and the next stage reads it from there.
+    It notes what it was made from, so a run with the same ``output_dir`` skips the stages that are up to date.
     """
-    warehouse = Warehouse(spark, output_dir)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    warehouse, versions = Warehouse(spark, output_dir), _other_inputs(spark, sf_dir)
+    docs, source = read_corpus_table(spark, sf_dir, "documents"), input_version(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = warehouse.write(name, stage(spark, docs, sf_dir))
+        notes = {"documents": source, "other_inputs": versions.get(name)}
+        if warehouse.version(name).notes == notes:
+            log.info("Skipping %s, which is up to date", name)
+        else:
+            with scratch_released(spark):
+                warehouse.write(name, stage(spark, docs, sf_dir), notes=notes)
+        docs, source = warehouse.read(name), warehouse.version(name).folders
     return docs
 
 
-if __name__ == "__main__":
+def _other_inputs(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """For each stage that reads more than its documents, a text that changes when that does."""
+    secret = spark.conf.get(SECRET_SETTING, "").encode()
+    return {
+        "toxicity": input_version(spark, sf_dir, "labels"),
+        "decontamination": input_version(spark, sf_dir, "benchmark"),
+        "pseudonyms": hashlib.pbkdf2_hmac("sha256", secret, b"stage notes", 100_000, 8).hex(),
+        "packing": TokenizerFile.read().version(),
+    }
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """The command. It refuses to run without a secret, since anyone could turn those pseudonyms back."""
     parser = argparse.ArgumentParser(description="Filter, pseudonymise and pack documents.")
     parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
     parser.add_argument("output_dir", help="the folder to publish each stage's table to")
-    arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.data_dir, arguments.output_dir)
+    folders = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    if not spark.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING} to a secret of your own")
+    run(spark, folders.data_dir, folders.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -37,14 +37,6 @@ def own_row_key() -> Column:
     return row_key(digest(content()), F.col("doc_id").cast("long"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many leading underscores as it takes to differ from every column of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, of about ``chunk_bytes`` each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

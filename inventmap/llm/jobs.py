@@ -15,12 +15,14 @@ from inventmap.llm.packing import cut_pieces, pack_pieces
 from inventmap.llm.permutation_index import build_index
 from inventmap.llm.pseudonyms import pseudonymize
 from inventmap.llm.quality import fit_quality
+from inventmap.llm.revisits import resolve_revisits
 from inventmap.llm.tables import read_corpus_table
 from inventmap.llm.token_counts import count_tokens
 from inventmap.llm.tokenizing import TokenizerFile
 from inventmap.llm.toxicity import fit_toxicity
 from inventmap.llm.url_filter import judge_urls
 from inventmap.llm.vectors import is_complete, quantized
+from inventmap.llm.warc import parse_records
 from inventmap.llm.whitening import fit_whitening, identity_error
 from inventmap.runtime import materialize
 from inventmap.sources.warehouse import Warehouse
@@ -85,6 +87,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_ev
     return build_index(embeddings).search(embeddings.where(F.col("vec_id") % query_every == 0), k)
 
 
+def resolved_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-modified revisits among a crawl's ``warc_records``, each with the response that it stands for."""
+    return resolve_revisits(parse_records(read_corpus_table(spark, data_dir, "warc_records")))
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by a rule or by its likeness to ruled URLs."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)

@@ -82,7 +82,7 @@ class LanguageProfiles:
         found, missing = LetterGrams.of(texts, self.shape.longest), self.shape.language_size
         first, end = (self.offsets[np.searchsorted(self.grams, found.spellings, side)] for side in ("left", "right"))
         is_letter, results = np.char.isalpha(found.spellings), []
-        for grams, counts in map(found.tally, range(len(texts))):
+        for grams, counts in found.tallies():
             if not (self.languages and is_letter[grams].any()):
                 results.append((UNDETERMINED, 0.0, None, None))
                 continue
@@ -117,7 +117,7 @@ def profile_table(documents: DataFrame, shape: ProfileShape = ProfileShape()) ->
             for lang, text in zip(chunk["lang"].to_pylist(), chunk["text"].to_pylist()):
                 by_language[lang].append(text)
             found = LetterGrams.of([" ".join(texts) for texts in by_language.values()], shape.longest)
-            for lang, (grams, counts) in zip(by_language, map(found.tally, range(len(by_language)))):
+            for lang, (grams, counts) in zip(by_language, found.tallies()):
                 spelled = pa.array(found.spellings[grams], pa.string())
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": spelled, "count": counts})
 

@@ -1,7 +1,9 @@
 """The character n-grams of many texts at once. Each distinct word is cut up only once, however often it occurs."""
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,7 +14,7 @@ from inventmap.llm.words import Words
 # Stands before and after every word, so that n-grams tell how words begin and end.
 WORD_EDGE = "_"
 
-_CODE_POINT_BITS, _COUNT_BITS = 21, 31
+_CODE_POINT_BITS, _NUMBER_BITS = 21, 31
 
 
 def _folded_letter(character: str) -> int:
@@ -58,18 +60,25 @@ class LetterGrams:
         spellings, is_gram = np.concatenate(spelled[1:]).view(f"U{longest}").ravel(), starting >= 0
         return cls(spellings, starting[is_gram], ragged.offsets_of(is_gram.sum(axis=1))[offsets], words, split.offsets)
 
-    def tally(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams of one text in ascending order, and how often each occurs."""
-        words, repeats = np.unique(self.words[slice(*self.word_offsets[text : text + 2])], return_counts=True)
-        sizes = self.gram_offsets[words + 1] - self.gram_offsets[words]
-        grams = self.grams[ragged.ranges(self.gram_offsets[words], sizes)].astype(np.int64)
-        in_order = np.sort(grams << _COUNT_BITS | np.repeat(repeats, sizes))
-        grams, repeats = in_order >> _COUNT_BITS, in_order & (1 << _COUNT_BITS) - 1
-        firsts = np.flatnonzero(np.diff(grams, prepend=-1) != 0)
-        return grams[firsts], np.add.reduceat(repeats, firsts)
+    def tallies(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, its distinct n-grams in any order, and how often each occurs."""
+        sizes = np.diff(self.gram_offsets)
+        scratch = np.empty(max(len(self.spellings), len(sizes)), np.int64)
+        for start, end in pairwise(self.word_offsets.tolist()):
+            words, repeats = _summed(self.words[start:end], None, scratch)
+            grams = self.grams[ragged.ranges(self.gram_offsets[words], sizes[words])].astype(np.int64)
+            yield _summed(grams, np.repeat(repeats, sizes[words]), scratch)
+
+
+def _summed(keys: np.ndarray, weights: np.ndarray | None, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their total weights, without a sort: equal keys agree on one of their places."""
+    scratch[keys] = np.arange(len(keys))
+    totals = np.bincount(scratch[keys], weights)
+    places = np.flatnonzero(totals > 0)
+    return keys[places], totals[places].astype(np.int64)
 
 
 def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """The first ``size`` n-grams of a tally by falling count. Ties go to the smaller number."""
-    keys = -counts << _COUNT_BITS | grams
-    return np.sort(np.partition(keys, size)[:size] if len(keys) > size else keys) & (1 << _COUNT_BITS) - 1
+    keys = -counts << _NUMBER_BITS | grams
+    return np.sort(np.partition(keys, size)[:size] if len(keys) > size else keys) & (1 << _NUMBER_BITS) - 1

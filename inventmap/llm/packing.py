@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.functions.numeric import sum_where
+from inventmap.functions.names import unused_name
 from inventmap.llm import bin_search, ragged
-from inventmap.llm.documents import ids_and_texts, text_chunks, unused_name
+from inventmap.llm.documents import ids_and_texts, text_chunks
 from inventmap.llm.tokenizing import TOKENIZER_CHUNK_BYTES, TokenizerFile
 from inventmap.runtime import materialize
 
@@ -36,6 +37,7 @@ def cut_pieces(
     Only documents longer than ``capacity`` are cut. All their pieces are full but the first, which takes the
     remainder. ``start`` counts the ids before a piece, and ``ids`` holds its own as little-endian unsigned
     32-bit numbers. An empty or null text is one piece of one id, and a repeated row gives its pieces again.
+    Other columns are ignored, and an empty table has no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     are dealt out whole to new groups and searched again, for as long as that pays, so that the slack of many
     groups can add up to empty sequences. Only lengths take part in that. Other columns pass through, unless
     they bear one of the two new names. A length that is null or not from 1 to ``capacity`` is an error.
+    An empty table stays empty.
     """
     item = unused_name(pieces, "item")
     numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())

@@ -43,7 +43,8 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     - ``no_earlier_response``: also for a revisit without a URL or a date.
 
     The other columns are ``record_id``, ``url``, ``captured_at``, ``original_id`` and ``original_at``.
-    A repeated revisit gives a repeated row, and a repeated response changes nothing.
+    A repeated revisit gives a repeated row, and a repeated response changes nothing. A payload of any length
+    is passed on whole. Other columns are ignored, and a table without revisits gives no rows.
     """
     is_revisit = (F.col("record_type") == "revisit") & F.col("profile").contains(NOT_MODIFIED_PROFILE)
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & F.col("is_complete")

@@ -10,6 +10,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pages": "page_id bigint, url string, html string",
+    "warc_records": "record binary",
 }
 
 

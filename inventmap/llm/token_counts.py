@@ -33,6 +33,8 @@ def count_tokens(
     The cache is the table :data:`CACHE_TABLE` of the warehouse. Its key is the digest of the normalised
     text with the digest of the tokenizer's version. One row of each missing text is encoded, and the new
     counts are appended in one atomic step. Texts are read a second time only if some are missing.
+
+    No text is cut short, however long. Other columns are ignored, and an empty table gives no rows.
     """
     version = tokenizer.version()
     texts = ids_and_texts(documents)

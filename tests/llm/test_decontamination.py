@@ -51,7 +51,7 @@ def test_odd_rows(spark):
     given = documents(spark, texts, clashing=True)
 
     found = tuples(find_benchmark_items(given, benchmark(spark, items)))
-    assert (5, 1, 8, 10, 0.8) in found
+    assert (5, 1, 8, 10, 0.8, 14) in found
     assert_same_rows(found, list(brute_force(texts, items)))
     kept = drop_contaminated(given, benchmark(spark, items), telling_words=2)
     assert kept.columns == given.columns

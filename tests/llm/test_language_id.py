@@ -66,8 +66,8 @@ def plain_identified(text: str | None, profiles: dict, shape: ProfileShape) -> t
 @given(st.lists(st.text("abAéß\u0301語𐐀 _1.\n\0", max_size=30), max_size=5), st.integers(1, 6), st.integers(1, 40))
 def test_counts_and_profiles_of_any_texts(texts, longest, size):
     found = LetterGrams.of(texts, longest)
-    for number, text in enumerate(texts):
-        (grams, counts), expected = found.tally(number), plain_counts(text, longest)
+    for text, (grams, counts) in zip(texts, found.tallies(), strict=True):
+        expected = plain_counts(text, longest)
         assert dict(zip(found.spellings[grams], counts)) == expected
         assert found.spellings[most_frequent(grams, counts, size)].tolist() == plain_profile(expected, size)
 

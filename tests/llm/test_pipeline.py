@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from inventmap.llm.jobs import SECRET_SETTING
 from inventmap.llm.tables import SCHEMAS
 from inventmap.sources.tables import table_path
 from tests.llm.support import CLASHING_COLUMNS, documents, edited, prose
-from tests.support import records, tuples
+from tests.support import records, session_settings, stopped_before_publishing, tuples
 
 ITEM = prose(900, 25)
 
@@ -55,3 +56,22 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, war
 
 def test_an_empty_corpus_passes_through_all_stages(spark, corpus):
     assert tuples(corpus_pipeline.run(spark, corpus([]))) == []
+
+
+def test_a_restart_skips_finished_stages_and_a_new_secret_repeats_only_the_last_two(spark, corpus, warehouse):
+    def versions() -> list[int]:
+        return [warehouse.version(name).number for name, _ in corpus_pipeline.STAGES]
+
+    folder = corpus([(1, "Write to jo.doe@example.com today.")])
+    with stopped_before_publishing("packing"):
+        corpus_pipeline.run(spark, folder, warehouse.root)
+    assert corpus_pipeline.run(spark, folder, warehouse.root).count() == 1 and versions() == [1] * 5
+    with session_settings(spark, {SECRET_SETTING: "made up for the test"}):
+        corpus_pipeline.main([folder, warehouse.root])
+    assert versions() == [1, 1, 1, 2, 2]
+
+
+def test_the_command_needs_a_secret(spark, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["corpus", "prepared"])
+    assert SECRET_SETTING in capsys.readouterr().err

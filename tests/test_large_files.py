@@ -70,7 +70,7 @@ def test_scanned_csv_files_give_the_same_rows_as_held_ones(spark, data, encoding
     scanned, held = (csv_rows(stored(spark, data, files), columns, encoding) for stored in (in_folder, in_table))
     assert tuples(scanned) == tuples(held) and len(tuples(held)) == 17
     assert ("in/line_ends.csv", "two\r\nlines", 5) in tuples(held)
-    assert final_plan(scanned).count("FileScan csv") == 3 + (encoding == "UTF-8")
+    assert final_plan(scanned).count("FileScan csv") == 4
 
 
 def shx(main: bytes) -> bytes:

@@ -25,10 +25,10 @@ from inventmap.operators.joins import lookup_join, never_broadcast
 # Bounds on sizes are loosened by this much, so that rounding cannot exclude a pair right at the threshold.
 SLACK = 1e-6
 
-# About this many members of a list have the first turn, and each turn ends with that many times as many done.
+# In the first turn a member of a list meets about this many others, and by each further one that many times more.
 FIRST_TURN, TURN_GROWTH = 32, 4
 
-# The members of one class whose turn it is are bundled, on average at most this many at a time.
+# The members of one class whose turn it is are bundled, about this many at a time.
 _BUNDLE = 256
 
 _SKETCH = [f"parity_{word}" for word in range(16)]
@@ -63,12 +63,13 @@ def shingled(nodes: DataFrame, width: int) -> DataFrame:
 
 
 def postings(nodes: DataFrame, threshold: float) -> DataFrame:
-    """The rarest shingles of these stored :func:`shingled` nodes, each with its ``reach`` and its ``turn``.
+    """The rarest shingles of these stored :func:`shingled` nodes, each with its ``reach`` and its node's ``draw``.
 
     Order each text's shingles from rare to common. Two texts can share only the first shingle that both have
     and those that remain after it. So a shingle's place bounds the size of a partner that has no earlier one
-    in common: its reach. Passages that many texts share come last, and reach no partner. A pair is looked for
-    in the turn of its smaller text, so a posting that reaches only smaller ones needs none.
+    in common: its reach. Passages that many texts share come last, and reach no partner. A draw from 0 to 1
+    says how late a posting's turn comes. A pair is looked for in the turn of its smaller text, so a posting that
+    reaches only smaller ones has none.
     """
     every = nodes.select("number", F.explode("shingles").alias("shingle"))
     shared = every.groupBy("shingle").count().where(F.col("count") > 1)
@@ -76,49 +77,58 @@ def postings(nodes: DataFrame, threshold: float) -> DataFrame:
     ordered = lookup_join(never_broadcast(every), shared, ["shingle"]).withColumn("remaining", remaining)
 
     reach = F.floor(F.col("remaining") * ((1 + threshold) / threshold) - F.col("size") + SLACK)
-    lateness = F.greatest(F.crc32("node") / 2**32 * F.col("count") / FIRST_TURN, F.lit(1))
-    turn = F.when(reach >= F.col("size"), F.ceil(F.log(float(TURN_GROWTH), lateness)))
+    draw = F.when(reach >= F.col("size"), F.crc32("node") / 2**32)
     placed = ordered.join(nodes.select("number", "node", "size"), "number")
     reaching = placed.where(reach + SLACK >= threshold * F.col("size"))
-    return reaching.select("shingle", "node", "size", reach.alias("reach"), turn.alias("turn"))
+    return reaching.select("shingle", "node", "size", reach.alias("reach"), draw.alias("draw"))
 
 
-def unsettled(entries: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """The :func:`postings` of the lists that hold several ``classes``, and members whose turn is this or later."""
-    labelled = lookup_join(entries.drop("component"), classes, ["node"])
-    is_open = (F.min("component") != F.max("component")) & (F.max("turn") >= turn)
-    open_lists = labelled.groupBy("shingle").agg(is_open.alias("is_open")).where("is_open")
-    return lookup_join(labelled, open_lists, ["shingle"], "semi")
+def next_turn(entries: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """The :func:`postings` of the lists that hold several ``classes`` and still have draws.
 
-
-def candidates(entries: DataFrame, nodes: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) of one turn that are in different classes, share a bucket, and may be linked."""
+    Those whose turn has come trade their draw for a ``lot``. The fewer pairs of a list lie outside its ``largest``
+    class, the more of its members can go at once.
+    """
+    labelled = lookup_join(entries.drop("component", "largest", "lot"), classes, ["node"])
+    by_class = labelled.groupBy("shingle", "component").agg(F.count("*").alias("count"), F.max("draw").alias("draw"))
+    members, most = F.sum("count").cast("double"), F.max("count").cast("double")
+    lists = by_class.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.try_divide(FIRST_TURN * TURN_GROWTH**turn * members, members**2 - most**2).alias("share"),
+        most.alias("most"),
+        F.max("draw").alias("last_draw"),
+    )
+    in_turn = F.col("draw") < F.col("share")
+    lot = F.when(in_turn, F.floor(F.col("draw") * F.col("most") / _BUNDLE))
+    unsettled = lookup_join(labelled, lists.dropna(), ["shingle"])
+    return unsettled.withColumns({"lot": lot, "draw": F.when(~in_turn, F.col("draw"))}).drop(*lists.columns[2:])
+
+
+def candidates(entries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of one :func:`next_turn` that are in different classes and may be linked."""
     sketched = lookup_join(never_broadcast(entries), nodes.select("node", "sketch.*"), ["node"])
-    lot = F.pmod(F.xxhash64("node"), F.lit(FIRST_TURN * TURN_GROWTH**turn // _BUNDLE + 1))
-    in_turn = sketched.where(F.col("turn") == turn).groupBy("shingle", F.col("component").alias("other"), lot)
+    in_turn = sketched.dropna(subset="lot").groupBy("shingle", "largest", F.col("component").alias("other"), "lot")
     bundles = in_turn.agg(F.collect_list(F.struct("node", "size", "reach", *_SKETCH)).alias("bundle"))
 
     # A list's largest class is not even shown its own bundles, so its members cost nothing among themselves.
-    sizes = entries.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    askers = lookup_join(sketched, largest, ["shingle"]).withColumn("is_largest", F.expr("component = largest"))
     shown_to = F.explode(F.expr("if(other = largest, array(false), array(false, true))")).alias("is_largest")
-    shown = lookup_join(bundles, largest, ["shingle"]).select("shingle", shown_to, "other", "bundle")
-    met = lookup_join(never_broadcast(askers), shown, ["shingle", "is_largest"]).where("component != other")
+    shown = bundles.select("shingle", shown_to, "other", "bundle")
+    askers = never_broadcast(sketched.withColumn("is_largest", F.expr("component = largest")))
+    met = lookup_join(askers, shown, ["shingle", "is_largest"]).where("component != other")
 
     differing = F.expr(" + ".join(f"bit_count({name} ^ b.{name})" for name in _SKETCH))
     sketches_agree = differing <= (F.col("size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + SLACK
     in_reach = (F.col("b.size") <= F.least("size", "reach")) & (F.col("b.reach") >= F.col("size"))
     passed = met.withColumn("b", F.explode("bundle")).where(in_reach & sketches_agree)
-    pairs = passed.select(F.least("node", "b.node").alias("a"), F.greatest("node", "b.node").alias("b")).distinct()
-    return with_both(pairs, nodes, "buckets").where(F.arrays_overlap("a_buckets", "b_buckets")).select("a", "b")
+    return passed.select(F.least("node", "b.node").alias("a"), F.greatest("node", "b.node").alias("b")).distinct()
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) that are similar enough, by all their stored shingles."""
-    both = with_both(pairs, nodes, "shingles")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return both.where(shared / (F.size("a_shingles") + F.size("b_shingles") - shared) >= threshold).select("a", "b")
+    """The pairs (a, b) that share a bucket and are similar enough, by all their stored shingles."""
+    both = with_both(pairs, nodes.withColumn("text", F.struct("buckets", "shingles", "size")), "text")
+    shared = F.size(F.array_intersect("a_text.shingles", "b_text.shingles"))
+    is_similar = shared / (F.col("a_text.size") + F.col("b_text.size") - shared) >= threshold
+    return both.where(F.arrays_overlap("a_text.buckets", "b_text.buckets") & is_similar).select("a", "b")
 
 
 def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:

@@ -101,10 +101,10 @@ def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(crowded_buckets.shingled(doubtful.join(member_texts, "node"), similarity.width))
     entries = materialize(crowded_buckets.postings(nodes, similarity.threshold))
     for turn in count():
-        entries, remaining = materialize_and_count(crowded_buckets.unsettled(entries, classes, turn))
+        entries, remaining = materialize_and_count(crowded_buckets.next_turn(entries, classes, turn))
         if not remaining:
             break
-        pairs = crowded_buckets.candidates(entries, nodes, turn, similarity.threshold)
+        pairs = crowded_buckets.candidates(entries, nodes, similarity.threshold)
         links, found = materialize_and_count(crowded_buckets.verified(pairs, nodes, similarity.threshold))
         classes = _merged(classes, links) if found else classes
 

@@ -1,8 +1,7 @@
 """DartMinHash as an estimator, and the classes against a comparison of all pairs."""
 
 import itertools
-from collections import defaultdict
-from unittest import mock
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,6 +9,7 @@ import pytest
 from inventmap.llm import crowded_buckets, dart_minhash, ragged
 from inventmap.llm.jobs import document_classes
 from inventmap.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from inventmap.runtime import materialize_and_count
 from tests.brute_force.graphs import flood_fill
 from tests.llm.support import documents, edited, plain_shingles, prose, weighted_jaccard
 from tests.support import input_rows, tuples
@@ -67,20 +67,24 @@ def test_a_cloud_of_variants_a_chain_and_a_shared_passage(spark, similarity):
     assert tuples(near_duplicate_classes(documents(spark, rows), similarity)) == expected
 
 
-def test_pages_from_one_template_are_classified_exactly_from_a_few_pairs_each(spark):
-    def verified_pairs(pages: int) -> int:
+def test_pages_from_one_template_are_classified_exactly_from_a_few_pairs_each(spark, monkeypatch):
+    verify, verified_pairs = crowded_buckets.verified, Counter()
+
+    def count_and_verify(pairs, *others):
+        stored, count = materialize_and_count(pairs)
+        verified_pairs[pages] += count
+        return verify(stored, *others)
+
+    monkeypatch.setattr(crowded_buckets, "verified", count_and_verify)
+    for pages in (2000, 4000):
         slots = np.random.default_rng(pages).integers(0, 4, (pages, 15))
-        texts = [" ".join(f"w{n}v{row[n // 20] if n % 20 == 10 else ''}" for n in range(300)) for row in slots]
-        # A slot that differs costs 5 of the 296 shingles, so two pages are linked if at most 6 differ.
+        texts = [" ".join(f"w{n}v{row[n // 4] if n % 4 == 0 else ''}" for n in range(60)) for row in slots]
+        # With single words as shingles, two pages are linked if at most 6 of their 60 words differ.
         linked = [np.flatnonzero((slots != row).sum(axis=1) <= 6).tolist() for row in slots]
         classes = flood_fill(range(pages), linked.__getitem__)
-        with mock.patch.object(crowded_buckets, "verified", wraps=crowded_buckets.verified) as verify:
-            found = tuples(near_duplicate_classes(documents(spark, enumerate(texts))))
+        found = tuples(near_duplicate_classes(documents(spark, enumerate(texts)), Similarity(width=1)))
         assert found == tuples([(page, min(members), len(members)) for members in classes for page in members])
-        return sum(call.args[0].count() for call in verify.call_args_list)
-
-    fewer, more = verified_pairs(2000), verified_pairs(4000)
-    assert fewer < 10 * 2000 and more < 2.5 * fewer
+    assert verified_pairs[2000] < 10 * 2000 and verified_pairs[4000] < 2.5 * verified_pairs[2000]
 
 
 def test_odd_rows(spark):

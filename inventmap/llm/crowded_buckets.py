@@ -7,7 +7,7 @@ those cheap, and neither loses a link:
 * A list is worked off in turns. A few members meet the others first, then four times as many, and so on. Classes
   are merged after each turn, and members of one class never meet, so a list that has grown together is done.
 * Every posting carries a short parity sketch of its text, which bounds the difference between two texts from
-  below (Sandes et al., 2020). Most pairs end there, inside the join, and nothing is fetched for them.
+  below (Sandes et al., 2020). Most pairs end there, and nothing is fetched for them.
 """
 
 from collections.abc import Iterator
@@ -104,22 +104,30 @@ def next_turn(entries: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     return unsettled.withColumns({"lot": lot, "draw": F.when(~in_turn, F.col("draw"))}).drop(*lists.columns[2:])
 
 
-def candidates(entries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of one :func:`next_turn` that are in different classes and may be linked."""
+def meetings(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each posting of one :func:`next_turn` with every ``bundle`` of another class that is within its reach.
+
+    The members of a bundle have the same class and size, so whole bundles are ruled out without being opened.
+    """
     sketched = lookup_join(never_broadcast(entries), nodes.select("node", "sketch.*"), ["node"])
-    in_turn = sketched.dropna(subset="lot").groupBy("shingle", "largest", F.col("component").alias("other"), "lot")
-    bundles = in_turn.agg(F.collect_list(F.struct("node", "size", "reach", *_SKETCH)).alias("bundle"))
+    alike = "shingle", "largest", F.col("component").alias("other"), F.col("size").alias("other_size"), "lot"
+    contents = F.collect_list(F.struct("node", "reach", *_SKETCH)).alias("bundle"), F.max("reach").alias("other_reach")
+    bundles = sketched.dropna(subset="lot").groupBy(*alike).agg(*contents)
 
     # A list's largest class is not even shown its own bundles, so its members cost nothing among themselves.
-    shown_to = F.explode(F.expr("if(other = largest, array(false), array(false, true))")).alias("is_largest")
-    shown = bundles.select("shingle", shown_to, "other", "bundle")
+    shown_to = F.explode(F.expr("if(other = largest, array(false), array(false, true))"))
+    shown = bundles.withColumn("is_largest", shown_to).drop("largest", "lot")
     askers = never_broadcast(sketched.withColumn("is_largest", F.expr("component = largest")))
-    met = lookup_join(askers, shown, ["shingle", "is_largest"]).where("component != other")
+    in_reach = "component != other AND other_size <= least(size, reach) AND size <= other_reach"
+    return lookup_join(askers, shown, ["shingle", "is_largest"]).where(in_reach)
 
+
+def candidates(entries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of the :func:`meetings` whose sketches leave a link possible."""
     differing = F.expr(" + ".join(f"bit_count({name} ^ b.{name})" for name in _SKETCH))
-    sketches_agree = differing <= (F.col("size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + SLACK
-    in_reach = (F.col("b.size") <= F.least("size", "reach")) & (F.col("b.reach") >= F.col("size"))
-    passed = met.withColumn("b", F.explode("bundle")).where(in_reach & sketches_agree)
+    allowed = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold)) + SLACK
+    opened = meetings(entries, nodes).withColumn("b", F.explode("bundle"))
+    passed = opened.where((F.col("b.reach") >= F.col("size")) & (differing <= allowed))
     return passed.select(F.least("node", "b.node").alias("a"), F.greatest("node", "b.node").alias("b")).distinct()
 
 

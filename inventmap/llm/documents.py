@@ -50,6 +50,8 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     for batch in batches:
         for bounds in chunk_bounds(batch["text"], chunk_bytes):
             yield batch[bounds]
+            # Arrow would keep what the chunk's work has freed, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
 
 
 def per_text(

@@ -24,7 +24,7 @@ from inventmap.llm import ragged
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Larger chunks repeat more words, and so spare the tokenizer more work.
-TOKENIZER_CHUNK_BYTES = 4 << 20
+TOKENIZER_CHUNK_BYTES = 2 << 20
 
 # A worker forgets the fragments that it has encoded once it holds this many of them, or of their ids.
 _REMEMBERED_FRAGMENTS = 1 << 20

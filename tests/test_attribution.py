@@ -105,7 +105,7 @@ def test_overlapping_records_of_an_old_area_count_a_point_once(spark, geography)
     points = read_table(spark, geography.path, "locations").selectExpr("*", "1 AS inventor_rows")
     current = read_table(spark, geography.path, "area_boundaries")
     found = flows.between_boundaries(points, Boundaries.of_records(older).shapes, current)
-    assert tuples(found) == [("old", "A", 2, 0.4), ("old", "B", 1, 0.2), ("old", None, 2, 0.4)]
+    assert tuples(found) == [("old", "(none)", 2, 0.4), ("old", "A", 2, 0.4), ("old", "B", 1, 0.2)]
 
 
 def test_a_point_in_two_current_areas_weighs_no_more_than_any_other(spark, geography):

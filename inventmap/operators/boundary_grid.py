@@ -28,8 +28,8 @@ PARTS = 4
 # Cells of this level are about a centimetre wide, and are not divided.
 DEEPEST_LEVEL = 10
 
-# Dividing takes a Spark job for each level, which a grid for one join repays only on extremely detailed borders.
-EDGES_FOR_ONE_JOIN = 1024
+# With no more edges than this in a cell, testing them costs a point less than finding a smaller cell.
+FEW_EDGES = 32
 
 CELL = ["cell_x", "cell_y"]
 
@@ -51,9 +51,7 @@ class BoundaryGrid:
     depth: int
 
 
-def build_grid(
-    boundaries: DataFrame, cell_degrees: float = CELL_DEGREES, max_edges: int = EDGES_FOR_ONE_JOIN
-) -> BoundaryGrid:
+def build_grid(boundaries: DataFrame, cell_degrees: float = CELL_DEGREES, max_edges: int = FEW_EDGES) -> BoundaryGrid:
     """The grid of some geoids and their polygons, divided until no cell has more than ``max_edges`` short edges.
 
     An edge is short if it would fit into one part of its cell. Longer ones would only be copied into many

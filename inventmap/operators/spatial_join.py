@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.operators.boundary_grid import CELL, CELL_DEGREES, PARTS, BoundaryGrid, build_grid
+from inventmap.operators.boundary_grid import CELL, CELL_DEGREES, FEW_EDGES, PARTS, BoundaryGrid, build_grid
 from inventmap.operators.joins import lookup_join
-from inventmap.runtime import broadcast_if_small, broadcast_stored_if_small
+from inventmap.runtime import broadcast_if_small, broadcast_stored_if_small, scanned_bytes
+
+# Dividing cells takes a Spark job for each level. A single join repays that once the bytes of its points, times
+# the edges of a cell, exceed this.
+_WORTH_DIVIDING = 1 << 34
 
 _CELL_KEY = ["cell_level", *CELL]
 
@@ -36,7 +40,9 @@ def with_areas(
     ``boundaries`` is a grid, or the shapes to build one from. Points on a border or in a hole are outside.
     Every row is kept once, with an empty list if need be.
     """
-    grid = boundaries if isinstance(boundaries, BoundaryGrid) else build_grid(boundaries, cell_degrees)
+    grid = boundaries
+    if not isinstance(grid, BoundaryGrid):
+        grid = build_grid(boundaries, cell_degrees, max(_WORTH_DIVIDING // (scanned_bytes(points) + 1), FEW_EDGES))
     containing = f"sort_array(array_distinct({_CONTAINING_AREAS}.geoid))"
     geoids = f"if(cell_areas IS NULL OR isnan(longitude + latitude), array(), {containing})"
     return with_cells(points, grid).withColumn("geoids", F.expr(geoids)).drop(*_CELL_KEY, "cell_areas")

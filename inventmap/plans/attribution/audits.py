@@ -20,7 +20,7 @@ def attribution_funnel(spark: SparkSession, data_dir: str, *, years: Years = REC
     fates = attribution.inventor_fates(
         records.table("patent_inventors"),
         attribution.patent_fates(records.patents(), records.codes(), years),
-        attribution.location_fates(records.table("locations"), records.grid()),
+        attribution.location_fates(records.table("locations"), records.grid_or_shapes()),
     )
     return fates.groupBy("fate").agg(
         F.count("*").alias("inventor_rows"), F.count_distinct("patent_id").alias("patents")
@@ -45,7 +45,7 @@ def boundary_revision_flows(spark: SparkSession, data_dir: str, output_dir: str
     older = Boundaries.of_records(read_shapefiles(spark, data_dir, output_dir))
     uses = records.table("patent_inventors").groupBy("location_id").agg(F.count("*").alias("inventor_rows"))
     points = attribution.domestic_points(records.table("locations")).join(uses, "location_id")
-    return flows.between_boundaries(points, older.shapes, records.grid())
+    return flows.between_boundaries(points, older.shapes, records.grid_or_shapes())
 
 
 def series_seam_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from inventmap.operators import attribution
-from inventmap.operators.boundary_grid import BoundaryGrid, build_grid
+from inventmap.operators.boundary_grid import BoundaryGrid
 from inventmap.operators.joins import lookup_join, never_broadcast
-from inventmap.plans.geography.grid import read_grid
+from inventmap.plans.geography.grid import grid_or_shapes
 from inventmap.plans.geography.inputs import Boundaries, boundary_version, read_boundaries
 from inventmap.plans.prepared import is_current, prepared_tables
 from inventmap.runtime import materialize
@@ -53,11 +53,11 @@ class PatentRecords:
         """The areas that inventors are placed in."""
         return self._other_boundaries or read_boundaries(self.spark, self.data_dir)
 
-    def grid(self) -> BoundaryGrid:
-        """The grid of those areas."""
+    def grid_or_shapes(self) -> BoundaryGrid | DataFrame:
+        """What the spatial join needs of those areas."""
         if self._other_boundaries:
-            return build_grid(self._other_boundaries.shapes)
-        return read_grid(self.spark, self.data_dir, self._prepared)
+            return self._other_boundaries.shapes
+        return grid_or_shapes(self.spark, self.data_dir, self._prepared)
 
     def table(self, name: str) -> DataFrame:
         """One input table as it is."""
@@ -109,7 +109,7 @@ class PatentRecords:
         """location_id and geoids of every domestic location with coordinates."""
         if not self._other_boundaries and is_current(self._prepared, LOCATION_AREAS, self.geography_versions):
             return self._prepared.read(LOCATION_AREAS)
-        return attribution.location_areas(self.table("locations"), self.grid())
+        return attribution.location_areas(self.table("locations"), self.grid_or_shapes())
 
     def record_versions(self) -> str:
         """What identifies the data folder's present patents, codes and inventors."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventmap.operators.boundary_grid import CELL, CELL_DEGREES, BoundaryGrid, build_grid
+from inventmap.operators.boundary_grid import CELL, CELL_DEGREES, FEW_EDGES, BoundaryGrid, build_grid
 from inventmap.plans.geography.inputs import boundary_version, read_boundaries
 from inventmap.plans.prepared import INPUTS, is_current, prepared_tables
 from inventmap.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ def build_boundary_grid(
     output_dir: str | None = None,
     *,
     cell_degrees: float = CELL_DEGREES,
-    max_edges: int = 32,
+    max_edges: int = FEW_EDGES,
 ) -> DataFrame:
     """Publish the grid that places points in areas, and list its cells with their numbers of shapes and edges.
 
@@ -32,11 +32,11 @@ def build_boundary_grid(
     return cells.where(~F.col("is_divided")).select("cell_level", *CELL, *contents)
 
 
-def read_grid(spark: SparkSession, data_dir: str, prepared: Warehouse | None = None) -> BoundaryGrid:
-    """The grid of a data folder's boundaries: the prepared one if that is current, or else a new one."""
+def grid_or_shapes(spark: SparkSession, data_dir: str, prepared: Warehouse | None = None) -> BoundaryGrid | DataFrame:
+    """What the spatial join needs of a data folder's boundaries: their prepared grid if that is current."""
     prepared = prepared or prepared_tables(spark, data_dir)
     if not has_current_grid(prepared, data_dir):
-        return build_grid(read_boundaries(spark, data_dir).shapes)
+        return read_boundaries(spark, data_dir).shapes
     notes = prepared.version(BOUNDARY_GRID).notes
     return BoundaryGrid(prepared.read(BOUNDARY_GRID), notes["cell_degrees"], notes["depth"])
 

@@ -10,7 +10,7 @@ from inventmap.operators.neighbours import morans_i, neighbour_pairs
 from inventmap.operators.simplify import TOLERANCE_DEGREES, simplify
 from inventmap.operators.spatial_join import each_area, with_areas
 from inventmap.operators.union import unite
-from inventmap.plans.geography.grid import read_grid
+from inventmap.plans.geography.grid import grid_or_shapes
 from inventmap.plans.geography.inputs import read_area_shapes, read_boundaries
 from inventmap.plans.geography.layer import publish_layer
 from inventmap.plans.panel.inputs import read_core_panel, read_panel
@@ -24,7 +24,7 @@ COMBINED_AREAS = "combined_area_boundaries"
 def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every location to the areas whose boundaries strictly contain it."""
     names = read_boundaries(spark, data_dir).areas.select("geoid", "area_name")
-    located = each_area(with_areas(read_table(spark, data_dir, "locations"), read_grid(spark, data_dir)), "geoid")
+    located = each_area(with_areas(read_table(spark, data_dir, "locations"), grid_or_shapes(spark, data_dir)), "geoid")
     return lookup_join(located.select("location_id", "geoid"), names, ["geoid"])
 
 

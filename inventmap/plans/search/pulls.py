@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inventmap.operators import attribution, search
 from inventmap.operators.joins import lookup_join
 from inventmap.operators.spatial_join import with_areas
-from inventmap.plans.geography.grid import read_grid
+from inventmap.plans.geography.grid import grid_or_shapes
 from inventmap.runtime import concurrently, materialize
 from inventmap.settings import RECENT_YEARS, Years
 from inventmap.sources.keyed_table import upsert
@@ -80,7 +80,7 @@ def merge_api_area_counts(
     places = search.gazetteer(read_table(spark, data_dir, "locations"))
     unknown = entries.groupBy(*search.PLACE).agg(F.count("*").alias("entries")).join(places, list(search.PLACE), "anti")
 
-    located = lookup_join(entries, with_areas(places, read_grid(spark, data_dir)), search.PLACE)
+    located = lookup_join(entries, with_areas(places, grid_or_shapes(spark, data_dir)), search.PLACE)
     shares = attribution.area_shares(attribution.count_by_areas(located, "grant_year", "category"))
     key = ["cbsa_geoid", "grant_year", "category"]
     counts = shares.groupBy(*key).agg(F.sum(attribution.share()).alias("patent_count"))

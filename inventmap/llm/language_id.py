@@ -75,27 +75,10 @@ class LanguageProfiles:
         n-gram with any profile. Ties go to the language that sorts first. A text that is null or has no letter is
         'und' with a score of 0, and so is every text if no language was learned. Equal texts get equal results.
         """
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        return per_text(lambda texts: shared.value._identified(texts), _RESULT)(content(column))
-
-    def _identified(self, texts: list[str]) -> pa.Array:
-        found, missing = LetterGrams.of(texts, self.shape.longest), self.shape.language_size
-        first, end = (self.offsets[np.searchsorted(self.grams, found.spellings, side)] for side in ("left", "right"))
-        is_letter, results = np.char.isalpha(found.spellings), []
-        for grams, counts in found.tallies():
-            if not (self.languages and is_letter[grams].any()):
-                results.append((UNDETERMINED, 0.0, None, None))
-                continue
-            # Starting from a profile that is missing altogether, only the entries of its own n-grams are read.
-            profile = most_frequent(grams, counts, self.shape.text_size)
-            listings, worst = end[profile] - first[profile], missing * len(profile)
-            entries = ragged.ranges(first[profile], listings)
-            out_of_place = np.abs(self.ranks[entries] - np.repeat(np.arange(1, len(profile) + 1), listings))
-            distances = worst - np.bincount(self.listed_in[entries], missing - out_of_place, len(self.languages))
-            nearest, runner_up, *_ = [*(self.languages[i] for i in np.argsort(distances, kind="stable")[:2]), None]
-            results.append((nearest, 1 - distances.min() / worst, int(distances.min()), runner_up))
-        fields = {"lang": pa.string(), "score": pa.float64(), "distance": pa.int64(), "runner_up": pa.string()}
-        return pa.array(results, pa.struct(fields))
+        # Unlike a task, a broadcast does not bring its classes along, so it holds plain data alone.
+        shape, tables = self.shape, (self.languages, self.grams, self.offsets, self.listed_in, self.ranks)
+        shared = SparkSession.active().sparkContext.broadcast(tables)
+        return per_text(lambda texts: _identified(texts, shape, shared.value), _RESULT)(content(column))
 
 
 def fit_language_profiles(documents: DataFrame, shape: ProfileShape = ProfileShape()) -> LanguageProfiles:
@@ -128,3 +111,24 @@ def profile_table(documents: DataFrame, shape: ProfileShape = ProfileShape()) ->
     order, lot = [F.desc("count"), F.length("gram"), "gram"], F.pmod(F.xxhash64("gram"), F.lit(_RANKING_LOTS))
     finalists = top_k(totals.withColumn("lot", lot), ["lang", "lot"], order, shape.language_size).drop("lot")
     return top_k(finalists, ["lang"], order, shape.language_size, "rank")
+
+
+def _identified(texts: list[str], shape: ProfileShape, tables: tuple) -> pa.Array:
+    languages, known, offsets, listed_in, ranks = tables
+    found, missing = LetterGrams.of(texts, shape.longest), shape.language_size
+    first, end = (offsets[np.searchsorted(known, found.spellings, side)] for side in ("left", "right"))
+    is_letter, results = np.char.isalpha(found.spellings), []
+    for grams, counts in found.tallies():
+        if not (languages and is_letter[grams].any()):
+            results.append((UNDETERMINED, 0.0, None, None))
+            continue
+        # Starting from a profile that is missing altogether, only the entries of its own n-grams are read.
+        profile = most_frequent(grams, counts, shape.text_size)
+        listings, worst = end[profile] - first[profile], missing * len(profile)
+        entries = ragged.ranges(first[profile], listings)
+        out_of_place = np.abs(ranks[entries] - np.repeat(np.arange(1, len(profile) + 1), listings))
+        distances = worst - np.bincount(listed_in[entries], missing - out_of_place, len(languages))
+        nearest, runner_up, *_ = [*(languages[i] for i in np.argsort(distances, kind="stable")[:2]), None]
+        results.append((nearest, 1 - distances.min() / worst, int(distances.min()), runner_up))
+    fields = {"lang": pa.string(), "score": pa.float64(), "distance": pa.int64(), "runner_up": pa.string()}
+    return pa.array(results, pa.struct(fields))

@@ -1,8 +1,10 @@
 """Rank-order profiles against a plain version, and their accuracy on held-out documents."""
 
+import pickle
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from unittest import mock
 
 import pytest
 import regex
@@ -105,7 +107,12 @@ def test_profiles_that_are_too_large_to_broadcast_are_refused(spark, monkeypatch
         fit_language_profiles(spark.createDataFrame(SAMPLES, "lang string, text string"))
 
 
-def test_the_job(spark, data_dir):
+def test_executors_can_load_the_profiles_without_an_installed_package(spark):
+    profiles = fit_language_profiles(spark.createDataFrame(SAMPLES, "lang string, text string"))
+    with mock.patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        profiles.identify()
+    assert b"inventmap" not in pickle.dumps(broadcast.call_args.args)
+spark, data_dir):
     rows, shape = input_rows(data_dir, "documents"), ProfileShape()
     held_out = {row["doc_id"]: row["lang"] for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
     profiles = plain_profiles([(row["lang"], row["text"]) for row in rows if row["doc_id"] not in held_out], shape)

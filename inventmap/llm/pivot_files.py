@@ -4,13 +4,16 @@ A vector is represented by its nearest pivots, in order. Vectors that are near e
 a similar order, which Spearman's footrule measures: the sum of the differences between each pivot's places.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from inventmap.llm import ragged
 
 _VECTORS_PER_PRODUCT = 1024
+_TRANCHES_SORTED_FIRST = 3
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
@@ -35,8 +38,9 @@ class PivotFiles:
     @classmethod
     def post(cls, orders: np.ndarray, pivot_count: int) -> "PivotFiles":
         """Invert the :func:`nearest_pivots` of a shard's members."""
-        members, places = np.divmod(np.argsort(orders.ravel(), kind="stable"), orders.shape[1])
-        offsets = ragged.offsets_of(np.bincount(orders.ravel(), minlength=pivot_count))
+        pivots = orders.ravel().astype(np.min_scalar_type(pivot_count))
+        members, places = np.divmod(np.argsort(pivots, kind="stable"), orders.shape[1])
+        offsets = ragged.offsets_of(np.bincount(pivots, minlength=pivot_count))
         return cls(offsets, members.astype(np.int32), places.astype(np.int16))
 
     def footrules(self, order: np.ndarray, member_count: int) -> np.ndarray:
@@ -47,11 +51,22 @@ class PivotFiles:
         two lists with nothing in common, only the files of the query's own pivots have to be read.
         """
         beyond, posted = len(order), len(self.members) // member_count
-        disjoint = (beyond - np.arange(beyond)).sum() + (beyond - np.arange(posted)).sum()
-        lengths = self.offsets[order + 1] - self.offsets[order]
-        entries = ragged.ranges(self.offsets[order], lengths)
-        later_place = np.maximum(np.repeat(np.arange(beyond, dtype=np.int16), lengths), self.places[entries])
-        return disjoint - 2 * np.bincount(self.members[entries], beyond - later_place, member_count).astype(np.int64)
+        disjoint = (beyond * (beyond + 1) + posted * (2 * beyond - posted + 1)) // 2
+        (members, places), pivots = self._files, order.tolist()
+        # A shared pivot saves twice the way from the later of its two places to the end. From the query's
+        # ``posted``-th pivot on, that place is the query's, so the members' places need not be read.
+        savings = np.repeat(np.arange(beyond, 0, -1, dtype=np.int32), self.offsets[order + 1] - self.offsets[order])
+        early = beyond - np.concatenate([places[pivot] for pivot in pivots[:posted]])
+        np.minimum(savings[: len(early)], early, out=savings[: len(early)])
+        saved = np.zeros(member_count, np.int32)
+        np.add.at(saved, np.concatenate([members[pivot] for pivot in pivots]), savings)
+        return disjoint - 2 * saved.astype(np.int64)
+
+    @cached_property
+    def _files(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The members and the places by pivot, in the types that are added up, so that a query only copies runs."""
+        ends = self.offsets[1:-1]
+        return np.split(self.members.astype(np.intp), ends), np.split(self.places.astype(np.int32), ends)
 
 
 def rerank(
@@ -62,17 +77,27 @@ def rerank(
     Members are scored in the order of their footrules, a ``tranche`` at a time, until a whole tranche fails
     to improve the result. So an easy query stops early, and a hard one is not cut off.
     """
-    by_footrule = np.sort(footrules * len(vectors) + np.arange(len(vectors))) % len(vectors)
     best, scores = np.zeros(0, np.int64), np.zeros(0)
-    for start in range(0, len(vectors), tranche):
-        members = by_footrule[start : start + tranche]
-        products = np.einsum("ij,j->i", vectors[members], query)
+    for members in _tranches(footrules, tranche):
+        products = np.einsum("ij,j->i", vectors.take(members, axis=0), query)
         if len(best) == wanted:
             better = (products > scores[-1]) | (products == scores[-1]) & (members < best[-1])
             if not better.any():
                 break
-            members, products = members[better], products[better]
-        best, scores = np.concatenate((best, members)), np.concatenate((scores, products))
+        else:
+            better = products >= np.sort(products)[-wanted:][0]
+        best, scores = np.concatenate((best, members[better])), np.concatenate((scores, products[better]))
         leading = np.lexsort((best, -scores))[:wanted]
         best, scores = best[leading], scores[leading]
     return best, scores
+
+
+def _tranches(footrules: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """All members by footrule, ``size`` at a time. The far ones are not sorted unless they are asked for."""
+    bits = len(footrules).bit_length()
+    keys, near = footrules << bits | np.arange(len(footrules)), min(_TRANCHES_SORTED_FIRST * size, len(footrules))
+    keys.partition(near - 1)
+    for part in keys[:near], keys[near:]:
+        part.sort()
+        for start in range(0, len(part), size):
+            yield part[start : start + size] & (1 << bits) - 1

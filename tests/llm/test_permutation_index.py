@@ -52,6 +52,20 @@ def test_reranking_follows_the_footrule_for_as_long_as_it_gains():
     assert best.tolist() == [4]
 
 
+@pytest.mark.parametrize(("wanted", "tranche"), [(1, 1), (3, 2), (5, 7), (20, 4), (3, 500), (200, 9)])
+def test_reranking_equals_a_plain_walk_through_tied_footrules_and_scores(wanted, tranche):
+    chance = np.random.default_rng(3)
+    vectors, footrules = chance.integers(-3, 4, (128, 2)).astype(float), chance.integers(0, 12, 128)
+    walk, expected = sorted(range(128), key=footrules.__getitem__), []
+    for start in range(0, 128, tranche):
+        seen = sorted(expected + [(-vectors[member].sum(), member) for member in walk[start : start + tranche]])
+        if seen[:wanted] == expected:
+            break
+        expected = seen[:wanted]
+    best, scores = rerank(vectors, np.ones(2), footrules, wanted, tranche)
+    assert list(zip(-scores, best)) == expected
+
+
 def test_recall_with_many_shards_mixed_lengths_and_a_crowd_of_copies(spark):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(3000, 16))

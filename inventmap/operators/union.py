@@ -9,8 +9,9 @@ number is positive, and it no longer matters which shape an edge came from:
 3. An edge is on the outline if exactly one of its sides is covered.
 4. Only the outline, which is to become one row, goes to one task to be traced into rings.
 
-Edges find each other in horizontal strips, so a key with a large share of them is spread over many tasks.
-All decisions are exact. The only rounding is that of a crossing point to the nearest doubles.
+Edges meet only in the cells of a grid about as fine as they are long. So the work follows their number, and a
+key with a large share of them is spread over many tasks. All decisions are exact. The only rounding is that of
+a crossing point to the nearest doubles.
 
 Here a point is a struct of y and x. Points then compare from south to north, and west to east among equals,
 as if the plane were tilted a little and no edge were level. An edge runs from its smaller end a to b.
@@ -18,7 +19,7 @@ as if the plane were tilted a little and no edge were level. An edge runs from i
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.functions.names import quoted
@@ -35,7 +36,11 @@ MAX_CUTTING_PASSES = 32
 # No place on Earth has a larger coordinate, in degrees or in metres, and no survey a finer step than its inverse.
 _MAX_COORDINATE = 1e9
 
-_EDGE = ["key", "strip_height", "a", "b"]
+# An edge is also listed in the cells that it misses by this share of a cell, which is far more than any rounding.
+_CELL_MARGIN = 1e-3
+
+_EDGE = ["key", "cell_size", "a", "b"]
+_CELL = ["key", "cell_y", "cell_x"]
 
 _TWICE_THE_AREA = """
     aggregate(
@@ -71,7 +76,7 @@ def unite(shapes: DataFrame, key: str = "geoid") -> DataFrame:
 
 
 def _weighted_edges(members: DataFrame) -> DataFrame:
-    """The edges that do not cancel. Strips are twice as high as the key's average edge, so few edges span many."""
+    """The edges that do not cancel. Cells are twice as wide as the key's average edge, so few edges span many."""
     rings = members.select("key", F.explode("polygons").alias("rings"))
     rings = rings.selectExpr("key", "posexplode(rings) AS (ring_no, ring)")
     usable = rings.where(f"size(ring) > 2 AND forall(ring, v -> abs(v.x) + abs(v.y) < {_MAX_COORDINATE}d)")
@@ -81,10 +86,11 @@ def _weighted_edges(members: DataFrame) -> DataFrame:
         "transform(array_append(ring, ring[0]), v -> struct(v.y AS y, v.x AS x)) AS ring",
     )
     edges = materialize(_summed(ring_edges(closed)))
-    # Decimals make the height the same whenever it is computed.
-    mean_height = F.avg((F.col("b.y") - F.col("a.y")).cast("decimal(22,12)")).cast("double")
-    heights = edges.groupBy("key").agg(F.greatest(2 * mean_height, F.lit(1 / _MAX_COORDINATE)).alias("strip_height"))
-    return lookup_join(edges, heights, ["key"])
+    extent = F.greatest(F.col("b.y") - F.col("a.y"), F.abs(F.col("b.x") - F.col("a.x")))
+    farthest = F.max(F.greatest(F.lit(1.0), *map(F.abs, ("a.x", "a.y", "b.x", "b.y"))))
+    # Decimals make the size the same whenever it is computed.
+    size = F.greatest(2 * F.avg(extent.cast("decimal(22,12)")).cast("double"), farthest / _MAX_COORDINATE)
+    return lookup_join(edges, edges.groupBy("key").agg(size.alias("cell_size")), ["key"])
 
 
 def _summed(edges: DataFrame) -> DataFrame:
@@ -95,16 +101,36 @@ def _summed(edges: DataFrame) -> DataFrame:
     return edges.where(a != b).groupBy(*identity).agg(net).where(weight != 0)
 
 
-def _level_pairs(edges: DataFrame) -> DataFrame:
-    """Each edge with every edge (c, d, other_weight) of its key that passes the level of its start, itself included."""
+def _cell(coordinate: str) -> Column:
+    return F.floor(F.col(coordinate) / F.col("cell_size"))
+
+
+def _by_cell_row(edges: DataFrame) -> DataFrame:
+    """Each edge with every row of cells that it passes, and the first and last cell that it may touch there."""
+    row, size = F.col("cell_y"), F.col("cell_size")
 
-    def strip(end: str) -> Column:
-        return F.floor(F.col(f"{end}.y") / F.col("strip_height"))
+    def share_below(level: Column) -> Column:
+        return F.try_divide(level * size - F.col("a.y"), F.col("b.y") - F.col("a.y"))
+
+    # A level edge has no such shares, and lies in its row from end to end.
+    enters = F.greatest(share_below(row - _CELL_MARGIN), F.lit(0.0))
+    leaves = F.least(share_below(row + 1 + _CELL_MARGIN), F.lit(1.0))
+    ends = [(F.col("a.x") + share * (F.col("b.x") - F.col("a.x"))) / size for share in (enters, leaves)]
+    return edges.withColumn("cell_y", F.explode(F.sequence(_cell("a.y"), _cell("b.y")))).withColumns(
+        {"first_x": F.floor(F.least(*ends) - _CELL_MARGIN), "last_x": F.floor(F.greatest(*ends) + _CELL_MARGIN)}
+    )
 
-    passing = edges.select("key", "a", "b", "weight", F.explode(F.sequence(strip("a"), strip("b"))))
-    starting = never_broadcast(edges.withColumn("strip", strip("a")))
-    pairs = lookup_join(starting, passing.toDF("key", "c", "d", "other_weight", "strip"), ["key", "strip"])
-    return pairs.where("c <= a AND a < d")
+
+def _by_cell(edges: DataFrame) -> DataFrame:
+    """Each edge with every cell that it may touch."""
+    cell_x = F.explode(F.sequence("first_x", "last_x")).alias("cell_x")
+    return _by_cell_row(edges).select(*_EDGE, "weight", "cell_y", cell_x)
+
+
+def _with_cell_mates(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge that was ``placed`` in a cell with every edge (c, d, other_weight) there, itself included."""
+    mates = _by_cell(edges).selectExpr(*_CELL, "a AS c", "b AS d", "weight AS other_weight")
+    return lookup_join(never_broadcast(placed), mates, _CELL)
 
 
 def _fully_cut(edges: DataFrame) -> DataFrame:
@@ -126,27 +152,52 @@ def _fully_cut(edges: DataFrame) -> DataFrame:
 def _cuts(edges: DataFrame) -> DataFrame:
     """The edges that others cross or end on, with those points as ``cuts``.
 
-    Of two edges that meet, one starts at a level that the other passes. So the level pairs hold them all.
+    Of two edges that meet, one starts at a level that the other passes. They are paired in that order only.
     """
     boxes_meet = "least(a.x, b.x) <= greatest(c.x, d.x) AND least(c.x, d.x) <= greatest(a.x, b.x)"
-    near = _level_pairs(edges).where(f"{boxes_meet} AND (a != c OR b < d)")
+    near = _with_cell_mates(_by_cell(edges), edges).where(f"c <= a AND a < d AND (a != c OR b < d) AND {boxes_meet}")
     both_ways = "stack(2, a, b, weight, c, d, c, d, other_weight, a, b) AS (a, b, weight, c, d)"
     a, b, c, d = map(F.col, "abcd")
     ends_on_edge = (F.when((a < end) & (end < b) & (_side(a, b, end) == 0), end) for end in (c, d))
     points = F.explode_outer(F.array(_crossing(a, b, c, d), *ends_on_edge)).alias("cut")
-    cuts = near.selectExpr("key", "strip_height", both_ways).select(*_EDGE, "weight", points).dropna(subset="cut")
+    cuts = near.selectExpr("key", "cell_size", both_ways).select(*_EDGE, "weight", points).dropna(subset="cut")
     return cuts.groupBy(*_EDGE, "weight").agg(F.collect_set("cut").alias("cuts"))
 
 
+def _covers(edges: DataFrame) -> DataFrame:
+    """Each edge with the ``cover`` on its right: the weight of all that a ray from its start to the east crosses.
+
+    Only the edges in the cell of that start are tested. Rings are closed, so what the edges further east carry
+    across the ray is what reaches them south of it: from the row of cells below, which is one running total per
+    row, or at the ends of the tested edges.
+    """
+    a, b, c, d = map(F.col, "abcd")
+
+    def hands_over(end: str) -> Column:
+        is_further_east = (_cell(f"{end}.y") == F.col("cell_y")) & (_cell(f"{end}.x") > F.col("cell_x"))
+        return (is_further_east & (F.col(end) <= a)).cast("int")
+
+    starting = edges.withColumns({"cell_y": _cell("a.y"), "cell_x": _cell("a.x")})
+    on_ray, handed = (c <= a) & (a < d) & (F.greatest("c.x", "d.x") >= a["x"]), hands_over("d") - hands_over("c")
+    pairs = _with_cell_mates(starting, edges).where(on_ray | (handed != 0))
+    is_crossed = on_ray & (_side(c, d, F.when(a == c, b).otherwise(a)) > 0)
+    tested = pairs.withColumn("crossed", F.col("other_weight") * (is_crossed.cast("int") + handed))
+    nearby = tested.groupBy(*starting.columns).agg(F.sum("crossed").alias("crossed"))
+
+    from_below = _by_cell_row(edges).where(_cell("a.y") < F.col("cell_y")).withColumnRenamed("first_x", "cell_x")
+    inflows = from_below.groupBy(*_CELL).agg(F.sum("weight").alias("inflow")).where("inflow != 0")
+    to_the_east = Window.partitionBy("key", "cell_y").orderBy(F.desc("cell_x"))
+    inflow = F.sum("inflow").over(to_the_east.rangeBetween(Window.unboundedPreceding, -1))
+    both = nearby.unionByName(inflows, allowMissingColumns=True)
+    cover = F.col("crossed") + F.coalesce(inflow, F.lit(0))
+    return both.select(*_EDGE, "weight", cover.alias("cover")).dropna(subset="cover")
+
+
 def _outline(edges: DataFrame) -> DataFrame:
     """The edges with cover on one side only, from ``tail`` to ``head`` so that this side is their left."""
-    a, b, c, d = map(F.col, "abcd")
-    on_ray = _level_pairs(edges).where("greatest(c.x, d.x) >= a.x")
-    is_east = _side(c, d, F.when(a == c, b).otherwise(a)) > 0
-    crossed = on_ray.select(*_EDGE, "weight", F.when(is_east, F.col("other_weight")).otherwise(0).alias("crossed"))
-    covers = crossed.groupBy(*_EDGE, "weight").agg(F.sum("crossed").alias("cover"))
+    a, b = F.col("a"), F.col("b")
     on_right, on_left = F.col("cover") > 0, F.col("cover") + F.col("weight") > 0
-    return covers.where(on_left != on_right).select(
+    return _covers(edges).where(on_left != on_right).select(
         "key", F.when(on_left, a).otherwise(b).alias("tail"), F.when(on_left, b).otherwise(a).alias("head")
     )
 

@@ -76,6 +76,18 @@ def patches(squares: set) -> list[set]:
     return found
 
 
+def pairing_work(edges) -> tuple[int, int, int]:
+    """In how many cells these edges are paired, how many pairs that gives, and how many in the fullest cell."""
+    by_cell = union._with_cell_mates(union._by_cell(edges), edges).groupBy("cell_y", "cell_x").count()
+    return tuple(by_cell.agg(F.count("*"), F.sum("count"), F.max("count")).first())
+
+
+def surveyed(corners: list, steps: int) -> list:
+    """A shape with these corners whose sides each have this many edges."""
+    sides = zip(corners, [*corners[1:], corners[0]])
+    return [[ring(*(tuple(at) for side in sides for at in np.linspace(*side, steps, endpoint=False).tolist()))]]
+
+
 @pytest.fixture(scope="module")
 def cases() -> dict:
     chance = random.Random(3)
@@ -152,14 +164,42 @@ def test_the_inner_borders_of_a_large_key_cancel_before_any_edges_are_paired(spa
     corner = "struct(double(id % {0} + {1}) AS x, double(id DIV {0} + {2}) AS y)"
     square = ", ".join(corner.format(side, *step) for step in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0)))
     members = spark.range(side**2).selectExpr("'all' AS key", f"array(array(array({square}))) AS polygons")
-    pairs = union._level_pairs(union._weighted_edges(members))
-    by_strip = pairs.groupBy("strip").count().agg(F.count("*"), F.sum("count")).first()
-    assert by_strip[0] >= side and by_strip[1] == 2 * 4 * side
+    edges = union._weighted_edges(members)
+    cell_count, _, fullest = pairing_work(edges)
+    # A corner cell is the fullest: three edges of each side touch it.
+    assert edges.count() == 4 * side and cell_count >= side and fullest == 6 * 6
 
     ((_, count, [[shell]]),) = tuples(union.unite(members, "key"))
     assert (count, len(shell)) == (side**2, 4 * side + 1)
 
 
+def test_long_level_borders_cost_in_proportion_to_their_edges(spark):
+    def strips(steps: int):
+        corners = [(0, 0), (64, 0), (64, 8), (0, 8)], [(32, 4), (96, 4), (96, 12), (32, 12)]
+        rows = [("all", surveyed(each, steps)) for each in corners]
+        return spark.createDataFrame(rows, f"key string, polygons {POLYGONS}")
+
+    (_, pairs, fullest), (_, more_pairs, then_fullest) = (
+        pairing_work(union._weighted_edges(strips(steps))) for steps in (1024, 4096)
+    )
+    assert more_pairs <= 4.1 * pairs and then_fullest <= 1.1 * fullest
+
+    ((_, _, [[shell]]),) = tuples(union.unite(strips(4096), "key"))
+    assert len(shell) == 6 * 4096 + 1
+
+
+def test_cover_is_carried_across_many_cells(spark):
+    chance = random.Random(11)
+
+    def detailed_star() -> list:
+        corners = star([chance.uniform(0.3, 2) for _ in range(7)], chance.uniform(-100, -98), chance.uniform(-1, 1))
+        return surveyed(list(corners), chance.choice([1, 5, 12]))
+
+    detailed = {str(number): [detailed_star() for _ in range(3)] for number in range(8)}
+    for key, result in united(spark, detailed).items():
+        unions.assert_is_union(list(map(planar.shape, detailed[key])), result)
+
+
 def test_combined_areas_are_measured_without_their_overlaps_and_replaced_by_a_rerun(spark, data, warehouse):
     west, east = [box(-100, 30, -98, 32), box(-99.8, 30.2, -99.4, 30.6)], [box(-99, 30, -97, 32)]
     areas = [boundary("1", "", west) | {"csafp": "010"}, boundary("2", "", east) | {"csafp": "010"}, boundary("3", "")]

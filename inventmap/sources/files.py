@@ -40,10 +40,6 @@ class Files:
         finally:
             stream.close()
 
-    def make_folder(self, folder: str) -> None:
-        """Create a folder and those above it, unless they exist."""
-        self._system.mkdirs(self._path(folder))
-
     def qualified(self, path: str) -> str:
         """A path with its scheme and from the root, so that it means the same wherever it is used."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -9,7 +9,7 @@ from inventmap.runtime import cached
 from inventmap.settings import RECENT_YEARS
 from inventmap.sources.tables import stream_table
 from inventmap.sources.warehouse import Warehouse
-from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up_by_key, condensed
+from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up_condensed, follow_by_key
 
 TEAM_ARRIVALS = "live_team_arrivals"
 TEAM_TALLIES = "live_team_tallies"
@@ -29,8 +29,8 @@ def stream_area_attribution(
         def count_teams(rows: DataFrame) -> DataFrame:
             return attribution.count_by_areas(attribution.located_inventors(rows, patents, places), "grant_year")
 
-        teams = condensed(inventors, warehouse, TEAM_ARRIVALS, count_teams)
-    catch_up_by_key(teams, warehouse, AREA_COUNTS, "patent_id", _tallies, _reweight)
+        follow = follow_by_key(warehouse, AREA_COUNTS, "patent_id", _tallies, _reweight)
+        catch_up_condensed(inventors, warehouse, TEAM_ARRIVALS, count_teams, follow)
     schema = "cbsa_geoid string, grant_year int, inventor_rows bigint, patent_count double"
     return warehouse.read(AREA_COUNTS, or_empty=schema)
 

@@ -9,9 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inventmap.runtime import materialize
+from inventmap.runtime import materialize, scratch_released
 from inventmap.sources.files import Files
-from inventmap.sources.tables import empty_table
 from inventmap.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
@@ -81,60 +80,64 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable
         query.stop()
 
 
-def condensed(
-    stream: DataFrame, warehouse: Warehouse, name: str, condense: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Save what ``condense`` makes of each micro-batch that has arrived, and return the stream of those results.
+def catch_up_condensed(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    condense: Callable[[DataFrame], DataFrame],
+    follow: Callable[[DataFrame, int], None],
+) -> None:
+    """Save what ``condense`` makes of each micro-batch, and have a second query ``follow`` those results.
 
     One streaming query cannot aggregate twice in update mode. This way, a key with a large share of the rows
-    reaches the state of a second query as a few rows per batch. Each row has that batch's number as ``arrival``.
+    reaches the state of the second as a few rows per batch. Each row has that batch's number as ``arrival``.
+
+    ``follow`` gets the stream of all results and the newest number, and must catch up with it. The batch is not
+    acknowledged before that, so the second query takes exactly one arrival at a time, even after a stop. Its
+    tables advance all through a long backlog, and its batches are no larger than those of the first.
     """
     spark, folder = warehouse.spark, f"{warehouse.root}/_condensed/{name}"
     files = Files(spark, folder)
-    files.make_folder(folder)
 
     def save(batch: Batch) -> None:
+        results = condense(batch.rows).withColumn("arrival", F.lit(batch.number).cast("long"))
         if not files.exists(f"{folder}/{batch.number}"):
             draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-            condense(batch.rows).withColumn("arrival", F.lit(batch.number).cast("long")).write.parquet(draft)
+            results.write.parquet(draft)
             files.rename(draft, f"{folder}/{batch.number}")
+        follow(spark.readStream.schema(results.schema).parquet(folder, recursiveFileLookup=True), batch.number)
 
     catch_up(stream, warehouse, name, save)
-    schema = condense(empty_table(spark, stream.schema)).withColumn("arrival", F.lit(0).cast("long")).schema
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def catch_up_by_key(
-    entries: DataFrame,
+def follow_by_key(
     warehouse: Warehouse,
     name: str,
     key: str,
     contribution: Callable[[DataFrame], DataFrame],
     apply: Callable[[Batch], None],
-) -> None:
-    """Like :func:`catch_up`, for totals in which a new entry can change what its key's earlier ones count for.
+) -> Callable[[DataFrame, int], None]:
+    """A follower for :func:`catch_up_condensed`, for totals in which an entry changes what earlier ones count for.
 
-    The :func:`condensed` entries of each key are kept in Spark's state store, so a batch reads only those of its
-    own keys. ``contribution`` turns all entries of some keys into rows whose last column is an amount. The rows
-    that ``apply`` gets are the new contribution of each key in the batch, and its earlier one negated. Entries
-    are earlier if they are of an arrival that the batch before had reached. No clock has a say in that.
+    The condensed entries of each key are kept in Spark's state store, so a batch reads only those of its own
+    keys. ``contribution`` turns all entries of some keys into rows whose last column is an amount. The rows that
+    ``apply`` gets are the new contribution of each key in the batch, and its earlier one negated. Entries are
+    earlier if their arrival is. No clock has a say in that.
     """
-    histories = entries.groupBy(key).agg(F.collect_list(F.struct(*entries.drop(key).columns)).alias("history"))
-    files, marks = Files(warehouse.spark, warehouse.root), f"{warehouse.root}/_checkpoints/{name}/last_arrivals"
-
-    def correct(batch: Batch) -> None:
-        settled = int(files.read_text(f"{marks}/{batch.number - 1}")) if batch.number else -1
-        touched = materialize(batch.rows.select(key, F.inline("history")))
-        if not files.exists(f"{marks}/{batch.number}"):
-            draft = f"{marks}/_draft-{uuid.uuid4().hex}"
-            files.write_text(draft, str(touched.agg(F.coalesce(F.max("arrival"), F.lit(settled))).first()[0]))
-            files.rename(draft, f"{marks}/{batch.number}")
-        new = contribution(touched.drop("arrival"))
-        earlier = contribution(touched.where(F.col("arrival") <= settled).drop("arrival"))
-        amount = new.columns[-1]
-        apply(Batch(warehouse, new.unionByName(earlier.withColumn(amount, -F.col(amount))), batch.number))
-
-    catch_up(histories, warehouse, name, correct)
+
+    def follow(entries: DataFrame, arrival: int) -> None:
+        def correct(batch: Batch) -> None:
+            with scratch_released(warehouse.spark):
+                touched = materialize(batch.rows.select(key, F.inline("history")))
+                new = contribution(touched.drop("arrival"))
+                earlier = contribution(touched.where(F.col("arrival") < arrival).drop("arrival"))
+                amount = new.columns[-1]
+                apply(Batch(warehouse, new.unionByName(earlier.withColumn(amount, -F.col(amount))), batch.number))
+
+        history = F.collect_list(F.struct(*entries.drop(key).columns)).alias("history")
+        catch_up(entries.groupBy(key).agg(history), warehouse, name, correct)
+
+    return follow
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from inventmap.operators import publications
 from inventmap.settings import ALL_YEARS
 from inventmap.sources.tables import stream_table
 from inventmap.sources.warehouse import Warehouse
-from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up, catch_up_by_key, condensed
+from inventmap.streaming.batches import FILES_PER_BATCH, Batch, catch_up, catch_up_condensed, follow_by_key
 
 NEWEST_VERSIONS = "live_newest_versions"
 CATEGORY_COUNTS = "live_category_counts"
@@ -33,8 +33,8 @@ def stream_category_counts(
         publications.grant_year().alias("grant_year"),
         F.when(counts, codes.aerospace_category(codes.is_space(F.col("cpc.code")))).alias("category"),
     )
-    newest = condensed(versions, warehouse, NEWEST_VERSIONS, publications.current_versions)
-    catch_up_by_key(newest, warehouse, CATEGORY_COUNTS, "publication_number", _count_latest, _correct_counts)
+    follow = follow_by_key(warehouse, CATEGORY_COUNTS, "publication_number", _count_latest, _correct_counts)
+    catch_up_condensed(versions, warehouse, NEWEST_VERSIONS, publications.current_versions, follow)
     return warehouse.read(CATEGORY_COUNTS, or_empty="grant_year int, category string, patents bigint")
 
 
@@ -71,9 +71,11 @@ def stream_weekly_arrivals(
         )
         batch.add(WEEKLY_ARRIVALS, weeks, ["week_start"])
 
+    def follow(deliveries: DataFrame, _arrival: int) -> None:
+        catch_up(deliveries.dropDuplicates(rows.columns), warehouse, WEEKLY_ARRIVALS, count_weeks)
+
     # Copies within a batch are combined first, or ``dropDuplicates`` would send them all to one task.
-    deliveries = condensed(rows, warehouse, DISTINCT_DELIVERIES, lambda batch: batch.distinct())
-    catch_up(deliveries.dropDuplicates(rows.columns), warehouse, WEEKLY_ARRIVALS, count_weeks)
+    catch_up_condensed(rows, warehouse, DISTINCT_DELIVERIES, lambda batch: batch.distinct(), follow)
     schema = "week_start date, deliveries bigint, aerospace_grants bigint, late_grants bigint"
     return warehouse.read(WEEKLY_ARRIVALS, or_empty=schema)
 

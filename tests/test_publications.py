@@ -1,7 +1,9 @@
 """Classification, merging and streaming of the publication feed."""
 
+import os
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,3 +167,19 @@ def test_a_batch_touches_only_the_state_of_its_own_keys_and_needs_no_clock(spark
     assert [report.numRowsUpdated for report in reports] == [500, 1, 1]
     assert all(report.customMetrics["rocksdbGetCount"] < 20 for report in reports[1:])
     assert_same_rows(result, run_sql(data.path, job.__name__))
+
+
+@pytest.mark.parametrize(
+    "job, table", [(stream_category_counts, "live_category_counts"), (stream_weekly_arrivals, "live_weekly_arrivals")]
+)
+def test_a_backlog_is_published_batch_by_batch_and_a_stop_keeps_what_was_done(spark, data, warehouse, job, table):
+    after_the_first = tuples(run_sql(data.add("publications", DELIVERIES[0]).path, job.__name__))
+    for delivery in DELIVERIES[1:]:
+        data.add("publications", delivery)
+    for age, file in enumerate(sorted(Path(data.path, "publications.parquet").iterdir(), reverse=True)):
+        os.utime(file, (file.stat().st_atime, file.stat().st_mtime - age))
+
+    with stopped_before_publishing(table, after=1):
+        job(spark, data.path, warehouse.root, files_per_batch=1)
+    assert_same_rows(warehouse.read(table), after_the_first)
+    assert_same_rows(job(spark, data.path, warehouse.root, files_per_batch=1), run_sql(data.path, job.__name__))

@@ -21,7 +21,7 @@ from inventmap.plans.panel.report_data import PublishedSources, publish_report
 from inventmap.plans.panel.stored_maps import read_maps
 from inventmap.plans.publications.categories import build_category_tables
 from inventmap.plans.reports.building import build_population, publish_panels
-from inventmap.runtime import concurrently
+from inventmap.runtime import concurrently, scratch_released
 from inventmap.sources.tables import has_tables, read_downloads
 from inventmap.sources.warehouse import Warehouse
 
@@ -83,16 +83,13 @@ def maps_from_warehouse(
     if maps_only:
         return read_maps(Warehouse(spark, data_dir), map_name, year)
     warehouse = Warehouse(spark, output_dir)
-
-    def by_area() -> None:
+    # Each build already writes several tables at once. Side by side, their plans and broadcasts add up in memory.
+    with scratch_released(spark):
         boundaries = _publish_boundaries(warehouse, data_dir)
-        concurrently(
-            spark,
-            partial(_publish_map, warehouse, data_dir, boundaries, TOLERANCE_DEGREES),
-            partial(_publish_recent_series, warehouse, data_dir, boundaries),
-        )
-
-    concurrently(spark, by_area, *_optional_builds(warehouse, data_dir))
+        _publish_map(warehouse, data_dir, boundaries, TOLERANCE_DEGREES)
+        _publish_recent_series(warehouse, data_dir, boundaries)
+        for build in _optional_builds(warehouse, data_dir):
+            build()
     return read_maps(warehouse, map_name, year)
 
 

@@ -166,8 +166,8 @@ def test_the_inner_borders_of_a_large_key_cancel_before_any_edges_are_paired(spa
     members = spark.range(side**2).selectExpr("'all' AS key", f"array(array(array({square}))) AS polygons")
     edges = union._weighted_edges(members)
     cell_count, _, fullest = pairing_work(edges)
-    # A corner cell is the fullest: three edges of each side touch it.
-    assert edges.count() == 4 * side and cell_count >= side and fullest == 6 * 6
+    # A corner cell is the fullest: three level edges and two upright ones are listed in it.
+    assert edges.count() == 4 * side and cell_count >= side and fullest == 5 * 5
 
     ((_, count, [[shell]]),) = tuples(union.unite(members, "key"))
     assert (count, len(shell)) == (side**2, 4 * side + 1)

@@ -18,7 +18,7 @@ def with_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Have the next join shuffle. Spark sizes exploded rows by their source, and may take many for few."""
+    """Have the next join shuffle. Spark sizes rows by their compressed source files, and may take many for few."""
     return rows.hint("merge")
 
 

@@ -6,12 +6,15 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inventmap.operators.joins import lookup_join
-from inventmap.runtime import broadcast_if_small, materialize
+from inventmap.operators.joins import lookup_join, never_broadcast
+from inventmap.runtime import materialize
 
 # After this many steps the scores are written out, which cuts their lineage, and tested for convergence.
 STEPS_PER_CHECK = 8
 
+# About how many of a node's routes share a row. A node with more partners has several rows.
+ROUTES_PER_ROW = 128
+
 
 def pagerank(links: DataFrame, graph: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``partners``, ``strength`` and ``score`` of every ``node`` of each ``graph``.
@@ -26,10 +29,7 @@ def pagerank(links: DataFrame, graph: str, damping: float = 0.85, tolerance: flo
     arcs = materialize(links.select(graph, both_ways.alias("node", "partner"), "weight"))
     nodes = arcs.groupBy(*key).agg(F.count("*").alias("partners"), F.sum("weight").alias("strength"))
     nodes = materialize(lookup_join(nodes, nodes.groupBy(graph).agg((1 / F.count("*")).alias("uniform")), [graph]))
-
-    passed_on = lookup_join(arcs, nodes, key).select(*key, "partner", damping * F.col("weight") / F.col("strength"))
-    # An arc from each node to itself passes nothing on, but carries the node's own figures through the step.
-    routes = broadcast_if_small(passed_on.union(nodes.select(*key, "node", F.lit(0.0))).toDF(*key, "partner", "share"))
+    routes = materialize(_routes(arcs, nodes, key, damping))
 
     state = nodes.select(*key, "uniform", F.col("uniform").alias("guess"), F.col("uniform").alias("earlier_guess"))
     boosts, last_residual = _chebyshev_boosts(damping), float("inf")
@@ -39,12 +39,25 @@ def pagerank(links: DataFrame, graph: str, damping: float = 0.85, tolerance: flo
         state = materialize(state)
         residual = state.groupBy(graph).agg(F.sum("residual").alias("sum")).agg(F.max("sum")).first()[0] or 0.0
         if residual * damping / (1 - damping) <= tolerance:
-            return nodes.drop("uniform").join(state.select(*key, "score"), key)
+            return never_broadcast(nodes.drop("uniform")).join(state.select(*key, "score"), key)
         if residual >= last_residual and residual < 1e-13:
             raise ArithmeticError(f"Rounding errors keep PageRank from reaching a tolerance of {tolerance}")
         last_residual = residual
 
 
+def _routes(arcs: DataFrame, nodes: DataFrame, key: list[str], damping: float) -> DataFrame:
+    """Each node's ``routes``: lists of a ``partner`` and the ``share`` of the node's score that goes there.
+
+    There can be one for every pair of nodes, so they are never broadcast. As lists they are few rows to join.
+    """
+    part = F.pmod(F.xxhash64("partner"), F.ceil(F.col("partners") / ROUTES_PER_ROW)).alias("part")
+    share = (damping * F.col("weight") / F.col("strength")).alias("share")
+    passed_on = lookup_join(never_broadcast(arcs), nodes, key).select(*key, part, "partner", share)
+    # An arc from each node to itself passes nothing on, but carries the node's own figures through the step.
+    routes = passed_on.union(nodes.select(*key, F.lit(0), "node", F.lit(0.0)))
+    return routes.groupBy(*key, "part").agg(F.collect_list(F.struct("partner", "share")).alias("routes")).drop("part")
+
+
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
     yield 1.0
     boost = 2.0
@@ -56,7 +69,7 @@ def _chebyshev_boosts(damping: float) -> Iterator[float]:
 def _step(state: DataFrame, routes: DataFrame, graph: str, damping: float, boost: float) -> DataFrame:
     """The ``score`` that a plain step makes of each ``guess``, their distance, and the next guess."""
     own = [F.expr(f"max(if(share = 0, {name}, NULL)) AS {name}") for name in ("uniform", "guess", "earlier_guess")]
-    sent = lookup_join(state, routes, [graph, "node"])
+    sent = never_broadcast(routes).join(state, [graph, "node"]).select(*state.columns, F.inline("routes"))
     received = sent.groupBy(graph, "partner").agg(F.expr("sum(guess * share) AS inflow"), *own)
     score = f"({1 - damping!r}d * uniform + inflow)"
     return received.selectExpr(

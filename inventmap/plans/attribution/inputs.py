@@ -86,7 +86,8 @@ class PatentRecords:
         return self._by_patent("cpc_current")
 
     def _by_patent(self, name: str) -> DataFrame:
-        return never_broadcast(read_bucketed(self._prepared, BUCKETED[name])) if self.is_bucketed else self.table(name)
+        """A table that is keyed by patent. Its files compress so well that Spark would broadcast millions of rows."""
+        return never_broadcast(read_bucketed(self._prepared, BUCKETED[name]) if self.is_bucketed else self.table(name))
 
     def utility_patents(self, years: Years) -> DataFrame:
         """patent_id and grant_year of the domestic utility patents of these years."""
@@ -99,7 +100,7 @@ class PatentRecords:
     def inventors_of(self, patents: DataFrame) -> DataFrame:
         """The inventor rows of these patents, with the patents' columns."""
         if not self.is_bucketed:
-            return lookup_join(self.table("patent_inventors"), patents, ["patent_id"])
+            return lookup_join(self._by_patent("patent_inventors"), patents, ["patent_id"])
         rows = self._by_patent("patent_inventors").join(patents, "patent_id")
         if self._prepared.version(CROWDED_TEAMS).notes["is_empty"]:
             return rows

@@ -15,10 +15,12 @@ from inventmap.plans.attribution.inputs import PatentRecords
 from inventmap.plans.geography.inputs import Boundaries
 from inventmap.plans.networks.centres import median_centres
 from inventmap.plans.networks.collaboration import area_centrality, area_collaboration, inventor_moves
+from inventmap.settings import ALL_YEARS
 from inventmap.sources.tables import POLYGONS, read_table
 from inventmap.streaming.attribution import stream_area_attribution
 from tests.brute_force.planar import albers
 from tests.support import assert_same_rows, boundary, box, publication, state_reports, stopped_before_publishing, tuples
+from tests.test_scaling import final_plan
 
 POINTS = {"a": (1, 1), "b": (15, 5), "hole": (5, 5), "border": (10, 5), "island": (31, 1), "unknown": (None, 1)}
 TEAMS = {"1": ["a", "a", "b"], "2": ["a", "hole", "unknown"], "3": ["border"], "4": ["island", "abroad", None]}
@@ -84,6 +86,14 @@ def test_the_middle_of_a_chain_of_areas_is_most_central(spark, teams):
     assert_same_rows(area_centrality(spark, teams.path), expected)
 
 
+@pytest.mark.parametrize("chosen", [PatentRecords.utility_patents, PatentRecords.aerospace_patents])
+def test_patents_are_not_broadcast_however_small_their_files_are(spark, teams, chosen):
+    records = PatentRecords(spark, teams.path)
+    plan = final_plan(records.area_sets(chosen(records, ALL_YEARS)))
+    joins = [line for line in plan.splitlines() if "Join" in line and "patent_id" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+
+
 def test_an_inventor_counts_once_per_area_and_moves_with_most_of_their_rows(spark, geography):
     rows = [("8", "x", "b"), ("1", "x", "a"), ("1", "x", "a"), ("2", "x", "b"), ("1", "", "a"), ("1", None, "island")]
     geography.add("patent_inventors", [dict(zip(("patent_id", "inventor_id", "location_id"), row)) for row in rows])

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,8 +14,10 @@ from inventmap.operators.networks import hotspots
 from inventmap.operators.pagerank import pagerank
 from inventmap.plans.networks.centres import inventor_hotspots
 from inventmap.plans.networks.collaboration import inventor_networks
+from inventmap.runtime import materialize
 from tests.brute_force.graphs import flood_fill, least_mean_distance, solve_pagerank
 from tests.support import assert_same_rows, records, session_settings, tuples
+from tests.test_scaling import final_plan
 
 
 @pytest.mark.parametrize("edges_per_lot", [10, 10_000])
@@ -49,6 +52,14 @@ def test_pagerank_of_separate_graphs(spark):
     assert_same_rows(pagerank(links, "graph"), expected, tolerance=1e-10)
 
 
+def test_the_steps_of_pagerank_broadcast_nothing(spark):
+    links = spark.range(5).selectExpr("1 AS graph", "id AS a", "(id + 1) % 5 AS b", "1L AS weight")
+    with mock.patch("inventmap.operators.pagerank.materialize", wraps=materialize) as stored:
+        assert_same_rows(pagerank(links, "graph"), [(1, node, 2, 2, 0.2) for node in range(5)])
+    plan = final_plan(stored.call_args.args[0])
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_hotspots_join_at_corners_and_across_the_axes(spark):
     dense = [(-1, 1, 6), (0, 0, 6), (1, -1, 6), (3, -1, 6)]
     sparse = [(2, y, 1) for y in range(-3, 3)]

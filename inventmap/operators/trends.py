@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.operators.concentration import concentration
-from inventmap.operators.joins import lookup_join, with_keys
+from inventmap.operators.joins import lookup_join, never_broadcast, with_keys
 from inventmap.operators.metrics import area_year_sums
 from inventmap.operators.ranking import top_k
 
@@ -78,7 +78,8 @@ def changes_of_leader(panel: DataFrame) -> DataFrame:
         F.col("patent_count").alias("leader_count"),
     )
     changes = leaders.where(F.col("leader_geoid") != F.col("previous_geoid"))
-    overtaken = sums.withColumnRenamed("cbsa_geoid", "previous_geoid")
+    # The sums are nearly as many as the panel's rows, however small its files are.
+    overtaken = never_broadcast(sums.withColumnRenamed("cbsa_geoid", "previous_geoid"))
     return changes.join(overtaken, [*_CLASS_YEAR, "previous_geoid"], "left").select(
         *changes.columns, F.coalesce("patent_count", F.lit(0.0)).alias("overtaken_count")
     )

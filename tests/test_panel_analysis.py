@@ -12,6 +12,7 @@ from inventmap.plans.panel import checks, dashboard, rankings, trends
 from inventmap.plans.panel.inputs import read_panel
 from inventmap.plans.panel.report_data import build_report_data
 from tests.support import assert_same_rows, boundary, estimate, panel_row, tuples
+from tests.test_scaling import final_plan
 
 COUNTS_FROM_2000 = {
     ("00001", "Alpha"): (15, 20, 3, 0),
@@ -82,6 +83,10 @@ def test_lead_changes_look_past_empty_years(spark, six_areas):
     ]
 
 
+def test_lead_changes_do_not_broadcast_the_panel_however_small_its_files_are(spark, six_areas):
+    assert "Broadcast" not in final_plan(trends.lead_changes(spark, six_areas.path))
+
+
 def test_shift_share_puts_new_industries_in_the_residual(spark, data):
     cells = {"AX": (10, 20), "AY": (10, 5), "BX": (20, 28), "BY": (0, 3), "BZ": (0, 4)}
     rows = [panel_row(a, a, year, n, code) for (a, code), ns in cells.items() for year, n in zip((2003, 2004), ns) if n]

@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,8 +13,12 @@ from pyspark.sql.types import StructType
 from inventmap.operators.joins import lookup_join
 from inventmap.runtime import materialize, materialize_and_count
 
-# About how many edges a task holds in memory at a time.
+# About how many edges a task holds in memory at a time, and how many bytes of them if their ids are long.
 EDGES_PER_LOT = 1 << 19
+BYTES_PER_LOT = 32 << 20
+
+# A lot's ids are copied only this many at a time.
+_NODES_PER_SLICE = 1 << 13
 
 
 def connected_components(edges: DataFrame, edges_per_lot: int = EDGES_PER_LOT) -> DataFrame:
@@ -52,30 +58,55 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 def _choose_merges(edges: DataFrame, edges_per_lot: int, seed: int) -> DataFrame:
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
-            lot, size = [first], len(first)
-            while size < edges_per_lot and (batch := next(batches, None)) is not None:
-                lot.append(batch)
-                size += len(batch)
-            yield from _offers(pa.Table.from_batches(lot)).to_batches()
+            yield from _offers(*_next_lot(chain([first], batches), edges_per_lot))
 
     node_type, ends = edges.schema["a"].dataType, [F.col("a"), F.col("b")]
-    # Arrow cannot number the distinct values of a struct.
-    keys = map(F.to_json, ends) if isinstance(node_type, StructType) else ends
-    hashed = edges.select(F.array(*ends), F.array(*keys), F.array(*(F.xxhash64(F.lit(seed), end) for end in ends)))
+    columns = {"hashes": [F.xxhash64(F.lit(seed), end) for end in ends], "nodes": ends}
+    # Arrow cannot compare structs.
+    if isinstance(node_type, StructType):
+        columns["keys"] = [F.to_json(end) for end in ends]
+    hashed = edges.select(*(F.array(*pair).alias(name) for name, pair in columns.items()))
     schema = StructType().add("node", node_type).add("target", node_type).add("priority", "long")
-    offers = hashed.toDF("nodes", "keys", "hashes").mapInArrow(offer, schema)
-    return offers.groupBy("node").agg(F.min_by("target", "priority").alias("target"))
+    return hashed.mapInArrow(offer, schema).groupBy("node").agg(F.min_by("target", "priority").alias("target"))
+
+
+def _next_lot(batches: Iterator[pa.RecordBatch], edges_per_lot: int) -> list[pa.Array]:
+    """The columns of as many batches as fill a lot, each with the two ends of an edge one after the other."""
+    lot, edges, size = [], 0, 0
+    while edges < edges_per_lot and size < BYTES_PER_LOT and (batch := next(batches, None)) is not None:
+        lot.append([column.flatten() for column in batch.columns])
+        edges, size = edges + len(batch), size + batch.nbytes
+    return [pa.concat_arrays(chunks) for chunks in zip(*lot)]
 
 
-def _offers(lot: pa.Table) -> pa.Table:
+def _offers(hashes: pa.Array, nodes: pa.Array, keys: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
     """Each node of some edges, with the node of smallest hash that these edges connect it to, and that hash."""
-    nodes, keys, hashes = (column.combine_chunks().flatten() for column in lot.columns)
-    ends = keys.dictionary_encode().indices.to_numpy()
-    mention = np.empty(ends.max() + 1, np.int64)
-    mention[ends] = np.arange(len(ends))
-    by_hash = np.argsort(hashes.to_numpy()[mention])
-    mention, ends, root = mention[by_hash], np.argsort(by_hash)[ends].reshape(-1, 2), np.arange(len(mention))
+    ends, mention = _numbered(hashes, nodes if keys is None else keys)
+    best = mention[_roots(ends.reshape(-1, 2), len(mention))]
+    for start in range(0, len(mention), _NODES_PER_SLICE):
+        own, targets = mention[start : start + _NODES_PER_SLICE], best[start : start + _NODES_PER_SLICE]
+        columns = [nodes.take(own), nodes.take(targets), hashes.take(targets)]
+        yield pa.record_batch(columns, names=["node", "target", "priority"])
 
+
+def _numbered(hashes: pa.Array, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each end's node, in the order of the hashes, and the position of one end with each number.
+
+    Different nodes never share a number. If they share a hash, each may get several, as if it were in several lots.
+    """
+    by_hash = np.argsort(hashes.to_numpy()).astype(np.int32)
+    is_new = np.ones(len(by_hash), bool)
+    for start in range(1, len(by_hash), _NODES_PER_SLICE):
+        run = keys.take(by_hash[start - 1 : start + _NODES_PER_SLICE])
+        is_new[start : start + _NODES_PER_SLICE] = pc.not_equal(run[1:], run[:-1]).to_numpy(zero_copy_only=False)
+    numbers = np.empty_like(by_hash)
+    numbers[by_hash] = np.cumsum(is_new, dtype=np.int32) - 1
+    return numbers, by_hash[is_new]
+
+
+def _roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For every number below ``nodes``, the smallest one that these pairs connect it to."""
+    root = np.arange(nodes, dtype=ends.dtype)
     # Hook each root to its smallest neighbour, and shorten all paths, until no edge joins two roots.
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
@@ -83,5 +114,4 @@ def _offers(lot: pa.Table) -> pa.Table:
             root = further
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    targets = mention[root]
-    return pa.table({"node": nodes.take(mention), "target": nodes.take(targets), "priority": hashes.take(targets)})
+    return root

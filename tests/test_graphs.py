@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from inventmap.operators import components
 from inventmap.operators.components import connected_components
 from inventmap.operators.geometric_median import geometric_medians
 from inventmap.operators.networks import hotspots
@@ -43,6 +45,29 @@ def test_a_graph_without_proper_edges_has_no_components(spark, edges):
     assert tuples(connected_components(spark.createDataFrame(edges, "a long, b long"))) == []
 
 
+def test_a_task_holds_and_returns_few_bytes_at_a_time_even_if_the_ids_are_long(spark):
+    edges = spark.range(40_000).selectExpr("lpad(id, 1000, '0') AS a", "lpad(id + 1, 1000, '0') AS b")
+    with mock.patch.object(type(edges), "mapInArrow", autospec=True) as mapped:
+        components._choose_merges(edges, components.EDGES_PER_LOT, 0)
+    rows, task, _ = mapped.call_args.args
+    read = []
+
+    def batches():
+        for batch in rows.toArrow().to_batches(1000):
+            read.append(batch.nbytes)
+            yield batch
+
+    first = next(task(batches()))
+    assert sum(read) < 40 << 20 and first.nbytes < 20 << 20
+
+
+def test_nodes_with_the_same_hash_are_not_taken_for_one(monkeypatch):
+    monkeypatch.setattr(components, "_NODES_PER_SLICE", 2)
+    offers = tuples(pa.Table.from_batches(components._offers(pa.array([7] * 8), pa.array("abxybcyz"))))
+    assert {node for node, _, _ in offers} == set("abcxyz")
+    assert all((node in "abc") == (target in "abc") for node, target, _ in offers)
+
+
 def test_pagerank_of_separate_graphs(spark):
     graphs = {1: {("a", "b"): 5, ("b", "c"): 1, ("b", "d"): 2, ("x", "y"): 1}, 2: {("a", "b"): 1}}
     graphs[3] = {(str(n), str(n + 1)): 1 + n for n in range(60)} | {("hub", f"spoke {n}"): 1 for n in range(200)}

@@ -14,7 +14,10 @@ from inventmap.llm.words import Words
 # Stands before and after every word, so that n-grams tell how words begin and end.
 WORD_EDGE = "_"
 
-_CODE_POINT_BITS, _NUMBER_BITS = 21, 31
+_NUMBER_BITS = 31
+
+# Left to itself, pandas sizes its hash table for keys that are all different. This one grows as needed.
+_FIRST_TABLE_SIZE = 1024
 
 
 def _folded_letter(character: str) -> int:
@@ -26,11 +29,14 @@ class LetterGrams:
     """The n-grams of the words of some texts. A word is a run of letters and marks, whatever their case.
 
     N-grams are numbered by their length and then by their code points, which is also how ties are broken.
+    A window is the longest n-gram that starts at some place in a word. The shorter ones that start there are
+    its prefixes, so each place is looked up once, and only the distinct windows are cut into n-grams.
     """
 
-    spellings: np.ndarray  # Of each n-gram.
-    grams: np.ndarray  # The numbers of the n-grams of each distinct word.
-    gram_offsets: np.ndarray
+    spellings: np.ndarray  # Of each n-gram. Number 0 is empty, and stands for none.
+    prefixes: np.ndarray  # The numbers of the n-grams that each window starts with, one for each length.
+    windows: np.ndarray  # The numbers of the windows of each distinct word.
+    window_offsets: np.ndarray
     words: np.ndarray  # The numbers of the words of each text.
     word_offsets: np.ndarray
 
@@ -39,43 +45,80 @@ class LetterGrams:
         """Cut texts, none of them null, into n-grams of 1 to ``longest`` characters. A word's edge alone is none."""
         split = Words.of(texts, _folded_letter)
         words, example = split.distinct()
-        lengths = (split.ends - split.starts)[example]
-        offsets = ragged.offsets_of(lengths + 2)
-        codes = np.full(offsets[-1], ord(WORD_EDGE))
-        codes[ragged.ranges(offsets[:-1] + 1, lengths)] = split.folded[ragged.ranges(split.starts[example], lengths)]
-
-        # An n-gram is the shorter one that starts at the same place, and one more character.
-        places, word_ends = np.arange(len(codes)), np.repeat(offsets[1:], lengths + 2)
-        numbers, spelled = np.zeros(len(codes), np.int64), [np.zeros((1, longest), np.uint32)]
-        starting = np.full((len(codes), longest), -1, np.int32)
-        for last in range(longest):
-            fits = places + last < word_ends[places]
-            places = places[fits]
-            numbers, keys = pd.factorize(numbers[fits] << _CODE_POINT_BITS | codes[places + last], sort=True)
-            starting[places, last] = numbers + sum(map(len, spelled[1:]))
-            spelled.append(spelled[-1][keys >> _CODE_POINT_BITS])
-            spelled[-1][:, last] = keys % (1 << _CODE_POINT_BITS)
-        starting[codes == ord(WORD_EDGE), 0] = -1
-
-        spellings, is_gram = np.concatenate(spelled[1:]).view(f"U{longest}").ravel(), starting >= 0
-        return cls(spellings, starting[is_gram], ragged.offsets_of(is_gram.sum(axis=1))[offsets], words, split.offsets)
+        starts = split.starts[example]
+        sizes = split.ends[example] - starts + 1
+        offsets = ragged.offsets_of(sizes)
+        # Each distinct word comes with the place before it, which becomes its edge and that of the word before.
+        codes = np.pad(split.folded[ragged.ranges(starts - 1, sizes)], (0, longest))
+        codes[offsets] = ord(WORD_EDGE)
+
+        windows, letters = _windows(codes, longest)
+        return cls(*_prefixes(letters), windows, offsets, words, split.offsets)
 
     def tallies(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its distinct n-grams in any order, and how often each occurs."""
-        sizes = np.diff(self.gram_offsets)
-        scratch = np.empty(max(len(self.spellings), len(sizes)), np.int64)
-        for start, end in pairwise(self.word_offsets.tolist()):
-            words, repeats = _summed(self.words[start:end], None, scratch)
-            grams = self.grams[ragged.ranges(self.gram_offsets[words], sizes[words])].astype(np.int64)
-            yield _summed(grams, np.repeat(repeats, sizes[words]), scratch)
-
-
-def _summed(keys: np.ndarray, weights: np.ndarray | None, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys and their total weights, without a sort: equal keys agree on one of their places."""
-    scratch[keys] = np.arange(len(keys))
-    totals = np.bincount(scratch[keys], weights)
-    places = np.flatnonzero(totals > 0)
-    return keys[places], totals[places].astype(np.int64)
+        sizes = np.diff(self.window_offsets)[self.words]
+        windows = self.windows[ragged.ranges(self.window_offsets[self.words], sizes)]
+        for start, end in pairwise(ragged.offsets_of(sizes)[self.word_offsets].tolist()):
+            grams, counts = _summed(windows[start:end], self.prefixes)
+            # Every word starts with an edge, so the first entry is that of number 0.
+            yield grams[1:], counts[1:]
+
+
+def _windows(codes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the window at each place, and the code points of each number, with zeros after a word's end.
+
+    Numbers go by code points. ``codes`` holds words between edges, and its last ``longest`` places start no window.
+    """
+    places, base = len(codes) - longest, int(codes.max()) + 1
+    columns, in_word = [codes[:places]], np.ones(places, bool)
+    for step in range(1, longest):
+        columns.append(codes[step : step + places] * in_word)
+        in_word &= columns[-1] != ord(WORD_EDGE)
+
+    keys = np.zeros(places, np.int64)
+    for column in columns:
+        # Where one more character would not fit into a key, the key's rank takes its place.
+        if keys.max(initial=0) >= np.iinfo(np.int64).max // base:
+            keys = pd.factorize(keys, sort=True, size_hint=_FIRST_TABLE_SIZE)[0]
+        keys *= base
+        keys += column
+    numbers, distinct = pd.factorize(keys, sort=True, size_hint=_FIRST_TABLE_SIZE)
+    example = np.empty(len(distinct), np.int64)
+    example[numbers] = np.arange(places)
+    return numbers.astype(np.int32), np.column_stack([column[example] for column in columns])
+
+
+def _prefixes(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``spellings`` and ``prefixes`` of :class:`LetterGrams`, from the code points of its sorted windows."""
+    count, longest = letters.shape
+    spelled, prefixes = [np.zeros((1, longest), np.uint32)], np.empty((count, longest), np.int32)
+    is_new = np.zeros(count, bool)
+    for last, column in enumerate(letters.T):
+        # Windows that start with the same n-gram stand together.
+        is_new |= np.diff(column, prepend=0) != 0
+        is_gram = column != (0 if last else ord(WORD_EDGE))
+        is_first = is_new & is_gram
+        prefixes[:, last] = np.where(is_gram, sum(map(len, spelled)) + np.cumsum(is_first) - 1, 0)
+        spelled.append(letters.compress(is_first, axis=0))
+        spelled[-1][:, last + 1 :] = 0
+    return np.concatenate(spelled).view(f"U{longest}").ravel(), prefixes
+
+
+def _summed(windows: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct prefixes of some windows in ascending order, and how often each occurs."""
+    if len(windows) > len(prefixes):
+        # So many windows repeat each other, and are counted before they are cut.
+        repeats = np.bincount(windows, minlength=len(prefixes))
+        totals = np.bincount(prefixes.ravel(), np.repeat(repeats.astype(float), prefixes.shape[1]))
+        grams = np.flatnonzero(totals)
+        return grams, totals[grams].astype(np.int64)
+    grams = prefixes.take(windows, axis=0).ravel()
+    grams.sort()
+    is_bound = np.ones(len(grams) + 1, bool)
+    is_bound[1:-1] = grams[1:] != grams[:-1]
+    bounds = is_bound.nonzero()[0]
+    return grams[bounds[:-1]].astype(np.int64), bounds[1:] - bounds[:-1]
 
 
 def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from unittest import mock
 
+import pandas as pd
 import pytest
 import regex
 from hypothesis import given, settings
@@ -74,6 +75,24 @@ def test_counts_and_profiles_of_any_texts(texts, longest, size):
         assert found.spellings[most_frequent(grams, counts, size)].tolist() == plain_profile(expected, size)
 
 
+@pytest.mark.parametrize("longest", [1, 5, 12])
+def test_short_and_repetitive_texts_of_all_scripts_in_one_chunk(longest):
+    texts = [text for _, text in SAMPLES]
+    texts += ["", "1 _ 2", "a", "𐐀𐐁" * 20, " ".join(texts * 3), texts[0]]
+    found = LetterGrams.of(texts, longest)
+    for text, (grams, counts) in zip(texts, found.tallies(), strict=True):
+        expected = plain_counts(text, longest)
+        assert dict(zip(found.spellings[grams], counts)) == expected
+        assert found.spellings[most_frequent(grams, counts, 50)].tolist() == plain_profile(expected, 50)
+
+
+def test_words_are_looked_up_once_and_not_for_every_length(monkeypatch):
+    text, factorize = SAMPLES[1][1], mock.Mock(wraps=pd.factorize)
+    monkeypatch.setattr(pd, "factorize", factorize)
+    LetterGrams.of([text], 5)
+    assert sum(len(call.args[0]) for call in factorize.call_args_list) <= len(text) + len(text.split())
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     shape = ProfileShape(longest=3, text_size=30, language_size=90)
     labelled = [*SAMPLES, SAMPLES[0], ("en-GB", SAMPLES[0][1]), (None, "zzz")]

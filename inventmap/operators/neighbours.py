neighbour_clustering: meet neighbours within each class and year

Symptom: On a panel of 1.6 million rows (2 MB) the job shuffled 158 MB and read 177 MB of it back.
Evidence: 101 MB went into one self-join, which shuffled a copy of every positive count for each of its neighbours. Joining the counts to their ranges took 30 MB more, and half of the rows of the first shuffle were zeros.
Fix: Zeros are dropped at the scan, and the summed counts are shuffled once, by class and year, into a number of tasks that follows their measured size. Windows find the ranges and the active neighbours there. The list of pairs is broadcast only if it measures small, and is joined by a shuffle otherwise.
Effect: at 1 GB of input CPU 563 -> 355 s, shuffle 1.97 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.08 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 344 -> 143 MB; at 6 GB of input CPU 1930 -> 969 s, shuffle 12.34 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.45 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 495 -> 321 s, shuffle 1.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.08 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 344 -> 143 MB.

@@ -1,16 +1,19 @@
 """Which areas border each other, and whether bordering areas have similar counts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventmap.operators.boundary_grid import CELL_DEGREES, ring_edges
-from inventmap.operators.joins import lookup_join, never_broadcast
+from inventmap.operators.joins import lookup_join, never_broadcast, with_keys
 from inventmap.operators.metrics import area_year_sums
 from inventmap.operators.spatial_join import each_area, with_areas
-from inventmap.runtime import materialize, spread
+from inventmap.runtime import broadcast_stored_if_small, cores, materialize, materialize_and_count, spread
 
 _CLASS_YEAR = ["class_code", "grant_year"]
 
+# Counts are multiplied by their neighbours after their shuffle, so Spark cannot size those tasks by what they read.
+_TERMS_PER_TASK = 1 << 18
+
 
 def neighbour_pairs(boundaries: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Each ``geoid`` with every ``neighbour`` whose shape shares a point with its own. Pairs come both ways.
@@ -57,6 +60,9 @@ def morans_i(panel: DataFrame, pairs: DataFrame) -> DataFrame:
     with y the counts and m their mean, the statistic is (y'Wy - m * 1'Wy) / (y'y - m * 1'y), and zeros add
     nothing to any of those sums. It does not change if the counts are shifted or scaled, so they are first
     brought to run from 0 to 1, where the differences lose no precision.
+
+    The counts of a class and year, at most one for each area, are brought into one task. There they meet their
+    neighbours without another shuffle, as long as the pairs are few enough to broadcast.
     """
     pairs = materialize(pairs.toDF("cbsa_geoid", "neighbour"))
     own_weights = pairs.groupBy("cbsa_geoid").agg((1 / F.count("*")).alias("weight"))
@@ -65,24 +71,45 @@ def morans_i(panel: DataFrame, pairs: DataFrame) -> DataFrame:
     area_count = max(areas.count(), 1)
 
     count = F.col("patent_count")
-    active = materialize(lookup_join(area_year_sums(panel).where(count > 0), areas, ["cbsa_geoid"]))
-    lowest = F.when(F.count("*") == area_count, F.min(count)).otherwise(0.0)
-    ranges = active.groupBy(*_CLASS_YEAR).agg(lowest.alias("lowest"), (F.max(count) - lowest).alias("range"))
-    scaled = lookup_join(active, ranges, _CLASS_YEAR).withColumn("y", F.try_divide(count - F.col("lowest"), "range"))
-
-    y, mean = F.col("y"), F.sum("y") / area_count
-    singles = scaled.groupBy(*_CLASS_YEAR).agg(
-        F.count("*").alias("active_areas"),
-        (mean * F.sum(y * F.col("received_weight"))).alias("expected"),
-        (F.sum(y * y) - mean * F.sum(y)).alias("spread"),
+    cells = area_year_sums(panel.where(count != 0)).where(count > 0)
+    active, active_count = materialize_and_count(lookup_join(cells, areas.select("cbsa_geoid"), ["cbsa_geoid"]))
+    terms, term_count = materialize_and_count(_terms(weights, areas))
+    tasks = max(cores(active), active_count * term_count // (area_count * _TERMS_PER_TASK))
+
+    sent = lookup_join(active.repartition(tasks, *_CLASS_YEAR), broadcast_stored_if_small(terms), ["cbsa_geoid"])
+    is_own = F.col("received_weight").isNotNull()
+    host_count = F.max(F.when(is_own, count)).over(Window.partitionBy(*_CLASS_YEAR, "host"))
+    both_active = sent.withColumn("host_count", host_count).dropna(subset="host_count")
+
+    class_year = Window.partitionBy(*_CLASS_YEAR)
+    lowest = F.when(F.count_if(is_own).over(class_year) == area_count, F.min(count).over(class_year)).otherwise(0.0)
+    ranged = both_active.withColumns({"lowest": lowest, "highest": F.max(count).over(class_year)})
+    y, host_y = (
+        F.try_divide(F.col(name) - F.col("lowest"), F.col("highest") - F.col("lowest"))
+        for name in ("patent_count", "host_count")
     )
-    others = scaled.select(*_CLASS_YEAR, F.col("cbsa_geoid").alias("neighbour"), y.alias("other_y"))
-    both_active = lookup_join(scaled, weights, ["cbsa_geoid"]).join(others, [*_CLASS_YEAR, "neighbour"])
-    doubles = both_active.groupBy(*_CLASS_YEAR).agg(
-        F.count_if(F.col("cbsa_geoid") < F.col("neighbour")).alias("active_pairs"),
-        F.sum(y * F.col("weight") * F.col("other_y")).alias("observed"),
+    own_y = F.when(is_own, y)
+    mean = F.sum(own_y) / area_count
+    totals = ranged.groupBy(*_CLASS_YEAR).agg(
+        F.count_if(is_own).alias("active_areas"),
+        F.sum("pairs").alias("active_pairs"),
+        F.sum(y * F.col("weight") * host_y).alias("observed"),
+        (mean * F.sum(y * F.col("received_weight"))).alias("expected"),
+        (F.sum(own_y * own_y) - mean * F.sum(own_y)).alias("spread"),
     )
-    sums = panel.select(_CLASS_YEAR).distinct().join(singles, _CLASS_YEAR, "left").join(doubles, _CLASS_YEAR, "left")
+    sums = panel.select(_CLASS_YEAR).distinct().join(totals, _CLASS_YEAR, "left")
     statistic = ((F.col("observed") - F.col("expected")) / F.col("spread")).alias("morans_i")
     counted = sums.fillna(0, ["active_areas", "active_pairs", "observed"])
     return counted.select(*_CLASS_YEAR, "active_areas", "active_pairs", statistic)
+
+
+def _terms(weights: DataFrame, areas: DataFrame) -> DataFrame:
+    """What an active ``cbsa_geoid`` adds to the sums of a ``host`` area.
+
+    Of two neighbours, the one that sorts first hosts the pair, with the ``weight`` of both its directions.
+    Every area also hosts its own ``received_weight``.
+    """
+    ends = "cbsa_geoid", "neighbour"
+    links = with_keys(weights, *ends).groupBy(F.greatest(*ends).alias("cbsa_geoid"), F.least(*ends).alias("host"))
+    shared = links.agg(F.sum("weight").alias("weight"), F.expr("count_if(cbsa_geoid < neighbour) AS pairs"))
+    return shared.unionByName(areas.withColumn("host", F.col("cbsa_geoid")), allowMissingColumns=True)

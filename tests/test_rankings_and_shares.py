@@ -1,15 +1,17 @@
 """Ties, nulls and zero totals in rankings, shares and comparisons, worked out by hand."""
 
 import math
+import re
 
 import pytest
 
+from inventmap import runtime
 from inventmap.operators.neighbours import morans_i, neighbour_pairs
 from inventmap.operators.seam import compare_series
 from inventmap.plans.attribution.technologies import technology_shift_share
 from inventmap.plans.panel import dashboard, rankings, trends
 from inventmap.sources.tables import read_table
-from tests.support import assert_same_rows, boundary, box, estimate, panel_row, ring, tuples
+from tests.support import assert_same_rows, boundary, box, estimate, panel_row, ring, session_settings, tuples
 from tests.test_attribution import inventor_rows, patent
 
 
@@ -117,6 +119,30 @@ def test_morans_i_along_a_row_of_four_areas(spark, data):
     assert_same_rows(found, [(1, 2, 1, 0.5), (2, 2, 0, -1.0), (3, 4, 3, None), (4, 4, 3, 0.5), (5, 0, 0, None)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 32 << 20])
+def test_morans_i_with_nulls_repeats_and_counts_that_cancel(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    pairs = spark.createDataFrame(list(zip("abbccd", "bacbdc")), "geoid string, neighbour string")
+    rows = [("244", 1, key, n) for key, n in zip("aabccdd", (0.5, 0.5, 1.0, 2.0, -2.0, None, 0.0))]
+    rows += [("244", 1, None, 9.0), ("244", 2, "a", 0.0), ("244", 3, "a", None), ("060", 1, "d", 4.0)]
+    rows += [(None, 1, "a", 1.0), (None, 1, "b", 1.0), ("244", None, "a", 1.0)]
+    panel = spark.createDataFrame(rows, "class_code string, grant_year int, cbsa_geoid string, patent_count double")
+    inactive = [(*key, 0, 0, None) for key in (("244", 2), ("244", 3), (None, 1), ("244", None))]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(morans_i(panel, pairs), [("244", 1, 2, 1, 0.5), ("060", 1, 1, 0, -1 / 6), *inactive])
+    assert morans_i(panel.limit(0), pairs).isEmpty()
+    assert set(tuples(morans_i(panel, pairs.limit(0)), "active_areas", "active_pairs", "morans_i")) == {(0, 0, None)}
+
+
+def test_counts_meet_their_neighbours_without_being_shuffled_by_area(spark, data):
+    pairs = spark.createDataFrame(list(zip("abbc", "bacb")), "geoid string, neighbour string")
+    data.add("area_panel", [panel_row(key, "", 2012, n) for n, key in enumerate("abc", 1)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = morans_i(read_table(spark, data.path, "area_panel"), pairs)._jdf.queryExecution().executedPlan()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan.toString()))
+    assert set(shuffles) == {"class_code, grant_year"}
+
+
 def test_the_seam_in_years_that_both_series_cover(spark):
     def series(years):
         rows = [(year, key, float(n)) for year, counts in years.items() for key, n in zip("abcd", counts)]

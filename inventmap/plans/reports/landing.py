@@ -24,6 +24,14 @@ LANDING_LOG = "landing_log"
 _LANDED = "class_code string, folder string"
 _RAW_REPORT = "page_id bigint, capture_url string, fetched_at timestamp, html string, class_code string"
 
+# A class's file holds one row. Dictionaries and statistics cannot help it, nor a new buffer of a megabyte.
+_ONE_ROW_FILES = {
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+    "parquet.page.size": 32 << 10,
+}
+
 
 def pending_sources(spark: SparkSession, data_dir: str, *, force: bool = False) -> DataFrame:
     """List the class reports that still have to be fetched. ``force`` lists the saved ones too."""
@@ -61,7 +69,7 @@ def land_class_reports(
         contents = lookup_join(wanted, pages.drop("class_code", "http_status"), ["page_id"])
         folder = f"{RAW_REPORTS}/{uuid.uuid4().hex}"
         newest = latest(contents, ["class_code"], "fetched_at", "page_id")
-        spread(newest).write.parquet(f"{warehouse.root}/{folder}", partitionBy="class_code")
+        spread(newest).write.options(**_ONE_ROW_FILES).parquet(f"{warehouse.root}/{folder}", partitionBy="class_code")
         entries = wanted.select("class_code", F.lit(folder).alias("folder")).distinct()
         upsert(warehouse, LANDED_CLASSES, entries, ["class_code"])
 

@@ -1,7 +1,9 @@
 """Landing, building, refreshing and revising the panel. The pages and archive answers are made up."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from inventmap.cli import main
@@ -112,6 +114,17 @@ def test_landed_classes_stay_untouched_unless_forced(spark, data, warehouse):
     assert land("--force", "--classes", "060") == (0, {"060": "<table>new", "244": "<table>new"})
 
 
+def test_each_class_gets_a_plain_file_with_its_whole_page(spark, data, warehouse):
+    html = "<table>" + "".join(f"<tr><td>Cañon {n}" for n in range(20_000))
+    data.add("archive_lookups", [lookup(1, "244"), lookup(2, "244"), lookup(3, "060"), lookup(4, "701")])
+    data.add("report_pages", [page(1, "244", html), page(2, "244", html), page(3, "060", NOTICE), page(4, "701", None)])
+    land_class_reports(spark, data.path, warehouse.root)
+    assert landed_pages(warehouse) == {"244": html, "060": NOTICE}
+    files = sorted(Path(warehouse.root).glob("raw_reports/*/*/*.parquet"))
+    assert [file.parent.name for file in files] == ["class_code=060", "class_code=244"]
+    assert not any(pq.read_metadata(file).row_group(0).column(0).is_stats_set for file in files)
+
+
 def test_cells_are_extracted_whatever_the_status_of_the_page(spark, data):
     pages = [page(1, "244", NOTICE, status=503), page(2, "244", None), page(3, "244", "<table><tr><td>Only a header")]
     data.add("report_pages", [*pages, page(4, "060", "<table><tr><th><tr>")])
